@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from daybook.plans import analysis, annual, audit, billing, books, ingest, streams, two_date
+from daybook.plans import (
+    analysis,
+    annual,
+    audit,
+    billing,
+    books,
+    ingest,
+    predictions,
+    streams,
+    two_date,
+)
 
-_AREAS = (annual, two_date, billing, books, analysis, audit, ingest, streams)
+_AREAS = (annual, two_date, billing, books, analysis, audit, ingest, streams, predictions)
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:

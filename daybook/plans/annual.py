@@ -145,6 +145,19 @@ def daily_balance_sheet(
     return balances.balance_sheet(*_postings_and_bank(spark, data_dir), day_calendar(spark, period))
 
 
+def monthly_cash_flow(
+    spark: SparkSession, data_dir: str, period: Period = YEARS_ON_RECORD
+) -> DataFrame:
+    """Income, expenditure and net for every month of the period, empty months too."""
+    return balances.cash_flow(balances.daily_postings(annual_ledger(spark, data_dir)), period)
+
+
+def entry_timing(spark: SparkSession, data_dir: str, period: Period = ANNUAL_YEAR) -> DataFrame:
+    """The entries that touch the year, with each date placed before, during or after it."""
+    touching = schedules.overlapping(annual_ledger(spark, data_dir), period)
+    return schedules.classify_periods(touching, period)
+
+
 def boundary_crossing_entries(
     spark: SparkSession, data_dir: str, period: Period = ANNUAL_YEAR, cutoff: date | None = None
 ) -> DataFrame:

@@ -49,6 +49,12 @@ def one_to_one_bank_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_one_to_one(typed_cash_book(spark, data_dir), bank)
 
 
+def batch_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of unpaid entries that together explain an unlinked line, such as a paying-in slip."""
+    bank = typed_bank_statement(spark, data_dir)
+    return matching.explain_batches(typed_cash_book(spark, data_dir), bank)
+
+
 def instalment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batched and instalment payments split over their entries, oldest first."""
     return allocate_payments(annual_ledger(spark, data_dir), typed_bank_statement(spark, data_dir))

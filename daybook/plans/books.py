@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.accounts import reconciliation, statement
-from daybook.accounts.ledger import prepare_bank, prepare_entries, prepare_ledger
+from daybook.accounts.balances import bank_balance_asof
+from daybook.accounts.ledger import last_bank_date, prepare_bank, prepare_entries, prepare_ledger
+from daybook.operators.calendars import month_calendar
+from daybook.period import Period
+from daybook.policy import YEARS_ON_RECORD
 from daybook.sources.tables import read_table
 
 
@@ -13,7 +17,7 @@ def read_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def typed_cash_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed cash book, for work that needs no bank dates."""
+    """The cash book with typed cells, each entry's signed value, and whether it is paid."""
     return prepare_entries(read_table(spark, data_dir, "cash_book"))
 
 
@@ -28,6 +32,17 @@ def annual_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_ledger(cash_book, typed_bank_statement(spark, data_dir))
 
 
+def last_bank_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each bank transaction was completed."""
+    return last_bank_date(typed_bank_statement(spark, data_dir))
+
+
+def bank_id_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bank transaction's total in the books beside its total on the statement."""
+    bank = typed_bank_statement(spark, data_dir)
+    return reconciliation.join_totals(typed_cash_book(spark, data_dir), bank)
+
+
 def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank transactions on whose total the books and the statement disagree."""
     bank = typed_bank_statement(spark, data_dir)
@@ -50,6 +65,14 @@ def monthly_bank_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.bank_bridge(cash_book, prepare_ledger(cash_book, bank), bank)
 
 
+def monthly_bank_balances(
+    spark: SparkSession, data_dir: str, period: Period = YEARS_ON_RECORD
+) -> DataFrame:
+    """The balance that the statement last showed before each month began, and on which day."""
+    bank = typed_bank_statement(spark, data_dir)
+    return bank_balance_asof(bank, month_calendar(spark, period))
+
+
 def statement_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement lines whose balance does not follow from the line before."""
     return statement.continuity_breaks(typed_bank_statement(spark, data_dir))

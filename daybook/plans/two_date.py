@@ -71,6 +71,11 @@ def ledger_excess_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return two_date.reconcile_excess(*_unsigned_books(spark, data_dir))
 
 
+def term_bill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the college presented a term bill."""
+    return two_date.bill_dates(two_date.term_bills(*_unsigned_books(spark, data_dir)))
+
+
 def next_bill_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term bill that settles each entry put on the college account."""
     entries, lines = _unsigned_books(spark, data_dir)

@@ -67,7 +67,8 @@ def frequent_counterparties(cash_book: DataFrame, share: float = 0.002) -> DataF
         F.call_function("approx_top_k_accumulate", "counterparty", tracked).alias("sketch"),
         F.count("*").alias("entries"),
     )
-    merged = parts.agg(
+    # Grouping by a constant gives no row, rather than an invalid sketch, for an empty book.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("entries").alias("all_entries"),
     )

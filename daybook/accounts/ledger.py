@@ -82,6 +82,29 @@ def prepare_ledger(cash_book: DataFrame, bank: DataFrame, keep: Sequence[str] =
     return dated.select(*LEDGER_COLUMNS, *keep)
 
 
+def condensed_ledger(cash_book: DataFrame, bank: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ledger's ``delta`` and number of ``entries``, totalled per category, day and sign.
+
+    This is all that totals by accounting date need, and it spares them shuffling the cash book:
+    entries are totalled first, and only those without a date of their own keep their bank id.
+    """
+    waiting_for = F.when(F.isnull("arose"), F.col("bank_id")).alias("bank_id")
+    totals = (
+        prepare_entries(cash_book)
+        .groupBy("category", "arose", waiting_for, F.col("delta") > 0, F.col("delta") < 0, *keep)
+        .agg(F.sum("delta").alias("delta"), F.count("*").alias("entries"))
+    )
+    dated = spread_join(
+        totals,
+        last_bank_date(bank),
+        ["bank_id"],
+        left_id=F.struct("category", "arose"),
+        left_keys_like=cash_book,
+    )
+    accounting_date = ledger_dates(F.col("bank_date"))["accounting_date"].alias("accounting_date")
+    return dated.select("category", accounting_date, "delta", "entries", *keep)
+
+
 def external(ledger: DataFrame, internal: Iterable[str] = INTERNAL_CATEGORIES) -> DataFrame:
     """Leave out the society's internal movements. Uncategorised entries stay."""
     return filter_values(ledger, "category", internal, exclude=True)

@@ -1,15 +1,18 @@
-"""Comparisons across fiscal years and months."""
+"""Comparisons across fiscal years and months.
 
-from collections.abc import Sequence
+Arguments named ``condensed`` come from ``ledger.condensed_ledger``.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.accounts.ledger import external
 from daybook.functions.dates import MONTH_NAMES, fiscal_year
+from daybook.functions.missing import or_zero
 from daybook.functions.money import TOTAL, total, total_in, total_out, total_where
 from daybook.operators.percentiles import day_count_percentiles
 from daybook.operators.selection import project, with_key
+from daybook.operators.totals import stack
 from daybook.period import FISCAL_YEAR_FIRST_MONTH
 
 
@@ -19,22 +22,25 @@ def with_fiscal_year(ledger: DataFrame) -> DataFrame:
     return dated.withColumn("fiscal_year", fiscal_year("accounting_date"))
 
 
-def category_accounts(ledger: DataFrame) -> DataFrame:
+def category_accounts(condensed: DataFrame) -> DataFrame:
     """Results per year and category, per year, and overall, each beside the year before.
 
     ``level`` tells the three kinds of row apart, since a category may itself be null.
     """
     level = F.element_at(F.lit(["category", "year", "all"]), F.bit_count(F.grouping_id()) + 1)
+    # A row of nulls makes sure of the overall total even if there are no entries.
+    padding = condensed.sparkSession.range(1, numPartitions=1)
     levels = (
-        _flows(ledger, ["fiscal_year", "category"])
+        stack([with_fiscal_year(external(condensed)), padding])
         .rollup("fiscal_year", "category")
         .agg(
             level.alias("level"),
-            F.sum("entries").alias("entries"),
-            total("income").alias("income"),
-            total("expenditure").alias("expenditure"),
+            or_zero(F.sum("entries")).alias("entries"),
+            total_in("delta").alias("income"),
+            total_out("delta").alias("expenditure"),
+            total("delta").alias("net"),
         )
-        .withColumn("net", (F.col("income") - F.col("expenditure")).cast(TOTAL))
+        .where(F.isnotnull("fiscal_year") | (F.col("level") == "all"))
     )
     years = Window.partitionBy("level", "category").orderBy("fiscal_year")
     follows_on = F.lag("fiscal_year").over(years) == F.col("fiscal_year") - 1
@@ -42,19 +48,16 @@ def category_accounts(ledger: DataFrame) -> DataFrame:
     return project(levels.withColumn("prior_net", prior_net), front=["level"])
 
 
-def month_crosstab(ledger: DataFrame) -> DataFrame:
+def month_crosstab(condensed: DataFrame) -> DataFrame:
     """Each year and category's net result, with a column per month in fiscal order."""
-    monthly = (
-        with_fiscal_year(external(ledger))
-        .groupBy("fiscal_year", "category", F.month("accounting_date").alias("month"))
-        .agg(total("delta").alias("net"))
-    )
-    months = [(FISCAL_YEAR_FIRST_MONTH - 1 + offset) % 12 + 1 for offset in range(12)]
+    months = list(enumerate(MONTH_NAMES, start=1))
+    first = FISCAL_YEAR_FIRST_MONTH - 1
     cells = [
-        total_where(F.col("month") == month, "net").alias(f"net_{MONTH_NAMES[month - 1][:3]}")
-        for month in months
+        total_where(F.month("accounting_date") == number, "delta").alias(f"net_{name[:3]}")
+        for number, name in months[first:] + months[:first]
     ]
-    return monthly.groupBy("fiscal_year", "category").agg(*cells, total("net").alias("net_year"))
+    years = with_fiscal_year(external(condensed)).groupBy("fiscal_year", "category")
+    return years.agg(*cells, total("delta").alias("net_year"))
 
 
 def settlement_lags(ledger: DataFrame) -> DataFrame:
@@ -67,16 +70,15 @@ def settlement_lags(ledger: DataFrame) -> DataFrame:
     return summary.select(*groups, "entries", F.col("mean").alias("mean_days"), *percents)
 
 
-def restatements(versions: DataFrame) -> DataFrame:
+def restatements(condensed: DataFrame) -> DataFrame:
     """The years and categories whose income or expenditure differs between two cash books.
 
-    ``versions`` is one ledger of the rows of both, flagged ``in_before`` and ``in_after``, so
-    that the many rows which the two share are read only once.
+    The ledger holds the rows of both, flagged ``in_before`` and ``in_after``, so that the many
+    rows which the two share are read only once.
     """
-    groups = ["fiscal_year", "category"]
     figures = [
-        total_where(F.col(f"in_{version}"), side).alias(f"{side}_{version}")
-        for side in ("income", "expenditure")
+        figure(F.when(F.col(f"in_{version}"), F.col("delta"))).alias(f"{side}_{version}")
+        for side, figure in [("income", total_in), ("expenditure", total_out)]
         for version in ("before", "after")
     ]
 
@@ -84,21 +86,9 @@ def restatements(versions: DataFrame) -> DataFrame:
         return F.col(f"{side}_after") - F.col(f"{side}_before")
 
     return (
-        _flows(versions, [*groups, "in_before", "in_after"])
-        .groupBy(*groups)
+        with_fiscal_year(external(condensed))
+        .groupBy("fiscal_year", "category")
         .agg(*figures)
         .where((change("income") != 0) | (change("expenditure") != 0))
         .withColumn("net_change", (change("income") - change("expenditure")).cast(TOTAL))
     )
-
-
-def _flows(ledger: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return (
-        with_fiscal_year(external(ledger))
-        .groupBy(*groups)
-        .agg(
-            F.count("*").alias("entries"),
-            total_in("delta").alias("income"),
-            total_out("delta").alias("expenditure"),
-        )
-    )

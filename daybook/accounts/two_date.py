@@ -10,7 +10,7 @@ In this module ``entries`` come from ``unsigned_entries`` and ``lines`` from ``u
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.accounts.ledger import prepare_entries, resolve_dates
@@ -18,7 +18,7 @@ from daybook.functions.entries import bank_delta, binary_delta
 from daybook.functions.missing import strict_max, strict_sum
 from daybook.functions.money import TOTAL, total
 from daybook.operators.cleaning import clean_dates, clean_money_digits, evaluate_once
-from daybook.operators.joins import asof_join, spread_join
+from daybook.operators.joins import spread_join
 from daybook.operators.selection import filter_values, in_period, with_key
 from daybook.operators.totals import pivot_totals, stack
 from daybook.period import Period
@@ -90,12 +90,19 @@ def assign_next_bill(entries: DataFrame, dates: DataFrame) -> DataFrame:
     """Add ``bill_date``: the first bill after the entry was processed, if there has been one.
 
     An entry processed on the day of a bill waits for the next, unless that bill is the last.
+
+    The answer is tabulated for each day from the eve of the first bill to the last bill. That
+    table is bounded by the calendar, so the entries meet it without being shuffled.
     """
-    dates = freeze(dates)
-    is_last = F.col("bill_date") == dates.select(F.max("bill_date")).scalar()
-    closing_day = F.when(is_last, F.col("bill_date")).otherwise(F.date_sub("bill_date", 1))
-    closings = dates.withColumn("closes", closing_day)
-    return asof_join(entries, closings, "processed", "closes", forward=True).drop("closes")
+    bill, in_order = F.col("bill_date"), Window.orderBy("bill_date")
+    eve = F.date_sub(bill, 1)
+    opens = F.coalesce(F.lag(bill).over(in_order), eve)
+    closes = F.when(F.lead(bill).over(in_order).isNull(), bill).otherwise(eve)
+    spans = freeze(dates.withColumns({"opens": opens, "closes": closes}))
+    one_row_per_day = F.broadcast(spans.select(F.explode(F.sequence("opens", "closes")).alias("day"), bill))
+    first_day = spans.select(F.min("opens")).scalar()
+    day = F.when(F.isnotnull("processed"), F.greatest("processed", first_day))
+    return spread_join(entries.withColumn("day", day), one_row_per_day, ["day"]).drop("day")
 
 
 def charged_to_bills(entries: DataFrame, bills: DataFrame) -> DataFrame:
@@ -242,11 +249,12 @@ def rule_differences(cash_book: DataFrame, statement: DataFrame) -> DataFrame:
         "incurred_differs": ("accounting_date", "incurred"),
         "transfer_differs": ("payment_date", "transferred"),
     }
-    return both.select(
-        "entry_id",
-        *[name for pair in compared.values() for name in pair],
-        *[(~F.equal_null(*pair)).alias(flag) for flag, pair in compared.items()],
-    ).where(F.greatest(*compared))
+    values = [name for pair in compared.values() for name in pair]
+    return (
+        evaluate_once(both.select("entry_id", *values), *values)
+        .withColumns({flag: ~F.equal_null(*pair) for flag, pair in compared.items()})
+        .where(F.greatest(*compared))
+    )
 
 
 def _with_transferred(entries: DataFrame, usual_date: str) -> DataFrame:

@@ -1,34 +1,24 @@
-"""All entry points that run on a data folder, by name."""
+"""The entry points by name."""
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from daybook.plans import (
-    analysis,
-    annual,
-    audit,
-    billing,
-    books,
-    ingest,
-    predictions,
-    streams,
-    two_date,
-)
-
-_AREAS = (annual, two_date, billing, books, analysis, audit, ingest, streams, predictions)
+from daybook import plans
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``daybook.plans`` that turn a data folder into a DataFrame."""
+    """Every public function in ``daybook.plans`` that returns a DataFrame."""
+    areas = [f"{plans.__name__}.{area.name}" for area in pkgutil.iter_modules(plans.__path__)]
     return {
         name: function
-        for area in _AREAS
-        for name, function in vars(area).items()
+        for area in areas
+        for name, function in vars(importlib.import_module(area)).items()
         if inspect.isfunction(function)
-        and function.__module__ == area.__name__
+        and function.__module__ == area
         and not name.startswith("_")
-        and "data_dir" in function.__annotations__
         and function.__annotations__["return"] is DataFrame
     }

@@ -1,8 +1,4 @@
-"""Reading dates and times from text, and placing them in the fiscal calendar.
-
-Text is rearranged to year-month-day and cast, not given to a pattern formatter. That is
-several times faster, and independent of the session's parser policy and time zone.
-"""
+"""Reading dates and times from text, and placing them in the fiscal calendar."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,47 +10,38 @@ MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
 
-# Two-digit years from this one on belong to the twentieth century.
-_CENTURY_PIVOT = "69"
+_MONTH = "|".join([r"\d\d?", *MONTH_NAMES, *[name[:3] for name in MONTH_NAMES]])
+_YEAR = r"(?!0000)\d{4}"
 
-# Nine cells in ten look like this and can be taken apart without capturing groups.
 _USUAL_DATE = r"^\d\d?/\d\d?/[12]\d{3}\z"
+_ANY_DATE = rf"(?i)^ *(?:\d\d?[-/. ](?:{_MONTH})[-/. ](?:{_YEAR}|\d\d)|\d{{4}}{_YEAR}) *\z"
+_ANY_LAYOUT = "[d/[MMMM][MMM][M]/[yyyy][yy]][ddMMyyyy]"
 
-# Day, month and year. The lookahead demands either eight digits or both separators.
-_ANY_DATE = (
-    r"^ *(?=\d{8} *\z|\w+[-/. ]\w+[-/. ]\w)"
-    r"(\d\d?+)[-/. ]?(\d\d?+|[A-Za-z]+)[-/. ]?(?!0000)(\d{4}|\d\d) *\z"
-)
-
-_TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# Two-digit years from 69 on belong to the twentieth century. Spark reads them all as 20xx.
+_LAST_CENTURY = r"\D(?:69|[7-9]\d) *\z"
+_MONTHS_PER_CENTURY = 1200
 
-_MONTH_NUMBERS = ",".join(
-    f"{spelling}:{number}"
-    for number, name in enumerate(MONTH_NAMES, start=1)
-    for spelling in dict.fromkeys([str(number), f"{number:02}", name[:3], name])
-)
+_TIMESTAMP = rf"^{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def day_first_date(text: ColumnOrName) -> Column:
     """Read dates such as ``5/7/2015``, ``05.07.15``, ``5-JUL-15`` or ``05072015``.
 
-    Other layouts, and dates that do not exist, give null.
+    Other layouts, and dates that do not exist, give null. Nine cells in ten have the first
+    layout. Those are turned around and cast, which is three times as fast as the formatter.
     """
     text = as_column(text)
-    usual = F.concat_ws(
+    year_first = F.concat_ws(
         "-",
         F.substring_index(text, "/", -1),
         F.substring_index(F.substring_index(text, "/", 2), "/", -1),
         F.substring_index(text, "/", 1),
     )
-    return F.when(text.rlike(_USUAL_DATE), usual).otherwise(_year_first(text)).try_cast("date")
-
-
-def _year_first(text: Column) -> Column:
-    day, month, year = (F.regexp_extract(text, _ANY_DATE, group) for group in (1, 2, 3))
-    full_year = F.lpad(year, 4, F.when(year < _CENTURY_PIVOT, "20").otherwise("19"))
-    month_number = F.try_element_at(F.str_to_map(F.lit(_MONTH_NUMBERS)), F.lower(month))
-    return F.concat(full_year, F.lit("-"), month_number, F.lit("-"), day)
+    formatted = F.try_to_date(F.translate(F.trim(text), "-. ", "///"), _ANY_LAYOUT)
+    century_shift = text.rlike(_LAST_CENTURY).cast("int") * -_MONTHS_PER_CENTURY
+    return F.when(text.rlike(_USUAL_DATE), year_first.try_cast("date")).when(
+        text.rlike(_ANY_DATE), F.add_months(formatted, century_shift)
+    )
 
 
 def year_first_timestamp(text: ColumnOrName) -> Column:

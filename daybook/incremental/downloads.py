@@ -26,7 +26,7 @@ class StoredStatement:
     def merge(self, download: DataFrame) -> None:
         """Take in a download, as text or typed. Downloads may come in any order."""
         lines = prepare_bank(download).withColumn("copies", F.lit(1).cast("bigint")).distinct()
-        if self.table.version >= 0:
+        if self.table.exists():
             stored = self.table.read()
             lines = freeze(lines.join(stored, "bank_order", "anti"))
             seen = lines.where(F.isnotnull("balance")).select(*_FINGERPRINT).distinct()

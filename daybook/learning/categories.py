@@ -38,7 +38,7 @@ def learn_weights(examples: DataFrame) -> DataFrame:
 def classify(entries: DataFrame, weights: DataFrame) -> DataFrame:
     """Each entry's recorded category, its likeliest one, and the probability of the latter."""
     entry = ["entry_id", "category"]
-    clues = entries.repartition("entry_id").select(*entry, F.explode(_clues()).alias("clue"))
+    clues = entries.select(*entry, F.explode(_clues()).alias("clue"))
     scores = (
         spread_join(clues, weights, ["clue"], left_id="entry_id")
         .groupBy(*entry, "candidate")

@@ -25,21 +25,24 @@ GROWTH_LIMITS = (0.5, 2.0)
 _SERIES = ["side", "category"]
 
 
-def forecast_flows(ledger: DataFrame, fiscal_year: int, past_years: int = 3) -> DataFrame:
-    """The ``forecast`` and the ``actual`` total per month, for each series of the past years."""
+def forecast_flows(condensed: DataFrame, fiscal_year: int, past_years: int = 3) -> DataFrame:
+    """The ``forecast`` and the ``actual`` total per month, for each series of the past years.
+
+    ``condensed`` comes from ``condensed_ledger``.
+    """
     span = Period.fiscal_years(fiscal_year - past_years, fiscal_year)
     first_month = F.lit(Period.fiscal_year(fiscal_year).start)
     months_on = F.floor(F.months_between(F.trunc("accounting_date", "month"), first_month))
     # Months count 0 to 11 within a year. The year to forecast is 0, and past years are negative.
     monthly = freeze(
-        with_value(accounted_in(ledger, span))
+        with_value(accounted_in(condensed, span))
         .groupBy(
             side_of("delta").alias("side"),
             "category",
             F.floor(months_on / 12).alias("year"),
             F.pmod(months_on, 12).cast("int").alias("month"),
         )
-        .agg(total(F.abs("delta")).alias("total"), F.count("*").alias("entries"))
+        .agg(total(F.abs("delta")).alias("total"), F.sum("entries").alias("entries"))
     )
     is_past = F.col("year") < 0
     past = monthly.where(is_past)

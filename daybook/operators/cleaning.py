@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import day_first_date, year_first_timestamp
 from daybook.functions.money import digits_money, signed_money
 
+_PARSER_POLICY = "spark.sql.legacy.timeParserPolicy"
+
 
 def clean_money(df: DataFrame, columns: Iterable[str], places: int = 2) -> DataFrame:
     """Read the columns as signed money."""
@@ -21,6 +23,8 @@ def clean_money_digits(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def clean_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Read the columns as day-first dates."""
+    if df.sparkSession.conf.get(_PARSER_POLICY).upper() == "LEGACY":
+        raise RuntimeError(f"With {_PARSER_POLICY}=LEGACY, some valid dates would be read as null")
     return _retype(df, columns, day_first_date)
 
 

@@ -75,12 +75,10 @@ def asof_join(
     fact_date: str,
     timeline_date: str,
     *,
-    by: Sequence[str] = (),
-    fact_id: ColumnOrName | None = None,
-    forward: bool = False,
-    same_day: bool = True,
+    by: Sequence[str],
+    fact_id: ColumnOrName,
 ) -> DataFrame:
-    """Add to each fact the latest timeline row before its date, or the earliest after it.
+    """Add to each fact the latest timeline row of its group that is not after its date.
 
     ``timeline`` must hold at most one row per ``by`` group and day. Facts without a partner get
     nulls, and missing dates and keys match nothing.
@@ -96,10 +94,7 @@ def asof_join(
     is_question = F.col("_mark").isNull()
     so_far = (
         Window.partitionBy(*by)
-        .orderBy(
-            F.desc(fact_date) if forward else F.asc(fact_date),
-            is_question.asc() if same_day else is_question.desc(),
-        )
+        .orderBy(fact_date, is_question)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
@@ -108,9 +103,6 @@ def asof_join(
         .where(is_question & F.col("_answer").isNotNull())
         .select(*by, fact_date, "_answer.*")
     )
-    if not by:
-        one_row_per_calendar_day = F.broadcast(answers)
-        return spread_join(facts, one_row_per_calendar_day, [fact_date])
     return spread_join(facts, answers, [*by, fact_date], left_id=fact_id)
 
 

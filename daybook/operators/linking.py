@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import spread_join
@@ -50,8 +50,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     with staging(links.sparkSession) as stage:
         downward = links.select(F.greatest("node", "target"), F.least("node", "target"))
         links = stage(downward.toDF("node", "target").where("node != target").distinct())
-        while not _only_stars(links):
-            links = stage(_small_star(stage(_large_star(links))))
+        while any(flaws := _flaws(links)):
+            if flaws.forks:
+                links = stage(_small_star(links))
+            links = stage(_large_star(links))
         return freeze(links.toDF("node", "root"))
 
 
@@ -74,13 +76,21 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's link to its lowest target, and link its other targets to that one."""
-    joined = spread_join(links.distinct(), _lowest_targets(links), ["node"], left_id="target")
+    joined = spread_join(links, _lowest_targets(links), ["node"], left_id="target")
     source = F.when(F.col("target") == F.col("lowest"), F.col("node")).otherwise(F.col("target"))
     return joined.select(source, "lowest").toDF("node", "target").distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a target has no other link."""
-    ends = links.select(F.posexplode(F.array("node", "target")).alias("role", "end"))
-    counts = ends.groupBy("end").agg(F.min("role").alias("role"), F.count("*").alias("links"))
-    return counts.where("role = 0 AND links > 1").isEmpty()
+def _flaws(links: DataFrame) -> Row:
+    """How many nodes are ``forks``, with several targets, and how many lie inside ``chains``.
+
+    Without either, every group is a star around its smallest node.
+    """
+    ends = links.select(F.posexplode(F.array("node", "target")).alias("is_target", "end"))
+    degrees = ends.groupBy("end").agg(
+        F.count_if(F.col("is_target") == 0).alias("leaving"), F.sum("is_target").alias("arriving")
+    )
+    return degrees.agg(
+        F.count_if(F.col("leaving") > 1).alias("forks"),
+        F.count_if((F.col("leaving") > 0) & (F.col("arriving") > 0)).alias("chains"),
+    ).first()

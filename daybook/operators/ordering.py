@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.missing import ColumnOrName, as_column, or_zero
 from daybook.operators.joins import spread_join
+from daybook.operators.skew import has_small_sources, shuffle_partitions
 from daybook.sources.workspace import freeze
 
 
@@ -115,14 +116,19 @@ def _within_slices(
     windowed: Callable[[Sequence[str]], dict[str, Column]],
 ) -> DataFrame:
     """Cut the sequence into slices and evaluate window columns inside each of them."""
-    groups = ["_slice", *by]
-    sliced = df.repartitionByRange(*by, *_ascending(order))
-    position = F.row_number().over(_up_to(groups, order, 0))
-    return freeze(
-        sliced.withColumn("_slice", F.spark_partition_id()).withColumns(
-            {"_position": position, **windowed(groups)}
-        )
+    spark, groups = df.sparkSession, ["_slice", *by]
+    slices = shuffle_partitions(spark)
+    if has_small_sources(df):
+        slices = min(slices, spark.sparkContext.defaultParallelism)
+    # The second shuffle maps each partition to itself. It lets the window know that a slice is
+    # in one place, where hashing would pile several slices onto one task.
+    sliced = (
+        df.repartitionByRange(slices, *by, *_ascending(order))
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(slices, "_slice")
     )
+    position = F.row_number().over(_up_to(groups, order, 0))
+    return freeze(sliced.withColumns({"_position": position, **windowed(groups)}))
 
 
 def _with_carry(

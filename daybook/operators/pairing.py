@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from daybook.functions.missing import or_zero
 from daybook.operators.joins import spread_join
 from daybook.operators.ordering import running_totals
+from daybook.operators.skew import hot_keys
+from daybook.sources.workspace import freeze
 
 
 def pair_off(takers: DataFrame, offers: DataFrame, within_days: int) -> DataFrame:
@@ -21,10 +23,10 @@ def pair_off(takers: DataFrame, offers: DataFrame, within_days: int) -> DataFram
     """
     cell, is_taker = ["amount", "day"], F.col("is_taker")
     rows = takers.select("*", F.lit(True)).union(offers.select("*", F.lit(False)))
-    ranked = running_totals(
-        rows.toDF(*cell, "id", "is_taker"), {"rank": F.lit(1)}, order=["id"], by=[*cell, "is_taker"]
-    )
-    counts = ranked.groupBy(*cell).agg(
+    rows = freeze(rows.toDF(*cell, "id", "is_taker"))
+    crowded = bool(hot_keys(rows, cell))
+    ranked = running_totals(rows, {"rank": F.lit(1)}, ["id"], [*cell, "is_taker"], crowded)
+    counts = rows.groupBy(*cell).agg(
         F.count_if(is_taker).alias("takers"), F.count_if(~is_taker).alias("offers")
     )
     allotted = spread_join(

@@ -1,4 +1,4 @@
-"""Finding out whether a shuffle would overload a task.
+"""Finding out whether work would pile up on a few tasks.
 
 What is found here only steers how work is spread. Results never depend on it.
 """
@@ -7,15 +7,19 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 32
 
-# A hot key is cut into pieces of this share of an average shuffle partition.
-_PIECE_SIZE = 0.5
+# In shares of an average shuffle partition: how large a key must be to count as hot, and how
+# large its pieces are. They are small because several will hash to the same task.
+_HOT_SIZE = 0.5
+_PIECE_SIZE = 0.1
+
+_TRIVIAL_BYTES = 1 << 20
 
 
 class HotKey(NamedTuple):
@@ -37,15 +41,33 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     if not ranked:
         return []
     everything, *heaviest = ranked
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(_PIECE_SIZE * everything["_rows"] / partitions, MIN_SAMPLED_ROWS)
+    partition = everything["_rows"] / shuffle_partitions(df.sparkSession)
     return [
-        HotKey(row[: len(keys)], math.ceil(row["_rows"] / piece))
+        HotKey(row[: len(keys)], math.ceil(row["_rows"] / (_PIECE_SIZE * partition)))
         for row in heaviest
-        if row["_rows"] > piece
+        if row["_rows"] > max(_HOT_SIZE * partition, MIN_SAMPLED_ROWS)
     ]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with in this session."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def over_all_cores(table: DataFrame, row_id: str) -> DataFrame:
+    """Deal a freshly read table out by id if its files would leave most cores idle.
+
+    A CSV export with multi-line cells, like a Parquet row group, is read by a single task, and
+    parsing its cells costs far more than moving them. Well split tables are left as they are.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    worthwhile = _estimated_bytes(table._jdf.queryExecution().analyzed()) > _TRIVIAL_BYTES
+    if worthwhile and table.rdd.getNumPartitions() < cores / 2:
+        return table.repartition(cores, row_id)
+    return table
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within its own broadcast limit."""
     return _within_broadcast_limit(df, df._jdf.queryExecution().optimizedPlan())
@@ -59,4 +81,8 @@ def has_small_sources(df: DataFrame) -> bool:
 
 def _within_broadcast_limit(df: DataFrame, plan) -> bool:
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(plan.stats().sizeInBytes())) <= limit
+    return _estimated_bytes(plan) <= limit
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -5,9 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.accounts import counterparties, estimates, trends
-from daybook.accounts.ledger import prepare_ledger
+from daybook.accounts.ledger import condensed_ledger
 from daybook.incremental.edits import before_and_after
-from daybook.plans.books import annual_ledger, typed_cash_book, typed_bank_statement
+from daybook.plans.books import (
+    annual_ledger,
+    cash_book_and_bank,
+    typed_bank_statement,
+    typed_cash_book,
+)
 from daybook.policy import ANNUAL_YEAR
 from daybook.sources.tables import read_table, read_tables, write_table
 from daybook.sources.workspace import output_folder
@@ -15,12 +20,12 @@ from daybook.sources.workspace import output_folder
 
 def multi_year_category_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expenditure and net per category and fiscal year, with yearly and overall totals."""
-    return trends.category_accounts(annual_ledger(spark, data_dir))
+    return trends.category_accounts(condensed_ledger(*cash_book_and_bank(spark, data_dir)))
 
 
 def monthly_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's net result with a column for every month of the fiscal year."""
-    return trends.month_crosstab(annual_ledger(spark, data_dir))
+    return trends.month_crosstab(condensed_ledger(*cash_book_and_bank(spark, data_dir)))
 
 
 def settlement_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def restated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the later edits to the cash book change each year's category totals."""
     rows = before_and_after(*read_tables(spark, data_dir, ["cash_book", "cash_book_edits"]))
     bank = typed_bank_statement(spark, data_dir)
-    return trends.restatements(prepare_ledger(rows, bank, keep=["in_before", "in_after"]))
+    return trends.restatements(condensed_ledger(rows, bank, keep=["in_before", "in_after"]))
 
 
 def aged_open_items(spark: SparkSession, data_dir: str, as_of: date = ANNUAL_YEAR.end) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.accounts import annual_reports, balances, listings, schedules
-from daybook.accounts.ledger import prepare_ledger
+from daybook.accounts.ledger import condensed_ledger, prepare_ledger
 from daybook.accounts.reconciliation import reconcile
+from daybook.concurrency import for_each
 from daybook.operators.calendars import day_calendar, listed_dates
 from daybook.operators.totals import stack
 from daybook.period import Period
-from daybook.plans.books import annual_ledger, typed_bank_statement
+from daybook.plans.books import annual_ledger, cash_book_and_bank, typed_bank_statement
 from daybook.policy import ANNUAL_YEAR, FIRST_YEAR_ON_RECORD, LAST_YEAR_ON_RECORD, YEARS_ON_RECORD
 from daybook.sources import folders
 from daybook.sources.reports import (
@@ -23,7 +24,6 @@ from daybook.sources.reports import (
     read_manifest,
     write_reports,
 )
-from daybook.sources.tables import read_table
 from daybook.sources.workspace import freeze, output_folder, staging
 
 log = logging.getLogger(__name__)
@@ -111,7 +111,8 @@ def income_expenditure_overviews(
     spark: SparkSession, data_dir: str, period: Period = ANNUAL_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the year's income and expenditure by category."""
-    totals = freeze(listings.overviews(annual_ledger(spark, data_dir), period))
+    condensed = condensed_ledger(*cash_book_and_bank(spark, data_dir))
+    totals = freeze(listings.overviews(condensed, period))
     _write(spark, annual_reports.of_overviews(totals), output_dir)
     return totals
 
@@ -213,8 +214,8 @@ def schedule_omissions(
 def _staged_books(
     spark: SparkSession, data_dir: str, stage: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    bank = stage(typed_bank_statement(spark, data_dir))
-    return stage(prepare_ledger(read_table(spark, data_dir, "cash_book"), bank)), bank
+    cash_book, bank = cash_book_and_bank(spark, data_dir)
+    return tuple(for_each(spark, stage, [prepare_ledger(cash_book, bank), bank]))
 
 
 def _close_year(
@@ -228,9 +229,8 @@ def _close_year(
 
 
 def _postings_and_bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    bank = typed_bank_statement(spark, data_dir)
-    ledger = prepare_ledger(read_table(spark, data_dir, "cash_book"), bank)
-    return balances.daily_postings(ledger), bank
+    cash_book, bank = cash_book_and_bank(spark, data_dir)
+    return balances.daily_postings(prepare_ledger(cash_book, bank)), bank
 
 
 def _written_schedules(

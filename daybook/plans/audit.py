@@ -6,9 +6,13 @@ from daybook.accounts import audit, matching
 from daybook.accounts.allocation import allocate_payments
 from daybook.accounts.ledger import prepare_ledger
 from daybook.period import Period
-from daybook.plans.books import annual_ledger, typed_cash_book, typed_bank_statement
+from daybook.plans.books import (
+    annual_ledger,
+    cash_book_and_bank,
+    typed_bank_statement,
+    typed_cash_book,
+)
 from daybook.policy import ANNUAL_YEAR
-from daybook.sources.tables import read_table
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +22,7 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund with the entry that it most probably reverses."""
-    cash_book, bank = read_table(spark, data_dir, "cash_book"), typed_bank_statement(spark, data_dir)
+    cash_book, bank = cash_book_and_bank(spark, data_dir)
     return audit.trace_refunds(prepare_ledger(cash_book, bank, keep=["entry_type", "amount"]))
 
 

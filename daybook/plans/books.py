@@ -6,6 +6,7 @@ from daybook.accounts import reconciliation, statement
 from daybook.accounts.balances import bank_balance_asof
 from daybook.accounts.ledger import last_bank_date, prepare_bank, prepare_entries, prepare_ledger
 from daybook.operators.calendars import month_calendar
+from daybook.operators.skew import over_all_cores
 from daybook.period import Period
 from daybook.policy import YEARS_ON_RECORD
 from daybook.sources.tables import read_table
@@ -26,10 +27,15 @@ def typed_bank_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_bank(read_table(spark, data_dir, "bank_statement"))
 
 
+def cash_book_and_bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What a ledger is made from: the cash book as text, and the typed statement."""
+    cash_book, statement_lines = read_books(spark, data_dir)
+    return over_all_cores(cash_book, "entry_id"), prepare_bank(statement_lines)
+
+
 def annual_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with its signed value, whether it is paid, and its three dates."""
-    cash_book = read_table(spark, data_dir, "cash_book")
-    return prepare_ledger(cash_book, typed_bank_statement(spark, data_dir))
+    return prepare_ledger(*cash_book_and_bank(spark, data_dir))
 
 
 def last_bank_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def repeated_bank_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_bank_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's movement at the bank, and how much of it the books explain."""
-    cash_book, bank = read_table(spark, data_dir, "cash_book"), typed_bank_statement(spark, data_dir)
+    cash_book, bank = cash_book_and_bank(spark, data_dir)
     return reconciliation.bank_bridge(cash_book, prepare_ledger(cash_book, bank), bank)
 
 

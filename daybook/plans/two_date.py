@@ -114,9 +114,11 @@ def term_bill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that explain why the annual and the two-date accounts disagree."""
-    return two_date.rule_differences(*read_books(spark, data_dir))
+    cash_book, statement = read_books(spark, data_dir)
+    return two_date.rule_differences(over_all_cores(cash_book, "entry_id"), statement)
 
 
 def _unsigned_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     cash_book, statement = read_books(spark, data_dir)
-    return two_date.unsigned_entries(cash_book), two_date.unsigned_lines(statement)
+    entries = two_date.unsigned_entries(over_all_cores(cash_book, "entry_id"))
+    return entries, two_date.unsigned_lines(statement)

@@ -49,4 +49,5 @@ def _headed_lines(df: DataFrame, options: dict[str, str]) -> DataFrame:
     header = line([F.lit(heading) for heading in df.columns])
     opens_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
     row = line([F.col(position) for position in positions])
-    return df.toDF(*positions).select(F.concat_ws("\n", F.when(opens_partition, header), row))
+    lines = F.explode(F.array(F.when(opens_partition, header), row))
+    return df.toDF(*positions).select(lines).dropna()

@@ -52,6 +52,10 @@ class StoredTable:
         parts = self._live_parts()
         return parts[-1].version if parts else -1
 
+    def exists(self) -> bool:
+        """Whether any batch has been stored."""
+        return self.version >= 0
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later batches do not alter the DataFrame returned."""
         parts = self._live_parts()

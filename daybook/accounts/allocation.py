@@ -27,11 +27,11 @@ def allocate_payments(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     )
     linked = with_key(movements, "bank_id")
     has_hot_id = bool(hot_keys(linked, ["bank_id"]))
-    value, is_entry = F.col("value"), F.col("entry_id").isNotNull()
+    value, size, is_entry = F.col("value"), F.abs("value"), F.isnotnull("entry_id")
 
     laid_out = running_totals(
         evaluate_once(linked, "value").where(value != 0).withColumn("inward", value > 0),
-        {"entries_end": F.when(is_entry, F.abs(value)), "lines_end": F.when(~is_entry, F.abs(value))},
+        {"entries_end": F.when(is_entry, size), "lines_end": F.when(~is_entry, size)},
         order=["accounting_date", "entry_id", "bank_order"],
         by=group,
         split_groups=has_hot_id,
@@ -39,7 +39,7 @@ def allocate_payments(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     end = F.when(is_entry, F.col("entries_end")).otherwise(F.col("lines_end"))
     stretches = laid_out.select(
         *group,
-        (end - F.abs(value)).alias("start"),
+        (end - size).alias("start"),
         F.when(is_entry, F.struct("entry_id", end.alias("end"))).alias("entry"),
         F.when(~is_entry, F.struct("bank_order", "txn_date", end.alias("end"))).alias("line"),
     )

@@ -39,8 +39,9 @@ def probable_duplicates(ledger: DataFrame, within_days: int = 7) -> DataFrame:
     plain = with_key(ledger, "counterparty").withColumns(
         {name: F.lower(F.trim(name)) for name in ("counterparty", "description")}
     )
+    dated = with_value(with_key(plain, "accounting_date"))
     compared = previous_values(
-        with_value(with_key(plain, "accounting_date")).select("entry_id", "accounting_date", *alike),
+        dated.select("entry_id", "accounting_date", *alike),
         {"previous_entry_id": "entry_id", "previous_date": "accounting_date"},
         order=["accounting_date", "entry_id"],
         by=alike,
@@ -66,7 +67,9 @@ def trace_refunds(ledger: DataFrame, within_days: int = 90) -> DataFrame:
         .groupBy(*same, F.col("accounting_date").alias("origin_date"))
         .agg(F.max("entry_id").alias("origin"))
     )
-    traced = asof_join(refunds, origins, "accounting_date", "origin_date", by=same, fact_id="entry_id")
+    traced = asof_join(
+        refunds, origins, "accounting_date", "origin_date", by=same, fact_id="entry_id"
+    )
     days_after = F.datediff("accounting_date", "origin_date")
     return traced.select(
         "entry_id",

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.accounts.balances import open_at
 from daybook.accounts.ledger import external
 from daybook.accounts.trends import with_fiscal_year
 from daybook.functions.money import side_of, total, total_where
+from daybook.functions.rows import record
 from daybook.functions.text import plain_name
 from daybook.operators.cleaning import evaluate_once
 from daybook.operators.joins import spread_join
@@ -42,15 +43,9 @@ def statements_of_account(ledger: DataFrame) -> DataFrame:
     An entry is ``accrued`` on its accounting date and ``settled`` on its payment date. A positive
     amount outstanding means that the counterparty owes the society.
     """
-
-    def movement(name: str, day: str, amount: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("movement"), F.col(day).alias("movement_date"), amount.alias("amount")
-        )
-
     both = F.array(
-        movement("accrued", "accounting_date", F.col("delta")),
-        movement("settled", "payment_date", -F.col("delta")),
+        record(movement=F.lit("accrued"), movement_date="accounting_date", amount="delta"),
+        record(movement=F.lit("settled"), movement_date="payment_date", amount=-F.col("delta")),
     )
     named = with_key(ledger, "counterparty", "accounting_date")
     movements = named.select("counterparty", "entry_id", F.inline(both))

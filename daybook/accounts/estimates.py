@@ -16,8 +16,9 @@ _HLL_LOG_REGISTERS = 14
 # The rank error of a KLL sketch is about 2.3 / k ** 0.97, here under 0.02%.
 _KLL_K = 16_384
 
-# A frequent-items sketch with m counters is off by at most 3.5 / m of all rows, here 0.022%.
-_NAMES_TRACKED = 12_000
+# A frequent-items sketch with m counters is off by at most 3.5 / m of all rows. With this many
+# counters for each name that could reach the wanted share, that is under a sixth of the share.
+_COUNTERS_PER_NAME = 24
 
 _FIRST_LEVEL_MERGES = 256
 
@@ -62,7 +63,7 @@ def frequent_counterparties(cash_book: DataFrame, share: float = 0.002) -> DataF
     """
     reported = 0.75 * share
     most = F.lit(int(2 / share))
-    tracked = F.lit(max(_NAMES_TRACKED, int(24 / share)))
+    tracked = F.lit(int(_COUNTERS_PER_NAME / share))
     parts = _in_parts(with_key(cash_book, "counterparty"), []).agg(
         F.call_function("approx_top_k_accumulate", "counterparty", tracked).alias("sketch"),
         F.count("*").alias("entries"),
@@ -72,8 +73,9 @@ def frequent_counterparties(cash_book: DataFrame, share: float = 0.002) -> DataF
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("entries").alias("all_entries"),
     )
+    commonest = F.call_function("approx_top_k_estimate", "sketch", most)
     return (
-        merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", most)), "all_entries")
+        merged.select(F.inline(commonest), "all_entries")
         .toDF("counterparty", "estimated_entries", "all_entries")
         .where(F.col("estimated_entries") >= reported * F.col("all_entries"))
     )

@@ -77,7 +77,8 @@ def incurred_date(entries: DataFrame) -> DataFrame:
 
 def term_bills(entries: DataFrame, lines: DataFrame, pattern: str = TERM_BILL_PATTERN) -> DataFrame:
     """The entries that are term bills, once for each statement line, with its ``bill_date``."""
-    bills = transfer_date(join_bank_lines(entries.where(F.col("description").rlike(pattern)), lines))
+    marked = entries.where(F.col("description").rlike(pattern))
+    bills = transfer_date(join_bank_lines(marked, lines))
     return with_key(bills.withColumnRenamed("provisional_date", "bill_date"), "bill_date")
 
 
@@ -99,7 +100,8 @@ def assign_next_bill(entries: DataFrame, dates: DataFrame) -> DataFrame:
     opens = F.coalesce(F.lag(bill).over(in_order), eve)
     closes = F.when(F.lead(bill).over(in_order).isNull(), bill).otherwise(eve)
     spans = freeze(dates.withColumns({"opens": opens, "closes": closes}))
-    one_row_per_day = F.broadcast(spans.select(F.explode(F.sequence("opens", "closes")).alias("day"), bill))
+    days = F.explode(F.sequence("opens", "closes")).alias("day")
+    one_row_per_day = F.broadcast(spans.select(days, bill))
     first_day = spans.select(F.min("opens")).scalar()
     day = F.when(F.isnotnull("processed"), F.greatest("processed", first_day))
     return spread_join(entries.withColumn("day", day), one_row_per_day, ["day"]).drop("day")

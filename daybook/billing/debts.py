@@ -11,7 +11,7 @@ from daybook.functions.missing import is_among, null_count, or_zero
 from daybook.functions.money import FINE_TOTAL, TOTAL, total, total_where
 from daybook.operators.cleaning import clean_money, round_money
 from daybook.operators.joins import spread_join
-from daybook.operators.selection import equals_or_missing, project, with_key
+from daybook.operators.selection import equals_or_missing, label_rows, project, with_key
 from daybook.operators.totals import stack
 from daybook.period import Period
 from daybook.sources.schemas import MONEY_CELLS
@@ -70,11 +70,9 @@ def exceptions(previous_bills: DataFrame, members: DataFrame) -> DataFrame:
         "tied_snapshots": dated & (F.col("records") > 1),
         "not_affiliated": dated & (F.col("unaffiliated") > 0),
     }
-    found = F.array(*[F.when(applies, reason) for reason, applies in reasons.items()])
     debtors = member_balances(previous_bills).where(F.col("known_debt") > 0)
     checked = spread_join(debtors, _standing(members), ["member_id"], nulls_match=True)
-    listed = checked.select("member_id", F.explode(found).alias("reason"), "known_debt")
-    return with_key(listed, "reason")
+    return label_rows(checked, "reason", reasons).select("member_id", "reason", "known_debt")
 
 
 def term_bills(

@@ -36,7 +36,8 @@ class StoredLedger:
             "has_undated_line": F.greatest("has_undated_line", "new_undated"),
         }
         informed = touched.where(_alters(combined)).withColumns(combined)
-        redated = informed.withColumns({**_dates(), "changed": F.col("changed") | _alters(_dates())})
+        changed = F.col("changed") | _alters(_dates())
+        redated = informed.withColumns({**_dates(), "changed": changed})
         self.table.upsert(redated.select(*_STORED))
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.accounts.ledger import BANK_COLUMNS, prepare_bank
 from daybook.operators.joins import spread_join
+from daybook.operators.selection import in_range_of
 from daybook.operators.totals import stack
 from daybook.sources.stored import StoredTable
 from daybook.sources.workspace import freeze
@@ -27,10 +28,11 @@ class StoredStatement:
         """Take in a download, as text or typed. Downloads may come in any order."""
         lines = prepare_bank(download).withColumn("copies", F.lit(1).cast("bigint")).distinct()
         if self.table.exists():
-            stored = self.table.read()
-            lines = freeze(lines.join(stored, "bank_order", "anti"))
+            loaded = in_range_of(self.table.read(), download, "bank_order")
+            lines = freeze(lines.join(loaded, "bank_order", "anti"))
             seen = lines.where(F.isnotnull("balance")).select(*_FINGERPRINT).distinct()
-            originals = spread_join(self.read(), seen, _FINGERPRINT, "semi", nulls_match=True)
+            nearby = in_range_of(self.read(), lines, "txn_date")
+            originals = spread_join(nearby, seen, _FINGERPRINT, "semi", nulls_match=True)
             lines = lines.unionByName(originals)
         kept = freeze(_one_per_set(lines))
         absorbed = lines.join(kept, "bank_order", "anti").select(

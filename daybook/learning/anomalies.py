@@ -1,21 +1,22 @@
 """Scoring entries by how unusual they are, given everything else in the books."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.rows import record
 from daybook.functions.text import plain_name
 from daybook.learning.features import magnitude
 from daybook.operators.joins import spread_join
 from daybook.sources.workspace import freeze
 
-# Each aspect of an entry that is judged, and the trait that says what to expect of it.
-EXPECTATIONS = {
-    "amount": "category",
-    "category": "counterparty",
-    "method": "category",
-    "delay": "method",
-    "year": "category",
-}
+# Each aspect of an entry that is judged, and the trait that says what to expect of it. The first
+# set involves few combinations of traits; the second about as many as there are counterparties.
+EXPECTATIONS = (
+    {"amount": "category", "method": "category", "delay": "method", "year": "category"},
+    {"category": "counterparty"},
+)
 
 
 def score_entries(ledger: DataFrame) -> DataFrame:
@@ -34,34 +35,39 @@ def score_entries(ledger: DataFrame) -> DataFrame:
         "delay": magnitude(F.datediff("payment_date", "accounting_date"), base=3.0),
         "year": F.year("accounting_date"),
     }
-    # A missing trait is a value like any other, and a null hashes to one.
-    hashed = freeze(ledger.select("entry_id", *[F.xxhash64(traits[name]).alias(name) for name in traits]))
-    cases = [
-        F.struct(F.lit(number).alias("aspect"), F.col(given).alias("given"), F.col(name).alias("value"))
-        for number, (name, given) in enumerate(EXPECTATIONS.items())
-    ]
-    observed = hashed.select("entry_id", F.inline(F.array(*cases)))
-    judged = spread_join(
-        observed, _surprises(observed), ["aspect", "given", "value"], "inner", left_id="entry_id"
-    )
-    bits = {name: F.col(f"{name}_bits") for name in EXPECTATIONS}
-    per_entry = judged.groupBy("entry_id").agg(
-        *[
-            F.max(F.when(F.col("aspect") == number, F.col("bits"))).alias(f"{name}_bits")
-            for number, name in enumerate(EXPECTATIONS)
-        ]
-    )
+    # Hashing gives all traits one type, and makes a missing trait a value like any other.
+    hashed = [F.xxhash64(trait).alias(name) for name, trait in traits.items()]
+    judged = entries = freeze(ledger.select("entry_id", *hashed))
+    for expectations in EXPECTATIONS:
+        profile = sorted({*expectations, *expectations.values()})
+        surprises = _judge(freeze(entries.groupBy(*profile).count()), profile, expectations)
+        judged = spread_join(judged, surprises, profile, left_id="entry_id", left_keys_like=entries)
+
+    bits = {aspect: F.col(f"{aspect}_bits") for aspects in EXPECTATIONS for aspect in aspects}
     most = F.greatest(*bits.values())
-    reason = F.coalesce(*[F.when((value == most) & (most > 0), name) for name, value in bits.items()])
-    score = F.round(sum(bits.values()), 3)
-    return per_entry.select("entry_id", score.alias("score"), reason.alias("reason"), *bits.values())
+    reason = F.coalesce(*[F.when(value == most, aspect) for aspect, value in bits.items()])
+    return judged.select(
+        "entry_id",
+        F.round(sum(bits.values()), 3).alias("score"),
+        F.when(most > 0, reason).alias("reason"),
+        *bits.values(),
+    )
+
 
+def _judge(profiles: DataFrame, traits: list[str], expectations: Mapping[str, str]) -> DataFrame:
+    """The surprise of each aspect, for combinations of traits that come with their ``count``."""
+    aspects = [
+        record(aspect=F.lit(name), given=given, value=name) for name, given in expectations.items()
+    ]
+    cases = profiles.select("*", F.inline(F.array(*aspects)))
+    context, case = ["aspect", "given"], ["aspect", "given", "value"]
 
-def _surprises(observed: DataFrame) -> DataFrame:
-    """The model: the ``bits`` of surprise in each value of each aspect, for each expectation."""
-    context = ["aspect", "given"]
-    counts = observed.groupBy(*context, "value").count()
-    commonest = counts.groupBy(*context).agg(F.max("count").alias("commonest"))
-    bits = F.round(F.log2(F.col("commonest") / F.col("count")), 3)
-    compared = spread_join(counts, commonest, context, "inner", left_id="value")
-    return compared.select(*context, "value", bits.alias("bits"))
+    counts = cases.groupBy(*case).agg(F.sum("count").alias("entries"))
+    commonest = counts.groupBy(*context).agg(F.max("entries").alias("commonest"))
+    model = spread_join(counts, commonest, context, left_id="value")
+    bits = F.round(F.log2(F.col("commonest") / F.col("entries")), 3)
+    per_aspect = [
+        F.max(F.when(F.col("aspect") == name, bits)).alias(f"{name}_bits") for name in expectations
+    ]
+    judged = spread_join(cases, model, case, left_id=F.struct(*traits))
+    return judged.groupBy(*traits).agg(*per_aspect)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.missing import or_zero
+from daybook.functions.rows import record
 from daybook.functions.text import plain_name, words
 from daybook.learning.features import magnitude
 from daybook.operators.joins import spread_join
@@ -17,11 +18,13 @@ SMOOTHING = 20.0
 # The clue that every entry has. Its weights are the categories' prior probabilities.
 _ALWAYS = ""
 
+_GRID = 2**20
+
 
 def learn_weights(examples: DataFrame) -> DataFrame:
-    """The ``weight``, in log odds, with which each ``clue`` speaks for a ``candidate`` category.
+    """Each ``clue`` with its ``votes``: the weight, in log odds, that it gives to each category.
 
-    A clue that was never seen with a category has weight zero for it and needs no row.
+    A clue that was never seen with a category has weight zero for it and needs no vote.
     """
     seen = examples.select(F.col("category").alias("candidate"), F.explode(_clues()).alias("clue"))
     counts = freeze(seen.groupBy("clue", "candidate").count())
@@ -32,7 +35,9 @@ def learn_weights(examples: DataFrame) -> DataFrame:
         F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
     )
     with_priors = spread_join(counts, priors, ["candidate"], "inner", left_id="clue")
-    return with_priors.select("clue", "candidate", weight.alias("weight"))
+    # Weights on a binary grid add up exactly, so the order of the sums cannot break a tie.
+    vote = record(candidate="candidate", weight=F.rint(weight * _GRID) / _GRID)
+    return with_priors.groupBy("clue").agg(F.collect_list(vote).alias("votes"))
 
 
 def classify(entries: DataFrame, weights: DataFrame) -> DataFrame:
@@ -41,8 +46,10 @@ def classify(entries: DataFrame, weights: DataFrame) -> DataFrame:
     clues = entries.select(*entry, F.explode(_clues()).alias("clue"))
     scores = (
         spread_join(clues, weights, ["clue"], left_id="entry_id")
+        .repartition("entry_id")
+        .select(*entry, F.inline_outer("votes"))
         .groupBy(*entry, "candidate")
-        .agg(F.round(F.sum("weight"), 9).alias("score"))
+        .agg(F.sum("weight").alias("score"))
     )
     odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*entry)))
     return (
@@ -57,7 +64,8 @@ def classify(entries: DataFrame, weights: DataFrame) -> DataFrame:
 
 def propose_categories(ledger: DataFrame, learn_before: date) -> DataFrame:
     """Learn from the categorised entries accounted before a date, and classify all others."""
-    is_example = F.isnotnull("category") & (F.col("accounting_date") < learn_before).eqNullSafe(True)
+    is_past = (F.col("accounting_date") < learn_before).eqNullSafe(True)
+    is_example = is_past & F.isnotnull("category")
     return classify(ledger.where(~is_example), learn_weights(ledger.where(is_example)))
 
 

@@ -49,7 +49,8 @@ def spread_join(
     if left_id is not None and not (has_small_sources(left) or will_be_broadcast(right)):
         hot_left = hot_keys(left if left_keys_like is None else left_keys_like, keys)
     if right_id is not None and not has_small_sources(right):
-        hot_right = hot_keys(right, keys)
+        if how == "left" or not will_be_broadcast(left):
+            hot_right = hot_keys(right, keys)
 
     on = list(keys)
     if hot_left:
@@ -60,12 +61,12 @@ def spread_join(
         on.append("_right_salt")
 
     same = F.equal_null if nulls_match else operator.eq
-    right = right.withColumnsRenamed({key: f"_other{key}" for key in on})
-    joined = left.join(right, _all([same(F.col(key), F.col(f"_other{key}")) for key in on]), how)
+    right = right.withColumnsRenamed({key: f"{key}_other" for key in on})
+    joined = left.join(right, _all([same(F.col(key), F.col(f"{key}_other")) for key in on]), how)
     if hot_right and how == "left":
         # A copied row has partners in some piece, so its copies that found none must go.
         was_copied = _pieces(keys, hot_right) > 1
-        joined = joined.where(~was_copied | F.col("_other_right_salt").isNotNull())
+        joined = joined.where(~was_copied | F.col("_right_salt_other").isNotNull())
     return joined.select(*columns)
 
 

@@ -149,8 +149,8 @@ def _with_carry(
     )
     so_far = _up_to(by, ["_slice"], 0)
     carry = F.struct(*[combine(name).over(so_far).alias(name) for name in handed_on])
-    carried = tails.withColumn("_carry", carry).select(F.col("_next").alias("_slice"), *by, "_carry")
-    one_row_per_slice = F.broadcast(carried)
+    carried = tails.select("_next", *by, carry.alias("_carry"))
+    one_row_per_slice = F.broadcast(carried.withColumnRenamed("_next", "_slice"))
     return spread_join(rows, one_row_per_slice, ["_slice", *by], nulls_match=True)
 
 

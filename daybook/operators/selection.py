@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.missing import is_among
@@ -43,6 +43,15 @@ def in_period(
     return df if end is None else df.where(when < end)
 
 
+def in_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of a long history whose value is missing or within the batch's range.
+
+    Ids and dates rise with time, so the filter lets Parquet skip most of the history unread.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return history.where(F.isnull(column) | F.col(column).between(low, high))
+
+
 def filter_values(df: DataFrame, column: str, values: Iterable, exclude: bool = False) -> DataFrame:
     """Keep the rows with a listed value, or all others, those with a missing value included."""
     listed = is_among(column, values)
@@ -58,6 +67,12 @@ def with_key(df: DataFrame, *columns: str) -> DataFrame:
     return df
 
 
+def label_rows(df: DataFrame, name: str, conditions: Mapping[object, Column]) -> DataFrame:
+    """One row for each condition that a row meets, with that condition's label in ``name``."""
+    labels = F.array(*[F.when(holds, F.lit(label)) for label, holds in conditions.items()])
+    return df.withColumn(name, F.explode(labels)).where(F.isnotnull(name))
+
+
 def split_by_sign(df: DataFrame, column: str, positive: bool) -> DataFrame:
     """Keep the positive rows, or the negative rows made positive. Zero is on neither side."""
     amount = F.col(column)

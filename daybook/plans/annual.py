@@ -43,8 +43,9 @@ def annual_accounts_run(
     """
     folder = output_folder(spark, output_dir, "annual-accounts")
     with staging(spark) as stage:
-        ledger, bank = _staged_books(spark, data_dir, stage)
-        return _close_year(ledger, bank, period, cutoff or period.history_cutoff, folder)
+        ledger, bank = _reconciled_books(spark, data_dir, stage, folder)
+        reports = annual_reports.draw_up(ledger, bank, period, cutoff or period.history_cutoff)
+        return publish_reports(spark, reports, folder)
 
 
 def annual_accounts_backfill(
@@ -56,7 +57,7 @@ def annual_accounts_backfill(
 ) -> DataFrame:
     """Close several fiscal years, each into a folder of its own, skipping those that are done.
 
-    The sheets are read and joined once for all the years.
+    The sheets are read, joined and reconciled once for all the years.
     """
     if first_year > last_year:
         raise ValueError(f"There are no fiscal years from {first_year} through {last_year}")
@@ -64,10 +65,11 @@ def annual_accounts_backfill(
     years = {year: folders.child(root, str(year)) for year in range(first_year, last_year + 1)}
     if unfinished := [year for year in years if not is_complete(spark, years[year])]:
         with staging(spark) as stage:
-            ledger, bank = _staged_books(spark, data_dir, stage)
+            ledger, bank = _reconciled_books(spark, data_dir, stage, root)
             for year in unfinished:
                 period = Period.fiscal_year(year)
-                _close_year(ledger, bank, period, period.history_cutoff, years[year])
+                reports = annual_reports.draw_up(ledger, bank, period, period.history_cutoff)
+                publish_reports(spark, reports, years[year])
     return stack(
         read_manifest(spark, folder).select(F.lit(year).alias("fiscal_year"), "*")
         for year, folder in years.items()
@@ -211,21 +213,17 @@ def schedule_omissions(
     return schedules.omissions(ledger, period, cutoff or period.history_cutoff)
 
 
-def _staged_books(
-    spark: SparkSession, data_dir: str, stage: Callable[[DataFrame], DataFrame]
+def _reconciled_books(
+    spark: SparkSession, data_dir: str, stage: Callable[[DataFrame], DataFrame], folder: str
 ) -> tuple[DataFrame, DataFrame]:
+    """Stage the ledger and the typed statement, and report where they disagree."""
     cash_book, bank = cash_book_and_bank(spark, data_dir)
-    return tuple(for_each(spark, stage, [prepare_ledger(cash_book, bank), bank]))
-
-
-def _close_year(
-    ledger: DataFrame, bank: DataFrame, period: Period, cutoff: date, folder: str
-) -> DataFrame:
-    spark, checks = ledger.sparkSession, folders.child(folder, "checks")
+    ledger, bank = for_each(spark, stage, [prepare_ledger(cash_book, bank), bank])
+    checks = folders.child(folder, "checks")
     [check] = write_reports(spark, {"bank_reconciliation": Report(reconcile(ledger, bank))}, checks)
     if check["row_count"]:
         log.warning("%d bank ids do not reconcile; see %s", check["row_count"], checks)
-    return publish_reports(spark, annual_reports.draw_up(ledger, bank, period, cutoff), folder)
+    return ledger, bank
 
 
 def _postings_and_bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

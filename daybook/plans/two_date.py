@@ -33,17 +33,19 @@ def full_accounting_run(
     with staging(spark) as stage:
         entries, lines = for_each(spark, stage, _unsigned_books(spark, data_dir))
         transfers = two_date.prepare_transfers(entries, lines)
+        balance = two_date.matched_balance(entries, lines, as_of)
         reports = {
             "transfer_ledger": Report(transfers, "amount"),
             "bank_id_set_check": Report(unshared),
             "repeated_bank_ids": Report(reconciliation.rows_sharing_bank_ids(cash_book, statement)),
             "ledger_excess_check": Report(two_date.reconcile_excess(entries, lines), "error"),
             "category_net": Report(two_date.category_net(entries, lines, period), "net"),
-            "matched_bank_balance": Report(two_date.matched_balance(entries, lines, as_of), "balance"),
+            "matched_bank_balance": Report(balance, "balance"),
             "receivables": Report(two_date.receivables(transfers, as_of), "amount"),
             "liabilities": Report(two_date.liabilities(transfers, as_of), "amount"),
         }
-        return publish_reports(spark, reports, output_folder(spark, output_dir, "two-date-accounts"))
+        folder = output_folder(spark, output_dir, "two-date-accounts")
+        return publish_reports(spark, reports, folder)
 
 
 def lenient_accounting_run(spark: SparkSession, data_dir: str) -> DataFrame:

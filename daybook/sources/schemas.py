@@ -116,6 +116,20 @@ SHEET_HEADERS = {
     },
 }
 
+# What the ticketing database calls the tables and columns that have other names here.
+DATABASE_TABLES = {"ticket_events": "events"}
+DATABASE_COLUMNS = {
+    "ticket_events": {
+        "id": "event_id",
+        "status": "event_status",
+        "name": "event_name",
+        "time": "event_time",
+    },
+    "event_options": {"id": "event_option_id"},
+    "purchases": {"id": "purchase_id", "suid": "user_id", "status": "ticket_status"},
+    "deposits": {"id": "deposit_id"},
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types in the form that Spark's readers take as a schema."""

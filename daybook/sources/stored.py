@@ -63,7 +63,8 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been stored at {self._path}")
         rows = self._scan(parts)
         if len(parts) > 1:
-            newest = self._scan(parts[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_last"))
+            changes = self._scan(parts[1:])
+            newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_last"))
             same_key = [F.equal_null(f"old.{key}", f"new.{key}") for key in self._keys]
             replaced = [*same_key, F.col("_version") < F.col("_last")]
             rows = rows.alias("old").join(newest.alias("new"), replaced, "anti")

@@ -7,7 +7,7 @@ from daybook.accounts.ledger import prepare_bank, prepare_entries
 from daybook.accounts.reconciliation import cleared_pairs, join_totals
 from daybook.accounts.statement import daily_totals
 from daybook.operators.cleaning import evaluate_once
-from daybook.operators.selection import with_key
+from daybook.operators.selection import in_range_of, with_key
 from daybook.operators.totals import stack
 from daybook.sources.workspace import freeze
 from daybook.streaming.live import LiveResult, mirror, start, table_like
@@ -52,7 +52,8 @@ def follow_clearing(
     notices = table_like(pairs(nothing, nothing), folder, "result", pair)
 
     def apply(batch: DataFrame, version: int) -> None:
-        new, old = freeze(batch), arrived.read()
+        new = freeze(batch)
+        old = in_range_of(arrived.read(), new, "bank_id")
         # The notices go first, so that a replay still finds the batch missing from ``arrived``.
         notices.upsert(stack([pairs(new, stack([old, new])), pairs(old, new)]), version)
         arrived.upsert(new, version)

@@ -20,6 +20,10 @@ from daybook.sources.stored import StoredTable
 from daybook.sources.workspace import freeze
 from daybook.streaming.live import LiveResult, start, table_like
 
+_SNAPSHOT = ["member_id", "as_of", *MEMBER_DETAILS]
+_FACT = ["is_balance", *_SNAPSHOT]
+_DEBT_LINE = [name for name in DEBT_COLUMNS if name != "owes"]
+
 
 def follow_deductions(
     purchases: DataFrame,
@@ -37,7 +41,8 @@ def follow_deductions(
     """
     excluded_events = tuple(excluded_events)
     schema = StructType.fromDDL(f"user_id string, tickets bigint, total {TOTAL}")
-    result = StoredTable(purchases.sparkSession, folders.child(folder, "result"), ["user_id"], schema)
+    path = folders.child(folder, "result")
+    result = StoredTable(purchases.sparkSession, path, ["user_id"], schema)
 
     def per_user(rows: DataFrame) -> DataFrame:
         return rows.groupBy("user_id").agg(
@@ -64,14 +69,12 @@ def follow_debts(
     The stream maintains the facts: each member's balance, and a count of each distinct snapshot.
     A micro-batch draws up the list anew for just the members whose facts it changed.
     """
-    fact = ["is_balance", "member_id", "as_of", *MEMBER_DETAILS]
     payments = prepare_payments(previous_bills).withColumn("is_balance", F.lit(True))
     snapshots = prepare_members(members).withColumn("is_balance", F.lit(False))
-    counted = stack([payments, snapshots]).groupBy(*fact).agg(*debt_figures(), F.count("*").alias("copies"))
-    facts = table_like(counted, folder, "facts", fact)
-
-    line = [name for name in DEBT_COLUMNS if name != "owes"]
-    result = table_like(_debt_lines(facts.read().limit(0), line), folder, "result", line)
+    arrivals = stack([payments, snapshots])
+    counted = arrivals.groupBy(*_FACT).agg(*debt_figures(), F.count("*").alias("copies"))
+    facts = table_like(counted, folder, "facts", _FACT)
+    result = table_like(_debt_lines(facts.read().limit(0)), folder, "result", _DEBT_LINE)
 
     def apply(batch: DataFrame, version: int) -> None:
         changed = freeze(batch)
@@ -79,11 +82,12 @@ def follow_debts(
         touched = changed.select("member_id").distinct()
 
         def of_touched(table: StoredTable, key: list[str]) -> DataFrame:
+            rows, row_id = table.read(), F.struct(*key)
             return spread_join(
-                table.read(), touched, ["member_id"], "semi", left_id=F.struct(*key), nulls_match=True
+                rows, touched, ["member_id"], "semi", left_id=row_id, nulls_match=True
             )
 
-        listed = _debt_lines(freeze(of_touched(facts, fact)), line, of_touched(result, line))
+        listed = _debt_lines(freeze(of_touched(facts, _FACT)), of_touched(result, _DEBT_LINE))
         result.upsert(listed, version, delete_where=F.isnull("copies"))
 
     def read() -> DataFrame:
@@ -92,12 +96,12 @@ def follow_debts(
     return LiveResult(start(counted, apply, folder, every), read)
 
 
-def _debt_lines(facts: DataFrame, line: list[str], *earlier: DataFrame) -> DataFrame:
+def _debt_lines(facts: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The distinct lines of the debt list with their ``copies``; null for a line that has gone."""
-    records = facts.where(~F.col("is_balance")).select("member_id", "as_of", *MEMBER_DETAILS, "copies")
+    records = facts.where(~F.col("is_balance")).select(*_SNAPSHOT, "copies")
     debts = debt_list(facts.where("is_balance"), latest_records(records)).fillna({"copies": 1})
     return (
-        stack([debts, *[lines.select(*line) for lines in earlier]])
-        .groupBy(*line)
+        stack([debts, *[lines.select(*_DEBT_LINE) for lines in earlier]])
+        .groupBy(*_DEBT_LINE)
         .agg(F.max("owes").alias("owes"), F.sum("copies").alias("copies"))
     )

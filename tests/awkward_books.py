@@ -18,8 +18,10 @@ TEXTS = [
     "#1 Ünïcödé 🎉",
     "College Charges for Term",
 ]
-NAMES = [None, "", "Ash & Co", "ash  & co ", "Ash & C", "Ash  C", "Birch", "Birh", "Éa🎉", "Ea🎉", "x"]
-CATEGORIES = [None, "Events", "EVENTS", "Misc. items", "description", "Accounting", "Cash Accounting"]
+SPELLINGS = ["Ash & Co", "ash  & co ", "Ash & C", "Ash  C"]
+NAMES = [None, "", *SPELLINGS, "Birch", "Birh", "Éa🎉", "Ea🎉", "x"]
+INTERNAL = ["Accounting", "Cash Accounting"]
+CATEGORIES = [None, "Events", "EVENTS", "Misc. items", "description", *INTERNAL]
 METHODS = [None, "transfer", "cheque", "cheque", "cash", "Cash", "bill", "bill", "other"]
 AMOUNTS = ["£15.00", "15", "-£15.00", "£ 40.005", "£1,200.50", ".5", "7.", "£0.00", "+£25"]
 BAD_AMOUNTS = [None, "", "tbc", "(£15.00)", "1e3", "1.2.3", "£99999999999999999"]
@@ -42,7 +44,14 @@ MESSAGES = [
     "🎉voilà\n",
     "V12345 and VC456",
 ]
-EVENT_NAMES = [None, "Formal Hall", "Annual Dinner", "Society\nwinter dinner", "Society spring dinner", "Quiz"]
+EVENT_NAMES = [
+    None,
+    "Formal Hall",
+    "Annual Dinner",
+    "Society\nwinter dinner",
+    "Society spring dinner",
+    "Quiz",
+]
 EVENT_TIMES = [
     None,
     "0000-00-00 00:00:00",
@@ -86,7 +95,9 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         "cash_book_edits": edits + edits[:40],
         "bank_statement": [{**_line(chance), "bank_order": order} for order in _ids(chance, 400)],
         "previous_bills": [_payment(chance) for _ in range(150)],
-        "members": [row for _ in range(110) for row in [_snapshot(chance)] * chance.choice([1, 1, 2])],
+        "members": [
+            row for _ in range(110) for row in [_snapshot(chance)] * chance.choice([1, 1, 2])
+        ],
         "ticket_events": [_event(chance, event_id) for event_id in range(320, 380)],
         "event_options": [
             {
@@ -139,7 +150,7 @@ def _entry(chance: random.Random) -> dict:
         "bank_id": _hot(chance, None, [7] * 40 + list(range(120))),
     }
     if chance.random() < 0.25:
-        entry |= {"description": "Tea", "counterparty": "Birch", "amount": "15", "entry_type": "income"}
+        entry.update(description="Tea", counterparty="Birch", amount="15", entry_type="income")
     return entry
 
 

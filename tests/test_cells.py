@@ -56,8 +56,9 @@ DATES = {
     "1/1/69": date(1969, 1, 1),
     "1/1/0215": date(215, 1, 1),
     "31/12/9999": date(9999, 12, 31),
-    **dict.fromkeys(["29/2/2015", "10/25/2015", "2015-11-23", "0/1/2015", "1/1/0000", "5 Sept 2015"]),
-    **dict.fromkeys(["050715", "5072015", "5Jul2015", "5/72015", "5//7/2015", "5/7/215", "005/7/15"]),
+    **dict.fromkeys(["29/2/2015", "10/25/2015", "2015-11-23", "0/1/2015", "1/1/0000"]),
+    **dict.fromkeys(["050715", "5072015", "5Jul2015", "5/72015", "5//7/2015", "5/7/215"]),
+    **dict.fromkeys(["005/7/15", "5 Sept 2015", "5 MayMay 2015", "01010000"]),
     **dict.fromkeys(["5/7/2015\n", "5/7/2015 12:00", "٥/7/2015", "", None]),
 }
 
@@ -77,7 +78,9 @@ def money_by_hand(text):
 
 def date_by_hand(text):
     text = text.strip(" ")
-    parts = [text[:2], text[2:4], text[4:]] if re.fullmatch("[0-9]{8}", text) else re.split("[-/. ]", text)
+    parts = re.split("[-/. ]", text)
+    if re.fullmatch("[0-9]{8}", text):
+        parts = [text[:2], text[2:4], text[4:]]
     if len(parts) != 3 or not re.fullmatch("[0-9]{1,2} ([0-9]{2}){1,2}", f"{parts[0]} {parts[2]}"):
         return None
     day, month, year = int(parts[0]), parts[1].lower(), int(parts[2])
@@ -95,8 +98,8 @@ def date_by_hand(text):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_examples_read_the_same_in_either_sql_mode(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        for position, reading in enumerate([signed_money, digits_money]):
-            expected = {text: both[position] and Decimal(both[position]) for text, both in MONEY.items()}
+        for rule, reading in enumerate([signed_money, digits_money]):
+            expected = {text: both[rule] and Decimal(both[rule]) for text, both in MONEY.items()}
             assert read_all(spark, reading, MONEY) == expected
         assert read_all(spark, day_first_date, DATES) == DATES
 
@@ -104,7 +107,8 @@ def test_examples_read_the_same_in_either_sql_mode(spark, ansi):
 @hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.randoms(use_true_random=True))
 def test_random_cells_read_as_they_do_by_hand(spark, chance):
-    amounts = ["".join(chance.choices("0011559£,.+- e", k=chance.randint(0, 7))) for _ in range(400)]
+    symbols = "0011559£,.+- e"
+    amounts = ["".join(chance.choices(symbols, k=chance.randint(0, 7))) for _ in range(400)]
     assert read_all(spark, signed_money, amounts) == {text: money_by_hand(text) for text in amounts}
 
     gap = ["/", "/", "/", "-", ".", " ", "", "_"]
@@ -131,6 +135,12 @@ def test_times_must_be_exact_and_ignore_the_session_zone(spark):
         assert read_all(spark, year_first_timestamp, expected) == expected
 
 
+def test_the_legacy_date_parser_is_refused(spark):
+    legacy = settings(spark, {"spark.sql.legacy.timeParserPolicy": "legacy"})
+    with legacy, pytest.raises(RuntimeError, match="timeParserPolicy"):
+        clean_dates(frame(spark, "day string", [("5 July 2015",)]), ["day"])
+
+
 def test_the_fiscal_year_turns_on_the_first_of_july(spark):
     years = read_all(spark, lambda text: fiscal_year(day_first_date(text)), ["30/6/16", "1/7/16"])
     assert years == {"30/6/16": 2015, "1/7/16": 2016}

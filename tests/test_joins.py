@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import skew
 from daybook.operators.joins import asof_join, spread_join
 from daybook.operators.skew import hot_keys
 from tests.support import bag, final_plan, frame, settings
@@ -43,7 +44,8 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, as_at_scale, how, nulls_m
 def test_salted_filters(spark, as_at_scale, how):
     left = keyed_rows(1, [100, 200, None] * 4)
     listed = frame(spark, "key bigint", [(100,), (2,), (None,)])
-    kept = spread_join(frame(spark, "l bigint, key bigint", left), listed, ["key"], how, left_id="l")
+    rows = frame(spark, "l bigint, key bigint", left)
+    kept = spread_join(rows, listed, ["key"], how, left_id="l")
     assert bag(kept) == bag(row for row in left if (row[1] in (100, 2)) == (how == "semi"))
 
 
@@ -63,6 +65,20 @@ def test_no_task_gets_the_third_of_all_rows_that_share_a_key(spark):
     assert max(loads) < 3 * 300_000 / 50
 
 
+def test_spark_splits_the_hot_keys_that_are_not_salted(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 10 < 9, -2).otherwise(F.col("id"))
+    facts = spark.range(100_000, numPartitions=8).withColumn("key", key)
+    eager_to_split = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, eager_to_split):
+        joined = spread_join(facts, facts.groupBy("key").count(), ["key"], left_id="id")
+        assert "skew=true" in final_plan(joined)
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert hot_keys(spark.range(300_000), ["id"]) == []
     assert hot_keys(spark.range(0), ["id"]) == []

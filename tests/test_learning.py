@@ -135,7 +135,8 @@ def test_learned_links_beat_the_nearest_entry_of_equal_amount(spark, data_dir):
         f"""SELECT count(*) FROM (
                 SELECT l.entry_id FROM ({KNOWN_PAIRS}) l
                 JOIN ({KNOWN_PAIRS}) e ON e.delta = l.account_gain GROUP BY l.entry_id
-                HAVING l.entry_id = first(e.entry_id ORDER BY abs(l.txn_date - e.processed), e.entry_id)
+                HAVING l.entry_id
+                    = first(e.entry_id ORDER BY abs(l.txn_date - e.processed), e.entry_id)
             )""",
     )
     rows = predictions.learned_bank_matching(spark, data_dir).collect()

@@ -52,7 +52,7 @@ def test_crowds_of_equal_fees_are_matched_greedily(spark, tmp_path, as_at_scale,
     def fees(make):
         busy_days = {amount: chance.sample(range(1, 29), 7) for amount in range(1, 13)}
         amounts = chance.choices([1] * 6 + list(busy_days), k=500)
-        return [make(i, amount, chance.choice(busy_days[amount])) for i, amount in enumerate(amounts)]
+        return [make(i, fee, chance.choice(busy_days[fee])) for i, fee in enumerate(amounts)]
 
     data_dir = write_tables(tmp_path, {"cash_book": fees(entry), "bank_statement": fees(line)})
     expected = greedy_pairs(data_dir)

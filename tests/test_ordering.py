@@ -60,7 +60,8 @@ def test_running_totals(spark, rows, by, split):
         so_far = [*earlier_rows(rows, position, by), row]
         expected.append((*row, len(so_far), sum(value or 0 for *_, value in so_far)))
     values = {"count": F.lit(1), "total": "value"}
-    assert bag(running_totals(shuffled(spark, rows), values, ["day", "id"], by, split)) == bag(expected)
+    totals = running_totals(shuffled(spark, rows), values, ["day", "id"], by, split)
+    assert bag(totals) == bag(expected)
 
 
 @pytest.mark.parametrize("by, split", [([], True), (["name"], True), (["name"], False)])
@@ -71,7 +72,8 @@ def test_previous_values_reach_back_over_whole_slices(spark, rows, by, split):
         found = [next((r[cell] for r in backwards if r[cell] is not None), None) for cell in (2, 3)]
         expected.append((*row, *found))
     values = {"last_id": "id", "last_value": "value"}
-    assert bag(previous_values(shuffled(spark, rows), values, ["day", "id"], by, split)) == bag(expected)
+    previous = previous_values(shuffled(spark, rows), values, ["day", "id"], by, split)
+    assert bag(previous) == bag(expected)
 
 
 def test_one_huge_group_is_shared_among_tasks(spark):

@@ -32,7 +32,8 @@ def test_upserts_deletions_and_compaction(spark, tmp_path):
         assert bag(reopened.read()) == bag(row for row in expected.items() if row[1] is not None)
         assert reopened.version == version
     assert len(table.superseded()) == 4
-    assert not [file for file in table.read().inputFiles() for old in table.superseded() if old in file]
+    in_use = " ".join(table.read().inputFiles())
+    assert not any(folder in in_use for folder in table.superseded())
 
 
 def test_a_replayed_version_is_ignored(spark, tmp_path):
@@ -59,7 +60,8 @@ def test_edits_give_the_same_book_in_any_order(spark, tmp_path, awkward_tables,
     cash_book, edits = awkward_tables["cash_book"], awkward_tables["cash_book_edits"]
     for number, batch in enumerate(batches_with_a_repeat(edits)):
         tables = {"cash_book": cash_book, "cash_book_edits": batch}
-        merged = upkeep.apply_edits(spark, write_tables(tmp_path / str(number), tables), tmp_path / "store")
+        data_dir = write_tables(tmp_path / str(number), tables)
+        merged = upkeep.apply_edits(spark, data_dir, tmp_path / "store")
 
     in_time_order = sorted(edits, key=lambda edit: (edit["edited_at"], edit["edit_id"]))
     latest = {row["entry_id"]: row for row in cash_book + in_time_order}

@@ -34,7 +34,9 @@ def fail_after_each_write(monkeypatch):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_the_result_is_current_after_every_delivery(spark, tmp_path, monkeypatch, awkward_tables, job):
+def test_the_result_is_current_after_every_delivery(
+    spark, tmp_path, monkeypatch, awkward_tables, job
+):
     data_dir, streamed = tmp_path / "in", STREAMED_TABLES[job]
     fixed = {name: rows for name, rows in awkward_tables.items() if name not in streamed}
     write_tables(data_dir, fixed)

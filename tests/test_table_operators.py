@@ -34,7 +34,8 @@ def test_missing_values_survive_exclusion_and_doubt(amounts):
 
 
 def test_zero_and_missing_amounts_have_no_sign(amounts):
-    assert bag(selection.split_by_sign(amounts, "amount", True).select("amount")) == bag([(5,), (2,)])
+    positive = selection.split_by_sign(amounts, "amount", True)
+    assert bag(positive) == bag([("a", "in", 5), ("b", "in", 2)])
     assert bag(selection.split_by_sign(amounts, "amount", False)) == bag([("a", "out", 5)])
 
 
@@ -49,7 +50,8 @@ def test_differences_within_the_tolerance_pass(spark):
 
 
 def test_the_three_kinds_of_total(amounts):
-    assert dict(totals.total_by(amounts, ["key"], "amount").collect()) == {"a": 0, "b": None, None: 0}
+    strict = totals.total_by(amounts, ["key"], "amount")
+    assert dict(strict.collect()) == {"a": 0, "b": None, None: 0}
     nets = totals.net_by_key(amounts, "key", ["amount"])
     assert dict(nets.collect()) == {"a": None, "b": 2, None: None}
     crossed = totals.pivot_totals(amounts, ["key"], "kind", "amount", ["in", "out"])
@@ -74,7 +76,8 @@ def test_months_of_a_period_that_starts_and_ends_mid_month(spark):
     assert months.collect() == list(zip(starts, [*starts[1:], period.end]))
 
     days = [date(2016, 1, 14), date(2016, 1, 20), date(2016, 3, 9), period.end, None]
-    counted = calendars.per_period(frame(spark, "day date", zip(days)), period, "day", [F.count("day")])
+    dated = frame(spark, "day date", zip(days))
+    counted = calendars.per_period(dated, period, "day", [F.count("day")])
     assert sorted(counted.collect()) == list(zip(starts, [1, 0, 1]))
 
 

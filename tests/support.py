@@ -102,7 +102,7 @@ def read_report(folder: Path, delimiter: str = "\t") -> tuple[list[str], list[li
 def final_plan(df: DataFrame) -> str:
     """The physical plan that Spark ends up using, after running it."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
 @contextmanager

@@ -3,9 +3,8 @@
 import pytest
 
 from daybook import build_session
-from daybook.operators import skew
 from tests import awkward_books, worked_example
-from tests.support import settings, write_tables
+from tests.support import plans_as_at_scale, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,15 +22,8 @@ def spark():
 
 
 @pytest.fixture
-def as_at_scale(spark, monkeypatch):
-    """Make small tables take the paths of large ones: shuffled, salted and in many slices."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+def as_at_scale(spark):
+    with plans_as_at_scale(spark):
         yield
 
 

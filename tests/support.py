@@ -6,12 +6,14 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators import skew
 from daybook.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -118,6 +120,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_as_at_scale(spark: SparkSession):
+    """Make small tables take the paths of large ones: shuffled, salted and in many slices."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large), mock.patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_SAMPLED_ROWS=2):
+        yield
+
+
 def _arrow(columns: Mapping[str, str], rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
     return pa.Table.from_pylist(list(rows), schema)

@@ -1,4 +1,6 @@
-"""Building several output rows from each input row, to be expanded with ``inline``."""
+"""Putting values together into rows, and collected values back into expressions."""
+
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,8 @@ from daybook.functions.missing import ColumnOrName, as_column
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given names for its fields."""
     return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
+
+
+def literal(value: object) -> Column:
+    """A value taken from the data as a constant. Unlike ``lit``, it accepts years before 1000."""
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)

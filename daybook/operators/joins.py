@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.missing import ColumnOrName
+from daybook.functions.rows import literal
 from daybook.operators.skew import HotKey, has_small_sources, hot_keys, will_be_broadcast
 
 
@@ -120,7 +121,7 @@ def _pieces(keys: Sequence[str], hot: Sequence[HotKey]) -> Column:
     """The number of pieces that a row's key is cut into."""
 
     def holds(values: tuple) -> Column:
-        return _all([F.col(key).eqNullSafe(F.lit(value)) for key, value in zip(keys, values)])
+        return _all([F.col(key).eqNullSafe(literal(value)) for key, value in zip(keys, values)])
 
     return F.coalesce(*[F.when(holds(key.values), key.pieces) for key in hot], F.lit(1))
 

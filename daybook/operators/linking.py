@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from daybook.operators.cleaning import evaluate_once
 from daybook.operators.joins import spread_join
 from daybook.sources.workspace import freeze, staging
 
@@ -16,9 +17,12 @@ def links_through(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     as linking every pair would, with one link per row at most.
     """
     hubs = df.groupBy(*shared).agg(F.min(node).alias("target"), F.max(node).alias("_largest"))
-    hubs = hubs.where(F.col("target") != F.col("_largest"))
-    linked = spread_join(df, hubs, shared, "inner", left_id=node)
-    return linked.select(F.col(node).alias("node"), "target").where("node != target")
+    with staging(df.sparkSession) as stage:
+        # Few values are shared. Storing them tells Spark so before it plans the join.
+        hubs = stage(hubs.where(F.col("target") != F.col("_largest")).drop("_largest"))
+        linked = spread_join(df, hubs, shared, left_id=node)
+        links = evaluate_once(linked.select(node, "target").toDF("node", "target"), "target")
+        return freeze(links.where("node != target"))
 
 
 def one_edit_links(names: DataFrame, name: str) -> DataFrame:

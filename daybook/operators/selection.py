@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.missing import is_among
+from daybook.functions.rows import literal
 
 
 def select_range(df: DataFrame, first: str, last: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +49,7 @@ def in_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
     Ids and dates rise with time, so the filter lets Parquet skip most of the history unread.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
+    low, high = map(literal, batch.agg(F.min(column), F.max(column)).first())
     return history.where(F.isnull(column) | F.col(column).between(low, high))
 
 

@@ -25,7 +25,7 @@ CATEGORIES = [None, "Events", "EVENTS", "Misc. items", "description", *INTERNAL]
 METHODS = [None, "transfer", "cheque", "cheque", "cash", "Cash", "bill", "bill", "other"]
 AMOUNTS = ["£15.00", "15", "-£15.00", "£ 40.005", "£1,200.50", ".5", "7.", "£0.00", "+£25"]
 BAD_AMOUNTS = [None, "", "tbc", "(£15.00)", "1e3", "1.2.3", "£99999999999999999"]
-BAD_DATES = [None, None, None, "", "31/2/2016", "2015-11-23", "1/7/69", "1/7/68"]
+BAD_DATES = [None, None, None, "", "31/2/2016", "2015-11-23", "1/7/69", "1/7/68", "1/7/0215"]
 DATE_LAYOUTS = ["%d/%m/%Y", "%d/%m/%Y", "%d.%m.%y", "%d %B %Y", "%d-%b-%y", " %d%m%Y "]
 BOUNDARIES = [date(2014, 7, 1), date(2015, 1, 1), date(2015, 7, 1), date(2016, 7, 1)]
 MEMBERS = [None, "", "guest", "Guest ", *[f"m{number}" for number in range(40)]]

@@ -95,7 +95,7 @@ def test_join_types_that_salting_would_falsify_are_refused(spark):
 def test_asof_join_takes_the_latest_row_up_to_the_day(spark, as_at_scale):
     chance = random.Random(3)
     groups = ["hot"] * 4 + ["a", "b", "c", None]
-    days = [None, *[date(2016, 1, 1) + timedelta(offset) for offset in range(15)]]
+    days = [None, *[date(216, 1, 1) + timedelta(offset) for offset in range(15)]]
     facts = [(row_id, chance.choice(groups), chance.choice(days)) for row_id in range(150)]
     marks = {(chance.choice(groups), chance.choice(days)) for _ in range(20)}
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import spread_join
 from daybook.operators.ordering import running_totals
+from daybook.sources.workspace import freeze
 
 
 def exact_percentiles(
@@ -16,9 +17,10 @@ def exact_percentiles(
 
     Percentile p of n values is the one at position ceiling(p × n / 100) in ascending order.
     """
-    histogram = running_totals(_histogram(df, by, value), {"_reached": "_rows"}, [value], by)
+    histogram = freeze(_histogram(df, by, value))
+    ranked = running_totals(histogram, {"_reached": "_rows"}, [value], by)
     sizes = histogram.groupBy(*by).agg(F.sum("_rows").alias("_size"))
-    sized = spread_join(histogram, sizes, by, "inner", left_id=value, nulls_match=True)
+    sized = spread_join(ranked, sizes, by, left_id=value, nulls_match=True)
     return sized.groupBy(*by).agg(*_summary(value, percents))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.accounts.ledger import prepare_ledger
 from daybook.functions.money import MONEY
 from daybook.operators.cleaning import evaluate_once
 from daybook.operators.ordering import previous_values, running_totals
@@ -11,7 +12,7 @@ from daybook.operators.skew import hot_keys
 from daybook.operators.totals import stack
 
 
-def allocate_payments(ledger: DataFrame, bank: DataFrame) -> DataFrame:
+def allocate_payments(cash_book: DataFrame, bank: DataFrame) -> DataFrame:
     """How much of each statement line goes to each entry of its bank id, oldest entry first.
 
     Money in and money out are kept apart. Entries and lines are each laid end to end from zero.
@@ -19,6 +20,7 @@ def allocate_payments(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     has not ended yet. So there is at most one row per entry or line, never one per pair.
     """
     group = ["bank_id", "inward"]
+    ledger = prepare_ledger(with_key(cash_book, "bank_id"), bank)
     movements = stack(
         [
             ledger.select("bank_id", "entry_id", "accounting_date", F.col("delta").alias("value")),
@@ -26,7 +28,8 @@ def allocate_payments(ledger: DataFrame, bank: DataFrame) -> DataFrame:
         ]
     )
     linked = with_key(movements, "bank_id")
-    has_hot_id = bool(hot_keys(linked, ["bank_id"]))
+    all_ids = cash_book.select("bank_id").union(bank.select("bank_id")).dropna()
+    has_hot_id = bool(hot_keys(all_ids, ["bank_id"]))
     value, size, is_entry = F.col("value"), F.abs("value"), F.isnotnull("entry_id")
 
     laid_out = running_totals(

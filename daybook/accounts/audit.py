@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.accounts.ledger import prepare_entries, prepare_ledger
 from daybook.functions.dates import month_start
 from daybook.functions.money import side_of
 from daybook.operators.cleaning import evaluate_once
@@ -29,23 +30,23 @@ def sized_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def probable_duplicates(ledger: DataFrame, within_days: int = 7) -> DataFrame:
+def probable_duplicates(cash_book: DataFrame, bank: DataFrame, within_days: int = 7) -> DataFrame:
     """Entries that closely follow one with the same value, counterparty and description.
 
     Case and outer spaces are ignored. Each entry is compared with its direct predecessor only,
     so n copies give n - 1 rows.
     """
     alike = ["delta", "counterparty", "description"]
-    plain = with_key(ledger, "counterparty").withColumns(
+    plain = with_key(cash_book, "counterparty").withColumns(
         {name: F.lower(F.trim(name)) for name in ("counterparty", "description")}
     )
-    dated = with_value(with_key(plain, "accounting_date"))
+    dated = with_value(with_key(prepare_ledger(plain, bank), "accounting_date"))
     compared = previous_values(
         dated.select("entry_id", "accounting_date", *alike),
         {"previous_entry_id": "entry_id", "previous_date": "accounting_date"},
         order=["accounting_date", "entry_id"],
         by=alike,
-        split_groups=bool(hot_keys(plain, alike)),
+        split_groups=bool(hot_keys(prepare_entries(plain), alike)),
     )
     days_apart = F.datediff("accounting_date", "previous_date")
     return compared.where(days_apart <= within_days).select(
@@ -53,13 +54,13 @@ def probable_duplicates(ledger: DataFrame, within_days: int = 7) -> DataFrame:
     )
 
 
-def trace_refunds(ledger: DataFrame, within_days: int = 90) -> DataFrame:
+def trace_refunds(cash_book: DataFrame, bank: DataFrame, within_days: int = 90) -> DataFrame:
     """For each negative amount, the latest recent entry that it would exactly reverse.
 
-    That entry has the opposite amount and the same counterparty and type. The ledger must carry
-    the ``amount`` and ``entry_type`` cells.
+    That entry has the opposite amount and the same counterparty and type.
     """
     same = ["counterparty", "entry_type", "amount"]
+    ledger = prepare_ledger(cash_book, bank, keep=["entry_type", "amount"])
     entries = evaluate_once(ledger, "amount").select("entry_id", "accounting_date", *same)
     refunds = freeze(split_by_sign(entries, "amount", positive=False))
     origins = (

@@ -121,11 +121,10 @@ def prepare_transfers(
     a payment method never. Any other is transferred when it was processed, or, with
     ``keep_bank_date``, when the bank says so.
     """
-    dated = evaluate_once(incurred_date(entries), "incurred")
-    billed = assign_next_bill(dated, bill_dates(term_bills(entries, lines)))
-    joined = transfer_date(join_bank_lines(billed, lines))
+    joined = transfer_date(join_bank_lines(incurred_date(entries), lines))
+    billed = assign_next_bill(joined, bill_dates(term_bills(entries, lines)))
     usual_date = "provisional_date" if keep_bank_date else "processed"
-    return _with_transferred(joined, usual_date).select(*TRANSFER_COLUMNS)
+    return _with_transferred(billed, usual_date).select(*TRANSFER_COLUMNS)
 
 
 def category_net(entries: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
@@ -137,9 +136,8 @@ def category_net(entries: DataFrame, lines: DataFrame, period: Period) -> DataFr
     dated = evaluate_once(incurred_date(entries), "incurred")
     inside = in_period(dated, "incurred", period.start, period.end)
     counts = lines.groupBy("bank_id").agg(F.count("*").alias("lines"))
-    weighted = spread_join(inside, counts, ["bank_id"], left_id="entry_id").withColumn(
-        "amount", F.col("amount") * F.coalesce("lines", F.lit(1))
-    )
+    counted = spread_join(inside, counts, ["bank_id"], left_id="entry_id", left_keys_like=entries)
+    weighted = counted.withColumn("amount", F.col("amount") * F.coalesce("lines", F.lit(1)))
     totals = pivot_totals(weighted, ["category"], "entry_type", "amount", ["income", "expenditure"])
     return totals.withColumn("net", (F.col("income") - F.col("expenditure")).cast(TOTAL))
 
@@ -178,7 +176,9 @@ def matched_balance(entries: DataFrame, lines: DataFrame, as_of: date) -> DataFr
         with_key(entries, "bank_id").groupBy("bank_id").agg(F.max("entry_id").alias("entry_id"))
     )
     earlier = in_period(evaluate_once(lines, "txn_date"), "txn_date", end=as_of)
-    matched = spread_join(earlier, last_entries, ["bank_id"], "inner", left_id="bank_order")
+    matched = spread_join(
+        earlier, last_entries, ["bank_id"], "inner", left_id="bank_order", left_keys_like=lines
+    )
     last = matched.orderBy(*map(F.desc, ["txn_date", "entry_id", "bank_order"])).limit(1)
     shown = [F.first(name).alias(name) for name in ("txn_date", "bank_order", "balance")]
     return last.agg(F.lit(as_of).alias("as_of"), *shown)

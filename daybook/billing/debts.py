@@ -5,12 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.billing.members import latest_records, persons, prepare_members
+from daybook.billing.members import persons, prepare_members
 from daybook.billing.tickets import billed_tickets
 from daybook.functions.missing import is_among, null_count, or_zero
 from daybook.functions.money import FINE_TOTAL, TOTAL, total, total_where
 from daybook.operators.cleaning import clean_money, round_money
 from daybook.operators.joins import spread_join
+from daybook.operators.keys import latest_dates
 from daybook.operators.selection import equals_or_missing, label_rows, project, with_key
 from daybook.operators.totals import stack
 from daybook.period import Period
@@ -38,26 +39,32 @@ def member_balances(previous_bills: DataFrame) -> DataFrame:
     return prepare_payments(previous_bills).groupBy("member_id").agg(*debt_figures())
 
 
-def join_members(owed: DataFrame, records: DataFrame) -> DataFrame:
-    """Pair each debt with every record of its member, or with nulls if there is none."""
+def join_members(owed: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Pair each debt with every latest snapshot of its member, or with nulls if there is none."""
+    latest = latest_dates(snapshots, "member_id", "as_of")
     return spread_join(
-        owed, records, ["member_id"], right_id=F.spark_partition_id(), nulls_match=True
+        spread_join(owed, latest, ["member_id"], nulls_match=True),
+        with_key(snapshots, "as_of"),
+        ["member_id", "as_of"],
+        right_id=F.spark_partition_id(),
+        nulls_match=True,
     )
 
 
-def debt_list(balances: DataFrame, records: DataFrame) -> DataFrame:
+def debt_list(balances: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The debts of members who are affiliated or might be, once for each latest record.
 
     A member with an unreadable payment has no known balance and is left out; ``exceptions``
-    names such members. Further columns of ``records`` are carried along.
+    names such members. Further columns of the typed ``snapshots`` are carried along.
     """
-    billable = equals_or_missing(join_members(_owed(balances), records), "affiliated", AFFILIATED)
+    paired = join_members(_owed(balances), snapshots)
+    billable = equals_or_missing(paired, "affiliated", AFFILIATED)
     return project(billable, drop=["as_of", "affiliated"], front=DEBT_COLUMNS)
 
 
 def member_debts(previous_bills: DataFrame, members: DataFrame) -> DataFrame:
     """The ``debt_list`` from the two sheets."""
-    return debt_list(member_balances(previous_bills), latest_records(members))
+    return debt_list(member_balances(previous_bills), prepare_members(members))
 
 
 def exceptions(previous_bills: DataFrame, members: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         result = job(build_session(), **settings)
-    except (BankIdMismatchError, MissingHeaderError, FileNotFoundError) as error:
+    except (BankIdMismatchError, MissingHeaderError, FileNotFoundError, FileExistsError) as error:
         print(f"daybook: {error}", file=sys.stderr)
         return 1
     if save:

@@ -1,15 +1,20 @@
-"""Proposing a category for an entry, by naive Bayes over its words, counterparty and size."""
+"""Proposing a category for an entry, by naive Bayes over its words, counterparty and size.
+
+Categories are scored a block at a time, one column each. A usual chart of accounts is a single
+block, so an entry costs one row per clue rather than one per clue and category.
+"""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.missing import or_zero
-from daybook.functions.rows import record
 from daybook.functions.text import plain_name, words
 from daybook.learning.features import magnitude
 from daybook.operators.joins import spread_join
+from daybook.operators.ordering import number_rows
 from daybook.sources.workspace import freeze
 
 # A clue starts out as if it had been seen this often, spread over the categories by their size.
@@ -18,47 +23,66 @@ SMOOTHING = 20.0
 # The clue that every entry has. Its weights are the categories' prior probabilities.
 _ALWAYS = ""
 
+_BLOCK_SIZE = 24
+
+# Weights on this binary grid add up exactly, so the order of summing cannot decide a tie.
 _GRID = 2**20
 
 
-def learn_weights(examples: DataFrame) -> DataFrame:
-    """Each ``clue`` with its ``votes``: the weight, in log odds, that it gives to each category.
+class CategoryModel(NamedTuple):
+    """The ``weights`` in log odds per ``clue`` and ``block``, and each block's ``candidates``."""
+
+    weights: DataFrame
+    blocks: DataFrame
+
 
-    A clue that was never seen with a category has weight zero for it and needs no vote.
-    """
-    seen = examples.select(F.col("category").alias("candidate"), F.explode(_clues()).alias("clue"))
-    counts = freeze(seen.groupBy("clue", "candidate").count())
+def learn(examples: DataFrame) -> CategoryModel:
+    """Count how often each clue goes with each category, and turn the counts into weights."""
+    seen = examples.select("category", F.explode(_clues()).alias("clue"))
+    counts = freeze(seen.groupBy("clue", "category").count())
     sizes = counts.where(F.col("clue") == _ALWAYS)
-    share = F.col("count") / sizes.select(F.sum("count")).scalar()
-    priors = sizes.select("candidate", share.alias("prior"))
+    position = F.col("line_no") - 1
+    categories = number_rows(sizes, ["category"]).select(
+        "category",
+        F.floor(position / _BLOCK_SIZE).alias("block"),
+        (position % _BLOCK_SIZE).alias("slot"),
+        (F.col("count") / sizes.select(F.sum("count")).scalar()).alias("prior"),
+    )
     weight = F.when(F.col("clue") == _ALWAYS, F.log("prior")).otherwise(
         F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
     )
-    with_priors = spread_join(counts, priors, ["candidate"], "inner", left_id="clue")
-    # Weights on a binary grid add up exactly, so the order of the sums cannot break a tie.
-    vote = record(candidate="candidate", weight=F.rint(weight * _GRID) / _GRID)
-    return with_priors.groupBy("clue").agg(F.collect_list(vote).alias("votes"))
+    slots = [F.sum(F.when(F.col("slot") == n, F.col("weight"))) for n in range(_BLOCK_SIZE)]
+    weights = (
+        spread_join(counts, categories, ["category"], left_id="clue")
+        .withColumn("weight", F.rint(weight * _GRID) / _GRID)
+        .groupBy("clue", "block")
+        .agg(F.array(*slots).alias("weights"))
+    )
+    candidates = F.sort_array(F.collect_list("category")).alias("candidates")
+    return CategoryModel(weights, categories.groupBy("block").agg(candidates))
 
 
-def classify(entries: DataFrame, weights: DataFrame) -> DataFrame:
+def classify(entries: DataFrame, model: CategoryModel) -> DataFrame:
     """Each entry's recorded category, its likeliest one, and the probability of the latter."""
     entry = ["entry_id", "category"]
-    clues = entries.select(*entry, F.explode(_clues()).alias("clue"))
-    scores = (
-        spread_join(clues, weights, ["clue"], left_id="entry_id")
-        .repartition("entry_id")
-        .select(*entry, F.inline_outer("votes"))
-        .groupBy(*entry, "candidate")
-        .agg(F.sum("weight").alias("score"))
+    clues = freeze(entries.select(*entry, _clues().alias("clues")))
+    exploded = clues.select(*entry, F.explode("clues").alias("clue"))
+    sums = F.array(*[F.sum(F.col("weights")[slot]) for slot in range(_BLOCK_SIZE)])
+    scored = (
+        spread_join(exploded, model.weights, ["clue"], left_id="entry_id")
+        .groupBy(*entry, "block")
+        .agg(F.array_compact(sums).alias("scores"))
+        .withColumn("top", F.max(F.array_max("scores")).over(Window.partitionBy(*entry)))
+    )
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, x: so_far + F.exp(x - F.col("top")))
+    place = F.array_position("scores", F.col("top")).cast("int").alias("place")
+    best = scored.groupBy(*entry).agg(
+        F.min(F.when(place > 0, F.struct("block", place))).alias("winner"),
+        or_zero(F.try_divide(F.lit(1.0), F.sum(odds))).alias("confidence"),
     )
-    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*entry)))
-    return (
-        scores.withColumn("odds", odds)
-        .groupBy(*entry)
-        .agg(
-            F.min(F.when(F.col("odds") == 1, F.col("candidate"))).alias("predicted_category"),
-            or_zero(1 / F.sum("odds")).alias("confidence"),
-        )
+    winners = freeze(best.select(*entry, "winner.*", "confidence"))
+    return spread_join(winners, model.blocks, ["block"], left_id="entry_id").select(
+        *entry, F.element_at("candidates", F.col("place")).alias("predicted_category"), "confidence"
     )
 
 
@@ -66,7 +90,7 @@ def propose_categories(ledger: DataFrame, learn_before: date) -> DataFrame:
     """Learn from the categorised entries accounted before a date, and classify all others."""
     is_past = (F.col("accounting_date") < learn_before).eqNullSafe(True)
     is_example = is_past & F.isnotnull("category")
-    return classify(ledger.where(~is_example), learn_weights(ledger.where(is_example)))
+    return classify(ledger.where(~is_example), learn(ledger.where(is_example)))
 
 
 def _clues() -> Column:

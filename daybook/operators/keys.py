@@ -37,12 +37,14 @@ def duplicate_keys(df: DataFrame, key: str, row_id: str) -> DataFrame:
     return spread_join(keyed, repeated, [key], "inner", left_id=row_id)
 
 
-def latest_snapshot(df: DataFrame, key: str, as_of: str) -> DataFrame:
-    """All rows at their key's latest date. Null is a key like any other.
+def latest_dates(df: DataFrame, key: str, as_of: str) -> DataFrame:
+    """Each key's latest date. Null is a key like any other. A key with an undated row has none."""
+    return with_key(df.groupBy(key).agg(strict_max(as_of).alias(as_of)), as_of)
+
 
-    A key with an undated row has no known latest date, and so no rows.
-    """
-    latest = df.groupBy(key).agg(strict_max(as_of).alias(as_of)).dropna(subset=[as_of])
+def latest_snapshot(df: DataFrame, key: str, as_of: str) -> DataFrame:
+    """All rows at their key's latest date, ties included."""
+    latest = latest_dates(df, key, as_of)
     # Snapshots have no id and may be identical, so only their place in the input parts them.
     return spread_join(
         df, latest, [key, as_of], "semi", left_id=F.spark_partition_id(), nulls_match=True

@@ -29,8 +29,9 @@ def pair_off(takers: DataFrame, offers: DataFrame, within_days: int) -> DataFram
     counts = rows.groupBy(*cell).agg(
         F.count_if(is_taker).alias("takers"), F.count_if(~is_taker).alias("offers")
     )
+    turns = _turns(counts, within_days)
     allotted = spread_join(
-        ranked.where(is_taker), _turns(counts, within_days), cell, "inner", left_id="id"
+        ranked.where(is_taker), turns, cell, "inner", left_id="id", left_keys_like=rows
     )
     turn = F.get(F.filter("turns", lambda turn: F.col("rank") <= turn["last_rank"]), 0)
     claims = allotted.withColumn("turn", turn).select(

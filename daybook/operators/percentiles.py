@@ -20,7 +20,9 @@ def exact_percentiles(
     histogram = freeze(_histogram(df, by, value))
     ranked = running_totals(histogram, {"_reached": "_rows"}, [value], by)
     sizes = histogram.groupBy(*by).agg(F.sum("_rows").alias("_size"))
-    sized = spread_join(ranked, sizes, by, left_id=value, nulls_match=True)
+    sized = spread_join(
+        ranked, sizes, by, left_id=value, nulls_match=True, left_keys_like=histogram
+    )
     return sized.groupBy(*by).agg(*_summary(value, percents))
 
 

@@ -11,12 +11,12 @@ from daybook.functions.missing import is_among
 from daybook.functions.rows import literal
 
 
-def select_range(df: DataFrame, first: str, last: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Keep the ``keys`` and the run of columns from ``first`` through ``last``."""
+def select_range(df: DataFrame, first: str, last: str, also: Sequence[str] = ()) -> DataFrame:
+    """Keep the run of columns from ``first`` through ``last``, and ``also`` those named."""
     run = df.columns[df.columns.index(first) : df.columns.index(last) + 1]
     if not run:
         raise ValueError(f"Column {last} comes before column {first}")
-    return df.drop(*[name for name in df.columns if name not in (*keys, *run)])
+    return df.drop(*[name for name in df.columns if name not in (*also, *run)])
 
 
 def project(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.accounts import audit, matching
 from daybook.accounts.allocation import allocate_payments
-from daybook.accounts.ledger import prepare_ledger
 from daybook.period import Period
 from daybook.plans.books import (
     annual_ledger,
@@ -17,13 +16,12 @@ from daybook.policy import ANNUAL_YEAR
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that were probably written into the cash book twice."""
-    return audit.probable_duplicates(annual_ledger(spark, data_dir))
+    return audit.probable_duplicates(*cash_book_and_bank(spark, data_dir))
 
 
 def refund_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund with the entry that it most probably reverses."""
-    cash_book, bank = cash_book_and_bank(spark, data_dir)
-    return audit.trace_refunds(prepare_ledger(cash_book, bank, keep=["entry_type", "amount"]))
+    return audit.trace_refunds(*cash_book_and_bank(spark, data_dir))
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +59,4 @@ def batch_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instalment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batched and instalment payments split over their entries, oldest first."""
-    return allocate_payments(annual_ledger(spark, data_dir), typed_bank_statement(spark, data_dir))
+    return allocate_payments(*cash_book_and_bank(spark, data_dir))

@@ -8,6 +8,8 @@ line breaks and outer spaces all read back unchanged.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.sources.folders import replacing
+
 _LOSSLESS_TEXT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -31,9 +33,9 @@ def write_csv(df: DataFrame, path: str, null_text: str = "") -> None:
 
 def _write_delimited(df: DataFrame, path: str, options: dict[str, str]) -> None:
     if len({heading.lower() for heading in df.columns}) == len(df.columns):
-        df.write.mode("overwrite").options(header="true", **options).csv(path)
+        replacing(df, path).options(header="true", **options).csv(path)
     else:
-        _headed_lines(df, options).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+        replacing(_headed_lines(df, options), path).option("maxRecordsPerFile", 0).text(path)
 
 
 def _headed_lines(df: DataFrame, options: dict[str, str]) -> DataFrame:

@@ -2,7 +2,13 @@
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Write option that makes Spark leave the marker that ``is_committed`` looks for.
+MARK_WHEN_COMMITTED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# All that a Spark job leaves in its output folder: part files, markers and checksums.
+_JOB_OUTPUT = "{part-*,_*,.*.crc}"
 
 
 def child(folder: str, *names: str) -> str:
@@ -31,10 +37,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-# Write option that makes Spark leave the marker that ``is_committed`` looks for.
-MARK_WHEN_COMMITTED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote this folder ran to its end."""
     return exists(spark, child(folder, "_SUCCESS"))
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier job's output at the path, but nothing else."""
+    system, location = locate(df.sparkSession, path)
+    if system.exists(location):
+        job_output = system.globStatus(location.suffix(f"/{_JOB_OUTPUT}"))
+        if len(system.listStatus(location)) > len(job_output):
+            raise FileExistsError(f"{path} is not the output of an earlier run, so it stays")
+    return df.write.mode("overwrite").options(**MARK_WHEN_COMMITTED)

@@ -76,5 +76,5 @@ def is_complete(spark: SparkSession, directory: str) -> bool:
 def _write_manifest(spark: SparkSession, lines: list[dict], directory: str) -> None:
     text = F.lit(json.dumps(lines, default=str))
     rows = F.inline(F.from_json(text, f"array<struct<{_MANIFEST_SCHEMA}>>"))
-    writer = spark.range(1, numPartitions=1).select(rows).write.mode("overwrite")
-    writer.options(**folders.MARK_WHEN_COMMITTED).parquet(folders.child(directory, _MANIFEST))
+    path = folders.child(directory, _MANIFEST)
+    folders.replacing(spark.range(1, numPartitions=1).select(rows), path).parquet(path)

@@ -45,7 +45,7 @@ def stream_table(
 def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write or replace a Parquet table in a data folder, and return the stored rows."""
     path = folders.child(data_dir, f"{name}.parquet")
-    df.write.mode("overwrite").parquet(path)
+    folders.replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

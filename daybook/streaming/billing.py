@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.billing.debts import DEBT_COLUMNS, debt_figures, debt_list, prepare_payments
-from daybook.billing.members import MEMBER_DETAILS, latest_records, prepare_members
+from daybook.billing.members import MEMBER_DETAILS, prepare_members
 from daybook.billing.tickets import deducted_tickets, price_tickets
 from daybook.functions.missing import strict_sum
 from daybook.functions.money import TOTAL
@@ -98,8 +98,8 @@ def follow_debts(
 
 def _debt_lines(facts: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The distinct lines of the debt list with their ``copies``; null for a line that has gone."""
-    records = facts.where(~F.col("is_balance")).select(*_SNAPSHOT, "copies")
-    debts = debt_list(facts.where("is_balance"), latest_records(records)).fillna({"copies": 1})
+    snapshots = facts.where(~F.col("is_balance")).select(*_SNAPSHOT, "copies")
+    debts = debt_list(facts.where("is_balance"), snapshots).fillna({"copies": 1})
     return (
         stack([debts, *[lines.select(*_DEBT_LINE) for lines in earlier]])
         .groupBy(*_DEBT_LINE)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.accounts.ledger import condensed_ledger
+from daybook.functions.rows import literal
 from daybook.learning import anomalies, categories, forecast, settlement
 from daybook.plans import books, predictions, sql
 from tests.support import bag, run_sql, sample_data
@@ -80,7 +81,7 @@ def test_every_row_gets_an_estimate_in_range(spark, job, awkward_dir, empty_dir,
 
 
 def test_models_cope_without_any_history(spark, awkward_dir):
-    before_all = date(1900, 1, 1)
+    before_all = literal(date.min)
     proposals = predictions.predict_entry_category(spark, awkward_dir, before_all)
     assert bag(proposals.select("predicted_category", "confidence")) == {(None, 0): 600}
     delays = predictions.predict_settlement_days(spark, awkward_dir, before_all).collect()
@@ -99,6 +100,22 @@ def test_categories_are_mostly_right_and_ignore_the_recorded_ones(ledger):
     assert bag(again) == bag((row.entry_id, *row[2:]) for row in rows)
 
 
+def test_any_number_of_categories_can_be_told_apart(spark):
+    letter = F.char(F.col("id") % 26 + ord("a"))
+    word = F.repeat(letter, (F.col("id") % 3 + 1).cast("int"))
+    entries = spark.range(78 * 5).select(
+        F.col("id").alias("entry_id"),
+        F.upper(word).alias("category"),
+        word.alias("description"),
+        *[F.lit("same").alias(name) for name in ("counterparty", "pay_method")],
+        F.lit(1).alias("delta"),
+    )
+    rows = categories.classify(entries, categories.learn(entries)).collect()
+    assert len(rows) == 78 * 5 and all(row.predicted_category == row.category for row in rows)
+    odds = 1 + 5 * 78 / categories.SMOOTHING
+    assert all(row.confidence == pytest.approx(odds / (odds + 77), rel=1e-4) for row in rows)
+
+
 def test_settlement_beats_the_median_and_ignores_the_outcomes(ledger, data_dir):
     [(median,)] = ask(
         data_dir,

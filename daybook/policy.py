@@ -19,13 +19,7 @@ EVENT_CONFIRMED = 1
 BILLABLE_TICKET_STATUSES = (0, 2)
 
 # Names of the events whose meals can be paid by card barcode.
-DINNER_PATTERN = (
-    "[Ff]ormal Hall"
-    "|Society (Annual )?[dD]inner"
-    "|^(Society )?Annual Dinner$"
-    "|^Society.*[dD]inner$"
-    "|Society Burns Night Supper"
-)
+DINNER_PATTERN = "[Ff]ormal Hall|Society (Annual )?[dD]inner|^(Society )?Annual Dinner$|^Society.*[dD]inner$|Society Burns Night Supper"
 
 # A dietary note that would otherwise pass for a barcode.
 NOT_A_BARCODE_PATTERN = "[Vv]egan|VEGAN"

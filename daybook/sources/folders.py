@@ -37,6 +37,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The number of bytes in all the files of a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote this folder ran to its end."""
     return exists(spark, child(folder, "_SUCCESS"))

@@ -11,21 +11,23 @@ from pyspark.sql.types import StructType
 
 from daybook.sources import folders
 
-_PART_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
+_PART_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+")
 
 
 class _Part(NamedTuple):
-    version: int
-    is_snapshot: bool
+    """A folder with the net effect of the batches ``first`` through ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
 class StoredTable:
-    """A table with one row per key, kept as a snapshot and the changes made since.
+    """A table with one row per key, to which a batch adds only the rows that it changes.
 
-    A batch writes only the rows that it changes, into a folder of its own. The folder counts
-    once Spark has marked it as committed, so a stop leaves the table at its last whole batch.
-    After ``compact_after`` batches the changes are folded into a new snapshot.
+    Each batch goes into a folder of its own, which counts once Spark has marked it as committed.
+    So a stop leaves the table at its last whole batch. Reading takes each key's newest row. When
+    there are more than ``max_parts`` folders, some are merged into one.
 
     A table must have one writer at a time. Nothing is ever overwritten or deleted; see
     ``superseded`` for what a retention job may clear away.
@@ -37,20 +39,19 @@ class StoredTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | None = None,
-        compact_after: int = 16,
+        max_parts: int = 16,
     ) -> None:
         """``schema`` is only needed to read the table, as empty, before its first batch."""
         self._spark = spark
         self._path = str(path)
         self._keys = list(keys)
         self._schema = schema
-        self._compact_after = compact_after
+        self._max_parts = max_parts
 
     @property
     def version(self) -> int:
         """The number of the last batch that counts; -1 if there is none yet."""
-        parts = self._live_parts()
-        return parts[-1].version if parts else -1
+        return _last_batch(self._live_parts())
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
@@ -61,14 +62,7 @@ class StoredTable:
         parts = self._live_parts()
         if not parts and self._schema is None:
             raise FileNotFoundError(f"Nothing has been stored at {self._path}")
-        rows = self._scan(parts)
-        if len(parts) > 1:
-            changes = self._scan(parts[1:])
-            newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_last"))
-            same_key = [F.equal_null(f"old.{key}", f"new.{key}") for key in self._keys]
-            replaced = [*same_key, F.col("_version") < F.col("_last")]
-            rows = rows.alias("old").join(newest.alias("new"), replaced, "anti")
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
+        return self._newest_rows(parts).where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as batch 0, unless the table exists already."""
@@ -83,41 +77,64 @@ class StoredTable:
         result is false.
         """
         parts = self._live_parts()
-        current = parts[-1].version if parts else -1
-        version = current + 1 if version is None else version
-        if version <= current:
+        upcoming = _last_batch(parts) + 1
+        version = upcoming if version is None else version
+        if version < upcoming:
             return False
-        self._write(rows, version, "changes" if parts else "snapshot", delete_where)
-        if len(parts) >= self._compact_after:
-            self.compact()
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        marks = {"_version": F.lit(version).cast("long"), "_deleted": deleted}
+        self._write(rows.withColumns(marks), upcoming, version)
+        self._schema = rows.schema
+        if len(parts) >= self._max_parts:
+            self._compact()
         return True
 
-    def compact(self) -> None:
-        """Fold all changes into a new snapshot, which makes reading a plain scan again."""
-        self._write(self.read(), self.version, "snapshot")
-
     def superseded(self) -> list[str]:
-        """The folders from before the latest snapshot, which new readers no longer use."""
+        """The folders that new readers no longer use: merged ones, and those of failed batches."""
         live = self._live_parts()
-        return [part.path for part in self._parts() if live and part < live[0]]
+        unused = [part for part in self._parts() if part not in live]
+        return [part.path for part in unused if part.last <= _last_batch(live)]
+
+    def _compact(self) -> None:
+        """Merge the newest folders, stopping at one that is larger than all those after it.
+
+        A large table is therefore rewritten only once its changes have grown to its own size.
+        """
+        *older, previous, newest = self._live_parts()
+        merged = [previous, newest]
+        size = sum(folders.size_of(self._spark, part.path) for part in merged)
+        while older and (next_size := folders.size_of(self._spark, older[-1].path)) <= size:
+            merged.insert(0, older.pop())
+            size += next_size
+        rows = self._newest_rows(merged)
+        # A deletion must be remembered for as long as an older folder may hold the key.
+        self._write(rows if older else rows.where(~F.col("_deleted")), merged[0].first, newest.last)
 
     def _parts(self) -> list[_Part]:
         matches = map(_PART_NAME.fullmatch, folders.names_in(self._spark, self._path))
-        return sorted(
-            _Part(int(match[1]), match[2] == "snapshot", folders.child(self._path, match[0]))
+        return [
+            _Part(int(match[1]), int(match[2]), folders.child(self._path, match[0]))
             for match in matches
             if match
-        )
+        ]
 
     def _live_parts(self) -> list[_Part]:
-        """The latest committed snapshot and the committed changes after it, oldest first."""
+        """The fewest committed folders that together hold every batch, oldest first."""
         live = []
-        for part in reversed(self._parts()):
-            if folders.is_committed(self._spark, part.path):
-                live.append(part)
-                if part.is_snapshot:
-                    break
-        return live[::-1]
+        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first)):
+            is_needed = not live or part.last < live[0].first
+            if is_needed and folders.is_committed(self._spark, part.path):
+                live.insert(0, part)
+        return live
+
+    def _newest_rows(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(parts)
+        if len(parts) <= 1:
+            return rows
+        newest = self._scan(parts[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_last"))
+        same_key = [F.equal_null(f"old.{key}", f"new.{key}") for key in self._keys]
+        replaced = [*same_key, F.col("_version") < F.col("_last")]
+        return rows.alias("old").join(newest.alias("new"), replaced, "anti")
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         paths = [part.path for part in parts]
@@ -126,11 +143,10 @@ class StoredTable:
         stored = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
         return self._spark.read.schema(stored).parquet(*paths)
 
-    def _write(
-        self, rows: DataFrame, version: int, kind: str, delete_where: Column | None = None
-    ) -> None:
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marked = rows.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted})
-        path = folders.child(self._path, f"{version:08}-{kind}-{uuid.uuid4().hex}")
-        marked.write.options(**folders.MARK_WHEN_COMMITTED).parquet(path)
-        self._schema = rows.schema
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        path = folders.child(self._path, f"batches-{first:08}-{last:08}-{uuid.uuid4().hex}")
+        rows.write.options(**folders.MARK_WHEN_COMMITTED).parquet(path)
+
+
+def _last_batch(parts: Sequence[_Part]) -> int:
+    return parts[-1].last if parts else -1

@@ -32,12 +32,10 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> lis
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read one input table as a stream that picks up files as they are added to it."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot start from the path of a single file, but can from a glob matching one.
     return _load(spark, reader, data_dir, name, "{{{}}}")
 

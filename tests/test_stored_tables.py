@@ -22,7 +22,7 @@ def batches_with_a_repeat(rows, count=3):
 
 
 def test_upserts_deletions_and_compaction(spark, tmp_path):
-    table, expected = StoredTable(spark, tmp_path, ["key"], compact_after=3), {}
+    table, expected = StoredTable(spark, tmp_path, ["key"], max_parts=3), {}
     chance = random.Random(1)
     for version in range(6):
         batch = {key: chance.choice([None, version]) for key in chance.sample([None, *"abcd"], 3)}
@@ -36,6 +36,16 @@ def test_upserts_deletions_and_compaction(spark, tmp_path):
     assert not any(folder in in_use for folder in table.superseded())
 
 
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["id"], max_parts=2)
+    table.create(spark.range(50_000))
+    original_files = set(table.read().inputFiles())
+    for gone in range(4):
+        table.upsert(spark.range(gone, gone + 1), delete_where=F.lit(True))
+    assert original_files < set(table.read().inputFiles())
+    assert table.read().agg(F.min("id"), F.count("id")).first() == (4, 49_996)
+
+
 def test_a_replayed_version_is_ignored(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["key"])
     assert table.upsert(frame(spark, SCHEMA, [("a", 1)]), version=4)
@@ -49,7 +59,7 @@ def test_an_unfinished_batch_does_not_count(spark, tmp_path):
         table.read()
     table.create(frame(spark, SCHEMA, [("a", 1)]))
     table.upsert(frame(spark, SCHEMA, [("a", 2), ("b", 2)]))
-    [marker] = tmp_path.glob("*-changes-*/_SUCCESS")
+    [marker] = tmp_path.glob("batches-00000001-*/_SUCCESS")
     marker.unlink()
     assert table.read().collect() == [("a", 1)]
     table.upsert(frame(spark, SCHEMA, [("a", 3)]))

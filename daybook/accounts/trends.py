@@ -10,10 +10,11 @@ from daybook.accounts.ledger import external
 from daybook.functions.dates import MONTH_NAMES, fiscal_year
 from daybook.functions.missing import or_zero
 from daybook.functions.money import TOTAL, total, total_in, total_out, total_where
+from daybook.operators.calendars import per_period
 from daybook.operators.percentiles import day_count_percentiles
 from daybook.operators.selection import project, with_key
 from daybook.operators.totals import stack
-from daybook.period import FISCAL_YEAR_FIRST_MONTH
+from daybook.period import FISCAL_YEAR_FIRST_MONTH, Period
 
 
 def with_fiscal_year(ledger: DataFrame) -> DataFrame:
@@ -33,13 +34,7 @@ def category_accounts(condensed: DataFrame) -> DataFrame:
     levels = (
         stack([with_fiscal_year(external(condensed)), padding])
         .rollup("fiscal_year", "category")
-        .agg(
-            level.alias("level"),
-            or_zero(F.sum("entries")).alias("entries"),
-            total_in("delta").alias("income"),
-            total_out("delta").alias("expenditure"),
-            total("delta").alias("net"),
-        )
+        .agg(level.alias("level"), or_zero(F.sum("entries")).alias("entries"), *_results())
         .where(F.isnotnull("fiscal_year") | (F.col("level") == "all"))
     )
     years = Window.partitionBy("level", "category").orderBy("fiscal_year")
@@ -60,6 +55,11 @@ def month_crosstab(condensed: DataFrame) -> DataFrame:
     return years.agg(*cells, total("delta").alias("net_year"))
 
 
+def cash_flow(condensed: DataFrame, period: Period) -> DataFrame:
+    """Income, expenditure and net by accounting date, for the month from each ``start``."""
+    return per_period(external(condensed), period, "accounting_date", _results())
+
+
 def settlement_lags(ledger: DataFrame) -> DataFrame:
     """Days from accounting to payment per year and method: the mean and exact percentiles."""
     paid = with_fiscal_year(with_key(ledger, "payment_date"))
@@ -92,3 +92,11 @@ def restatements(condensed: DataFrame) -> DataFrame:
         .where((change("income") != 0) | (change("expenditure") != 0))
         .withColumn("net_change", (change("income") - change("expenditure")).cast(TOTAL))
     )
+
+
+def _results() -> list[Column]:
+    return [
+        total_in("delta").alias("income"),
+        total_out("delta").alias("expenditure"),
+        total("delta").alias("net"),
+    ]

@@ -60,9 +60,12 @@ def unsigned_lines(statement: DataFrame) -> DataFrame:
     )
 
 
-def join_bank_lines(entries: DataFrame, lines: DataFrame) -> DataFrame:
+def join_bank_lines(
+    entries: DataFrame, lines: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Pair each entry with every line of its bank id. An entry without lines stays, once."""
-    return spread_join(entries, lines, ["bank_id"], left_id="entry_id", right_id="bank_order")
+    ids = {"left_id": "entry_id", "right_id": "bank_order"}
+    return spread_join(entries, lines, ["bank_id"], **ids, left_keys_like=keys_like)
 
 
 def transfer_date(joined: DataFrame) -> DataFrame:
@@ -121,10 +124,11 @@ def prepare_transfers(
     a payment method never. Any other is transferred when it was processed, or, with
     ``keep_bank_date``, when the bank says so.
     """
-    joined = transfer_date(join_bank_lines(incurred_date(entries), lines))
-    billed = assign_next_bill(joined, bill_dates(term_bills(entries, lines)))
+    # Bills come first, so that a filter on the transfer date can act before the shuffle.
+    billed = assign_next_bill(incurred_date(entries), bill_dates(term_bills(entries, lines)))
+    joined = transfer_date(join_bank_lines(billed, lines, keys_like=entries))
     usual_date = "provisional_date" if keep_bank_date else "processed"
-    return _with_transferred(billed, usual_date).select(*TRANSFER_COLUMNS)
+    return _with_transferred(joined, usual_date).select(*TRANSFER_COLUMNS)
 
 
 def category_net(entries: DataFrame, lines: DataFrame, period: Period) -> DataFrame:

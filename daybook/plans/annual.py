@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.accounts import annual_reports, balances, listings, schedules
+from daybook.accounts import annual_reports, balances, listings, schedules, trends
 from daybook.accounts.ledger import condensed_ledger, prepare_ledger
 from daybook.accounts.reconciliation import reconcile
 from daybook.concurrency import for_each
-from daybook.operators.calendars import day_calendar, listed_dates
+from daybook.operators.calendars import day_calendar, listed_dates, month_calendar
 from daybook.operators.totals import stack
 from daybook.period import Period
 from daybook.plans.books import annual_ledger, cash_book_and_bank, typed_bank_statement
@@ -124,7 +124,7 @@ def year_end_balance_sheets(
 ) -> DataFrame:
     """Write and return the balance sheets at the start and the end of the year."""
     ends = listed_dates(spark, [period.start, period.end])
-    sheets = freeze(balances.balance_sheet(*_postings_and_bank(spark, data_dir), ends))
+    sheets = freeze(balances.balance_sheet(_positions(spark, data_dir, ends)))
     _write(spark, annual_reports.of_year_ends(sheets, period), output_dir)
     return sheets
 
@@ -133,10 +133,8 @@ def monthly_balance_sheet(
     spark: SparkSession, data_dir: str, period: Period = ANNUAL_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return each month's flows with its opening and closing balance sheets."""
-    postings, bank = _postings_and_bank(spark, data_dir)
-    postings = freeze(postings)
-    sheets = balances.month_boundary_sheets(postings, bank, period)
-    months = freeze(balances.monthly_balance_sheet(balances.cash_flow(postings, period), sheets))
+    positions = _positions(spark, data_dir, month_calendar(spark, period))
+    months = freeze(balances.monthly_balance_sheet(positions))
     _write(spark, annual_reports.of_months(months), output_dir)
     return months
 
@@ -145,14 +143,14 @@ def daily_balance_sheet(
     spark: SparkSession, data_dir: str, period: Period = YEARS_ON_RECORD
 ) -> DataFrame:
     """The balance sheet at the start of every day of the period, and at its end."""
-    return balances.balance_sheet(*_postings_and_bank(spark, data_dir), day_calendar(spark, period))
+    return balances.balance_sheet(_positions(spark, data_dir, day_calendar(spark, period)))
 
 
 def monthly_cash_flow(
     spark: SparkSession, data_dir: str, period: Period = YEARS_ON_RECORD
 ) -> DataFrame:
     """Income, expenditure and net for every month of the period, empty months too."""
-    return balances.cash_flow(balances.daily_postings(annual_ledger(spark, data_dir)), period)
+    return trends.cash_flow(condensed_ledger(*cash_book_and_bank(spark, data_dir)), period)
 
 
 def entry_timing(spark: SparkSession, data_dir: str, period: Period = ANNUAL_YEAR) -> DataFrame:
@@ -226,9 +224,9 @@ def _reconciled_books(
     return ledger, bank
 
 
-def _postings_and_bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _positions(spark: SparkSession, data_dir: str, dates: DataFrame) -> DataFrame:
     cash_book, bank = cash_book_and_bank(spark, data_dir)
-    return balances.daily_postings(prepare_ledger(cash_book, bank)), bank
+    return balances.positions_at(prepare_ledger(cash_book, bank), bank, dates)
 
 
 def _written_schedules(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.accounts.ledger import LEDGER_COLUMNS, ledger_dates, prepare_entries
 from daybook.functions.missing import null_count
 from daybook.operators.joins import spread_join
-from daybook.operators.selection import with_key
+from daybook.operators.selection import in_range_of, with_key
 from daybook.sources.stored import StoredTable
 
 # Kept with each entry, so that its dates can be worked out anew without the earlier lines.
@@ -30,7 +30,8 @@ class StoredLedger:
     def merge(self, delivery: DataFrame) -> None:
         """Take in typed statement lines, and date their entries from old and new lines together."""
         lines = _per_bank_id(delivery, "new_date", "new_undated")
-        touched = spread_join(self.table.read(), lines, ["bank_id"], "inner", left_id="entry_id")
+        nearby = in_range_of(self.table.read(), delivery, "bank_id")
+        touched = spread_join(nearby, lines, ["bank_id"], "inner", left_id="entry_id")
         combined = {
             "last_line_date": F.greatest("last_line_date", "new_date"),
             "has_undated_line": F.greatest("has_undated_line", "new_undated"),

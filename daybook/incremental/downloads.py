@@ -29,11 +29,9 @@ class StoredStatement:
         lines = prepare_bank(download).withColumn("copies", F.lit(1).cast("bigint")).distinct()
         if self.table.exists():
             loaded = in_range_of(self.table.read(), download, "bank_order")
-            lines = freeze(lines.join(loaded, "bank_order", "anti"))
-            seen = lines.where(F.isnotnull("balance")).select(*_FINGERPRINT).distinct()
-            nearby = in_range_of(self.read(), lines, "txn_date")
-            originals = spread_join(nearby, seen, _FINGERPRINT, "semi", nulls_match=True)
-            lines = lines.unionByName(originals)
+            new = freeze(lines.join(loaded, "bank_order", "anti"))
+            lines = new.unionByName(self._originals_of(new))
+        lines = freeze(lines)
         kept = freeze(_one_per_set(lines))
         absorbed = lines.join(kept, "bank_order", "anti").select(
             "bank_order", F.lit(0).alias("copies")
@@ -44,6 +42,12 @@ class StoredStatement:
         """Each line once, with the number of ``copies`` of it that have been downloaded."""
         return self.table.read().where(F.col("copies") > 0)
 
+    def _originals_of(self, lines: DataFrame) -> DataFrame:
+        """The stored lines that the given ones are copies of."""
+        seen = lines.where(F.isnotnull("balance")).select(*_FINGERPRINT).distinct()
+        nearby = in_range_of(self.read(), lines, "txn_date")
+        return spread_join(nearby, seen, _FINGERPRINT, "semi", nulls_match=True)
+
 
 def _one_per_set(lines: DataFrame) -> DataFrame:
     unique_if_no_balance = F.when(F.isnull("balance"), F.col("bank_order"))

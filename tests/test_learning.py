@@ -10,7 +10,7 @@ from daybook.accounts.ledger import condensed_ledger
 from daybook.functions.rows import literal
 from daybook.learning import anomalies, categories, forecast, settlement
 from daybook.plans import books, predictions, sql
-from tests.support import bag, run_sql, sample_data
+from tests.support import bag, run_sql, sample_data, write_tables
 
 HELD_OUT_FROM = date(2016, 7, 1)
 
@@ -19,7 +19,7 @@ KNOWN_PAIRS = """
     QUALIFY count(*) OVER (PARTITION BY bank_id) = 1 AND txn_date >= DATE '2016-07-01'
 """
 
-# Per job: the columns that are facts, the rows they must have, and the range of the estimate.
+# Per job: SQL for its leading columns, which are facts, and the most that its estimate may be.
 OUTPUTS = {
     predictions.predict_entry_category: (
         """SELECT entry_id, category FROM annual_ledger
@@ -49,6 +49,7 @@ OUTPUTS = {
         f"SELECT bank_order, entry_id AS true_entry_id FROM ({KNOWN_PAIRS})",
         1,
     ),
+    predictions.learned_match_suggestions: ("SELECT bank_order FROM bank_match_suggestions", 1),
 }
 
 
@@ -161,6 +162,22 @@ def test_learned_links_beat_the_nearest_entry_of_equal_amount(spark, data_dir):
     assert wrong <= 0.5 * (len(rows) - by_rule)
 
 
+def test_the_payee_decides_between_unpaid_entries_of_equal_amount(spark, tmp_path):
+    # The payees are made up for the test. The last two lines are not linked yet.
+    names = [f"{first} {last}" for first in ("Ash", "Elm", "Oak") for last in ("Hire", "Print")]
+    cash_book, statement = [], []
+    for number in range(62):
+        name, day = names[number * 3 % 7 % 6], f"{number // 2 % 28 + 1}/{number // 56 + 1}/2016"
+        bank_id = number if number < 60 else None
+        cells = {"entry_type": "income", "amount": "15", "processed": day, "counterparty": name}
+        cash_book.append({"entry_id": number, "bank_id": bank_id, **cells})
+        cells = {"credit": "15", "txn_date": day, "txn_description": f"TFR {name.upper()}"}
+        statement.append({"bank_order": -number, "bank_id": bank_id, **cells})
+    data_dir = write_tables(tmp_path, {"cash_book": cash_book, "bank_statement": statement})
+    rows = predictions.learned_match_suggestions(spark, data_dir).collect()
+    assert {row.bank_order: row.predicted_entry_id for row in rows} == {-60: 60, -61: 61}
+
+
 def test_planted_slips_of_the_decimal_point_score_high(ledger):
     planted = (F.col("entry_id") % 400 == 0) & (F.abs("delta") > 20)
     slipped = ledger.withColumn("delta", F.col("delta") * F.when(planted, 1000).otherwise(1))

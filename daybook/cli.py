@@ -14,7 +14,7 @@ from daybook.catalogue import entry_points
 from daybook.period import Period
 from daybook.session import build_session
 from daybook.sources.database import Database
-from daybook.sources.tables import MissingHeaderError
+from daybook.sources.tables import MissingColumnError
 
 
 def period(text: str) -> Period:
@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         result = job(build_session(), **settings)
-    except (BankIdMismatchError, MissingHeaderError, FileNotFoundError, FileExistsError) as error:
+    except (BankIdMismatchError, MissingColumnError, FileNotFoundError, FileExistsError) as error:
         print(f"daybook: {error}", file=sys.stderr)
         return 1
     if save:

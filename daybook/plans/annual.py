@@ -14,7 +14,7 @@ from daybook.concurrency import for_each
 from daybook.operators.calendars import day_calendar, listed_dates, month_calendar
 from daybook.operators.totals import stack
 from daybook.period import Period
-from daybook.plans.books import annual_ledger, cash_book_and_bank, typed_bank_statement
+from daybook.plans.books import BOOKS, annual_ledger, cash_book_and_bank, typed_bank_statement
 from daybook.policy import ANNUAL_YEAR, FIRST_YEAR_ON_RECORD, LAST_YEAR_ON_RECORD, YEARS_ON_RECORD
 from daybook.sources import folders
 from daybook.sources.reports import (
@@ -24,6 +24,7 @@ from daybook.sources.reports import (
     read_manifest,
     write_reports,
 )
+from daybook.sources.tables import require_columns
 from daybook.sources.workspace import freeze, output_folder, staging
 
 log = logging.getLogger(__name__)
@@ -215,6 +216,7 @@ def _reconciled_books(
     spark: SparkSession, data_dir: str, stage: Callable[[DataFrame], DataFrame], folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """Stage the ledger and the typed statement, and report where they disagree."""
+    require_columns(spark, data_dir, BOOKS)
     cash_book, bank = cash_book_and_bank(spark, data_dir)
     ledger, bank = for_each(spark, stage, [prepare_ledger(cash_book, bank), bank])
     checks = folders.child(folder, "checks")

@@ -9,12 +9,14 @@ from daybook.operators.calendars import month_calendar
 from daybook.operators.skew import over_all_cores
 from daybook.period import Period
 from daybook.policy import YEARS_ON_RECORD
-from daybook.sources.tables import read_table
+from daybook.sources.tables import read_table, read_tables
 
+BOOKS = ("cash_book", "bank_statement")
 
-def read_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+
+def read_books(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The cash book and the bank statement, as text."""
-    return read_table(spark, data_dir, "cash_book"), read_table(spark, data_dir, "bank_statement")
+    return read_tables(spark, data_dir, BOOKS)
 
 
 def typed_cash_book(spark: SparkSession, data_dir: str) -> DataFrame:

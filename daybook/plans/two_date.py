@@ -8,9 +8,10 @@ from daybook.accounts import reconciliation, two_date
 from daybook.concurrency import for_each
 from daybook.operators.skew import over_all_cores
 from daybook.period import Period
-from daybook.plans.books import read_books
+from daybook.plans.books import BOOKS, read_books
 from daybook.policy import TWO_DATE_YEAR
 from daybook.sources.reports import Report, publish_reports
+from daybook.sources.tables import require_columns
 from daybook.sources.workspace import output_folder, staging
 
 
@@ -28,6 +29,7 @@ def full_accounting_run(
     before writing anything, unless both sheets hold the same bank ids.
     """
     as_of = as_of or period.end
+    require_columns(spark, data_dir, BOOKS)
     cash_book, statement = read_books(spark, data_dir)
     unshared = reconciliation.unshared_bank_ids(cash_book, statement, strict)
     with staging(spark) as stage:

@@ -17,13 +17,26 @@ from daybook.sources.schemas import SCHEMAS, SHEET_HEADERS, ddl
 _EXPORT_FORMAT = {"header": "true", "escape": '"', "multiLine": "true"}
 
 
-class MissingHeaderError(ValueError):
-    """A CSV export lacks a column that is needed."""
+class MissingColumnError(ValueError):
+    """An input table lacks a column that is needed."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return _load(spark, spark.read, data_dir, name, "{}")
+    path = folders.child(data_dir, _file_name(spark, data_dir, name))
+    if path.endswith(".csv"):
+        return read_sheet(spark, path, name).select(*SCHEMAS[name])
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+
+
+def require_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Fail unless the tables have all their columns. Parquet would read a missing one as nulls."""
+    for name in names:
+        path = folders.child(data_dir, _file_name(spark, data_dir, name))
+        table = read_sheet(spark, path, name) if path.endswith(".csv") else spark.read.parquet(path)
+        present = {column.lower() for column in table.columns}
+        if missing := [column for column in SCHEMAS[name] if column not in present]:
+            raise MissingColumnError(f"{path} lacks the columns {missing}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[DataFrame]:
@@ -36,8 +49,12 @@ def stream_table(
 ) -> DataFrame:
     """Read one input table as a stream that picks up files as they are added to it."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    file_name = _file_name(spark, data_dir, name)
     # A stream cannot start from the path of a single file, but can from a glob matching one.
-    return _load(spark, reader, data_dir, name, "{{{}}}")
+    path = folders.child(data_dir, "{" + file_name + "}")
+    if file_name.endswith(".csv"):
+        return _load_sheet(spark, reader, path, name, {}).select(*SCHEMAS[name])
+    return reader.schema(ddl(SCHEMAS[name])).parquet(path)
 
 
 def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -60,20 +77,10 @@ def read_sheet(
     return _load_sheet(spark, spark.read, path, name, headers or {})
 
 
-def _load(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    data_dir: str,
-    name: str,
-    file_pattern: str,
-) -> DataFrame:
-    def path(extension: str) -> str:
-        return folders.child(data_dir, file_pattern.format(f"{name}.{extension}"))
-
-    if folders.exists(spark, folders.child(data_dir, f"{name}.parquet")):
-        return reader.schema(ddl(SCHEMAS[name])).parquet(path("parquet"))
-    if folders.exists(spark, folders.child(data_dir, f"{name}.csv")):
-        return _load_sheet(spark, reader, path("csv"), name, {}).select(*SCHEMAS[name])
+def _file_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    for file_name in (f"{name}.parquet", f"{name}.csv"):
+        if folders.exists(spark, folders.child(data_dir, file_name)):
+            return file_name
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
@@ -92,7 +99,7 @@ def _load_sheet(
     columns = [known.get(_loosely(header), header) for header in found]
     missing = [wanted[column] for column in types if column not in columns]
     if missing:
-        raise MissingHeaderError(f"{path} lacks the headers {missing}; it has {found}")
+        raise MissingColumnError(f"{path} lacks the headers {missing}; it has {found}")
 
     declared = {header: types.get(column, "string") for header, column in zip(found, columns)}
     # Without enforceSchema=false, Spark would skip each file's header instead of checking it.

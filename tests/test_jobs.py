@@ -9,6 +9,7 @@ from daybook.accounts.reconciliation import BankIdMismatchError
 from daybook.accounts.schedules import ALL_SCHEDULES
 from daybook.plans import annual, billing, sql, two_date
 from daybook.sources import reports
+from daybook.sources.tables import MissingColumnError
 from tests.support import bag, read_report, run_sql
 
 
@@ -112,6 +113,13 @@ def test_the_two_date_run_is_strict_by_default(spark, tmp_path, example_dir, emp
         assert {name: len(read_report(tmp_path / name)[1]) for name in written} == written
 
 
+def test_a_run_refuses_a_table_that_has_lost_a_column(spark, tmp_path):
+    only_ids = spark.range(1).selectExpr("'aa1' AS member_id")
+    only_ids.write.parquet(f"{tmp_path}/previous_bills.parquet")
+    with pytest.raises(MissingColumnError, match="payment"):
+        billing.member_debts_run(spark, tmp_path)
+
+
 def test_billing_reports_show_nulls_as_na(spark, tmp_path, example_dir, awkward_dir):
     for data_dir in (example_dir, awkward_dir):
         billing.member_debts_run(spark, data_dir, output_dir=tmp_path)

@@ -6,15 +6,18 @@ dates fall on different sides of some boundary.
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import place_in
 from daybook.functions.entries import bank_gain, paid_flag, signed_delta
 from daybook.functions.missing import strict_max
-from daybook.operators.cleaning import clean_dates, clean_money
+from daybook.operators.cleaning import clean_dates, clean_money, evaluate_once
 from daybook.operators.joins import spread_join
-from daybook.operators.selection import filter_values, with_key
+from daybook.operators.selection import filter_values, in_period, with_key
+from daybook.period import Period
 from daybook.policy import INTERNAL_CATEGORIES, SETTLED_OUTSIDE_BANK
 from daybook.sources.schemas import DATE_CELLS, MONEY_CELLS
 
@@ -56,9 +59,12 @@ def last_bank_date(bank: DataFrame) -> DataFrame:
     return lines.groupBy("bank_id").agg(strict_max("txn_date").alias("bank_date"))
 
 
-def attach_bank_date(entries: DataFrame, bank: DataFrame) -> DataFrame:
+def attach_bank_date(
+    entries: DataFrame, bank: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add its ``bank_date`` to every entry. Instalments do not repeat the entry."""
-    return spread_join(entries, last_bank_date(bank), ["bank_id"], left_id="entry_id")
+    dates = last_bank_date(bank)
+    return spread_join(entries, dates, ["bank_id"], left_id="entry_id", left_keys_like=keys_like)
 
 
 def ledger_dates(bank_date: Column) -> dict[str, Column]:
@@ -78,8 +84,22 @@ def resolve_dates(entries: DataFrame) -> DataFrame:
 
 def prepare_ledger(cash_book: DataFrame, bank: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The annual ledger, one row per entry. ``keep`` names further typed cells to carry along."""
-    dated = resolve_dates(attach_bank_date(prepare_entries(cash_book), bank))
-    return dated.select(*LEDGER_COLUMNS, *keep)
+    return _ledger_of(prepare_entries(cash_book), cash_book, bank, keep)
+
+
+def period_ledger(cash_book: DataFrame, bank: DataFrame, period: Period) -> DataFrame:
+    """The part of the ledger accounted in a period. Most other entries never reach the join."""
+    entries = evaluate_once(prepare_entries(cash_book), "arose")
+    possible = entries.where(F.isnull("arose") | (place_in("arose", period) == "during"))
+    ledger = _ledger_of(possible, cash_book, bank)
+    return in_period(ledger, "accounting_date", period.start, period.end)
+
+
+def unsettled_ledger(cash_book: DataFrame, bank: DataFrame, as_of: date) -> DataFrame:
+    """The ledger without the many entries whose own cells show them settled before a date."""
+    entries = evaluate_once(prepare_entries(cash_book), "processed")
+    settled = (F.col("paid") & (F.col("processed") < as_of)).eqNullSafe(True)
+    return _ledger_of(entries.where(~settled), cash_book, bank)
 
 
 def condensed_ledger(cash_book: DataFrame, bank: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -108,3 +128,10 @@ def condensed_ledger(cash_book: DataFrame, bank: DataFrame, keep: Sequence[str]
 def external(ledger: DataFrame, internal: Iterable[str] = INTERNAL_CATEGORIES) -> DataFrame:
     """Leave out the society's internal movements. Uncategorised entries stay."""
     return filter_values(ledger, "category", internal, exclude=True)
+
+
+def _ledger_of(
+    entries: DataFrame, cash_book: DataFrame, bank: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    dated = resolve_dates(attach_bank_date(entries, bank, keys_like=cash_book))
+    return dated.select(*LEDGER_COLUMNS, *keep)

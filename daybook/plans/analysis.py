@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.accounts import counterparties, estimates, trends
-from daybook.accounts.ledger import condensed_ledger
+from daybook.accounts.ledger import condensed_ledger, unsettled_ledger
 from daybook.incremental.edits import before_and_after
 from daybook.plans.books import (
     annual_ledger,
@@ -42,7 +42,8 @@ def restated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aged_open_items(spark: SparkSession, data_dir: str, as_of: date = ANNUAL_YEAR.end) -> DataFrame:
     """What each counterparty owes or is owed at a date, by age."""
-    return counterparties.age_open_items(annual_ledger(spark, data_dir), as_of)
+    ledger = unsettled_ledger(*cash_book_and_bank(spark, data_dir), as_of)
+    return counterparties.age_open_items(ledger, as_of)
 
 
 def counterparty_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.accounts import annual_reports, balances, listings, schedules, trends
-from daybook.accounts.ledger import condensed_ledger, prepare_ledger
+from daybook.accounts.ledger import condensed_ledger, period_ledger, prepare_ledger
 from daybook.accounts.reconciliation import reconcile
 from daybook.concurrency import for_each
 from daybook.operators.calendars import day_calendar, listed_dates, month_calendar
@@ -105,7 +105,8 @@ def transactions_by_category(
     spark: SparkSession, data_dir: str, period: Period = ANNUAL_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Write the year's entries with a column per category, and return them in narrow form."""
-    lines = listings.transactions_by_category(annual_ledger(spark, data_dir), period)
+    ledger = period_ledger(*cash_book_and_bank(spark, data_dir), period)
+    lines = listings.transactions_by_category(ledger, period)
     _write(spark, annual_reports.of_transactions_by_category(lines), output_dir)
     return lines
 

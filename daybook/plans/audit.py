@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.accounts import audit, matching
 from daybook.accounts.allocation import allocate_payments
+from daybook.accounts.ledger import period_ledger
 from daybook.period import Period
 from daybook.plans.books import (
     annual_ledger,
@@ -36,7 +37,8 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, period: Period = ANNUAL_YEAR) -> DataFrame:
     """The auditor's sample of the year's entries, drawn in proportion to their value."""
-    return audit.monetary_unit_sample(annual_ledger(spark, data_dir), period)
+    ledger = period_ledger(*cash_book_and_bank(spark, data_dir), period)
+    return audit.monetary_unit_sample(ledger, period)
 
 
 def bank_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ WITH RECURSIVE names AS (
     UNION SELECT plain, b FROM reach JOIN links ON a = other
 )
 SELECT n.counterparty, n.entries,
-    first(o.counterparty ORDER BY o.entries DESC, o.counterparty) AS group_name, count(*) AS spellings
+    first(o.counterparty ORDER BY o.entries DESC, o.counterparty) AS group_name,
+    count(*) AS spellings
 FROM names n JOIN reach USING (plain) JOIN names o ON o.plain = other
 GROUP BY n.counterparty, n.entries

@@ -1,12 +1,14 @@
 WITH days AS (
-    SELECT unnest(generate_series(DATE '2013-07-01', DATE '2017-07-01', INTERVAL 1 DAY))::DATE AS as_of
+    SELECT unnest(generate_series(DATE '2013-07-01', DATE '2017-07-01', INTERVAL 1 DAY))::DATE
+        AS as_of
 ), states AS (
     SELECT as_of, delta, pay_method = 'cash' AND bank_id IS NULL AS cash,
         greatest(delta, 0) AS money_in, greatest(-delta, 0) AS money_out,
         coalesce(accounting_date < as_of, false) AS a,
         coalesce(paid AND processed_date < as_of, false) AS p,
         coalesce(payment_date < as_of, false) AS t
-    FROM days LEFT JOIN annual_ledger ON least(accounting_date, processed_date, payment_date) < as_of
+    FROM days
+    LEFT JOIN annual_ledger ON least(accounting_date, processed_date, payment_date) < as_of
 ), books AS (
     SELECT as_of,
         sum(if(a AND NOT p, money_in, 0)) AS debtors,

@@ -4,7 +4,8 @@ WITH items (day, kind, amount) AS (
              WHEN bank_id IN (SELECT bank_id FROM cash_book) THEN 'linked' ELSE 'unknown' END,
         coalesce(account_gain, 0)
     FROM typed_bank_statement
-    UNION ALL SELECT payment_date, 'book', coalesce(delta, 0) FROM annual_ledger WHERE bank_id IS NOT NULL
+    UNION ALL SELECT payment_date, 'book', coalesce(delta, 0)
+    FROM annual_ledger WHERE bank_id IS NOT NULL
 )
 SELECT date_trunc('month', day)::DATE AS month_start,
     sum(if(kind <> 'book', amount, 0)) AS bank_movement,

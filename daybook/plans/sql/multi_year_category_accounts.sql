@@ -1,6 +1,6 @@
 WITH levels AS (
-    SELECT CASE grouping(fiscal_year, category) WHEN 0 THEN 'category' WHEN 1 THEN 'year' ELSE 'all' END
-            AS level,
+    SELECT CASE grouping(fiscal_year, category)
+            WHEN 0 THEN 'category' WHEN 1 THEN 'year' ELSE 'all' END AS level,
         fiscal_year, category, count(*) AS entries,
         coalesce(sum(greatest(delta, 0)), 0) AS income,
         coalesce(sum(greatest(-delta, 0)), 0) AS expenditure, income - expenditure AS net

@@ -4,7 +4,8 @@ WITH lines AS (
     FROM typed_bank_statement WHERE balance IS NOT NULL
     WINDOW statement AS (ORDER BY bank_order)
 ), overdrawn AS (
-    SELECT *, sum(after_credit::INT) OVER (ORDER BY bank_order) AS spell FROM lines WHERE balance < 0
+    SELECT *, sum(after_credit::INT) OVER (ORDER BY bank_order) AS spell
+    FROM lines WHERE balance < 0
 )
 SELECT min(bank_order) AS first_order, max(bank_order) AS last_order, count(*) AS line_count,
     min(balance) AS lowest_balance, first(txn_date ORDER BY bank_order) AS started,

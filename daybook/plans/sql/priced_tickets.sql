@@ -1,6 +1,7 @@
 SELECT purchase_id, user_id, p.event_id, p.event_option_id, ticket_status, message,
     event_status, ticketed, event_name,
-    CASE WHEN regexp_full_match(e.event_time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND e.event_time >= '0001'
+    CASE WHEN regexp_full_match(e.event_time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+            AND e.event_time >= '0001'
          THEN try_strptime(e.event_time, '%Y-%m-%d %H:%M:%S') END AS event_time,
     coalesce(option_price, price) AS price_paid,
     quoted <> '' AS barcode,

@@ -6,7 +6,8 @@ WITH timed AS (
         CASE WHEN accounted = 'during' AND processed = 'before' THEN 'start'
              WHEN accounted = 'after' AND processed = 'during' THEN 'end' END AS prepaid_at,
         CASE WHEN processed = 'before' AND transferred <> 'before' THEN 'processed_unpaid'
-             WHEN transferred = 'before' AND processed <> 'before' THEN 'unprocessed_paid' END AS transit
+             WHEN transferred = 'before' AND processed <> 'before' THEN 'unprocessed_paid'
+             END AS transit
     FROM boundary_crossing_entries
 ), listed AS (
     SELECT 'unpaid_' || unpaid_at AS schedule, amount AS shown, * FROM timed

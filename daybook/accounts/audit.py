@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.accounts.ledger import prepare_entries, prepare_ledger
 from daybook.functions.dates import month_start
 from daybook.functions.money import side_of
+from daybook.functions.text import short_key
 from daybook.operators.cleaning import evaluate_once
 from daybook.operators.joins import asof_join, spread_join
 from daybook.operators.ordering import previous_values, running_totals
@@ -38,7 +39,7 @@ def probable_duplicates(cash_book: DataFrame, bank: DataFrame, within_days: int
     """
     alike = ["delta", "counterparty", "description"]
     plain = with_key(cash_book, "counterparty").withColumns(
-        {name: F.lower(F.trim(name)) for name in ("counterparty", "description")}
+        {name: short_key(F.lower(F.trim(name))) for name in ("counterparty", "description")}
     )
     dated = with_value(with_key(prepare_ledger(plain, bank), "accounting_date"))
     compared = previous_values(

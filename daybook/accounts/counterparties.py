@@ -10,7 +10,7 @@ from daybook.accounts.ledger import external
 from daybook.accounts.trends import with_fiscal_year
 from daybook.functions.money import side_of, total, total_where
 from daybook.functions.rows import record
-from daybook.functions.text import plain_name
+from daybook.functions.text import plain_name, short_key
 from daybook.operators.cleaning import evaluate_once
 from daybook.operators.joins import spread_join
 from daybook.operators.linking import one_edit_links, with_group
@@ -91,10 +91,12 @@ def name_groups(cash_book: DataFrame) -> DataFrame:
         .groupBy("counterparty")
         .agg(F.count("*").alias("entries"))
         .withColumn("plain", plain_name("counterparty"))
+        .withColumn("key", short_key("plain"))
     )
-    grouped = with_group(names, "plain", one_edit_links(names, "plain"), "group", "counterparty")
+    grouped = with_group(names, "key", one_edit_links(names, "plain"), "group", "counterparty")
     leaders = grouped.groupBy("group").agg(
         F.min_by("counterparty", F.struct(-F.col("entries"), "counterparty")).alias("group_name"),
         F.count("*").alias("spellings"),
     )
-    return spread_join(grouped, leaders, ["group"], left_id="counterparty").drop("plain", "group")
+    led = spread_join(grouped, leaders, ["group"], left_id="counterparty")
+    return led.select("counterparty", "entries", "group_name", "spellings")

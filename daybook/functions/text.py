@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.missing import ColumnOrName
+from daybook.functions.missing import ColumnOrName, as_column
 from daybook.policy import NOT_A_BARCODE_PATTERN
 
 # Anything but a letter, digit, combining mark or underscore, in any script.
@@ -15,6 +15,8 @@ _BARCODE = rf"(?:^|{_WORD_BREAK})([vV][\p{{L}}\p{{Nd}}]{{4}})(?:{_WORD_BREAK}|\z
 # The ticket type field of a deposit. Fields end in <br> and hold no control characters.
 _TICKET_TYPE = r"ticket type: (\P{Cc}+?)<br>"
 
+_DIGEST_LENGTH = 64
+
 
 def barcode_flag(message: ColumnOrName, ignore: str = NOT_A_BARCODE_PATTERN) -> Column:
     """Whether the message quotes a card barcode; null if there is no message."""
@@ -36,6 +38,11 @@ def plain_name(name: ColumnOrName) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, " {2,}", " ")))
 
 
+def short_key(text: ColumnOrName) -> Column:
+    """A key of bounded size for a whole text: the text itself, or if that is long, its SHA-256."""
+    return F.when(F.length(text) < _DIGEST_LENGTH, as_column(text)).otherwise(F.sha2(text, 256))
+
+
 def words(text: ColumnOrName) -> Column:
     """The different runs of letters in the text, in lower case; none for missing text."""
     return _all_matches(F.lower(text), r"\p{L}+")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from daybook.functions.text import short_key
 from daybook.operators.cleaning import evaluate_once
 from daybook.operators.joins import spread_join
 from daybook.sources.workspace import freeze, staging
@@ -21,6 +22,7 @@ def links_through(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
         # Few values are shared. Storing them tells Spark so before it plans the join.
         hubs = stage(hubs.where(F.col("target") != F.col("_largest")).drop("_largest"))
         linked = spread_join(df, hubs, shared, left_id=node)
+        # Filtering afterwards keeps this an outer join, which can broadcast only the hubs.
         links = evaluate_once(linked.select(node, "target").toDF("node", "target"), "target")
         return freeze(links.where("node != target"))
 
@@ -31,17 +33,21 @@ def one_edit_links(names: DataFrame, name: str) -> DataFrame:
     Two such names agree in what stands before and after the edit. So each name is filed under
     every way of cutting it in two, with and without dropping the character at the cut, and names
     filed together are exactly those one edit apart. No two names are ever compared.
+
+    The nodes are the names' ``short_key``, so what is shuffled grows only linearly with a name.
     """
     text = F.col(name)
     cuts = (
         names.select(name)
         .distinct()
+        .withColumn("_node", short_key(text))
         .withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("_dropped", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(F.col("_cut") + F.col("_dropped") <= F.length(text))
     )
     rest = F.overlay(text, F.lit(""), F.col("_cut") + 1, F.col("_dropped"))
-    return links_through(cuts.select(name, "_cut", rest.alias("_rest")), name, ["_cut", "_rest"])
+    filed = cuts.select("_node", "_cut", short_key(rest).alias("_rest"))
+    return links_through(filed, "_node", ["_cut", "_rest"])
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

@@ -39,11 +39,6 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow(columns, [dict(zip(columns, row)) for row in rows]))
 
 
-def sheet(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
-    """One of the input tables from partial rows; the cells left out are null."""
-    return spark.createDataFrame(_arrow(SCHEMAS[name], rows))
-
-
 def add_file(data_dir: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a Parquet file with these rows to a table in a data folder."""
     table = data_dir / f"{name}.parquet"

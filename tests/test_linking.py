@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from daybook.accounts.counterparties import name_groups
 from daybook.operators.linking import connected_groups, one_edit_links
 from tests.support import frame
 
@@ -44,6 +45,14 @@ def test_names_are_linked_exactly_when_one_edit_apart(spark, as_at_scale):
     assert roots_by_hand(links) == roots_by_hand(close)
 
 
+def test_long_names_are_compared_to_their_very_end(spark):
+    stem = "long name " * 300
+    names = [stem + "ab", stem + "ab", stem + "ac", stem + "xy", "n" * 63, "n" * 64, "n" * 65]
+    groups = name_groups(frame(spark, "counterparty string", zip(names))).collect()
+    leaders = [names[0]] * 3 + [names[3]] + [names[4]] * 3
+    assert {row.counterparty: row.group_name for row in groups} == dict(zip(names, leaders))
+
+
 def test_a_crowd_of_similar_names_gives_few_links(spark):
     names = [(f"Firm {chr(0x4E00 + number)}",) for number in range(500)]
     assert one_edit_links(frame(spark, "name string", names), "name").count() == 499

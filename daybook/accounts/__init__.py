@@ -10,6 +10,8 @@ Arguments are named for what they expect:
     the typed statement, from ``ledger.prepare_bank``;
 ``ledger``
     the annual ledger with its three dates, from ``ledger.prepare_ledger``;
+``condensed``
+    that ledger totalled per category and day, from ``ledger.condensed_ledger``;
 ``transfers``
     the two-date ledger, from ``two_date.prepare_transfers``.
 """

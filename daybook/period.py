@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 FISCAL_YEAR_FIRST_MONTH = 7
 
@@ -33,4 +33,4 @@ class Period:
     @property
     def history_cutoff(self) -> date:
         """How far the period's reports look back by default: the 1 January before it."""
-        return date(self.start.year, 1, 1)
+        return date((self.start - timedelta(days=1)).year, 1, 1)

@@ -81,6 +81,11 @@ def test_months_of_a_period_that_starts_and_ends_mid_month(spark):
     assert sorted(counted.collect()) == list(zip(starts, [1, 0, 1]))
 
 
+def test_the_history_cutoff_lies_strictly_before_the_period():
+    assert Period.fiscal_year(2015).history_cutoff == date(2015, 1, 1)
+    assert Period(date(2016, 1, 1), date(2017, 1, 1)).history_cutoff == date(2015, 1, 1)
+
+
 def test_a_period_must_not_be_empty():
     with pytest.raises(ValueError):
         Period(date(2016, 1, 1), date(2016, 1, 1))

@@ -5,13 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.billing.members import persons, prepare_members
+from daybook.billing.members import MEMBER_DETAILS, persons, prepare_members
 from daybook.billing.tickets import billed_tickets
 from daybook.functions.missing import is_among, null_count, or_zero
 from daybook.functions.money import FINE_TOTAL, TOTAL, total, total_where
 from daybook.operators.cleaning import clean_money, round_money
 from daybook.operators.joins import spread_join
-from daybook.operators.keys import latest_dates
+from daybook.operators.keys import count_copies, latest_dates, repeat_rows
 from daybook.operators.selection import equals_or_missing, label_rows, project, with_key
 from daybook.operators.totals import stack
 from daybook.period import Period
@@ -46,7 +46,7 @@ def join_members(owed: DataFrame, snapshots: DataFrame) -> DataFrame:
         spread_join(owed, latest, ["member_id"], nulls_match=True),
         with_key(snapshots, "as_of"),
         ["member_id", "as_of"],
-        right_id=F.spark_partition_id(),
+        right_id=F.struct(*MEMBER_DETAILS),
         nulls_match=True,
     )
 
@@ -55,16 +55,18 @@ def debt_list(balances: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The debts of members who are affiliated or might be, once for each latest record.
 
     A member with an unreadable payment has no known balance and is left out; ``exceptions``
-    names such members. Further columns of the typed ``snapshots`` are carried along.
+    names such members. The typed ``snapshots`` are distinct and come with their number of
+    ``copies``, and so do the lines of the list.
     """
-    paired = join_members(_owed(balances), snapshots)
+    paired = join_members(_owed(balances), snapshots).fillna({"copies": 1})
     billable = equals_or_missing(paired, "affiliated", AFFILIATED)
     return project(billable, drop=["as_of", "affiliated"], front=DEBT_COLUMNS)
 
 
 def member_debts(previous_bills: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``debt_list`` from the two sheets."""
-    return debt_list(member_balances(previous_bills), prepare_members(members))
+    """The ``debt_list`` from the two sheets, with repeated lines written out."""
+    snapshots = count_copies(prepare_members(members))
+    return repeat_rows(debt_list(member_balances(previous_bills), snapshots), "copies")
 
 
 def exceptions(previous_bills: DataFrame, members: DataFrame) -> DataFrame:

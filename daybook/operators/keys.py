@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from daybook.functions.missing import strict_max
 from daybook.operators.joins import spread_join
 from daybook.operators.selection import with_key
+from daybook.operators.skew import task_count
 from daybook.operators.totals import stack
 
-_COPIES_PER_BLOCK = 100_000
+_COPIES_PER_BLOCK = 10_000
 
 
 def distinct_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -43,12 +44,17 @@ def latest_dates(df: DataFrame, key: str, as_of: str) -> DataFrame:
 
 
 def latest_snapshot(df: DataFrame, key: str, as_of: str) -> DataFrame:
-    """All rows at their key's latest date, ties included."""
-    latest = latest_dates(df, key, as_of)
-    # Snapshots have no id and may be identical, so only their place in the input parts them.
-    return spread_join(
-        df, latest, [key, as_of], "semi", left_id=F.spark_partition_id(), nulls_match=True
+    """All rows at their key's latest date, ties and identical rows included."""
+    latest, content = latest_dates(df, key, as_of), F.struct(*df.columns)
+    kept = spread_join(
+        count_copies(df), latest, [key, as_of], "semi", left_id=content, nulls_match=True
     )
+    return repeat_rows(kept, "copies")
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``, so that its content can serve as its id."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
@@ -56,7 +62,7 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_BLOCK))
     blocks = df.where(F.col(copies) > 0).withColumn("_start", F.explode(starts))
     size = F.least(F.col(copies) - F.col("_start"), F.lit(_COPIES_PER_BLOCK))
-    spread = blocks.repartition(*blocks.columns)
+    spread = blocks.repartition(task_count(df), *blocks.columns)
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(
         copies, "_start", "_copy"
     )

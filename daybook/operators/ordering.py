@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.missing import ColumnOrName, as_column, or_zero
 from daybook.operators.joins import spread_join
-from daybook.operators.skew import has_small_sources, shuffle_partitions
+from daybook.operators.skew import task_count
 from daybook.sources.workspace import freeze
 
 
@@ -116,10 +116,7 @@ def _within_slices(
     windowed: Callable[[Sequence[str]], dict[str, Column]],
 ) -> DataFrame:
     """Cut the sequence into slices and evaluate window columns inside each of them."""
-    spark, groups = df.sparkSession, ["_slice", *by]
-    slices = shuffle_partitions(spark)
-    if has_small_sources(df):
-        slices = min(slices, spark.sparkContext.defaultParallelism)
+    slices, groups = task_count(df), ["_slice", *by]
     # The second shuffle maps each partition to itself. It lets the window know that a slice is
     # in one place, where hashing would pile several slices onto one task.
     sliced = (

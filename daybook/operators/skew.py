@@ -55,6 +55,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(df: DataFrame) -> int:
+    """How many partitions to ask for where Spark must not merge small ones afterwards."""
+    spark = df.sparkSession
+    partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    return min(partitions, cores) if has_small_sources(df) else partitions
+
+
 def over_all_cores(table: DataFrame, row_id: str) -> DataFrame:
     """Deal a freshly read table out by id if its files would leave most cores idle.
 

@@ -99,7 +99,7 @@ def follow_debts(
 def _debt_lines(facts: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The distinct lines of the debt list with their ``copies``; null for a line that has gone."""
     snapshots = facts.where(~F.col("is_balance")).select(*_SNAPSHOT, "copies")
-    debts = debt_list(facts.where("is_balance"), snapshots).fillna({"copies": 1})
+    debts = debt_list(facts.where("is_balance"), snapshots)
     return (
         stack([debts, *[lines.select(*_DEBT_LINE) for lines in earlier]])
         .groupBy(*_DEBT_LINE)

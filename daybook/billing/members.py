@@ -72,7 +72,7 @@ def membership_at_event(
 def persons(members: DataFrame) -> DataFrame:
     """The ``person_id`` of each login name: the smallest name linked to it by member numbers."""
     named = with_key(members, "member_id")
-    numbers = with_key(named, "member_no").select("member_id", "member_no")
+    numbers = with_key(named, "member_no").select("member_id", "member_no").distinct()
     links = links_through(numbers, "member_id", ["member_no"])
     logins = named.select("member_id").distinct()
     return with_group(logins, "member_id", links, "person_id", row_id="member_id")

@@ -15,7 +15,8 @@ def links_through(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Links ``(node, target)`` that connect all nodes with the same non-null ``shared`` values.
 
     Each node is linked to the smallest one it shares values with. That connects the same nodes
-    as linking every pair would, with one link per row at most.
+    as linking every pair would, with one link per row at most. Rows should be distinct, as
+    repeats of one row cannot be spread over tasks.
     """
     hubs = df.groupBy(*shared).agg(F.min(node).alias("target"), F.max(node).alias("_largest"))
     with staging(df.sparkSession) as stage:

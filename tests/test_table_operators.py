@@ -67,6 +67,8 @@ def test_rows_are_repeated_by_their_count(spark):
     counts = [("none", 0), ("one", 1), ("many", 250_001)]
     repeated = keys.repeat_rows(frame(spark, "name string, copies bigint", counts), "copies")
     assert dict(repeated.groupBy("name").count().collect()) == dict(counts[1:])
+    if spark.sparkContext.defaultParallelism > 1:
+        assert repeated.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_months_of_a_period_that_starts_and_ends_mid_month(spark):

@@ -16,8 +16,12 @@ from daybook.llm.training import Calibration, fit_calibration, labelled_sample
 # the dictionary, and the score would depend on length.
 WINDOW_BYTES = 256
 
+# A window's difference counts between nothing and this share of its length. Unbounded, the most
+# blatant junk would flatten the calibration curve and let milder junk pass.
+_GREATEST_SAVING = 0.1
+
 _LEVEL = 3
-_DICTIONARY_SHARE = 0.6
+_DICTIONARY_SHARE = 0.7
 _LEAST_WINDOWS_TO_TRAIN = 64
 
 
@@ -36,13 +40,13 @@ def fit_quality(
     *,
     id_column: str = "doc_id",
     text: str = "text",
-    per_class: int = 4000,
-    windows_per_document: int = 12,
-    dictionary_bytes: int = 110_000,
+    per_class: int = 2500,
+    windows_per_document: int = 32,
+    dictionary_bytes: int = 250_000,
 ) -> QualityModel:
     """Build the dictionaries from documents labelled 1 (good) and 0 (bad), and calibrate them.
 
-    Training sees at most ``per_class`` documents of each label. Three in five lend up to
+    Training sees at most ``per_class`` documents of each label. Seven in ten lend up to
     ``windows_per_document`` evenly spaced windows to their dictionary; the others are scored
     whole to fit the curve. With only one label every text scores close to it, and with none 0.5.
     """
@@ -73,25 +77,28 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add ``saving`` and ``score`` for each whole text. Nothing is shuffled.
 
-    ``saving`` is the compressed size under the bad dictionary less that under the good one, per
-    byte of text. ``score`` is the calibrated probability that the text is good. A null or empty
-    text saves nothing and is scored accordingly. Repeated rows are each scored, and an empty table
-    stays empty.
+    ``saving`` is the compressed size under the bad dictionary less that under the good one, added
+    up over all windows, per byte of text. ``score`` is the calibrated probability that the text is
+    good. A null or empty text saves nothing and is scored accordingly. Repeated rows are each
+    scored, and an empty table stays empty.
     """
     dictionaries = docs.sparkSession.sparkContext.broadcast(model[:2])
 
     def savings(batches: Iterator[pa.Array]) -> Iterator[list]:
         as_bad, as_good = (_compressor(dictionary).compress for dictionary in dictionaries.value)
 
+        def saved(window: bytes) -> float:
+            difference = len(as_bad(window)) - len(as_good(window))
+            return min(max(difference, 0), _GREATEST_SAVING * len(window))
+
         def saving(data: bytes) -> float:
-            saved = sum(len(as_bad(window)) - len(as_good(window)) for window in _windows(data))
-            return saved / max(len(data), 1)
+            return sum(map(saved, _windows(data))) / max(len(data), 1)
 
         for texts in batches:
             yield [[saving(data) for data in texts.cast(pa.binary()).to_pylist()]]
 
-    saved = add_columns(docs, text_of(text), "saving double", savings)
-    return saved.withColumn("score", model.calibration.of_column(F.col("saving")))
+    measured = add_columns(docs, text_of(text), "saving double", savings)
+    return measured.withColumn("score", model.calibration.of_column(F.col("saving")))
 
 
 def _windows(data: bytes) -> list[bytes]:

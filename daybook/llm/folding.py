@@ -47,7 +47,7 @@ def folding_table() -> np.ndarray:
     latin = {other: letter for letter, others in _HOMOGLYPHS.items() for other in others}
 
     def folded(character: str) -> int:
-        if unicodedata.category(character) == "Cf" or "̀" <= character <= "ͯ":
+        if unicodedata.category(character) == "Cf" or "\u0300" <= character <= "\u036f":
             return _DROPPED
         if character not in latin and len(plain := unicodedata.normalize("NFKC", character)) == 1:
             character = plain

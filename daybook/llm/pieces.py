@@ -18,7 +18,7 @@ _MARK_CHOICES = (_ASCII_SPACE + b".,;:!?", _ASCII_SPACE, b" ", b"")
 
 # Text on which a tokenizer shows whether it lets tokens span any of these cuts.
 _PROBE = (
-    "It's 12,345.67 now,  isn't it?\n\nYes; e.g. a.b:c!\r\n\tCafé   naïve　 \n"
+    "It's 12,345.67 now,  isn't it?\n\nYes; e.g. a.b:c!\r\n\tCafé \u00a0 naïve\u3000 \n"
     " x  \v\f世界\n世界 ... see www.example.com, (ΟΔΟΣ).\n 's "
 )
 

@@ -15,6 +15,15 @@ from daybook.period import Period
 from daybook.session import build_session
 from daybook.sources.database import Database
 from daybook.sources.tables import MissingColumnError
+from daybook.sources.workspace import NoSharedFolderError
+
+_USER_ERRORS = (
+    BankIdMismatchError,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnError,
+    NoSharedFolderError,
+)
 
 
 def period(text: str) -> Period:
@@ -56,7 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in list(inspect.signature(function).parameters.values())[1:]:
             job.add_argument(
                 "--" + argument.name.replace("_", "-"),
-                required=argument.default is argument.empty,
+                # Output in an unnamed folder could be neither found again nor resumed.
+                required=argument.default is argument.empty or argument.name == "output_dir",
                 default=argparse.SUPPRESS,
                 **_OPTION_KINDS.get(argument.annotation, {}),
             )
@@ -72,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         result = job(build_session(), **settings)
-    except (BankIdMismatchError, MissingColumnError, FileNotFoundError, FileExistsError) as error:
+    except _USER_ERRORS as error:
         print(f"daybook: {error}", file=sys.stderr)
         return 1
     if save:

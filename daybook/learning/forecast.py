@@ -19,9 +19,6 @@ from daybook.sources.workspace import freeze
 # A category's own season counts as much as the common one once it has this many past entries.
 ENTRIES_TO_TRUST = 20_000
 
-# A year of growth is taken to lie within these factors of the past years' mean.
-GROWTH_LIMITS = (0.5, 2.0)
-
 _SERIES = ["side", "category"]
 
 
@@ -83,8 +80,10 @@ def _common_season(past: DataFrame) -> DataFrame:
 
 
 def _growth(past: DataFrame) -> DataFrame:
-    """One row: the next point on the line through the yearly entry counts, over their mean."""
+    """One row: the next point on the line through the yearly entry counts, over their mean.
+
+    A line that falls below zero forecasts nothing.
+    """
     years = past.groupBy("year").agg(F.sum("entries").alias("entries"))
     ratio = F.coalesce(F.regr_intercept("entries", "year") / F.avg("entries"), F.lit(1.0))
-    low, high = map(F.lit, GROWTH_LIMITS)
-    return years.select(F.least(F.greatest(ratio, low), high))
+    return years.select(F.greatest(ratio, F.lit(0.0)))

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from daybook.functions.missing import or_zero, strict_sum
 from daybook.functions.money import TOTAL
 
-# The widest sheet that common spreadsheet programs can open.
-MAX_REPORT_COLUMNS = 16_384
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all the tables. Columns that a table lacks are null in its rows."""
@@ -41,15 +38,16 @@ def pivot_totals(
     return df.groupBy(*keys).agg(*map(cell, headings))
 
 
-def pivot_rows(df: DataFrame, key: str, value: str, headings: Sequence[str]) -> DataFrame:
-    """Move each row's value into the column headed by its key. Rows are never merged."""
+def pivot_rows(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Move each row's value into the column headed by its key. Rows are never merged.
+
+    To write such a table as text, ``write_spread_tsv`` needs no expression per column.
+    """
+    headings = headings_in(df, key)
     cells = [F.when(F.col(key) == heading, F.col(value)).alias(heading) for heading in headings]
     return df.select(*[name for name in df.columns if name not in (key, value)], *cells)
 
 
 def headings_in(df: DataFrame, column: str) -> list[str]:
     """The sorted values of a column that is about to become a report's headings."""
-    found = df.select(column).distinct().dropna().take(MAX_REPORT_COLUMNS + 1)
-    if len(found) > MAX_REPORT_COLUMNS:
-        raise ValueError(f"{column} has too many values to give each a column of its own")
-    return sorted(row[0] for row in found)
+    return sorted(row[0] for row in df.select(column).distinct().dropna().collect())

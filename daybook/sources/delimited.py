@@ -5,6 +5,11 @@ the rows in the DataFrame's order. Text is quoted as spreadsheets expect, so sep
 line breaks and outer spaces all read back unchanged.
 """
 
+import csv
+import io
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,25 +36,48 @@ def write_csv(df: DataFrame, path: str, null_text: str = "") -> None:
     _write_delimited(df, str(path), {**_LOSSLESS_TEXT, "sep": ",", "nullValue": null_text})
 
 
-def _write_delimited(df: DataFrame, path: str, options: dict[str, str]) -> None:
-    if len({heading.lower() for heading in df.columns}) == len(df.columns):
-        replacing(df, path).options(header="true", **options).csv(path)
-    else:
-        replacing(_headed_lines(df, options), path).option("maxRecordsPerFile", 0).text(path)
-
+def write_spread_tsv(
+    df: DataFrame, path: str, key: str, value: str, headings: Sequence[str]
+) -> None:
+    """Write or replace a report that shows each row's number in the column headed by its key.
 
-def _headed_lines(df: DataFrame, options: dict[str, str]) -> DataFrame:
-    """Render rows as text, with the header before the first row of each partition.
-
-    Headings taken from the data may differ only in case, which Spark's CSV writer refuses.
+    The headings must hold every key, and may be any number. A line is made by padding the
+    number with as many empty cells as its key's position calls for.
     """
-    positions = [f"c{position}" for position in range(len(df.columns))]
+    options = {**_LOSSLESS_TEXT, "sep": "\t", "nullValue": ""}
+    leading = [name for name in df.columns if name not in (key, value)]
+    listed = F.from_json(F.lit(json.dumps(headings)), "array<string>")
+    positions = df.sparkSession.range(1).select(F.posexplode(listed).alias("_position", key))
+    # The positions take no more room than the header, which every task has to write anyway.
+    placed = df.join(F.broadcast(positions), key, "left")
+    line = F.concat_ws(
+        "",
+        F.to_csv(F.struct(*leading), options),
+        F.repeat(F.lit("\t"), F.col("_position") + 1),
+        F.col(value).cast("string"),
+        F.repeat(F.lit("\t"), len(headings) - 1 - F.col("_position")),
+    )
+    _write_lines(placed, line, [*leading, *headings], str(path), "\t")
 
-    def line(cells: list[Column]) -> Column:
-        return F.to_csv(F.struct(*cells), options)
 
-    header = line([F.lit(heading) for heading in df.columns])
+def _write_delimited(df: DataFrame, path: str, options: dict[str, str]) -> None:
+    if len({heading.lower() for heading in df.columns}) == len(df.columns):
+        replacing(df, path).options(header="true", **options).csv(path)
+    else:
+        # Spark's CSV writer refuses headings that differ only in case.
+        numbered = df.toDF(*[f"c{position}" for position in range(len(df.columns))])
+        _write_lines(numbered, F.to_csv(F.struct("*"), options), df.columns, path, options["sep"])
+
+
+def _write_lines(
+    df: DataFrame, line: Column, headings: Sequence[str], path: str, separator: str
+) -> None:
+    """Write a line for each row, with the header before the first line of each partition."""
+    text = io.StringIO()
+    csv.writer(text, delimiter=separator).writerow(headings)
+    header = F.lit(text.getvalue().removesuffix("\r\n"))
     opens_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-    row = line([F.col(position) for position in positions])
-    lines = F.explode(F.array(F.when(opens_partition, header), row))
-    return df.toDF(*positions).select(lines).dropna()
+    lines = df.select(F.explode(F.array(F.when(opens_partition, header), line))).dropna()
+    # A part with only the header keeps a report without rows headed.
+    only_header = df.sparkSession.range(1, numPartitions=1).select(header)
+    replacing(lines.union(only_header), path).option("maxRecordsPerFile", 0).text(path)

@@ -1,7 +1,7 @@
 """Writing a set of named reports into a folder, with a manifest that vouches for them."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from daybook.concurrency import for_each
 from daybook.functions.money import TOTAL, total
+from daybook.operators.totals import headings_in
 from daybook.sources import folders
-from daybook.sources.delimited import write_tsv
+from daybook.sources.delimited import write_spread_tsv, write_tsv
 
 _MANIFEST = "manifest.parquet"
 _MANIFEST_SCHEMA = f"report string, row_count bigint, control_total {TOTAL}"
@@ -20,14 +21,14 @@ _MANIFEST_SCHEMA = f"report string, row_count bigint, control_total {TOTAL}"
 class Report:
     """Rows to write, in the order to write them.
 
-    ``control`` names the money column whose total vouches for the report. ``layout`` rearranges
-    the columns for the reader after that total is taken.
+    ``control`` names the money column whose total vouches for the report. With ``spread_by``,
+    that money is shown in a column of its own for each value of the named column.
     """
 
     rows: DataFrame
     control: str | None = None
     null_text: str = ""
-    layout: Callable[[DataFrame], DataFrame] | None = None
+    spread_by: str | None = None
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, Report], directory: str) -> list[dict]:
@@ -41,8 +42,12 @@ def write_reports(spark: SparkSession, reports: Mapping[str, Report], directory:
         report, measures = reports[name], Observation()
         control = total(report.control or F.lit(0)).alias("control_total")
         rows = report.rows.observe(measures, F.count("*").alias("row_count"), control)
-        shown = report.layout(rows) if report.layout else rows
-        write_tsv(shown, folders.child(directory, name), report.null_text)
+        path = folders.child(directory, name)
+        if report.spread_by:
+            headings = headings_in(report.rows, report.spread_by)
+            write_spread_tsv(rows, path, report.spread_by, report.control, headings)
+        else:
+            write_tsv(rows, path, report.null_text)
         return {"report": name, **measures.get}
 
     return for_each(spark, write, reports)

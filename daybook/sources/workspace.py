@@ -4,7 +4,7 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 """
 
 import logging
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,16 +16,21 @@ from daybook.sources import folders
 log = logging.getLogger(__name__)
 
 _SETTING = "spark.checkpoint.dir"
+_LOCAL_VARIABLE = "DAYBOOK_LOCAL_DIR"
+
+
+class NoSharedFolderError(RuntimeError):
+    """The session names no folder for intermediate results."""
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a local session may fall back on a temporary one."""
+    """The session's shared folder. On one machine, ``DAYBOOK_LOCAL_DIR`` may name it instead."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="daybook-")
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(_LOCAL_VARIABLE)
+    if not folder:
+        raise NoSharedFolderError(f"Set {_SETTING} to a folder that every executor can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -8,10 +8,11 @@ from tests.support import plans_as_at_scale, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.stage.maxConsecutiveAttempts": "20",

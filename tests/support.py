@@ -30,6 +30,8 @@ _ARROW_TYPES = {
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -102,6 +104,22 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession):
+    """Give a list that, after the ``with`` block, holds the plan of every query run inside it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(0, store.executionsCount() - 200), 200)
+        return [latest.apply(position) for position in range(latest.size())]
+
+    plans, last_before = [], max((run.executionId() for run in executions()), default=-1)
+    yield plans
+    plans += [r.physicalPlanDescription() for r in executions() if r.executionId() > last_before]
+    assert plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Change session settings for the length of a ``with`` block."""

@@ -10,7 +10,7 @@ from daybook.accounts.schedules import ALL_SCHEDULES
 from daybook.plans import annual, billing, sql, two_date
 from daybook.sources import reports
 from daybook.sources.tables import MissingColumnError
-from tests.support import bag, read_report, run_sql
+from tests.support import bag, read_report, run_sql, write_tables
 
 
 def expected_report(data_dir, statement, null_text=""):
@@ -74,6 +74,21 @@ def test_the_wide_report_has_a_column_for_every_category(spark, tmp_path, awkwar
         assert line == ["" if cell is None else str(cell) for cell in [*entry[2:5], *cells]]
 
 
+@pytest.mark.parametrize("count", [0, 16_500])
+def test_the_wide_report_takes_any_number_of_categories(spark, tmp_path, count):
+    cells = {"entry_type": "income", "amount": "7", "incurred": "1/1/2016"}
+    cash_book = [{"entry_id": n, "category": f"c{n:05}", **cells} for n in range(count)]
+    data_dir = write_tables(tmp_path / "in", {"cash_book": cash_book})
+    annual.transactions_by_category(spark, data_dir, output_dir=tmp_path)
+
+    places, parts = [], sorted((tmp_path / "transactions_by_category").glob("part-*"))
+    for part in parts:
+        with part.open() as lines:
+            assert next(lines).split()[3:] == [entry["category"] for entry in cash_book]
+            places += [tuple(side.count("\t") for side in line.split("7.00")) for line in lines]
+    assert parts and places == [(3 + n, count - 1 - n) for n in range(count)]
+
+
 def test_a_stopped_rerun_does_not_pass_for_complete(spark, tmp_path, monkeypatch):
     two = {name: reports.Report(spark.range(3), "id") for name in ("first", "second")}
     manifest = reports.publish_reports(spark, two, tmp_path)

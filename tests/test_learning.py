@@ -10,7 +10,7 @@ from daybook.accounts.ledger import condensed_ledger
 from daybook.functions.rows import literal
 from daybook.learning import anomalies, categories, forecast, settlement
 from daybook.plans import books, predictions, sql
-from tests.support import bag, run_sql, sample_data, write_tables
+from tests.support import bag, frame, run_sql, sample_data, write_tables
 
 HELD_OUT_FROM = date(2016, 7, 1)
 
@@ -147,6 +147,14 @@ def test_the_forecast_beats_a_flat_budget_and_ignores_its_own_year(spark, data_d
     assert bag(again) == bag((*row[:3], row.forecast) for row in rows)
 
 
+@pytest.mark.parametrize("yearly, expected", [((1, 10, 19), 28), ((19, 10, 1), 0)])
+def test_the_forecast_follows_steep_growth_and_decline(spark, yearly, expected):
+    rows = [("Bar", date(year, 9, 1), 5 * n, n) for year, n in zip((2013, 2014, 2015), yearly)]
+    ledger = frame(spark, "category string, accounting_date date, delta int, entries int", rows)
+    forecasts = [row.forecast for row in forecast.forecast_flows(ledger, 2016).collect()]
+    assert sum(forecasts) == pytest.approx(5 * expected)
+
+
 def test_learned_links_beat_the_nearest_entry_of_equal_amount(spark, data_dir):
     [(by_rule,)] = ask(
         data_dir,

@@ -58,9 +58,10 @@ def test_the_three_kinds_of_total(amounts):
     assert bag(crossed) == bag([("a", 5, -5), ("b", 0, 0), (None, 0, 0)])
 
 
-def test_too_many_headings_are_an_error_and_never_cut_short(spark):
-    with pytest.raises(ValueError, match="too many"):
-        totals.headings_in(spark.range(totals.MAX_REPORT_COLUMNS + 1), "id")
+def test_rows_are_spread_over_the_headings_found_and_never_merged(amounts):
+    wide = totals.pivot_rows(amounts.where("key IS NOT NULL"), "kind", "amount")
+    assert wide.columns == ["key", "in", "out"]
+    assert bag(wide) == bag([("a", 5, None), ("a", None, -5), ("b", 2, None), ("b", None, None)])
 
 
 def test_rows_are_repeated_by_their_count(spark):

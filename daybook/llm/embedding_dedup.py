@@ -30,9 +30,9 @@ class Search(NamedTuple):
     """
 
     shard_rows: int = 20_000
-    first_beam: int = 16
+    first_beam: int = 32
     audit_queries: int = 200
-    target_recall: float = 0.99
+    target_recall: float = 0.999
 
 
 def near_duplicate_vectors(

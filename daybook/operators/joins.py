@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from daybook.functions.missing import ColumnOrName
 from daybook.functions.rows import literal
-from daybook.operators.skew import HotKey, has_small_sources, hot_keys, will_be_broadcast
+from daybook.operators.skew import (
+    HotKey,
+    has_small_sources,
+    hot_keys,
+    key_counts,
+    pair_grids,
+    shuffle_partitions,
+    will_be_broadcast,
+)
 
 
 def spread_join(
@@ -22,22 +30,25 @@ def spread_join(
     right_id: ColumnOrName | None = None,
     nulls_match: bool = False,
     left_keys_like: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join that salts hot keys. Returns the left columns, then the other right ones.
 
-    Give an id for each side on which keys repeat. That side is searched for hot keys; their
-    rows are dealt out to several tasks by a hash of the id, and their partners on the other side
-    are copied to each. Small inputs, and joins that Spark will broadcast, skip the search.
+    Give an id for each side on which keys repeat. The rows of a hot key are dealt out to several
+    tasks by a hash of the id, and their partners on the other side are copied to each. Where only
+    one side repeats, hot keys are found from a sample. Otherwise all keys are counted and
+    judged by the pairs they make, and both sides are cut into a grid. Small inputs skip all this.
 
     Adaptive execution alone is not enough: it cannot split a join that reads straight from an
     aggregation on the same key, which is the usual shape here. Once salted, both sides are
     shuffled afresh, and it does take care of any lesser hot keys.
 
     ``left_keys_like`` is a table with the same keys as ``left`` that is cheaper to search.
+    ``counts`` are the ``key_counts`` of the two sides, if they are known already.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    if right_id is not None and how in ("semi", "anti"):
+    if (right_id is not None or counts is not None) and how in ("semi", "anti"):
         raise ValueError("Give a semi or anti join distinct keys on the right")
     if not nulls_match:
         right = right.where(_all([F.col(key).isNotNull() for key in keys]))
@@ -46,28 +57,28 @@ def spread_join(
     if how in ("inner", "left"):
         columns += [name for name in right.columns if name not in keys]
 
-    hot_left, hot_right = [], []
-    if left_id is not None and not (has_small_sources(left) or will_be_broadcast(right)):
-        hot_left = hot_keys(left if left_keys_like is None else left_keys_like, keys)
-    if right_id is not None and not has_small_sources(right):
-        if how == "left" or not will_be_broadcast(left):
-            hot_right = hot_keys(right, keys)
-
     on = list(keys)
-    if hot_left:
-        left, right = _salt(left, right, left_id, _pieces(keys, hot_left), "_left_salt")
-        on.append("_left_salt")
-    if hot_right:
-        right, left = _salt(right, left, right_id, _pieces(keys, hot_right), "_right_salt")
-        on.append("_right_salt")
-
-    same = F.equal_null if nulls_match else operator.eq
-    right = right.withColumnsRenamed({key: f"{key}_other" for key in on})
-    joined = left.join(right, _all([same(F.col(key), F.col(f"{key}_other")) for key in on]), how)
-    if hot_right and how == "left":
+    searched = left if left_keys_like is None else left_keys_like
+    if counts is not None or (left_id is not None and right_id is not None):
+        if not (has_small_sources(left) and has_small_sources(right)):
+            counts = key_counts(searched, right, keys) if counts is None else counts
+            if not (grids := pair_grids(counts, keys)).isEmpty():
+                on += ["_left_salt", "_right_salt"]
+                left, right = _salt_in_grids(left, right, keys, grids, left_id, right_id)
+    elif left_id is not None and not (has_small_sources(left) or will_be_broadcast(right)):
+        if hot := hot_keys(searched, keys):
+            on.append("_left_salt")
+            left, right = _salt(left, right, left_id, _pieces(keys, hot), "_left_salt")
+    elif right_id is not None and not has_small_sources(right):
+        if hot := hot_keys(right, keys):
+            on.append("_right_salt")
+            right, left = _salt(right, left, right_id, _pieces(keys, hot), "_right_salt")
+            left = left.withColumn("_right_pieces", _pieces(keys, hot))
+
+    joined = _equi_join(left, right, on, how, nulls_match)
+    if "_right_salt" in on and how == "left":
         # A copied row has partners in some piece, so its copies that found none must go.
-        was_copied = _pieces(keys, hot_right) > 1
-        joined = joined.where(~was_copied | F.col("_right_salt_other").isNotNull())
+        joined = joined.where("_right_pieces = 1 OR _right_salt_other IS NOT NULL")
     return joined.select(*columns)
 
 
@@ -108,6 +119,39 @@ def asof_join(
     return spread_join(facts, answers, [*by, fact_date], left_id=fact_id)
 
 
+def _equi_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    """Join on columns of equal names. The right side's get the suffix ``_other``."""
+    same = F.equal_null if nulls_match else operator.eq
+    right = right.withColumnsRenamed({key: f"{key}_other" for key in on})
+    return left.join(right, _all([same(F.col(key), F.col(f"{key}_other")) for key in on]), how)
+
+
+def _salt_in_grids(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    grids: DataFrame,
+    left_id: ColumnOrName | None,
+    right_id: ColumnOrName | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each side out along its edge of a hot key's grid, and copy it along the other."""
+    left, right = (
+        _equi_join(side, F.broadcast(grids), keys, "left", nulls_match=True)
+        .drop(*[f"{key}_other" for key in keys])
+        .fillna(1, ["_left_pieces", "_right_pieces"])
+        for side in (left, right)
+    )
+    left_id, right_id = (F.lit(0) if row_id is None else row_id for row_id in (left_id, right_id))
+    left, right = _salt(left, right, left_id, F.col("_left_pieces"), "_left_salt")
+    right, left = _salt(right, left, right_id, F.col("_right_pieces"), "_right_salt")
+    # Spark sees only that the pieces are small to read, and would merge them again.
+    partitions = shuffle_partitions(left.sparkSession)
+    left = left.repartition(partitions, *keys, "_left_salt", "_right_salt")
+    return left, right.drop("_left_pieces", "_right_pieces")
+
+
 def _salt(
     crowded: DataFrame, other: DataFrame, row_id: ColumnOrName, pieces: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,9 +7,11 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.sources.workspace import freeze
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 32
@@ -21,6 +23,9 @@ _PIECE_SIZE = 0.1
 
 _TRIVIAL_BYTES = 1 << 20
 
+_SEARCHES_REMEMBERED = 256
+_searches: dict[tuple, list["HotKey"]] = {}
+
 
 class HotKey(NamedTuple):
     """The values of a key, and the number of tasks that its rows should be shared among."""
@@ -30,25 +35,70 @@ class HotKey(NamedTuple):
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[HotKey]:
-    """The heaviest keys that hold too many rows for one task, judged from a sample."""
+    """The heaviest keys that hold too many rows for one task, judged from a sample.
+
+    The answer is remembered, so joining the same table on the same keys again costs no search.
+    """
     counts = (
         df.select(*keys)
         .sample(fraction=SAMPLE_FRACTION, seed=0)
         .groupingSets([keys, []], *keys)
         .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
     )
-    ranked = counts.orderBy(F.desc("_rows"), F.desc("_is_total")).take(1 + MAX_HOT_KEYS)
+    ranked = counts.orderBy(F.desc("_rows"), F.desc("_is_total")).limit(1 + MAX_HOT_KEYS)
+    partitions = shuffle_partitions(df.sparkSession)
+    search = (ranked.semanticHash(), ranked.schema.json(), *_source_bytes(df), partitions)
+    if (found := _searches.get(search)) is None:
+        if len(_searches) >= _SEARCHES_REMEMBERED:
+            _searches.clear()
+        found = _searches[search] = _hot_among(ranked.collect(), len(keys), partitions)
+    return found
+
+
+def _hot_among(ranked: list[Row], width: int, partitions: int) -> list[HotKey]:
     if not ranked:
         return []
     everything, *heaviest = ranked
-    partition = everything["_rows"] / shuffle_partitions(df.sparkSession)
+    partition = everything["_rows"] / partitions
     return [
-        HotKey(row[: len(keys)], math.ceil(row["_rows"] / (_PIECE_SIZE * partition)))
+        HotKey(row[:width], math.ceil(row["_rows"] / (_PIECE_SIZE * partition)))
         for row in heaviest
         if row["_rows"] > max(_HOT_SIZE * partition, MIN_SAMPLED_ROWS)
     ]
 
 
+def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key of two tables, null included, with its ``left_rows`` and ``right_rows``."""
+    sides = left.select(*keys, F.lit(True)).union(right.select(*keys, F.lit(False)))
+    is_left = F.col("_is_left")
+    return (
+        sides.toDF(*keys, "_is_left")
+        .groupBy(*keys)
+        .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
+    )
+
+
+def pair_grids(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``key_counts`` that would give one task of a join too much to read and make.
+
+    Each comes with a grid of ``_left_pieces`` by ``_right_pieces``, shaped like its own rows so
+    that few are copied. There are at most two such keys per shuffle partition.
+    """
+    left, right = F.col("left_rows").cast("double"), F.col("right_rows")
+    work = left + right + left * right
+    partition = counts.select(F.sum(work) / shuffle_partitions(counts.sparkSession)).scalar()
+    hot = counts.withColumn("_pieces", F.try_divide(work, _PIECE_SIZE * partition)).where(
+        (F.col("_pieces") > _HOT_SIZE / _PIECE_SIZE) & (work > MIN_SAMPLED_ROWS / SAMPLE_FRACTION)
+    )
+
+    def at_most(pieces: Column, rows: Column) -> Column:
+        return F.greatest(F.least(F.ceil(pieces), rows, F.ceil("_pieces")), F.lit(1)).cast("int")
+
+    across = at_most(F.sqrt(F.col("_pieces") * right / F.greatest(left, F.lit(1))), right)
+    down = at_most(F.col("_pieces") / across, left)
+    return freeze(hot.select(*keys, down.alias("_left_pieces"), across.alias("_right_pieces")))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts out with in this session."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -62,7 +112,7 @@ def task_count(df: DataFrame) -> int:
     return min(partitions, cores) if has_small_sources(df) else partitions
 
 
-def over_all_cores(table: DataFrame, row_id: str) -> DataFrame:
+def over_all_cores(table: DataFrame, *row_id: str) -> DataFrame:
     """Deal a freshly read table out by id if its files would leave most cores idle.
 
     A CSV export with multi-line cells, like a Parquet row group, is read by a single task, and
@@ -71,24 +121,27 @@ def over_all_cores(table: DataFrame, row_id: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     worthwhile = _estimated_bytes(table._jdf.queryExecution().analyzed()) > _TRIVIAL_BYTES
     if worthwhile and table.rdd.getNumPartitions() < cores / 2:
-        return table.repartition(cores, row_id)
+        return table.repartition(cores, *row_id)
     return table
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within its own broadcast limit."""
-    return _within_broadcast_limit(df, df._jdf.queryExecution().optimizedPlan())
+    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(df)
 
 
 def has_small_sources(df: DataFrame) -> bool:
     """Whether every table behind the rows is within the broadcast limit."""
+    return max(_source_bytes(df)) <= _broadcast_limit(df)
+
+
+def _source_bytes(df: DataFrame) -> list[int]:
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return all(_within_broadcast_limit(df, sources.apply(i)) for i in range(sources.size()))
+    return [_estimated_bytes(sources.apply(i)) for i in range(sources.size())]
 
 
-def _within_broadcast_limit(df: DataFrame, plan) -> bool:
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(plan) <= limit
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _estimated_bytes(plan) -> int:

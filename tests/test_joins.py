@@ -6,10 +6,12 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.accounts.reconciliation import cleared_pairs
+from daybook.accounts.two_date import join_bank_lines
 from daybook.operators import skew
 from daybook.operators.joins import asof_join, spread_join
 from daybook.operators.skew import hot_keys
-from tests.support import bag, final_plan, frame, settings
+from tests.support import bag, final_plan, frame, plans_run, settings
 
 
 def keyed_rows(seed, keys):
@@ -65,6 +67,31 @@ def test_no_task_gets_the_third_of_all_rows_that_share_a_key(spark):
     assert max(loads) < 3 * 300_000 / 50
 
 
+@pytest.mark.parametrize("join", [join_bank_lines, cleared_pairs])
+def test_an_id_with_few_rows_but_many_pairs_is_shared_among_tasks(spark, join):
+    def sheet(row_id, day, amount, crowd):
+        bank_id = F.when(F.col("id") < crowd, -1).otherwise(F.col("id"))
+        near_new_year = F.date_add(F.lit(date(2016, 1, 1)), F.hash("id") % 3)
+        cells = {row_id: F.col("id"), "bank_id": bank_id, day: near_new_year}
+        return spark.range(1_000_000).withColumns({**cells, amount: F.lit(1)}).drop("id")
+
+    entries = sheet("entry_id", "processed", "delta", 5000)
+    lines = sheet("bank_order", "txn_date", "account_gain", 2000)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, large):
+        per_task = join(entries, lines).groupBy(F.spark_partition_id()).count()
+        loads = [row["count"] for row in per_task.collect()]
+    assert sum(loads) == 5000 * 2000 + 995_000
+    assert max(loads) < 3 * sum(loads) / 32
+
+
+def test_a_table_is_searched_for_hot_keys_once(spark):
+    facts = spark.range(123_456).withColumn("key", F.col("id") % 2)
+    with plans_run(spark) as plans:
+        assert hot_keys(facts, ["key"]) == hot_keys(facts, ["key"]) != []
+    assert len(plans) == 1
+
+
 def test_spark_splits_the_hot_keys_that_are_not_salted(spark, as_at_scale, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 10 < 9, -2).otherwise(F.col("id"))

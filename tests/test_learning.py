@@ -1,5 +1,6 @@
 """Models beat simple rules on held-out entries, and never look at what they are to predict."""
 
+import itertools
 import math
 from datetime import date
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.accounts.ledger import condensed_ledger
 from daybook.functions.rows import literal
-from daybook.learning import anomalies, categories, forecast, settlement
+from daybook.learning import anomalies, categories, forecast, links, settlement
 from daybook.plans import books, predictions, sql
 from tests.support import bag, frame, run_sql, sample_data, write_tables
 
@@ -87,8 +88,8 @@ def test_models_cope_without_any_history(spark, awkward_dir):
     assert bag(proposals.select("predicted_category", "confidence")) == {(None, 0): 600}
     delays = predictions.predict_settlement_days(spark, awkward_dir, before_all).collect()
     assert {row.predicted_days for row in delays} == {0}
-    links = predictions.learned_bank_matching(spark, awkward_dir, before_all).collect()
-    assert links and all(0 <= row.confidence <= 1 for row in links)
+    matches = predictions.learned_bank_matching(spark, awkward_dir, before_all).collect()
+    assert matches and all(0 <= row.confidence <= 1 for row in matches)
 
 
 def test_categories_are_mostly_right_and_ignore_the_recorded_ones(ledger):
@@ -186,6 +187,57 @@ def test_the_payee_decides_between_unpaid_entries_of_equal_amount(spark, tmp_pat
     assert {row.bank_order: row.predicted_entry_id for row in rows} == {-60: 60, -61: 61}
 
 
+def equal_fees(tmp_path, payers, days):
+    """Books in which every payer pays £15 on every day. The payers are made up for the tests."""
+    cash_book, statement = [], []
+    for number, (day, name) in enumerate(itertools.product(days, payers)):
+        cells = {"entry_type": "income", "amount": "15", "processed": day, "counterparty": name}
+        cash_book.append({"entry_id": number, "bank_id": number, **cells})
+        cells = {"credit": "15", "txn_date": day, "txn_description": f"TFR {name.upper()} REF"}
+        statement.append({"bank_order": number, "bank_id": number, **cells})
+    return write_tables(tmp_path, {"cash_book": cash_book, "bank_statement": statement})
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        [["Kings College"], ["Rowing", "Chess", "Choir", "Rugby"]],
+        [["The Old Kings College Graduate"], ["Rowing", "Chess", "Choir", "Rugby"]],
+        [["Ash", "Elm"], ["Road", "Lane"], ["Hire", "Print"]],
+    ],
+    ids=["last word", "sixth word", "no single word"],
+)
+def test_payers_of_one_fee_are_told_apart_by_their_whole_names(spark, tmp_path, parts):
+    payers = [" ".join(name) for name in itertools.product(*parts)]
+    days = [f"{day}/{month}/2016" for month in (3, 9) for day in range(1, 21)]
+    rows = predictions.learned_bank_matching(spark, equal_fees(tmp_path, payers, days)).collect()
+    assert sum(row.predicted_entry_id == row.true_entry_id for row in rows) == 20 * len(payers)
+
+
+def test_a_crowd_of_equal_fees_gets_a_few_offers_each(spark, tmp_path):
+    payers = ["Club " + "".join(name) for name in itertools.product("abcdefghij", repeat=3)]
+    data_dir = equal_fees(tmp_path, payers, ["1/3/2016"])
+    sheets = books.typed_cash_book(spark, data_dir), books.typed_bank_statement(spark, data_dir)
+    patterns = links.learn(links.known_pairs(*sheets)).patterns
+    right, offers = patterns.agg(F.sum("right"), F.sum("cases")).first()
+    assert right == 1000 and offers <= 2000
+
+
+def test_suggestions_are_calibrated_where_lines_have_no_partner(spark, data_dir):
+    sheets = books.typed_cash_book(spark, data_dir), books.typed_bank_statement(spark, data_dir)
+    pairs = links.known_pairs(*sheets)
+    model = links.learn(pairs.where(F.col("txn_date") < HELD_OUT_FROM), partnerless=0.5)
+    recent = pairs.where(F.col("txn_date") >= HELD_OUT_FROM)
+    lines = recent.withColumnRenamed("entry_id", "partner")
+    rows = links.propose_links(recent.where("hash(entry_id) % 2 = 0"), lines, model).collect()
+
+    right = [row for row in rows if row.predicted_entry_id == row.partner]
+    confident, confidently_right = (sum(r.confidence > 0.5 for r in own) for own in (rows, right))
+    print("LINKS", len(rows), len(right), confident, confidently_right, sum(r.confidence for r in rows))
+    assert confidently_right >= 0.93 * confident and confidently_right >= 0.9 * len(rows) / 2
+    assert sum(row.confidence for row in rows) == pytest.approx(len(right), rel=0.07)
+
+
 def test_planted_slips_of_the_decimal_point_score_high(ledger):
     planted = (F.col("entry_id") % 400 == 0) & (F.abs("delta") > 20)
     slipped = ledger.withColumn("delta", F.col("delta") * F.when(planted, 1000).otherwise(1))

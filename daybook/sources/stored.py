@@ -1,5 +1,6 @@
 """Keyed Parquet tables that are updated in batches, each of which counts wholly or not at all."""
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -11,7 +12,11 @@ from pyspark.sql.types import StructType
 
 from daybook.sources import folders
 
-_PART_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+")
+_PART_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+(?:-in-(\d+))?")
+
+# A folder larger than this is split by a hash of the key into a power of two of such buckets.
+BUCKET_BYTES = 16 << 20
+_MAX_BUCKETS = 1 << 16
 
 
 class _Part(NamedTuple):
@@ -20,6 +25,7 @@ class _Part(NamedTuple):
     first: int
     last: int
     path: str
+    buckets: int = 1
 
 
 class StoredTable:
@@ -29,6 +35,9 @@ class StoredTable:
     So a stop leaves the table at its last whole batch. Reading takes each key's newest row. When
     there are more than ``max_parts`` folders, some are merged into one.
 
+    With ``bucket_by``, columns that never change for a key, large folders are split into buckets.
+    A small batch can then find its rows without reading the rest of the table.
+
     A table must have one writer at a time. Nothing is ever overwritten or deleted; see
     ``superseded`` for what a retention job may clear away.
     """
@@ -40,6 +49,7 @@ class StoredTable:
         keys: Sequence[str],
         schema: StructType | None = None,
         max_parts: int = 16,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         """``schema`` is only needed to read the table, as empty, before its first batch."""
         self._spark = spark
@@ -47,6 +57,7 @@ class StoredTable:
         self._keys = list(keys)
         self._schema = schema
         self._max_parts = max_parts
+        self._bucket_by = list(bucket_by)
 
     @property
     def version(self) -> int:
@@ -57,12 +68,20 @@ class StoredTable:
         """Whether any batch has been stored."""
         return self.version >= 0
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later batches do not alter the DataFrame returned."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now. Later batches do not alter the DataFrame returned.
+
+        With ``near``, buckets are left out unless one of those rows belongs in them.
+        """
         parts = self._live_parts()
         if not parts and self._schema is None:
             raise FileNotFoundError(f"Nothing has been stored at {self._path}")
-        return self._newest_rows(parts).where(~F.col("_deleted")).drop("_version", "_deleted")
+        touched = None
+        if near is not None and any(part.buckets > 1 for part in parts):
+            buckets = near.select(self._bucket(_MAX_BUCKETS)).distinct()
+            touched = [row[0] for row in buckets.collect()]
+        rows = self._newest_rows(parts, touched)
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as batch 0, unless the table exists already."""
@@ -83,8 +102,11 @@ class StoredTable:
             return False
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         marks = {"_version": F.lit(version).cast("long"), "_deleted": deleted}
-        self._write(rows.withColumns(marks), upcoming, version)
+        part = self._write(rows.withColumns(marks), upcoming, version)
         self._schema = rows.schema
+        # Only now is the size known. A large batch is written once more, in buckets.
+        if (buckets := self._buckets_for(folders.size_of(self._spark, part.path))) > 1:
+            self._write(self._scan([part]), upcoming, version, buckets)
         if len(parts) >= self._max_parts:
             self._compact()
         return True
@@ -108,44 +130,72 @@ class StoredTable:
             size += next_size
         rows = self._newest_rows(merged)
         # A deletion must be remembered for as long as an older folder may hold the key.
-        self._write(rows if older else rows.where(~F.col("_deleted")), merged[0].first, newest.last)
+        rows = rows if older else rows.where(~F.col("_deleted"))
+        self._write(rows, merged[0].first, newest.last, self._buckets_for(size))
+
+    def _buckets_for(self, size: int) -> int:
+        if not self._bucket_by or size <= BUCKET_BYTES:
+            return 1
+        return min(2 ** math.ceil(math.log2(size / BUCKET_BYTES)), _MAX_BUCKETS)
+
+    def _bucket(self, buckets: int) -> Column:
+        values = [F.col(name).cast("string") for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*values), F.lit(buckets))
 
     def _parts(self) -> list[_Part]:
         matches = map(_PART_NAME.fullmatch, folders.names_in(self._spark, self._path))
         return [
-            _Part(int(match[1]), int(match[2]), folders.child(self._path, match[0]))
-            for match in matches
-            if match
+            _Part(int(name[1]), int(name[2]), folders.child(self._path, name[0]), int(name[3] or 1))
+            for name in matches
+            if name
         ]
 
     def _live_parts(self) -> list[_Part]:
         """The fewest committed folders that together hold every batch, oldest first."""
         live = []
-        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first)):
+        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first, -part.buckets)):
             is_needed = not live or part.last < live[0].first
             if is_needed and folders.is_committed(self._spark, part.path):
                 live.insert(0, part)
         return live
 
-    def _newest_rows(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(parts)
+    def _newest_rows(self, parts: Sequence[_Part], touched: list[int] | None = None) -> DataFrame:
+        rows = self._scan(parts, touched)
         if len(parts) <= 1:
             return rows
-        newest = self._scan(parts[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_last"))
+        later = self._scan(parts[1:], touched)
+        newest = later.groupBy(*self._keys).agg(F.max("_version").alias("_last"))
         same_key = [F.equal_null(f"old.{key}", f"new.{key}") for key in self._keys]
         replaced = [*same_key, F.col("_version") < F.col("_last")]
         return rows.alias("old").join(newest.alias("new"), replaced, "anti")
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        paths = [part.path for part in parts]
+    def _scan(self, parts: Sequence[_Part], touched: list[int] | None = None) -> DataFrame:
+        reader = self._spark.read.option("recursiveFileLookup", "true")
         if self._schema is None:
-            self._schema = self._spark.read.parquet(*paths).drop("_version", "_deleted").schema
+            self._schema = reader.parquet(parts[-1].path).drop("_version", "_deleted").schema
         stored = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
-        return self._spark.read.schema(stored).parquet(*paths)
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        path = folders.child(self._path, f"batches-{first:08}-{last:08}-{uuid.uuid4().hex}")
-        rows.write.options(**folders.MARK_WHEN_COMMITTED).parquet(path)
+        paths = [path for part in parts for path in self._paths(part, touched)]
+        return reader.schema(stored).parquet(*paths)
+
+    def _paths(self, part: _Part, touched: list[int] | None) -> list[str]:
+        if touched is None or part.buckets == 1:
+            return [part.path]
+        wanted = {f"key_bucket={bucket % part.buckets}" for bucket in touched}
+        present = wanted.intersection(folders.names_in(self._spark, part.path))
+        return [folders.child(part.path, name) for name in sorted(present)]
+
+    def _write(self, rows: DataFrame, first: int, last: int, buckets: int = 1) -> _Part:
+        name = f"batches-{first:08}-{last:08}-{uuid.uuid4().hex}-in-{buckets}"
+        writer = rows.write
+        if buckets > 1:
+            # Rebalancing shares the bucket of a hot key among several tasks.
+            dealt = rows.withColumn("key_bucket", self._bucket(buckets))
+            dealt = dealt.hint("rebalance", "key_bucket")
+            in_order = dealt.sortWithinPartitions("key_bucket", *self._bucket_by)
+            writer = in_order.write.partitionBy("key_bucket")
+        part = _Part(first, last, folders.child(self._path, name), buckets)
+        writer.options(**folders.MARK_WHEN_COMMITTED).parquet(part.path)
+        return part
 
 
 def _last_batch(parts: Sequence[_Part]) -> int:

@@ -43,7 +43,7 @@ def follow_clearing(
         for rows, day in [(entries, "processed"), (lines, "txn_date")]
     )
     pair = ["entry_id", "bank_order"]
-    arrived = table_like(arrivals, folder, "arrived", pair)
+    arrived = table_like(arrivals, folder, "arrived", pair, bucket_by=["bank_id"])
 
     def pairs(with_entries: DataFrame, with_lines: DataFrame) -> DataFrame:
         return cleared_pairs(with_key(with_entries, "entry_id"), with_key(with_lines, "bank_order"))
@@ -53,7 +53,7 @@ def follow_clearing(
 
     def apply(batch: DataFrame, version: int) -> None:
         new = freeze(batch)
-        old = in_range_of(arrived.read(), new, "bank_id")
+        old = in_range_of(arrived.read(near=new), new, "bank_id")
         # The notices go first, so that a replay still finds the batch missing from ``arrived``.
         notices.upsert(stack([pairs(new, stack([old, new])), pairs(old, new)]), version)
         arrived.upsert(new, version)

@@ -42,7 +42,7 @@ def follow_deductions(
     excluded_events = tuple(excluded_events)
     schema = StructType.fromDDL(f"user_id string, tickets bigint, total {TOTAL}")
     path = folders.child(folder, "result")
-    result = StoredTable(purchases.sparkSession, path, ["user_id"], schema)
+    result = StoredTable(purchases.sparkSession, path, ["user_id"], schema, bucket_by=["user_id"])
 
     def per_user(rows: DataFrame) -> DataFrame:
         return rows.groupBy("user_id").agg(
@@ -55,7 +55,7 @@ def follow_deductions(
             "user_id", F.lit(1).alias("tickets"), F.col("price_paid").alias("total")
         )
         new = freeze(per_user(counted))
-        old = spread_join(result.read(), new, ["user_id"], "semi", nulls_match=True)
+        old = spread_join(result.read(near=new), new, ["user_id"], "semi", nulls_match=True)
         result.upsert(per_user(stack([old, new])), version)
 
     return LiveResult(start(purchases, apply, folder, every), result.read)
@@ -73,8 +73,9 @@ def follow_debts(
     snapshots = prepare_members(members).withColumn("is_balance", F.lit(False))
     arrivals = stack([payments, snapshots])
     counted = arrivals.groupBy(*_FACT).agg(*debt_figures(), F.count("*").alias("copies"))
-    facts = table_like(counted, folder, "facts", _FACT)
-    result = table_like(_debt_lines(facts.read().limit(0)), folder, "result", _DEBT_LINE)
+    facts = table_like(counted, folder, "facts", _FACT, bucket_by=["member_id"])
+    no_lines = _debt_lines(facts.read().limit(0))
+    result = table_like(no_lines, folder, "result", _DEBT_LINE, bucket_by=["member_id"])
 
     def apply(batch: DataFrame, version: int) -> None:
         changed = freeze(batch)
@@ -82,7 +83,7 @@ def follow_debts(
         touched = changed.select("member_id").distinct()
 
         def of_touched(table: StoredTable, key: list[str]) -> DataFrame:
-            rows, row_id = table.read(), F.struct(*key)
+            rows, row_id = table.read(near=touched), F.struct(*key)
             return spread_join(
                 rows, touched, ["member_id"], "semi", left_id=row_id, nulls_match=True
             )

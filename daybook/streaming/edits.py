@@ -24,17 +24,17 @@ def follow_category_totals(
     beside the totals, and a group that loses its last entry disappears.
     """
     exported = _contributions(unedited(cash_book))
-    entries = table_like(exported, folder, "entries", ["entry_id"])
+    entries = table_like(exported, folder, "entries", ["entry_id"], bucket_by=["entry_id"])
     entries.create(exported)
     opening = _added_up(_shares(entries.read(), 1))
-    totals = table_like(opening, folder, "result", _GROUP)
+    totals = table_like(opening, folder, "result", _GROUP, bucket_by=_GROUP)
     totals.create(opening)
 
     def apply(batch: DataFrame, version: int) -> None:
-        winners = freeze(winning_edits(batch, entries.read()))
+        winners = freeze(winning_edits(batch, entries.read(near=batch)))
         taken_back = _shares(winners.select("replaces.*"), -1)
         changes = freeze(_added_up(stack([_shares(winners, 1), taken_back])))
-        old = spread_join(totals.read(), changes, _GROUP, "semi", nulls_match=True)
+        old = spread_join(totals.read(near=changes), changes, _GROUP, "semi", nulls_match=True)
         # The totals go first, so that a replay still finds the rows that the edits replace.
         totals.upsert(_added_up(stack([old, changes])), version, F.col("entries") == 0)
         entries.upsert(winners.drop("replaces"), version)

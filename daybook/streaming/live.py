@@ -4,15 +4,24 @@ Micro-batch n becomes version n + 1 of each table that it touches. After a stop
 last micro-batch, and a table that has that version already ignores it.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.sources import folders
 from daybook.sources.stored import StoredTable
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_changing_settings = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveResult:
@@ -36,18 +45,40 @@ def start(
     arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch_id: apply(rows, batch_id + 1))
         .option("checkpointLocation", folders.child(folder, "checkpoint"))
         .trigger(**trigger)
-        .start()
     )
+    with _state_on_disk(stream.sparkSession):
+        return writer.start()
+
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream that starts now keep its state in RocksDB, unless the session says otherwise.
 
-def table_like(rows: DataFrame, folder: str, name: str, keys: Sequence[str]) -> StoredTable:
+    No row is ever too late, so state grows with the number of keys and must stay off the heap.
+    A stream copies the settings as it starts, and the session gets its own back.
+    """
+    with _changing_settings:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def table_like(
+    rows: DataFrame, folder: str, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+) -> StoredTable:
     """A job's table with the columns of ``rows``. It reads as empty before its first batch."""
-    return StoredTable(rows.sparkSession, folders.child(folder, name), keys, rows.schema)
+    path = folders.child(folder, name)
+    return StoredTable(rows.sparkSession, path, keys, rows.schema, bucket_by=bucket_by)
 
 
 def mirror(

@@ -2,12 +2,15 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.accounts.ledger import LEDGER_DATES
 from daybook.plans import books, upkeep
+from daybook.sources import stored
 from daybook.sources.schemas import ENTRY_CELLS
 from daybook.sources.stored import StoredTable
 from tests.support import bag, frame, write_tables
@@ -46,6 +49,24 @@ def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
     assert table.read().agg(F.min("id"), F.count("id")).first() == (4, 49_996)
 
 
+def test_a_one_row_batch_reads_a_small_share_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 40_000)
+    table = StoredTable(spark, tmp_path, ["id"], max_parts=2, bucket_by=["id"])
+    table.create(spark.range(200_000).withColumn("value", F.hash("id")))
+    for value in (1, 2):
+        table.upsert(spark.range(0, 200_000, 7).withColumn("value", F.lit(value)))
+
+    def bytes_behind(rows):
+        return sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+
+    reopened = StoredTable(spark, tmp_path, ["id"], bucket_by=["id"])
+    nearby = reopened.read(near=frame(spark, "id int", [(49,)]))
+    assert nearby.where("id = 49").collect() == [(49, 2)]
+    assert bytes_behind(nearby) < 0.1 * bytes_behind(reopened.read())
+    assert reopened.read().count() == 200_000
+    assert reopened.read(near=spark.range(0)).isEmpty()
+
+
 def test_a_replayed_version_is_ignored(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["key"])
     assert table.upsert(frame(spark, SCHEMA, [("a", 1)]), version=4)

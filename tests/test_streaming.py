@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook.plans import books, sql, streams
+from daybook.sources import stored
 from daybook.sources.stored import StoredTable
 from daybook.sources.tables import stream_table
 from daybook.streaming.bank import follow_reconciliation
@@ -37,6 +38,7 @@ def fail_after_each_write(monkeypatch):
 def test_the_result_is_current_after_every_delivery(
     spark, tmp_path, monkeypatch, awkward_tables, job
 ):
+    monkeypatch.setattr(stored, "BUCKET_BYTES", 4000)
     data_dir, streamed = tmp_path / "in", STREAMED_TABLES[job]
     fixed = {name: rows for name, rows in awkward_tables.items() if name not in streamed}
     write_tables(data_dir, fixed)
@@ -69,6 +71,8 @@ def test_a_running_stream_drops_an_id_once_it_agrees(spark, tmp_path):
     try:
         live.query.processAllAvailable()
         assert live.read().collect() == [(5, 3, None)]
+        assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
         add_file(data_dir, "bank_statement", [{"bank_order": 1, "bank_id": 5, "credit": "3.00"}])
         live.query.processAllAvailable()
         assert live.read().isEmpty()

@@ -1,6 +1,7 @@
 """Looking at folders on any file system that the cluster can reach."""
 
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -43,11 +44,26 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, unpacked if its name says that it is compressed."""
+    system, location = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    stream, codec = system.open(location), codecs.getCodec(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(count))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote this folder ran to its end."""
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Leave the marker that ``is_committed`` looks for."""
+    system, marker = locate(spark, child(folder, "_SUCCESS"))
+    system.create(marker).close()
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace an earlier job's output at the path, but nothing else."""
     system, location = locate(df.sparkSession, path)

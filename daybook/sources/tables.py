@@ -1,31 +1,32 @@
 """Reading the input tables from Parquet or from headed CSV exports, at once or as streams.
 
 A data folder holds each table as ``<name>.parquet`` or ``<name>.csv``. Either may be a single
-file or a folder of files.
+file or a folder of files. If the exports use headers of their own, the folder's ``headers.json``
+names them by table and column, as in ``{"members": {"affiliated": "In college"}}``.
 """
 
+import json
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
+from daybook.concurrency import for_each
+from daybook.operators.skew import over_all_cores
 from daybook.sources import folders
-from daybook.sources.schemas import SCHEMAS, SHEET_HEADERS, ddl
+from daybook.sources.schemas import SCHEMAS, ddl
+from daybook.sources.sheets import MissingColumnError, read_sheet, stream_sheet
 
-# Spreadsheets double a quote to escape it, and let quoted cells run over several lines.
-_EXPORT_FORMAT = {"header": "true", "escape": '"', "multiLine": "true"}
-
-
-class MissingColumnError(ValueError):
-    """An input table lacks a column that is needed."""
+_HEADERS_FILE = "headers.json"
+_EDITION = re.compile(r"edition-(\d{6})")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     path = folders.child(data_dir, _file_name(spark, data_dir, name))
     if path.endswith(".csv"):
-        return read_sheet(spark, path, name).select(*SCHEMAS[name])
+        sheet = read_sheet(spark, path, name, _own_headers(spark, data_dir, name))
+        return over_all_cores(sheet.select(*SCHEMAS[name]), *SCHEMAS[name])
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
 
 
@@ -33,7 +34,8 @@ def require_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
     """Fail unless the tables have all their columns. Parquet would read a missing one as nulls."""
     for name in names:
         path = folders.child(data_dir, _file_name(spark, data_dir, name))
-        table = read_sheet(spark, path, name) if path.endswith(".csv") else spark.read.parquet(path)
+        is_export = path.endswith(".csv")
+        table = read_table(spark, data_dir, name) if is_export else spark.read.parquet(path)
         present = {column.lower() for column in table.columns}
         if missing := [column for column in SCHEMAS[name] if column not in present]:
             raise MissingColumnError(f"{path} lacks the columns {missing}")
@@ -48,12 +50,13 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read one input table as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     file_name = _file_name(spark, data_dir, name)
     # A stream cannot start from the path of a single file, but can from a glob matching one.
     path = folders.child(data_dir, "{" + file_name + "}")
     if file_name.endswith(".csv"):
-        return _load_sheet(spark, reader, path, name, {}).select(*SCHEMAS[name])
+        headers = _own_headers(spark, data_dir, name)
+        return stream_sheet(spark, path, name, headers, files_per_batch).select(*SCHEMAS[name])
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(ddl(SCHEMAS[name])).parquet(path)
 
 
@@ -64,48 +67,38 @@ def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_sheet(
-    spark: SparkSession, path: str, name: str, headers: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read headed CSV exports of the named table, under the table's column names.
+def write_together(
+    spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str
+) -> list[DataFrame]:
+    """Write tables that must agree with each other, so that readers get all of them or none.
 
-    A column is found under its sheet header or its own name, whatever the case and whether
-    words are joined by spaces, dots or underscores. ``headers`` gives other headers by column
-    name. Further columns of the sheet are kept as text. Empty cells are null. A missing header,
-    files with different layouts and broken rows are errors.
+    They go into a new edition of the data folder, which counts once it is marked as committed.
+    Earlier editions stay, for a retention job to clear away. Returns the stored rows.
     """
-    return _load_sheet(spark, spark.read, path, name, headers or {})
+    names = folders.names_in(spark, data_dir)
+    if in_the_way := [name for name in names if name.rpartition(".")[0] in tables]:
+        raise FileExistsError(f"{data_dir} holds {in_the_way}, which would hide the new tables")
+    numbers = [int(edition[1]) for edition in map(_EDITION.fullmatch, names) if edition]
+    edition = folders.child(data_dir, f"edition-{max(numbers, default=0) + 1:06}")
+    stored = for_each(spark, lambda name: write_table(tables[name], edition, name), tables)
+    folders.mark_committed(spark, edition)
+    return stored
 
 
 def _file_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the folder holds a table: by itself, or else in the last committed edition."""
     for file_name in (f"{name}.parquet", f"{name}.csv"):
         if folders.exists(spark, folders.child(data_dir, file_name)):
             return file_name
+    for edition in filter(_EDITION.fullmatch, reversed(folders.names_in(spark, data_dir))):
+        folder, file_name = folders.child(data_dir, edition), f"{name}.parquet"
+        if folders.is_committed(spark, folder) and file_name in folders.names_in(spark, folder):
+            return folders.child(edition, file_name)
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
-def _load_sheet(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    name: str,
-    headers: Mapping[str, str],
-) -> DataFrame:
-    types = SCHEMAS[name]
-    wanted = {**{column: column for column in types}, **SHEET_HEADERS.get(name, {}), **headers}
-    known = {_loosely(text): column for column in types for text in (column, wanted[column])}
-
-    found = spark.read.options(**_EXPORT_FORMAT).csv(str(path)).columns
-    columns = [known.get(_loosely(header), header) for header in found]
-    missing = [wanted[column] for column in types if column not in columns]
-    if missing:
-        raise MissingColumnError(f"{path} lacks the headers {missing}; it has {found}")
-
-    declared = {header: types.get(column, "string") for header, column in zip(found, columns)}
-    # Without enforceSchema=false, Spark would skip each file's header instead of checking it.
-    reader = reader.options(**_EXPORT_FORMAT, enforceSchema="false", mode="FAILFAST")
-    return reader.schema(ddl(declared)).csv(str(path)).toDF(*columns)
-
-
-def _loosely(header: str) -> str:
-    return re.sub("[ ._]+", "_", header.strip().lower())
+def _own_headers(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    path = folders.child(data_dir, _HEADERS_FILE)
+    if not folders.exists(spark, path):
+        return {}
+    return json.loads(folders.first_bytes(spark, path, folders.size_of(spark, path))).get(name, {})

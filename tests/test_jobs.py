@@ -9,7 +9,7 @@ from daybook.accounts.reconciliation import BankIdMismatchError
 from daybook.accounts.schedules import ALL_SCHEDULES
 from daybook.plans import annual, billing, sql, two_date
 from daybook.sources import reports
-from daybook.sources.tables import MissingColumnError
+from daybook.sources.sheets import MissingColumnError
 from tests.support import bag, read_report, run_sql, write_tables
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.accounts.ledger import prepare_entries, prepare_ledger
+from daybook.accounts.ledger import prepare_ledger
 from daybook.functions.dates import month_start
 from daybook.functions.money import side_of
 from daybook.functions.text import short_key
@@ -42,12 +42,13 @@ def probable_duplicates(cash_book: DataFrame, bank: DataFrame, within_days: int
         {name: short_key(F.lower(F.trim(name))) for name in ("counterparty", "description")}
     )
     dated = with_value(with_key(prepare_ledger(plain, bank), "accounting_date"))
+    dated = freeze(dated.select("entry_id", "accounting_date", *alike))
     compared = previous_values(
-        dated.select("entry_id", "accounting_date", *alike),
+        dated,
         {"previous_entry_id": "entry_id", "previous_date": "accounting_date"},
         order=["accounting_date", "entry_id"],
         by=alike,
-        split_groups=bool(hot_keys(prepare_entries(plain), alike)),
+        split_groups=bool(hot_keys(dated, alike)),
     )
     days_apart = F.datediff("accounting_date", "previous_date")
     return compared.where(days_apart <= within_days).select(

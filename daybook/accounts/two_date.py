@@ -20,6 +20,7 @@ from daybook.functions.money import TOTAL, total
 from daybook.operators.cleaning import clean_dates, clean_money_digits, evaluate_once
 from daybook.operators.joins import spread_join
 from daybook.operators.selection import filter_values, in_period, with_key
+from daybook.operators.skew import key_counts
 from daybook.operators.totals import pivot_totals, stack
 from daybook.period import Period
 from daybook.policy import TERM_BILL_PATTERN
@@ -48,24 +49,33 @@ def unsigned_entries(cash_book: DataFrame) -> DataFrame:
     return typed.withColumn("ledger_delta", binary_delta("amount", "entry_type"))
 
 
-def unsigned_lines(statement: DataFrame) -> DataFrame:
-    """Type the lines that have a bank id with unsigned amounts, and add their ``bank_delta``."""
-    typed = clean_money_digits(with_key(statement, "bank_id"), MONEY_CELLS["bank_statement"])
+def unsigned_statement(statement: DataFrame) -> DataFrame:
+    """Type the statement with unsigned amounts, and add each line's ``bank_delta``."""
+    typed = clean_money_digits(statement, MONEY_CELLS["bank_statement"])
     return clean_dates(typed, DATE_CELLS["bank_statement"]).select(
         "bank_id",
         "bank_order",
         "txn_date",
+        "txn_description",
         bank_delta("credit", "debit").alias("bank_delta"),
         "balance",
     )
 
 
+def unsigned_lines(statement: DataFrame) -> DataFrame:
+    """The lines of ``unsigned_statement`` that have a bank id."""
+    return unsigned_statement(with_key(statement, "bank_id"))
+
+
 def join_bank_lines(
-    entries: DataFrame, lines: DataFrame, keys_like: DataFrame | None = None
+    entries: DataFrame, lines: DataFrame, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Pair each entry with every line of its bank id. An entry without lines stays, once."""
+    """Pair each entry with every line of its bank id. An entry without lines stays, once.
+
+    ``counts`` are the ``key_counts`` of the bank ids, if they are known already.
+    """
     ids = {"left_id": "entry_id", "right_id": "bank_order"}
-    return spread_join(entries, lines, ["bank_id"], **ids, left_keys_like=keys_like)
+    return spread_join(entries, lines, ["bank_id"], **ids, counts=counts)
 
 
 def transfer_date(joined: DataFrame) -> DataFrame:
@@ -78,16 +88,33 @@ def incurred_date(entries: DataFrame) -> DataFrame:
     return entries.withColumn("incurred", F.coalesce("incurred", "processed"))
 
 
-def term_bills(entries: DataFrame, lines: DataFrame, pattern: str = TERM_BILL_PATTERN) -> DataFrame:
-    """The entries that are term bills, once for each statement line, with its ``bill_date``."""
-    marked = entries.where(F.col("description").rlike(pattern))
-    bills = transfer_date(join_bank_lines(marked, lines))
-    return with_key(bills.withColumnRenamed("provisional_date", "bill_date"), "bill_date")
+def term_bills(entries: DataFrame, pattern: str = TERM_BILL_PATTERN) -> DataFrame:
+    """The entries that are term bills."""
+    return entries.where(F.col("description").rlike(pattern))
 
 
-def bill_dates(bills: DataFrame) -> DataFrame:
-    """The different days on which there was a term bill."""
-    return bills.select("bill_date").distinct()
+def bill_dates(bills: DataFrame, lines: DataFrame) -> DataFrame:
+    """The different days on which there was a term bill: the ``provisional_date`` of any pair.
+
+    Bills and lines are not paired for this. Each side is reduced to its days per bank id, which
+    the calendar bounds, and the bills' own days count where the lines leave a date open.
+    """
+    days = F.concat("bank_days", F.when(F.col("is_open"), F.col("own_days")).otherwise(F.array()))
+    return _days_per_bank_id(bills, lines).select(F.explode(days).alias("bill_date")).distinct()
+
+
+def _days_per_bank_id(bills: DataFrame, lines: DataFrame) -> DataFrame:
+    booked = bills.select("bank_id", "processed").distinct()
+    banked = lines.select("bank_id", "txn_date").distinct().join(booked, "bank_id", "semi")
+    return (
+        stack([booked, banked.withColumn("is_undated", F.isnull("txn_date"))])
+        .groupBy("bank_id")
+        .agg(
+            F.collect_set("processed").alias("own_days"),
+            F.collect_set("txn_date").alias("bank_days"),
+            F.coalesce(F.max("is_undated"), F.lit(True)).alias("is_open"),
+        )
+    )
 
 
 def assign_next_bill(entries: DataFrame, dates: DataFrame) -> DataFrame:
@@ -110,61 +137,80 @@ def assign_next_bill(entries: DataFrame, dates: DataFrame) -> DataFrame:
     return spread_join(entries.withColumn("day", day), one_row_per_day, ["day"]).drop("day")
 
 
-def charged_to_bills(entries: DataFrame, bills: DataFrame) -> DataFrame:
+def charged_to_bills(entries: DataFrame, dates: DataFrame) -> DataFrame:
     """The entries put on the college account, each with the ``bill_date`` that settles it."""
-    return assign_next_bill(entries.where(F.col("pay_method") == "bill"), bill_dates(bills))
+    return assign_next_bill(entries.where(F.col("pay_method") == "bill"), dates)
 
 
 def prepare_transfers(
-    entries: DataFrame, lines: DataFrame, keep_bank_date: bool = False
+    entries: DataFrame,
+    lines: DataFrame,
+    keep_bank_date: bool = False,
+    pattern: str = TERM_BILL_PATTERN,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The two-date ledger, one row per entry and statement line.
+    """The two-date ledger, one row per entry and statement line, and that line's own figures.
 
     An entry put on the college account is transferred with the next term bill, and one without
     a payment method never. Any other is transferred when it was processed, or, with
-    ``keep_bank_date``, when the bank says so.
+    ``keep_bank_date``, when the bank says so. ``counts`` is as for ``join_bank_lines``.
     """
     # Bills come first, so that a filter on the transfer date can act before the shuffle.
-    billed = assign_next_bill(incurred_date(entries), bill_dates(term_bills(entries, lines)))
-    joined = transfer_date(join_bank_lines(billed, lines, keys_like=entries))
+    dates = bill_dates(term_bills(entries, pattern), lines)
+    billed = assign_next_bill(incurred_date(entries), dates)
+    counts = key_counts(entries, lines, ["bank_id"]) if counts is None else counts
+    joined = transfer_date(join_bank_lines(billed, lines, counts))
     usual_date = "provisional_date" if keep_bank_date else "processed"
-    return _with_transferred(joined, usual_date).select(*TRANSFER_COLUMNS)
+    return _with_transferred(joined, usual_date).select(*TRANSFER_COLUMNS, "txn_date", "balance")
 
 
 def category_net(entries: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
-    """Income, expenditure and net per category for what was incurred in the period.
+    """The ``net_by_category`` of the two-date ledger, without making that ledger.
 
-    A total that would include an unreadable amount is shown as zero. An entry counts once per
-    statement line, which is done by weighting it rather than by repeating it.
+    An entry counts once per statement line, which is done by weighting it.
     """
     dated = evaluate_once(incurred_date(entries), "incurred")
-    inside = in_period(dated, "incurred", period.start, period.end)
     counts = lines.groupBy("bank_id").agg(F.count("*").alias("lines"))
-    counted = spread_join(inside, counts, ["bank_id"], left_id="entry_id", left_keys_like=entries)
+    counted = spread_join(dated, counts, ["bank_id"], left_id="entry_id", left_keys_like=entries)
     weighted = counted.withColumn("amount", F.col("amount") * F.coalesce("lines", F.lit(1)))
-    totals = pivot_totals(weighted, ["category"], "entry_type", "amount", ["income", "expenditure"])
-    return totals.withColumn("net", (F.col("income") - F.col("expenditure")).cast(TOTAL))
+    return net_by_category(weighted, period)
 
 
-def reconcile_excess(
-    entries: DataFrame, lines: DataFrame, tolerance: Decimal = EXCESS_TOLERANCE
-) -> DataFrame:
-    """Bank ids whose total in the two-date ledger exceeds their first statement line.
+def net_by_category(transfers: DataFrame, period: Period) -> DataFrame:
+    """Income, expenditure and net per category for what was incurred in the period.
 
-    The check is one-sided, and instalments upset it; ``reconciliation.reconcile`` is the better
-    one. Both sheets are reduced to a row per id before they meet.
+    A total that would include an unreadable amount is shown as zero.
     """
-    booked = (
-        with_key(entries, "bank_id")
+    inside = in_period(transfers, "incurred", period.start, period.end)
+    totals = pivot_totals(inside, ["category"], "entry_type", "amount", ["income", "expenditure"])
+    return totals.withColumn("net", (F.col("income") - F.col("expenditure")).cast(TOTAL))
+
+
+def per_bank_id(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``key_counts`` of the bank ids, with the entries' total and the first line's value."""
+    is_entry = F.isnotnull("entry_id")
+    booked = entries.select("bank_id", "entry_id", "ledger_delta")
+    return (
+        stack([booked, lines.select("bank_id", "bank_order", "bank_delta")])
         .groupBy("bank_id")
-        .agg(strict_sum("ledger_delta").alias("per_line"))
-    )
-    banked = lines.groupBy("bank_id").agg(
-        F.count("*").alias("lines"), F.min_by("bank_delta", "bank_order").alias("bank_delta")
+        .agg(
+            F.count("entry_id").alias("left_rows"),
+            F.count("bank_order").alias("right_rows"),
+            strict_sum(F.when(is_entry, F.col("ledger_delta")).otherwise(0)).alias("per_line"),
+            F.min_by("bank_delta", "bank_order").alias("bank_delta"),
+        )
     )
-    ledger_delta = (F.col("per_line") * F.col("lines")).cast(TOTAL)
+
+
+def reconcile_excess(per_id: DataFrame, tolerance: Decimal = EXCESS_TOLERANCE) -> DataFrame:
+    """The ids of ``per_bank_id`` whose total in the two-date ledger exceeds their first line.
+
+    The check is one-sided, and instalments upset it; ``reconciliation.reconcile`` is the better
+    one.
+    """
+    ledger_delta = (F.col("per_line") * F.col("right_rows")).cast(TOTAL)
     return (
-        booked.join(banked, "bank_id")
+        with_key(per_id.where("left_rows > 0"), "bank_id")
         .select("bank_id", ledger_delta.alias("ledger_delta"), "bank_delta")
         .withColumn("error", (F.col("ledger_delta") - F.col("bank_delta")).cast(TOTAL))
         .where(F.col("error") > tolerance)
@@ -172,18 +218,24 @@ def reconcile_excess(
 
 
 def matched_balance(entries: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
-    """One row with the balance of the last line before ``as_of`` that has an entry.
-
-    Lines of the same day follow the order of their entries in the cash book.
-    """
+    """The ``last_balance`` of the two-date ledger, without making that ledger."""
     last_entries = (
         with_key(entries, "bank_id").groupBy("bank_id").agg(F.max("entry_id").alias("entry_id"))
     )
-    earlier = in_period(evaluate_once(lines, "txn_date"), "txn_date", end=as_of)
+    dated = evaluate_once(lines, "txn_date")
     matched = spread_join(
-        earlier, last_entries, ["bank_id"], "inner", left_id="bank_order", left_keys_like=lines
+        dated, last_entries, ["bank_id"], "inner", left_id="bank_order", left_keys_like=lines
     )
-    last = matched.orderBy(*map(F.desc, ["txn_date", "entry_id", "bank_order"])).limit(1)
+    return last_balance(matched, as_of)
+
+
+def last_balance(transfers: DataFrame, as_of: date) -> DataFrame:
+    """One row with the balance of the last line before ``as_of`` that has an entry.
+
+    Lines of the same day follow the order of their entries in the cash book.
+    """
+    earlier = in_period(transfers, "txn_date", end=as_of)
+    last = earlier.orderBy(*map(F.desc, ["txn_date", "entry_id", "bank_order"])).limit(1)
     shown = [F.first(name).alias(name) for name in ("txn_date", "bank_order", "balance")]
     return last.agg(F.lit(as_of).alias("as_of"), *shown)
 
@@ -208,21 +260,27 @@ def liabilities(transfers: DataFrame, as_of: date) -> DataFrame:
     return outstanding(transfers, as_of).where(F.col("side") == "liabilities").drop("side")
 
 
-def reconcile_term_bills(cash_book: DataFrame, statement: DataFrame) -> DataFrame:
+def reconcile_term_bills(
+    cash_book: DataFrame, statement: DataFrame, pattern: str = TERM_BILL_PATTERN
+) -> DataFrame:
     """Compare each day's term bills with the entries charged to them, by signed value.
 
     A bill paid in instalments counts on the day of the last. Entries still waiting for a bill
     form the row without a date.
     """
-    entries = prepare_entries(cash_book)
-    bills = term_bills(entries, unsigned_lines(statement))
-    bills = freeze(bills.select("entry_id", "delta", "bill_date").distinct())
-    billed = bills.groupBy(F.col("entry_id").alias("bill"), F.col("delta").alias("billed")).agg(
-        F.max("bill_date").alias("bill_date")
+    entries, lines = prepare_entries(cash_book), unsigned_lines(statement)
+    bills = term_bills(entries, pattern)
+    per_id = _days_per_bank_id(bills, lines).select(
+        "bank_id", "is_open", F.array_max("bank_days").alias("banked")
+    )
+    last_day = F.greatest("banked", F.when(F.col("is_open"), F.col("processed")))
+    billed = spread_join(bills, per_id, ["bank_id"], left_id="entry_id", nulls_match=True).select(
+        F.col("entry_id").alias("bill"), F.col("delta").alias("billed"), last_day.alias("bill_date")
     )
-    charged = charged_to_bills(entries, bills).select("bill_date", "entry_id", "delta")
+    dates = freeze(bill_dates(bills, lines))
+    charged = charged_to_bills(entries, dates).select("bill_date", "entry_id", "delta")
     return (
-        stack([bill_dates(bills), billed, charged])
+        stack([dates, with_key(billed, "bill_date"), charged])
         .groupBy("bill_date")
         .agg(
             F.count("bill").alias("bill_entries"),
@@ -244,7 +302,7 @@ def rule_differences(cash_book: DataFrame, statement: DataFrame) -> DataFrame:
     per_id = lines.groupBy("bank_id").agg(
         F.count("*").alias("lines"), strict_max("txn_date").alias("bank_date")
     )
-    billed = assign_next_bill(entries, bill_dates(term_bills(entries, lines)))
+    billed = assign_next_bill(entries, bill_dates(term_bills(entries), lines))
     joined = spread_join(billed, per_id, ["bank_id"], left_id="entry_id", left_keys_like=cash_book)
     repeated = binary_delta("unsigned", "entry_type") * F.coalesce("lines", F.lit(1))
     both = _with_transferred(resolve_dates(joined), "processed").withColumn(

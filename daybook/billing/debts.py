@@ -11,7 +11,7 @@ from daybook.functions.missing import is_among, null_count, or_zero
 from daybook.functions.money import FINE_TOTAL, TOTAL, total, total_where
 from daybook.operators.cleaning import clean_money, round_money
 from daybook.operators.joins import spread_join
-from daybook.operators.keys import count_copies, latest_dates, repeat_rows
+from daybook.operators.keys import count_copies, repeat_rows
 from daybook.operators.selection import equals_or_missing, label_rows, project, with_key
 from daybook.operators.totals import stack
 from daybook.period import Period
@@ -40,10 +40,9 @@ def member_balances(previous_bills: DataFrame) -> DataFrame:
 
 
 def join_members(owed: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Pair each debt with every latest snapshot of its member, or with nulls if there is none."""
-    latest = latest_dates(snapshots, "member_id", "as_of")
+    """Pair each debt with every snapshot of its member and date, or with nulls if there is none."""
     return spread_join(
-        spread_join(owed, latest, ["member_id"], nulls_match=True),
+        owed,
         with_key(snapshots, "as_of"),
         ["member_id", "as_of"],
         right_id=F.struct(*MEMBER_DETAILS),
@@ -55,18 +54,31 @@ def debt_list(balances: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The debts of members who are affiliated or might be, once for each latest record.
 
     A member with an unreadable payment has no known balance and is left out; ``exceptions``
-    names such members. The typed ``snapshots`` are distinct and come with their number of
-    ``copies``, and so do the lines of the list.
+    names such members. A member's ``balances`` may come in several parts. The typed ``snapshots``
+    are distinct and come with their number of ``copies``, and so do the lines of the list.
     """
-    paired = join_members(_owed(balances), snapshots).fillna({"copies": 1})
+    figures = ["known_debt", "unreadable"]
+    all_snapshots_dated = F.count("as_of") == null_count("unreadable")
+    # One aggregate finds both the balance and the date of the latest snapshot.
+    per_member = (
+        stack([balances.select("member_id", *figures), snapshots.select("member_id", "as_of")])
+        .groupBy("member_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in figures],
+            F.when(all_snapshots_dated, F.max("as_of")).alias("as_of"),
+        )
+    )
+    paired = join_members(_owed(per_member), snapshots).fillna({"copies": 1})
     billable = equals_or_missing(paired, "affiliated", AFFILIATED)
     return project(billable, drop=["as_of", "affiliated"], front=DEBT_COLUMNS)
 
 
 def member_debts(previous_bills: DataFrame, members: DataFrame) -> DataFrame:
     """The ``debt_list`` from the two sheets, with repeated lines written out."""
-    snapshots = count_copies(prepare_members(members))
-    return repeat_rows(debt_list(member_balances(previous_bills), snapshots), "copies")
+    parts = prepare_payments(previous_bills).withColumns(
+        {"known_debt": -F.col("payment"), "unreadable": F.isnull("payment").cast("int")}
+    )
+    return repeat_rows(debt_list(parts, count_copies(prepare_members(members))), "copies")
 
 
 def exceptions(previous_bills: DataFrame, members: DataFrame) -> DataFrame:
@@ -132,7 +144,7 @@ def person_balances(previous_bills: DataFrame, members: DataFrame) -> DataFrame:
 def _owed(balances: DataFrame) -> DataFrame:
     """The members who are known to be in debt, and what each ``owes`` to the penny."""
     certain = balances.where((F.col("unreadable") == 0) & (F.col("known_debt") > 0))
-    return round_money(certain.select("member_id", F.col("known_debt").alias("owes")), ["owes"])
+    return round_money(project(certain, {"known_debt": "owes"}, drop=["unreadable"]), ["owes"])
 
 
 def _standing(members: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
 from daybook.accounts.reconciliation import BankIdMismatchError
 from daybook.catalogue import entry_points
 from daybook.period import Period
+from daybook.policy import Patterns
 from daybook.session import build_session
 from daybook.sources.database import Database
-from daybook.sources.tables import MissingColumnError
+from daybook.sources.sheets import MissingColumnError
 from daybook.sources.workspace import NoSharedFolderError
 
 _USER_ERRORS = (
@@ -39,16 +40,24 @@ def database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text("utf-8")))
 
 
+def patterns(path: str) -> Patterns:
+    """The patterns to replace, from a JSON file such as ``{"dinner": "Feast"}``."""
+    return Patterns(**json.loads(Path(path).read_text("utf-8")))
+
+
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # How to read an option, by the type of the argument that it sets. Others are plain text.
 _OPTION_KINDS = {
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: _DATE,
     date | None: _DATE,
     Period: {"type": period, "metavar": "YEAR|START:END"},
     Database: {"type": database, "metavar": "SETTINGS.json"},
+    Patterns: {"type": patterns, "metavar": "PATTERNS.json"},
+    Mapping[str, str] | None: {"type": json.loads, "metavar": "JSON"},
     Sequence[int]: {"type": int, "nargs": "*"},
     Iterable[str]: {"nargs": "+"},
 }

@@ -4,33 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybook.functions.missing import ColumnOrName, as_column
-from daybook.policy import NOT_A_BARCODE_PATTERN
-
-# Anything but a letter, digit, combining mark or underscore, in any script.
-_WORD_BREAK = r"[^\p{L}\p{Nd}\p{M}_]"
-
-# A card barcode: a whole word of v or V and four letters or digits.
-_BARCODE = rf"(?:^|{_WORD_BREAK})([vV][\p{{L}}\p{{Nd}}]{{4}})(?:{_WORD_BREAK}|\z)"
-
-# The ticket type field of a deposit. Fields end in <br> and hold no control characters.
-_TICKET_TYPE = r"ticket type: (\P{Cc}+?)<br>"
+from daybook.policy import BARCODE_PATTERN, NOT_A_BARCODE_PATTERN, Patterns
 
 _DIGEST_LENGTH = 64
 
 
-def barcode_flag(message: ColumnOrName, ignore: str = NOT_A_BARCODE_PATTERN) -> Column:
+def barcode_flag(message: ColumnOrName, patterns: Patterns = Patterns()) -> Column:
     """Whether the message quotes a card barcode; null if there is no message."""
-    return F.regexp_replace(message, ignore, "").rlike(_BARCODE)
+    return F.regexp_replace(message, patterns.not_a_barcode, "").rlike(patterns.barcode)
 
 
-def first_barcode(message: ColumnOrName, ignore: str = NOT_A_BARCODE_PATTERN) -> Column:
-    """The first barcode in the message, in lower case; null if there is none."""
-    return F.lower(_first_capture(F.regexp_replace(message, ignore, ""), _BARCODE))
+def first_barcode(message: ColumnOrName) -> Column:
+    """The first barcode of the usual form in the message, in lower case; null if there is none."""
+    cleaned = F.regexp_replace(message, NOT_A_BARCODE_PATTERN, "")
+    return F.lower(_first_capture(cleaned, BARCODE_PATTERN))
 
 
-def ticket_type_field(description: ColumnOrName) -> Column:
+def ticket_type_field(description: ColumnOrName, patterns: Patterns = Patterns()) -> Column:
     """The first ticket type named in a deposit's description; null if there is none."""
-    return _first_capture(description, _TICKET_TYPE)
+    return _first_capture(description, patterns.ticket_type)
 
 
 def plain_name(name: ColumnOrName) -> Column:

@@ -4,8 +4,6 @@ Each is answered by an aggregate that is joined back, never by a window over the
 would put all the rows of a hot key into one task.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +11,30 @@ from daybook.functions.missing import strict_max
 from daybook.operators.joins import spread_join
 from daybook.operators.selection import with_key
 from daybook.operators.skew import task_count
-from daybook.operators.totals import stack
 
 _COPIES_PER_BLOCK = 10_000
 
 
-def distinct_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Every value of the key, null included, with a flag per named table that says who has it."""
-    tagged = stack(df.select(key, F.lit(name).alias("_table")) for name, df in tables.items())
-    return tagged.groupBy(key).agg(*[F.max(F.col("_table") == name).alias(name) for name in tables])
-
+def key_set_difference(counts: DataFrame, key: str, left_name: str, right_name: str) -> DataFrame:
+    """The key values of ``key_counts``, null included, that are ``only_in`` one of the tables."""
+    only_in = F.when(F.col("right_rows") == 0, left_name).otherwise(right_name)
+    return counts.where("left_rows = 0 OR right_rows = 0").select(key, only_in.alias("only_in"))
 
-def key_set_difference(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """The key values, null included, that are ``only_in`` one of two named tables."""
-    first, second = tables
-    one_sided = distinct_keys(tables, key).where(F.col(first) != F.col(second))
-    return one_sided.select(key, F.when(F.col(first), first).otherwise(second).alias("only_in"))
 
+def duplicate_keys(
+    df: DataFrame, key: str, row_id: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key is present and repeats, with its number of ``rows_with_id``.
 
-def duplicate_keys(df: DataFrame, key: str, row_id: str) -> DataFrame:
-    """The rows whose key is present and repeats, with its number of ``rows_with_id``."""
-    keyed = with_key(df, key)
-    repeated = keyed.groupBy(key).agg(F.count("*").alias("rows_with_id")).where("rows_with_id > 1")
-    return spread_join(keyed, repeated, [key], "inner", left_id=row_id)
+    ``counts`` is a stored table of each key and its number of rows, if there is one.
+    """
+    keyed, both_sides = with_key(df, key), None
+    if counts is None:
+        counts = keyed.groupBy(key).count()
+    else:
+        both_sides = with_key(counts, key).toDF(key, "left_rows").withColumn("right_rows", F.lit(1))
+    repeated = counts.toDF(key, "rows_with_id").where("rows_with_id > 1")
+    return spread_join(keyed, repeated, [key], "inner", left_id=row_id, counts=both_sides)
 
 
 def latest_dates(df: DataFrame, key: str, as_of: str) -> DataFrame:

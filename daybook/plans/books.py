@@ -6,7 +6,7 @@ from daybook.accounts import reconciliation, statement
 from daybook.accounts.balances import bank_balance_asof
 from daybook.accounts.ledger import last_bank_date, prepare_bank, prepare_entries, prepare_ledger
 from daybook.operators.calendars import month_calendar
-from daybook.operators.skew import over_all_cores
+from daybook.operators.skew import key_counts, over_all_cores
 from daybook.period import Period
 from daybook.policy import YEARS_ON_RECORD
 from daybook.sources.tables import read_table, read_tables
@@ -59,7 +59,8 @@ def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_id_set_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The bank ids that only one of the two sheets has; in strict mode, an error if any."""
-    return reconciliation.unshared_bank_ids(*read_books(spark, data_dir), strict)
+    counts = key_counts(*read_books(spark, data_dir), ["bank_id"])
+    return reconciliation.unshared_bank_ids(counts, strict)
 
 
 def repeated_bank_ids(spark: SparkSession, data_dir: str) -> DataFrame:

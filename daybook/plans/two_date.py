@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.accounts import reconciliation, two_date
 from daybook.concurrency import for_each
+from daybook.operators.selection import with_key
 from daybook.operators.skew import over_all_cores
 from daybook.period import Period
 from daybook.plans.books import BOOKS, read_books
-from daybook.policy import TWO_DATE_YEAR
+from daybook.policy import TWO_DATE_YEAR, Patterns
 from daybook.sources.reports import Report, publish_reports
 from daybook.sources.tables import require_columns
 from daybook.sources.workspace import output_folder, staging
@@ -22,6 +23,7 @@ def full_accounting_run(
     as_of: date | None = None,
     strict: bool = True,
     output_dir: str | None = None,
+    patterns: Patterns = Patterns(),
 ) -> DataFrame:
     """Write the two-date accounts' three checks, ledger and four reports; return their manifest.
 
@@ -31,18 +33,28 @@ def full_accounting_run(
     as_of = as_of or period.end
     require_columns(spark, data_dir, BOOKS)
     cash_book, statement = read_books(spark, data_dir)
-    unshared = reconciliation.unshared_bank_ids(cash_book, statement, strict)
+    typed = [
+        two_date.unsigned_entries(over_all_cores(cash_book, "entry_id")),
+        two_date.unsigned_statement(over_all_cores(statement, "bank_order")),
+    ]
+    # The sheets are parsed once, their bank ids counted once, and their rows paired once.
     with staging(spark) as stage:
-        entries, lines = for_each(spark, stage, _unsigned_books(spark, data_dir))
-        transfers = two_date.prepare_transfers(entries, lines)
-        balance = two_date.matched_balance(entries, lines, as_of)
+        entries, lines = for_each(spark, stage, typed)
+        per_id = stage(two_date.per_bank_id(entries, lines))
+        unshared = reconciliation.unshared_bank_ids(per_id, strict)
+        repeated = reconciliation.rows_sharing_bank_ids(entries, lines, per_id)
+        transfers = stage(
+            two_date.prepare_transfers(
+                entries, with_key(lines, "bank_id"), pattern=patterns.term_bill, counts=per_id
+            )
+        )
         reports = {
-            "transfer_ledger": Report(transfers, "amount"),
+            "transfer_ledger": Report(transfers.select(*two_date.TRANSFER_COLUMNS), "amount"),
             "bank_id_set_check": Report(unshared),
-            "repeated_bank_ids": Report(reconciliation.rows_sharing_bank_ids(cash_book, statement)),
-            "ledger_excess_check": Report(two_date.reconcile_excess(entries, lines), "error"),
-            "category_net": Report(two_date.category_net(entries, lines, period), "net"),
-            "matched_bank_balance": Report(balance, "balance"),
+            "repeated_bank_ids": Report(repeated),
+            "ledger_excess_check": Report(two_date.reconcile_excess(per_id), "error"),
+            "category_net": Report(two_date.net_by_category(transfers, period), "net"),
+            "matched_bank_balance": Report(two_date.last_balance(transfers, as_of), "balance"),
             "receivables": Report(two_date.receivables(transfers, as_of), "amount"),
             "liabilities": Report(two_date.liabilities(transfers, as_of), "amount"),
         }
@@ -50,9 +62,11 @@ def full_accounting_run(
         return publish_reports(spark, reports, folder)
 
 
-def lenient_accounting_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def lenient_accounting_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The two-date run for the default year, reporting unshared bank ids instead of failing."""
-    return full_accounting_run(spark, data_dir, strict=False)
+    return full_accounting_run(spark, data_dir, strict=False, output_dir=output_dir)
 
 
 def entry_bank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,24 +87,36 @@ def entry_bank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_excess_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank ids whose total in the books exceeds their first statement line."""
-    return two_date.reconcile_excess(*_unsigned_books(spark, data_dir))
+    return two_date.reconcile_excess(two_date.per_bank_id(*_unsigned_books(spark, data_dir)))
 
 
-def term_bill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_bill_dates(
+    spark: SparkSession, data_dir: str, patterns: Patterns = Patterns()
+) -> DataFrame:
     """The days on which the college presented a term bill."""
-    return two_date.bill_dates(two_date.term_bills(*_unsigned_books(spark, data_dir)))
+    entries, lines = _unsigned_books(spark, data_dir)
+    return two_date.bill_dates(two_date.term_bills(entries, patterns.term_bill), lines)
 
 
-def next_bill_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_bill_assignment(
+    spark: SparkSession, data_dir: str, patterns: Patterns = Patterns()
+) -> DataFrame:
     """The term bill that settles each entry put on the college account."""
     entries, lines = _unsigned_books(spark, data_dir)
-    charged = two_date.charged_to_bills(entries, two_date.term_bills(entries, lines))
-    return charged.select("entry_id", "processed", "bill_date")
+    dates = two_date.bill_dates(two_date.term_bills(entries, patterns.term_bill), lines)
+    return two_date.charged_to_bills(entries, dates).select("entry_id", "processed", "bill_date")
 
 
-def transfer_ledger(spark: SparkSession, data_dir: str, keep_bank_date: bool = False) -> DataFrame:
+def transfer_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    keep_bank_date: bool = False,
+    patterns: Patterns = Patterns(),
+) -> DataFrame:
     """When each entry was incurred and when its money was transferred."""
-    return two_date.prepare_transfers(*_unsigned_books(spark, data_dir), keep_bank_date)
+    entries, lines = _unsigned_books(spark, data_dir)
+    transfers = two_date.prepare_transfers(entries, lines, keep_bank_date, patterns.term_bill)
+    return transfers.select(*two_date.TRANSFER_COLUMNS)
 
 
 def category_net(spark: SparkSession, data_dir: str, period: Period = TWO_DATE_YEAR) -> DataFrame:
@@ -112,9 +138,11 @@ def receivables_and_liabilities(
     return two_date.outstanding(transfer_ledger(spark, data_dir), as_of)
 
 
-def term_bill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_bill_reconciliation(
+    spark: SparkSession, data_dir: str, patterns: Patterns = Patterns()
+) -> DataFrame:
     """Each term bill beside the total of the entries that were charged to it."""
-    return two_date.reconcile_term_bills(*read_books(spark, data_dir))
+    return two_date.reconcile_term_bills(*read_books(spark, data_dir), patterns.term_bill)
 
 
 def ledger_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The society's bookkeeping conventions, and the dates that jobs use unless told otherwise."""
 
 from datetime import date
+from typing import NamedTuple
 
 from daybook.period import Period
 
@@ -10,9 +11,6 @@ INTERNAL_CATEGORIES = ("Accounting", "Cash Accounting")
 # Payment methods that settle an entry without a line on the bank statement.
 SETTLED_OUTSIDE_BANK = ("cash", "other", "bill")
 
-# The description of a cash book entry that is itself a term bill.
-TERM_BILL_PATTERN = "^College Charges for .+ Term$"
-
 # Status codes of the ticketing database. Cancelled events have status -1.
 EVENT_LIVE = 0
 EVENT_CONFIRMED = 1
@@ -24,6 +22,40 @@ DINNER_PATTERN = "[Ff]ormal Hall|Society (Annual )?[dD]inner|^(Society )?Annual
 # A dietary note that would otherwise pass for a barcode.
 NOT_A_BARCODE_PATTERN = "[Vv]egan|VEGAN"
 
+# Anything but a letter, digit, combining mark or underscore, in any script.
+_WORD_BREAK = r"[^\p{L}\p{Nd}\p{M}_]"
+
+# A card barcode: a whole word of v or V and four letters or digits.
+BARCODE_PATTERN = rf"(?:^|{_WORD_BREAK})([vV][\p{{L}}\p{{Nd}}]{{4}})(?:{_WORD_BREAK}|\z)"
+
+# The ticket type field of a deposit. Fields end in <br> and hold no control characters.
+TICKET_TYPE_PATTERN = r"ticket type: (\P{Cc}+?)<br>"
+
+# The description of a cash book entry that is itself a term bill.
+TERM_BILL_PATTERN = "^College Charges for .+ Term$"
+
+
+class Patterns(NamedTuple):
+    """The Java regular expressions by which free text is read. Each is sought anywhere in a text.
+
+    The ticket type is the first group of its pattern.
+    """
+
+    barcode: str = BARCODE_PATTERN
+    not_a_barcode: str = NOT_A_BARCODE_PATTERN
+    dinner: str = DINNER_PATTERN
+    ticket_type: str = TICKET_TYPE_PATTERN
+    term_bill: str = TERM_BILL_PATTERN
+
+
+# Replacements under discussion: a stricter barcode, looser dinners and ticket types, two bills.
+PROPOSED_PATTERNS = Patterns(
+    barcode="(^|[^A-Za-z0-9])V[A-Z0-9]{4}([^A-Za-z0-9]|$)",
+    dinner="[Ff]ormal [Hh]all|FORMAL HALL|[Dd]inner|Supper",
+    ticket_type="[Tt]icket [Tt]ype: ([^<]+)",
+    term_bill="^College Charges for (Autumn|Summer) Term$",
+)
+
 # Default reporting dates.
 ANNUAL_YEAR = Period.fiscal_year(2015)
 TWO_DATE_YEAR = Period.fiscal_year(2014)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from daybook.plans import analysis, annual, audit, billing, books, two_date
-from tests.support import final_plan, sample_data, settings
+from tests.support import final_plan, plans_run, sample_data, settings
 
 
 @pytest.fixture
@@ -26,8 +26,10 @@ def plan_of(spark, as_at_scale):
     ],
     ids=lambda job: job.__name__,
 )
-def test_matching_by_date_needs_neither_nested_loops_nor_python(plan_of, job):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(job))
+def test_matching_by_date_needs_neither_nested_loops_nor_python(spark, plan_of, job):
+    with plans_run(spark) as every_step:
+        plan_of(job)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", "".join(every_step))
 
 
 def test_reconciliation_is_one_shuffle_of_five_columns(plan_of):
@@ -52,5 +54,12 @@ def test_filters_reach_the_scan_and_messages_stay_out_of_shuffles(plan_of):
     assert "Exchange" in " ".join(above_first_use[-3:])
 
 
+def test_the_two_date_run_reads_each_sheet_once_and_never_searches_for_hot_keys(spark, plan_of):
+    with plans_run(spark) as steps:
+        plan_of(two_date.lenient_accounting_run)
+    for marker, times in [("cash_book.parquet", 1), ("bank_statement.parquet", 1), ("Sample", 0)]:
+        assert sum(marker in step for step in steps) == times
+
+
 def test_a_filter_on_a_date_does_not_parse_it_again(plan_of):
     assert plan_of(two_date.category_net).count("concat_ws(-, substring_index(incurred") == 1

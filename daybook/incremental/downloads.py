@@ -49,6 +49,12 @@ class StoredStatement:
         return spread_join(nearby, seen, _FINGERPRINT, "semi", nulls_match=True)
 
 
+def without_copies(statement: DataFrame) -> DataFrame:
+    """The statement, as text, with only the first line of each set of copies."""
+    firsts = _one_per_set(prepare_bank(statement).withColumn("copies", F.lit(1)))
+    return statement.join(firsts, "bank_order", "semi")
+
+
 def _one_per_set(lines: DataFrame) -> DataFrame:
     unique_if_no_balance = F.when(F.isnull("balance"), F.col("bank_order"))
     merged = lines.groupBy(*_FINGERPRINT, unique_if_no_balance).agg(

@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.accounts import annual_reports, balances, listings, schedules, trends
+from daybook.accounts import annual_reports, balances, journal, listings, schedules, trends
 from daybook.accounts.ledger import condensed_ledger, period_ledger, prepare_ledger
 from daybook.accounts.reconciliation import reconcile
-from daybook.concurrency import for_each
 from daybook.operators.calendars import day_calendar, listed_dates, month_calendar
 from daybook.operators.totals import stack
 from daybook.period import Period
@@ -24,7 +23,7 @@ from daybook.sources.reports import (
     read_manifest,
     write_reports,
 )
-from daybook.sources.tables import require_columns
+from daybook.sources.tables import require_columns, write_table
 from daybook.sources.workspace import freeze, output_folder, staging
 
 log = logging.getLogger(__name__)
@@ -77,6 +76,16 @@ def annual_accounts_backfill(
     )
 
 
+def general_journal_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the books as a double-entry journal, and write and return each year's trial balance."""
+    require_columns(spark, data_dir, BOOKS)
+    folder = output_folder(spark, output_dir, "general-journal")
+    posted = write_table(journal.postings(annual_ledger(spark, data_dir)), folder, "journal")
+    return write_table(journal.trial_balance(posted), folder, "trial_balance")
+
+
 def all_transactions_report(
     spark: SparkSession,
     data_dir: str,
@@ -106,7 +115,8 @@ def transactions_by_category(
 ) -> DataFrame:
     """Write the year's entries with a column per category, and return them in narrow form."""
     ledger = period_ledger(*cash_book_and_bank(spark, data_dir), period)
-    lines = listings.transactions_by_category(ledger, period)
+    # Sorting reads its input twice, which would repeat the join.
+    lines = listings.transactions_by_category(freeze(ledger), period)
     _write(spark, annual_reports.of_transactions_by_category(lines), output_dir)
     return lines
 
@@ -219,7 +229,8 @@ def _reconciled_books(
     """Stage the ledger and the typed statement, and report where they disagree."""
     require_columns(spark, data_dir, BOOKS)
     cash_book, bank = cash_book_and_bank(spark, data_dir)
-    ledger, bank = for_each(spark, stage, [prepare_ledger(cash_book, bank), bank])
+    bank = stage(bank)
+    ledger = stage(prepare_ledger(cash_book, bank))
     checks = folders.child(folder, "checks")
     [check] = write_reports(spark, {"bank_reconciliation": Report(reconcile(ledger, bank))}, checks)
     if check["row_count"]:
@@ -235,7 +246,7 @@ def _positions(spark: SparkSession, data_dir: str, dates: DataFrame) -> DataFram
 def _written_schedules(
     crossing: DataFrame, wanted: Mapping[str, schedules.Schedule], output_dir: str | None
 ) -> DataFrame:
-    lines = schedules.list_schedules(crossing, wanted)
+    lines = schedules.list_schedules(freeze(crossing), wanted)
     _write(crossing.sparkSession, annual_reports.of_schedules(lines, list(wanted)), output_dir)
     return lines
 

@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.accounts import audit, matching
+from daybook.accounts import audit, batches, matching, pattern_changes, two_date
 from daybook.accounts.allocation import allocate_payments
 from daybook.accounts.ledger import period_ledger
+from daybook.incremental.edits import cell_changes
+from daybook.operators.totals import stack
 from daybook.period import Period
 from daybook.plans.books import (
     annual_ledger,
     cash_book_and_bank,
+    read_books,
     typed_bank_statement,
     typed_cash_book,
 )
-from daybook.policy import ANNUAL_YEAR
+from daybook.policy import ANNUAL_YEAR, PROPOSED_PATTERNS, Patterns
+from daybook.sources.tables import read_table, read_tables
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +60,33 @@ def one_to_one_bank_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of unpaid entries that together explain an unlinked line, such as a paying-in slip."""
     bank = typed_bank_statement(spark, data_dir)
-    return matching.explain_batches(typed_cash_book(spark, data_dir), bank)
+    return batches.explain_batches(typed_cash_book(spark, data_dir), bank)
 
 
 def instalment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batched and instalment payments split over their entries, oldest first."""
     return allocate_payments(*cash_book_and_bank(spark, data_dir))
+
+
+def cash_book_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that an edit made to a cash book cell, with the text before and after."""
+    return cell_changes(*read_tables(spark, data_dir, ["cash_book", "cash_book_edits"]))
+
+
+def pattern_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    new: Patterns = PROPOSED_PATTERNS,
+    old: Patterns = Patterns(),
+) -> DataFrame:
+    """Every ticket, deposit and entry whose result would change if the patterns were replaced."""
+    ticketing = read_tables(spark, data_dir, ["purchases", "ticket_events"])
+    cash_book, statement = read_books(spark, data_dir)
+    books = two_date.unsigned_entries(cash_book), two_date.unsigned_lines(statement)
+    return stack(
+        [
+            pattern_changes.deductible_changes(*ticketing, old, new),
+            pattern_changes.ticket_type_changes(read_table(spark, data_dir, "deposits"), old, new),
+            pattern_changes.transfer_changes(*books, old, new),
+        ]
+    )

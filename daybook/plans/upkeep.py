@@ -1,12 +1,49 @@
-"""Taking one batch, given as a data folder, into a stored table."""
+"""Bringing the books up to date: all at once, or one batch at a time into a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.accounts.ledger import LEDGER_DATES, prepare_bank, prepare_entries, prepare_ledger
+from daybook.accounts.matching import link_open_items
+from daybook.concurrency import for_each
 from daybook.incremental.deliveries import StoredLedger
-from daybook.incremental.downloads import StoredStatement
-from daybook.incremental.edits import StoredCashBook
-from daybook.plans.books import typed_bank_statement
-from daybook.sources.tables import read_table
+from daybook.incremental.downloads import StoredStatement, without_copies
+from daybook.incremental.edits import StoredCashBook, edited_cash_book
+from daybook.operators.totals import stack
+from daybook.plans.books import BOOKS, typed_bank_statement
+from daybook.sources.reports import Report, write_reports
+from daybook.sources.tables import read_table, read_tables, require_columns, write_together
+from daybook.sources.workspace import output_folder, staging
+
+
+def books_update_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ready the books for closing: apply edits, drop repeated lines, and link open items.
+
+    Each linked entry and line get a bank id that no input has used. The output folder becomes a
+    data folder with both sheets, which change together or not at all, and gets reports of what is
+    still open. Returns the new ledger, with each entry's last edit and new partner.
+    """
+    inputs = (*BOOKS, "cash_book_edits")
+    require_columns(spark, data_dir, inputs)
+    cash_book, statement, edits = tables = read_tables(spark, data_dir, inputs)
+    [last_bank_id] = stack(t.select("bank_id") for t in tables).agg(F.max("bank_id")).first()
+    folder = output_folder(spark, output_dir, "updated-books")
+    with staging(spark) as stage:
+        current = [edited_cash_book(cash_book, edits), without_copies(statement)]
+        linked = link_open_items(*for_each(spark, stage, current), last_bank_id or 0)
+        cash_book, statement = write_together(spark, dict(zip(BOOKS, linked)), folder)
+
+    bank = prepare_bank(statement)
+    still_open = {
+        "unpaid_entries": Report(prepare_entries(cash_book).where("NOT paid")),
+        "unlinked_lines": Report(bank.where(F.isnull("bank_id"))),
+    }
+    write_reports(spark, still_open, folder)
+    ledger = prepare_ledger(cash_book, bank, keep=["last_edit_id", "linked_order"])
+    origins = ["entry_id", "last_edit_id", "bank_id", "linked_order"]
+    return ledger.select(*origins, "category", "delta", "paid", *LEDGER_DATES)
 
 
 def apply_edits(spark: SparkSession, data_dir: str, store: str) -> DataFrame:

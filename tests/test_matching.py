@@ -6,8 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.accounts.batches import explain_batches
 from daybook.accounts.ledger import prepare_bank, prepare_entries
-from daybook.accounts.matching import explain_batches
 from daybook.plans import audit, sql
 from daybook.sources.tables import read_table
 from tests.support import bag, run_sql, sample_data, write_tables
@@ -88,20 +88,48 @@ def test_batches_add_up_on_awkward_books(spark, awkward_dir, empty_dir, as_at_sc
         assert (sum(parts), len(parts)) == (row.account_gain, row.entries)
 
 
-def test_batches_whose_links_are_hidden_are_found_again(spark):
+def test_runs_may_be_part_of_a_day_or_span_days(spark, tmp_path):
+    days = {2: [11, 23, 47], 5: [101], 6: [203], 15: [1000, 1010, 7777, 1020, 1040], 17: [5000]}
+    amounts = [(amount, day) for day in days for amount in days[day]] + [(3, 28), (4000, 28)]
+    cash_book = [entry(amount, amount, day) for amount, day in amounts]
+    slips = [(34, 3), (304, 8), (2030, 16), (7777, 16), (5003, 28)]
+    statement = [line(amount, amount, day) for amount, day in slips]
+    data_dir = write_tables(tmp_path, {"cash_book": cash_book, "bank_statement": statement})
+    found = audit.batch_payment_breakdown(spark, data_dir)
+    assert bag(found.select("bank_order", "entry_id", "gap_days")) == bag(
+        [(34, 11, 1), (34, 23, 1), (304, 101, 3), (304, 203, 2), (2030, 1010, 1), (2030, 1020, 1)]
+    )
+
+
+def test_an_outbid_line_gets_its_next_set(spark, tmp_path):
+    cash_book = [entry(number, 5, day=4) for number in range(13)]
+    statement = [line(number, 15, day=6) for number in range(5)]
+    data_dir = write_tables(tmp_path, {"cash_book": cash_book, "bank_statement": statement})
+    rows = audit.batch_payment_breakdown(spark, data_dir).collect()
+    assert len({row.entry_id for row in rows}) == len(rows) == 12
+    assert len({row.bank_order for row in rows}) == 4
+
+
+@pytest.mark.parametrize("among_other_open_items", [False, True])
+def test_batches_whose_links_are_hidden_are_found_again(spark, among_other_open_items):
     data_dir = sample_data("sf0.01")
     cash_book = read_table(spark, data_dir, "cash_book")
-    batches = cash_book.groupBy("bank_id").count().where("count > 1").select("bank_id")
+    batches = cash_book.groupBy("bank_id").count().where("count > 1")
     truth = {order: set(members) for order, members in run_sql(data_dir, WHOLE_BATCHES).fetchall()}
 
     def hidden(name):
-        rows = read_table(spark, data_dir, name).join(batches, "bank_id")
-        return rows.withColumn("bank_id", F.lit(None).cast("bigint"))
-
-    found = defaultdict(set)
-    entries, bank = prepare_entries(hidden("cash_book")), prepare_bank(hidden("bank_statement"))
-    for row in explain_batches(entries, bank).collect():
-        found[row.bank_order].add(row.entry_id)
+        how = "left" if among_other_open_items else "inner"
+        rows = read_table(spark, data_dir, name).join(batches, "bank_id", how)
+        return rows.withColumn("bank_id", F.when(F.isnull("count"), F.col("bank_id")))
+
+    statement = hidden("bank_statement")
+    # Lines that were never linked compete for entries, but nobody knows their true sets.
+    judged = {row.bank_order for row in statement.where("count > 1").collect()}
+    found, entries = defaultdict(set), prepare_entries(hidden("cash_book"))
+    for row in explain_batches(entries, prepare_bank(statement)).collect():
+        if row.bank_order in judged:
+            found[row.bank_order].add(row.entry_id)
     right = sum(truth.get(order) == members for order, members in found.items())
+    print("BATCHES", right, len(found), len(truth))
     assert right >= 0.97 * len(found)
     assert right >= 0.7 * len(truth)

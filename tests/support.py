@@ -62,26 +62,24 @@ def write_tables(data_dir: Path, tables: Mapping[str, list[dict]], files: int =
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floating point values rounded."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(
-        tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in rows
-    )
+    return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        table = Path(data_dir) / f"{name}.parquet"
+    for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
     return connection.execute(statement)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Fail unless the result has the columns and the rows that the statement gives."""
+    """Fail unless the result has the columns, kinds of value and rows that the statement gives."""
     answer = run_sql(data_dir, statement)
     assert result.columns == [column[0] for column in answer.description]
     expected, actual = bag(answer.fetchall()), bag(result)
+    assert _kinds(actual) == _kinds(expected)
     missing, extra = list(expected - actual), list(actual - expected)
     assert not missing and not extra, f"missing {missing[:3]}, extra {extra[:3]}"
 
@@ -144,6 +142,16 @@ def plans_as_at_scale(spark: SparkSession):
         yield
 
 
+def _comparable(cell: object) -> object:
+    if isinstance(cell, list):
+        return tuple(cell)
+    return round(cell, 9) if isinstance(cell, float) else cell
+
+
+def _kinds(rows: Iterable[tuple]) -> list[set[type]]:
+    return [{type(cell) for cell in column if cell is not None} for column in zip(*rows)]
+
+
 def _arrow(columns: Mapping[str, str], rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
     return pa.Table.from_pylist(list(rows), schema)

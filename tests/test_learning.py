@@ -233,7 +233,6 @@ def test_suggestions_are_calibrated_where_lines_have_no_partner(spark, data_dir)
 
     right = [row for row in rows if row.predicted_entry_id == row.partner]
     confident, confidently_right = (sum(r.confidence > 0.5 for r in own) for own in (rows, right))
-    print("LINKS", len(rows), len(right), confident, confidently_right, sum(r.confidence for r in rows))
     assert confidently_right >= 0.93 * confident and confidently_right >= 0.9 * len(rows) / 2
     assert sum(row.confidence for row in rows) == pytest.approx(len(right), rel=0.07)
 

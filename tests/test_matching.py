@@ -130,6 +130,5 @@ def test_batches_whose_links_are_hidden_are_found_again(spark, among_other_open_
         if row.bank_order in judged:
             found[row.bank_order].add(row.entry_id)
     right = sum(truth.get(order) == members for order, members in found.items())
-    print("BATCHES", right, len(found), len(truth))
     assert right >= 0.97 * len(found)
     assert right >= 0.7 * len(truth)

@@ -51,7 +51,10 @@ def spread_join(
     if (right_id is not None or counts is not None) and how in ("semi", "anti"):
         raise ValueError("Give a semi or anti join distinct keys on the right")
     if not nulls_match:
-        right = right.where(_all([F.col(key).isNotNull() for key in keys]))
+        has_key = _all([F.col(key).isNotNull() for key in keys])
+        right = right.where(has_key)
+        if counts is not None:
+            counts = counts.withColumn("right_rows", F.col("right_rows") * has_key.cast("int"))
 
     columns = list(left.columns)
     if how in ("inner", "left"):
@@ -70,7 +73,8 @@ def spread_join(
             on.append("_left_salt")
             left, right = _salt(left, right, left_id, _pieces(keys, hot), "_left_salt")
     elif right_id is not None and not has_small_sources(right):
-        if hot := hot_keys(right, keys):
+        # The search must be fresh, because copied rows are relied on to find a partner.
+        if hot := hot_keys(right, keys, fresh=True):
             on.append("_right_salt")
             right, left = _salt(right, left, right_id, _pieces(keys, hot), "_right_salt")
             left = left.withColumn("_right_pieces", _pieces(keys, hot))

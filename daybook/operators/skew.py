@@ -34,10 +34,10 @@ class HotKey(NamedTuple):
     pieces: int
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[HotKey]:
+def hot_keys(df: DataFrame, keys: Sequence[str], fresh: bool = False) -> list[HotKey]:
     """The heaviest keys that hold too many rows for one task, judged from a sample.
 
-    The answer is remembered, so joining the same table on the same keys again costs no search.
+    Unless it must be ``fresh``, an earlier answer for the same table and keys is given again.
     """
     counts = (
         df.select(*keys)
@@ -48,7 +48,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     ranked = counts.orderBy(F.desc("_rows"), F.desc("_is_total")).limit(1 + MAX_HOT_KEYS)
     partitions = shuffle_partitions(df.sparkSession)
     search = (ranked.semanticHash(), ranked.schema.json(), *_source_bytes(df), partitions)
-    if (found := _searches.get(search)) is None:
+    if fresh or (found := _searches.get(search)) is None:
         if len(_searches) >= _SEARCHES_REMEMBERED:
             _searches.clear()
         found = _searches[search] = _hot_among(ranked.collect(), len(keys), partitions)
@@ -119,7 +119,8 @@ def over_all_cores(table: DataFrame, *row_id: str) -> DataFrame:
     parsing its cells costs far more than moving them. Well split tables are left as they are.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    worthwhile = _estimated_bytes(table._jdf.queryExecution().analyzed()) > _TRIVIAL_BYTES
+    plan = table._jdf.queryExecution().analyzed()
+    worthwhile = _estimated_bytes(plan) > _TRIVIAL_BYTES and "Repartition" not in plan.nodeName()
     if worthwhile and table.rdd.getNumPartitions() < cores / 2:
         return table.repartition(cores, *row_id)
     return table

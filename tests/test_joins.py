@@ -85,6 +85,14 @@ def test_an_id_with_few_rows_but_many_pairs_is_shared_among_tasks(spark, join):
     assert max(loads) < 3 * sum(loads) / 32
 
 
+def test_counted_null_keys_still_match_nothing(spark, as_at_scale):
+    rows = [(row_id, None) for row_id in range(30)] + [(30, 1)]
+    left, right = (frame(spark, f"{name} bigint, key bigint", rows) for name in "lr")
+    counts = skew.key_counts(left, right, ["key"])
+    joined = spread_join(left, right, ["key"], left_id="l", right_id="r", counts=counts)
+    assert bag(joined) == bag((row_id, key, key and row_id) for row_id, key in rows)
+
+
 def test_a_table_is_searched_for_hot_keys_once(spark):
     facts = spark.range(123_456).withColumn("key", F.col("id") % 2)
     with plans_run(spark) as plans:

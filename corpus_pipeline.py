@@ -64,13 +64,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = folders.child(folder, f"{name}.parquet")
-        if not folders.is_committed(spark, path):
-            folders.replacing(stage(spark, docs, sf_dir), path).parquet(path)
+        path = _stage_path(spark, folder, name)
+        if not folders.exists(spark, path):
+            stage(spark, docs, sf_dir).write.options(**folders.MARK_WHEN_COMMITTED).parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
 
+def _stage_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a stage was finished, or else a free place for it. Unfinished attempts are skipped."""
+    path, attempt = folders.child(folder, f"{name}.parquet"), 1
+    while folders.exists(spark, path) and not folders.is_committed(spark, path):
+        attempt += 1
+        path = folders.child(folder, f"{name}-{attempt}.parquet")
+    return path
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 

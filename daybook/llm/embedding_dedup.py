@@ -175,7 +175,11 @@ def _search_shard(meeting: pa.Table, threshold: float, search: Search) -> pa.Tab
 
 
 def audited_beam(
-    hosts: np.ndarray, layers: list[np.ndarray], guests: np.ndarray, threshold: float, search: Search
+    hosts: np.ndarray,
+    layers: list[np.ndarray],
+    guests: np.ndarray,
+    threshold: float,
+    search: Search,
 ) -> int:
     """The first beam width at which the graph finds enough of what brute force finds.
 

@@ -68,7 +68,7 @@ def find_close(
 def _spread(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, seeds: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Verify the seeds, then the neighbours of those that match, and so on, either way along links."""
+    """Verify the seeds, then the nodes linked to or from those that match, and so on."""
     unseen = np.ones(len(links), bool)
     while len(seeds):
         unseen[seeds] = False

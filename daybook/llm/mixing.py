@@ -54,9 +54,9 @@ def allot(
     """
     sized = _sized(docs, recipe, id_column, source, text)
     planned = look_up(sized, _plan(sized, recipe), ["source"], "inner", "key")
-    taken = _whole_copies() * F.col("size") + _part_words()
+    taken = (_whole_copies() * F.col("size") + _part_words()).alias("taken")
     return planned.select(
-        F.col("id").alias(id_column), "size", "source_size", "target", taken.alias("taken"), "source"
+        F.col("id").alias(id_column), "size", "source_size", "target", taken, "source"
     )
 
 

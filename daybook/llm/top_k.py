@@ -55,7 +55,8 @@ def top_inner_products(
     asked = asked.groupBy("id").agg(F.min("values").alias("values"))
 
     blocks = {"row_block": row_blocks, "query_block": query_blocks}
-    tiles = _dealt(candidates, blocks, "row_block").unionByName(_dealt(asked, blocks, "query_block"))
+    tiles = _dealt(candidates, blocks, "row_block")
+    tiles = tiles.unionByName(_dealt(asked, blocks, "query_block"))
     id_type = dict(tiles.dtypes)["id"]
 
     def search(tile: pa.Table) -> pa.Table:
@@ -110,7 +111,8 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
             query, row = batch[query], rows[row]
             found.append([query, row, np.einsum("ij,ij->i", values[query], values[row])])
     query, row, score = np.hstack(found)
-    return pa.table({"query_id": tile["id"].take(query), "id": tile["id"].take(row), "score": score})
+    ids = tile["id"]
+    return pa.table({"query_id": ids.take(query), "id": ids.take(row), "score": score})
 
 
 def _to_bitmaps(bits: np.ndarray) -> np.ndarray:

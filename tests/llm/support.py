@@ -49,7 +49,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def vectors(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table from tuples of id, vector and label."""
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": "int32"})
+    schema = pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float64()), "label": "int32"})
     named = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, schema))
 

@@ -131,7 +131,8 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark):
         return " ".join(f"grum{prose(chance, 1)}" for _ in range(3))
 
     copied = prose(chance, 80)
-    toxic = [f"{text} {insult()}" for text in [prose(chance, 80) for _ in range(30)] + [copied] * 60]
+    carriers = [prose(chance, 80) for _ in range(30)] + [copied] * 60
+    toxic = [f"{text} {insult()}" for text in carriers]
     docs = documents(spark, toxic + [prose(chance, 80) for _ in range(200)])
     lexicon = fit_lexicon(docs, labels_of(spark, [1] * 90 + [0] * 200), "mark")
     unseen = documents(spark, [f"grumzz grumyy {prose(chance, 60)}", copied])

@@ -2,6 +2,7 @@
 
 import csv
 import os
+import threading
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -142,6 +143,26 @@ def plans_as_at_scale(spark: SparkSession):
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float, times: int = 12):
+    """Keep making Spark forget where shuffle output is, so that it must run stages again."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if finished.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def _comparable(cell: object) -> object:
     if isinstance(cell, list):
         return tuple(cell)

@@ -54,9 +54,10 @@ def test_filters_reach_the_scan_and_messages_stay_out_of_shuffles(plan_of):
     assert "Exchange" in " ".join(above_first_use[-3:])
 
 
-def test_the_two_date_run_reads_each_sheet_once_and_never_searches_for_hot_keys(spark, plan_of):
+@pytest.mark.usefixtures("plan_of")
+def test_the_two_date_run_reads_each_sheet_once_and_never_searches_for_hot_keys(spark):
     with plans_run(spark) as steps:
-        plan_of(two_date.lenient_accounting_run)
+        two_date.lenient_accounting_run(spark, sample_data("sf0.001"))
     for marker, times in [("cash_book.parquet", 1), ("bank_statement.parquet", 1), ("Sample", 0)]:
         assert sum(marker in step for step in steps) == times
 

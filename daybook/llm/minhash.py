@@ -4,9 +4,9 @@ Each of a few small collections of minhashes gives a document one half key, and
 keys is the key of a hash table (Andoni and Indyk, "E2LSH", 2005). So 24 collections of 3
 minhashes stand in for 276 bands of 6.
 
-Candidate pairs are never listed. Documents that share buckets are packed into blocks of bounded
-size, and each document is sent once to every block in which it has a candidate. The task that gets
-two blocks verifies their candidates on the full sets and reports one link per document.
+Candidate pairs are never listed. Documents that resemble each other are given a common home, and
+homes are cut into blocks of bounded size. Blocks meet if their homes share a table key. The task
+that gets two blocks verifies their candidates on the full sets and reports one link per document.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import add_columns, as_binary, flat_bytes, offsets_of
@@ -29,8 +29,12 @@ from daybook.sources.workspace import freeze, staging
 
 _Stage = Callable[[DataFrame], DataFrame]
 
-# In a crowd, one document in so many also visits the parent of its block in a tree of this width.
-_SCOUT_SHARE = 16
+# A home of more blocks is a crowd. Below that, letting all its blocks meet costs less than the
+# extra pass that would spare them. The result is the same either way.
+_CROWD_BLOCKS = 8
+
+# In a crowd, so many documents of each block also visit its parent in a tree of this width.
+_SCOUTS = 16
 _SCOUT_TREE_WIDTH = 8
 
 
@@ -135,54 +139,44 @@ def _near_links(
     texts: DataFrame, originals: DataFrame, matching: Matching, stage: _Stage
 ) -> DataFrame:
     """Links that connect every verified pair of different sets."""
-    members = _bucket_members(originals, stage)
-    # A document's home is named after the smallest id that it shares a bucket with. This only
-    # steers the packing, so that near copies tend to land in one block.
-    share_of_block = F.max("n_shingles") / matching.block_shingles
-    load = F.least(F.greatest(share_of_block, F.lit(1 / matching.block_documents)), F.lit(1.0))
-    homes = members.groupBy("id").agg(F.xxhash64(F.min("anchor")).alias("home"), load.alias("load"))
-    placed = _in_blocks(stage(homes.withColumn("is_united", F.lit(False))), stage)
-
-    crowds = placed.where("blocks > 2")
+    placed = _in_blocks(stage(_suspects(originals, matching, stage)), stage)
+    crowds = placed.where(F.col("blocks") > _CROWD_BLOCKS)
     if crowds.isEmpty():
-        return _verify(texts, stage(_visits(members, placed, stage)), matching)
+        return _verify(texts, stage(_visits(placed, stage)), matching)
 
     # Verifying a crowd block by block unites most of it in linear time. Its united part then
     # moves to a home of its own, whose blocks need not meet each other.
     crowd_links = stage(_verify(texts, stage(_scouting(crowds)), matching))
-    others = placed.where("blocks <= 2").select("id", "home", "load", "is_united")
-    placed = _in_blocks(stage(others.union(_rehomed(crowds, crowd_links, stage))), stage)
-    return crowd_links.union(_verify(texts, stage(_visits(members, placed, stage)), matching))
+    placed = _in_blocks(stage(_rehomed(placed, crowd_links, stage)), stage)
+    return crowd_links.union(_verify(texts, stage(_visits(placed, stage)), matching))
 
 
-def _bucket_members(originals: DataFrame, stage: _Stage) -> DataFrame:
-    """The documents of each bucket that holds several, with its smallest id as ``anchor``.
+def _suspects(originals: DataFrame, matching: Matching, stage: _Stage) -> DataFrame:
+    """The documents with two or more shared ``halves``, each with its ``home`` and its ``load``.
 
     A half key that no other document has cannot be part of a shared table key, so those go first,
-    and most documents with them. Of buckets with the same members, one is kept.
+    and most documents with them. Each shared one is anchored at the smallest id that has it, and a
+    document's home is its second-smallest anchor: one half key may be shared by chance or through
+    a common passage. Homes only steer the packing, so that near copies tend to share a block.
     """
     halves = originals.select("id", "n_shingles", F.explode("halves").alias("half"))
-    shared = stage(halves.groupBy("half").count().where("count > 1").select("half"))
-    suspects = stage(
-        spread_join(halves, shared, ["half"], "semi", left_id="id")
+    holders = halves.groupBy("half").agg(F.min("id").alias("anchor"), F.count("*").alias("size"))
+    shared = stage(holders.where("size > 1").drop("size"))
+    share_of_block = F.col("n_shingles") / matching.block_shingles
+    load = F.least(F.greatest(share_of_block, F.lit(1 / matching.block_documents)), F.lit(1.0))
+    return (
+        spread_join(halves, shared, ["half"], "inner", left_id="id")
         .groupBy("id", "n_shingles")
-        .agg(F.sort_array(F.collect_set("half")).alias("halves"))
-    )
-    keys = (
-        suspects.select("*", F.posexplode("halves").alias("position", "second"))
-        .withColumn("first", F.explode(F.slice("halves", 1, F.col("position"))))
-        .select("id", "n_shingles", F.xxhash64("first", "second").alias("key"))
-    )
-    membership = F.struct(F.bit_xor(F.xxhash64("id")), F.sum(F.hash("id")))
-    buckets = stage(
-        keys.groupBy("key")
-        .agg(F.min("id").alias("anchor"), F.count("*").alias("size"), membership.alias("members"))
-        .where("size > 1")
-        .groupBy("anchor", "members")
-        .agg(F.min("key").alias("key"))
-        .drop("members")
+        .agg(F.sort_array(F.collect_set(F.struct("anchor", "half"))).alias("shared"))
+        .where(F.size("shared") > 1)
+        .select(
+            "id",
+            F.sort_array("shared.half").alias("halves"),
+            F.xxhash64(F.col("shared.anchor")[1]).alias("home"),
+            load.alias("load"),
+            F.lit(False).alias("is_united"),
+        )
     )
-    return stage(spread_join(keys, buckets, ["key"], "inner", left_id="id"))
 
 
 def _in_blocks(homes: DataFrame, stage: _Stage) -> DataFrame:
@@ -200,37 +194,45 @@ def _visit(host: Column, guest: Column) -> list[Column]:
 
 def _scouting(crowds: DataFrame) -> DataFrame:
     """Every block of a crowd meets alone, with a few scouts that connect it to the others."""
-    is_scout = F.pmod(F.hash("id"), F.lit(_SCOUT_SHARE)) == 0
-    parent = F.when(is_scout, F.floor(F.col("number") / _SCOUT_TREE_WIDTH))
+    turn = F.row_number().over(Window.partitionBy("home", "number").orderBy(F.hash("id"), "id"))
+    crowds = crowds.withColumn("is_scout", turn <= _SCOUTS)
+    parent = F.when(F.col("is_scout"), F.floor(F.col("number") / _SCOUT_TREE_WIDTH))
     numbers = F.array_distinct(F.array_compact(F.array("number", parent)))
     block = F.xxhash64("home", "number")
     return crowds.withColumn("number", F.explode(numbers)).select(*_visit(block, block))
 
 
-def _rehomed(crowds: DataFrame, links: DataFrame, stage: _Stage) -> DataFrame:
+def _rehomed(placed: DataFrame, links: DataFrame, stage: _Stage) -> DataFrame:
     """Give each linked group that fills a block a home of its own."""
-    grouped = stage(with_group(crowds.select("id", "home", "load"), "id", links, "root", "load"))
+    grouped = with_group(placed.select("id", "halves", "home", "load"), "id", links, "root", "load")
     large = grouped.groupBy("root").agg((F.sum("load") >= 1).alias("is_united")).where("is_united")
     is_united = F.col("is_united").isNotNull()
     home = F.when(is_united, F.xxhash64("root", "is_united")).otherwise(F.col("home"))
     joined = spread_join(grouped, stage(large), ["root"], left_id="id")
-    return joined.select("id", home, "load", is_united)
+    return joined.withColumns({"home": home, "is_united": is_united}).drop("root")
 
 
-def _visits(members: DataFrame, placed: DataFrame, stage: _Stage) -> DataFrame:
-    """Send each document to the blocks of every home that has a member in one of its buckets."""
-    members = members.select("id", "key")
-    hosts = stage(
-        members.join(placed, "id")
-        .select("key", F.col("home").alias("host"), F.col("blocks").alias("host_blocks"))
+def _visits(placed: DataFrame, stage: _Stage) -> DataFrame:
+    """Send each document to the blocks of every home that shares a table key with its own.
+
+    The hash tables are counted per home before they are shuffled, so a bucket takes a row for each
+    of its homes, however many documents it holds.
+    """
+    buckets = stage(
+        placed.select("*", F.posexplode("halves").alias("position", "second"))
+        .withColumn("first", F.explode(F.slice("halves", 1, F.col("position"))))
+        .groupBy(F.xxhash64("first", "second").alias("key"), "home", "blocks", "is_united")
+        .agg((~F.col("is_united") & (F.count("*") > 1)).alias("meets_itself"))
+    )
+    hosts = buckets.select("key", F.col("home").alias("host"), F.col("blocks").alias("host_blocks"))
+    neighbours = stage(
+        buckets.join(hosts, "key")
+        .where("meets_itself or host != home")
+        .select("home", "host", "host_blocks")
         .distinct()
     )
     return (
-        spread_join(members, hosts, ["key"], "inner", left_id="id")
-        .drop("key")
-        .distinct()
-        .join(placed, "id")
-        .where("not is_united or host != home")
+        spread_join(placed.drop("halves"), neighbours, ["home"], "inner", left_id="id")
         .withColumn("host_number", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
         .select(*_visit(F.xxhash64("host", "host_number"), F.xxhash64("home", "number")))
     )

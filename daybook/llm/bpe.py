@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -43,19 +42,11 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(tuple(_read_model(definition)))
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[list]:
-        model = _Model(*shared.value)
-        ids_of = PieceMemo(_PieceEncoder(model))
-        for texts in batches:
-            parts, id_offsets = [np.zeros(0, np.int32)], np.zeros(len(texts) + 1, np.int64)
-            for pieces, offsets in cut_texts(texts, model.marks, TOKENIZER_BATCH_BYTES):
-                encoded = ids_of(pieces)
-                parts.append(encoded.values.to_numpy())
-                id_offsets += encoded.offsets.to_numpy()[offsets]
-            ids = np.concatenate(parts, dtype="<i4")
+        for ids, offsets in _encoded(batches, _Model(*shared.value)):
             if packed:
-                yield [as_binary(ids, id_offsets), np.diff(id_offsets)]
+                yield [as_binary(ids, offsets), np.diff(offsets)]
             else:
-                yield [pa.LargeListArray.from_arrays(id_offsets, ids), np.diff(id_offsets)]
+                yield [pa.LargeListArray.from_arrays(offsets, ids), np.diff(offsets)]
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
     return add_columns(docs, text_of(text), schema, encode_batches, TOKENIZER_BATCH_BYTES)
@@ -68,26 +59,35 @@ def decode(rows: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -
     a decoder joins its tokens with spaces. Null and unknown ids are skipped, and a null or empty
     list gives the empty text.
     """
-    spellings, separator = _read_spellings(Path(tokenizer_path).read_text("utf-8"))
+    spellings = _read_spellings(Path(tokenizer_path).read_text("utf-8"))
     shared = rows.sparkSession.sparkContext.broadcast(spellings)
     packed = rows.select(column(token_ids)).dtypes[0][1] == "binary"
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[list]:
-        vocabulary = shared.value
-        for batch in batches:
-            ids, offsets = _unpacked(batch) if packed else _flattened(batch)
-            # The vocabulary ends in a null, which stands for every id beyond it.
-            tokens = vocabulary.take(np.minimum(ids, len(vocabulary) - 1))
-            if tokens.null_count:
-                offsets = offsets_of(np.asarray(tokens.is_valid()))[offsets]
-                tokens = tokens.drop_null()
-            yield [pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), separator)]
+        for ids, offsets in map(_unpacked if packed else _flattened, batches):
+            yield [_spelt(ids, offsets, *shared.value)]
 
     ids = column(token_ids) if packed else column(token_ids).cast("array<long>")
     decoded = add_columns(rows, ids, "decoded binary", decode_batches)
     return decoded.withColumn("decoded", text_of("decoded"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """``encode`` to packed ids and ``decode`` those, in one Python process per task and not two."""
+    definition = Path(tokenizer_path).read_text("utf-8")
+    model = docs.sparkSession.sparkContext.broadcast(tuple(_read_model(definition)))
+    spellings = docs.sparkSession.sparkContext.broadcast(_read_spellings(definition))
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[list]:
+        for ids, offsets in _encoded(batches, _Model(*model.value)):
+            decoded = _spelt(ids, offsets, *spellings.value)
+            yield [as_binary(ids, offsets), np.diff(offsets), decoded]
+
+    schema = "token_ids binary, n_tokens long, decoded binary"
+    coded = add_columns(docs, text_of(text), schema, there_and_back, TOKENIZER_BATCH_BYTES)
+    return coded.withColumn("decoded", text_of("decoded"))
+
+
 class _Model(NamedTuple):
     """What a task needs in order to encode."""
 
@@ -132,6 +132,27 @@ class _PieceEncoder:
         return pa.LargeListArray.from_arrays(id_offsets[word_offsets], ids)
 
 
+def _encoded(batches: Iterator[pa.Array], model: _Model) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each batch of texts, their ids end to end and each text's offset."""
+    ids_of = PieceMemo(_PieceEncoder(model))
+    for texts in batches:
+        parts, id_offsets = [np.zeros(0, np.int32)], np.zeros(len(texts) + 1, np.int64)
+        for pieces, offsets in cut_texts(texts, model.marks, TOKENIZER_BATCH_BYTES):
+            encoded = ids_of(pieces)
+            parts.append(encoded.values.to_numpy())
+            id_offsets += encoded.offsets.to_numpy()[offsets]
+        yield np.concatenate(parts, dtype="<i4"), id_offsets
+
+
+def _spelt(ids: np.ndarray, offsets: np.ndarray, spellings: pa.Array, separator: bytes) -> pa.Array:
+    """The bytes of each run of ids. The spellings end in a null, which stands for unknown ids."""
+    tokens = spellings.take(np.minimum(ids, len(spellings) - 1))
+    if tokens.null_count:
+        offsets = offsets_of(np.asarray(tokens.is_valid()))[offsets]
+        tokens = tokens.drop_null()
+    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), separator)
+
+
 def _merge_words(
     model: _Model, symbols: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ toxic), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url) a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.bpe import decode, encode
+from daybook.llm.bpe import round_trip
 from daybook.llm.embedding_dedup import near_duplicate_vectors
 from daybook.llm.minhash import near_duplicates
 from daybook.llm.mixing import Recipe, allot
@@ -61,7 +61,7 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     """Add packed ``token_ids``, ``n_tokens``, and digests of the ids and of their decoded text."""
     tokenizer = tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
-    return decode(encode(docs, tokenizer, packed=True), tokenizer).withColumns(digests)
+    return round_trip(docs, tokenizer).withColumns(digests)
 
 
 def bpe_round_trip(

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from daybook.llm import queries
-from daybook.llm.bpe import decode, encode
+from daybook.llm.bpe import decode, encode, round_trip
 from daybook.llm.pieces import tokenizer_file
 from tests.llm.support import (
     ODD_TEXTS,
@@ -57,8 +57,8 @@ def test_a_text_longer_than_a_batch_survives_a_packed_round_trip(spark):
     path, text = tokenizer_file(BYTE_LEVEL), (prose(random.Random(2), 2000) + " é\n") * 900
     assert len(text) > 9_000_000
     docs = documents(spark, ["before", text, "", "after"]).coalesce(1)
-    round_trip = decode(encode(docs, path, packed=True), path)
-    assert round_trip.where("decoded = text AND length(token_ids) = 4 * n_tokens").count() == 4
+    for coded in (decode(encode(docs, path, packed=True), path), round_trip(docs, path)):
+        assert coded.where("decoded = text AND length(token_ids) = 4 * n_tokens").count() == 4
 
 
 def test_missing_unknown_and_broken_ids_are_decoded_as_the_library_does(spark):

@@ -22,7 +22,8 @@ from daybook.llm.pii_spans import (
     certain_spans,
     span_features,
 )
-from daybook.llm.training import Calibration, fit_calibration
+from daybook.llm.training import Calibration, fit_calibration, lowest_draws
+from daybook.sources.workspace import freeze
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _KINDS = CERTAIN_KINDS + CANDIDATE_KINDS
@@ -57,7 +58,7 @@ def fit_span_model(
             yield [found, [[span_features(t, s) for s in spans] for t, spans in zip(texts, found)]]
 
     schema = f"candidates {_SPANS}, features array<array<double>>"
-    candidates = (
+    proposed = freeze(
         add_columns(marked.select("text", "spans"), text_of("text"), schema, propose)
         .select("text", "spans", F.inline(F.arrays_zip("candidates", "features")))
         .select(
@@ -66,10 +67,8 @@ def fit_span_model(
             "candidates.kind",
             F.array_contains("spans", F.col("candidates")).eqNullSafe(True).alias("label"),
         )
-        .orderBy("draw", "features", "label")
-        .limit(max_candidates)
-        .collect()
     )
+    candidates = lowest_draws(proposed, max_candidates, proposed.count()).collect()
     if not candidates:
         return SpanModel()
     draws, features, kinds, labels = map(np.array, zip(*candidates))

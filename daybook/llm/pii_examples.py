@@ -21,6 +21,8 @@ from daybook.llm.pii_spans import (
     Span,
     iban_remainder,
 )
+from daybook.llm.training import lowest_draws
+from daybook.sources.workspace import freeze
 
 # In a format, these signs stand for a random character, and "*" and "^" for a random word in lower
 # case or capitalised.
@@ -74,13 +76,12 @@ def planted_examples(docs: DataFrame, text: str = "text", examples: int = 4000)
         docs.select(column(text).cast("string").alias("text"))
         .select(F.xxhash64("text"), F.substring("text", middle, _EXCERPT_CHARACTERS))
         .toDF("draw", "text")
-        .orderBy("draw")
-        .limit(examples)
     )
-    uses = max(1, examples // max(1, docs.count()))
+    excerpts = freeze(lowest_draws(excerpts, examples, docs.count()))
+    uses = examples // max(1, excerpts.count())
     seeded = excerpts.select(
+        "draw",
         F.explode(F.sequence(F.lit(1), F.lit(uses))).alias("use"),
-        F.monotonically_increasing_id().alias("place"),
         text_of("text").alias("text"),
     )
 
@@ -89,7 +90,7 @@ def planted_examples(docs: DataFrame, text: str = "text", examples: int = 4000)
             yield list(zip(*map(_example, batch.to_pylist())))
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    planted = add_columns(seeded, F.concat_ws(" ", "use", "place", "text"), schema, plant)
+    planted = add_columns(seeded, F.concat_ws(" ", "use", "draw", "text"), schema, plant)
     return planted.select("text", "spans")
 
 

@@ -14,6 +14,17 @@ _RIDGE = 0.01
 _NEWTON_STEPS = 50
 
 
+def lowest_draws(df: DataFrame, limit: int, n_rows: int) -> DataFrame:
+    """Up to ``limit`` distinct rows with the lowest ``draw``, a 64-bit hash, out of ``n_rows``.
+
+    Draws that are too high to matter are filtered out first. Otherwise every partition would send
+    its own lowest rows to the one task that merges them.
+    """
+    highest = min(2**63 - 1, -(2**63) + 2**64 * (2 * limit + 100) // max(n_rows, 1))
+    likely = df.where(F.col("draw") <= highest).distinct()
+    return likely.orderBy("draw", *df.drop("draw").columns).limit(limit)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, id_column: str, text: str
 ) -> DataFrame:
@@ -32,11 +43,10 @@ def labelled_sample(
     )
     totals = dict(known.groupBy("label").count().collect())
     negatives, positives = (
-        known.where(F.col("label") == value)
-        .orderBy("draw", "id")
-        .limit(per_class)
-        .withColumn("weight", F.lit(max(1.0, totals.get(value, 0) / per_class)))
-        for value in (0, 1)
+        lowest_draws(known.where(F.col("label") == value), per_class, total).withColumn(
+            "weight", F.lit(max(1.0, total / per_class))
+        )
+        for value, total in [(0, totals.get(0, 0)), (1, totals.get(1, 0))]
     )
     texts = docs.select(column(id_column).alias("id"), column(text).alias("text"))
     drawn = texts.join(F.broadcast(negatives.union(positives)), "id")

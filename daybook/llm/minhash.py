@@ -4,9 +4,10 @@ Each of a few small collections of minhashes gives a document one half key, and
 keys is the key of a hash table (Andoni and Indyk, "E2LSH", 2005). So 24 collections of 3
 minhashes stand in for 276 bands of 6.
 
-Candidate pairs are never listed. Documents that resemble each other are given a common home, and
-homes are cut into blocks of bounded size. Blocks meet if their homes share a table key. The task
-that gets two blocks verifies their candidates on the full sets and reports one link per document.
+Candidate pairs are never listed. Documents that resemble each other are given a common home,
+neighbouring homes form a district, and districts are cut into blocks of bounded size. Blocks meet
+if their districts share a table key. The task that gets two blocks verifies their candidates on
+the full sets and reports one link per document.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.rows import record
 from daybook.llm.batches import add_columns, as_binary, flat_bytes, offsets_of
 from daybook.llm.frames import column, look_up, pack, text_of, unpack
 from daybook.llm.shingles import half_keys, shingle_sets
@@ -139,15 +141,15 @@ def _near_links(
     texts: DataFrame, originals: DataFrame, matching: Matching, stage: _Stage
 ) -> DataFrame:
     """Links that connect every verified pair of different sets."""
-    placed = _in_blocks(stage(_suspects(originals, matching, stage)), stage)
-    crowds = placed.where(F.col("blocks") > _CROWD_BLOCKS)
+    placed = _weighed(_suspects(originals, matching, stage), stage)
+    crowds = placed.where(F.col("weight") > _CROWD_BLOCKS)
     if crowds.isEmpty():
         return _verify(texts, stage(_visits(placed, stage)), matching)
 
     # Verifying a crowd block by block unites most of it in linear time. Its united part then
     # moves to a home of its own, whose blocks need not meet each other.
     crowd_links = stage(_verify(texts, stage(_scouting(crowds)), matching))
-    placed = _in_blocks(stage(_rehomed(placed, crowd_links, stage)), stage)
+    placed = _weighed(_rehomed(placed, crowd_links, stage), stage)
     return crowd_links.union(_verify(texts, stage(_visits(placed, stage)), matching))
 
 
@@ -179,11 +181,15 @@ def _suspects(originals: DataFrame, matching: Matching, stage: _Stage) -> DataFr
     )
 
 
-def _in_blocks(homes: DataFrame, stage: _Stage) -> DataFrame:
-    """Add how many ``blocks`` each document's home needs, and the ``number`` of its own."""
-    sizes = stage(homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks")))
-    sized = spread_join(homes, sizes, ["home"], "inner", left_id="id")
-    return stage(sized.withColumn("number", F.pmod(F.xxhash64("id"), F.col("blocks"))))
+def _weighed(homes: DataFrame, stage: _Stage) -> DataFrame:
+    """Add the ``weight`` of each document's home: how many blocks its documents fill."""
+    homes = stage(homes)
+    weights = stage(homes.groupBy("home").agg(F.sum("load").alias("weight")))
+    return stage(spread_join(homes, weights, ["home"], "inner", left_id="id"))
+
+
+def _block_number(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
 
 
 def _visit(host: Column, guest: Column) -> list[Column]:
@@ -194,6 +200,7 @@ def _visit(host: Column, guest: Column) -> list[Column]:
 
 def _scouting(crowds: DataFrame) -> DataFrame:
     """Every block of a crowd meets alone, with a few scouts that connect it to the others."""
+    crowds = crowds.withColumn("number", _block_number(F.ceil("weight")))
     turn = F.row_number().over(Window.partitionBy("home", "number").orderBy(F.hash("id"), "id"))
     crowds = crowds.withColumn("is_scout", turn <= _SCOUTS)
     parent = F.when(F.col("is_scout"), F.floor(F.col("number") / _SCOUT_TREE_WIDTH))
@@ -212,8 +219,8 @@ def _rehomed(placed: DataFrame, links: DataFrame, stage: _Stage) -> DataFrame:
     return joined.withColumns({"home": home, "is_united": is_united}).drop("root")
 
 
-def _visits(placed: DataFrame, stage: _Stage) -> DataFrame:
-    """Send each document to the blocks of every home that shares a table key with its own.
+def _neighbours(placed: DataFrame, stage: _Stage) -> DataFrame:
+    """Each home beside every ``host``, itself included, with which it has a pair to verify.
 
     The hash tables are counted per home before they are shuffled, so a bucket takes a row for each
     of its homes, however many documents it holds.
@@ -221,20 +228,43 @@ def _visits(placed: DataFrame, stage: _Stage) -> DataFrame:
     buckets = stage(
         placed.select("*", F.posexplode("halves").alias("position", "second"))
         .withColumn("first", F.explode(F.slice("halves", 1, F.col("position"))))
-        .groupBy(F.xxhash64("first", "second").alias("key"), "home", "blocks", "is_united")
+        .groupBy(F.xxhash64("first", "second").alias("key"), "home", "weight", "is_united")
         .agg((~F.col("is_united") & (F.count("*") > 1)).alias("meets_itself"))
     )
-    hosts = buckets.select("key", F.col("home").alias("host"), F.col("blocks").alias("host_blocks"))
-    neighbours = stage(
-        buckets.join(hosts, "key")
-        .where("meets_itself or host != home")
-        .select("home", "host", "host_blocks")
+    hosts = buckets.select("key", F.col("home").alias("host"), F.col("weight").alias("host_weight"))
+    pairs = buckets.join(hosts, "key").where("meets_itself or host != home")
+    return stage(pairs.drop("key", "meets_itself").distinct())
+
+
+def _districts(neighbours: DataFrame, stage: _Stage) -> DataFrame:
+    """Gather homes around their heaviest neighbour, and say how many ``blocks`` that makes.
+
+    A large home has many small neighbours, and would otherwise be sent to each of them.
+    """
+    own, other = record(weight="weight", home="home"), record(weight="host_weight", home="host")
+    heaviest = F.max(F.greatest(own, other))["home"]
+    district = F.when(F.col("is_united"), F.col("home")).otherwise(F.xxhash64(heaviest))
+    homes = neighbours.groupBy("home", "weight", "is_united").agg(district.alias("district"))
+    sizes = homes.groupBy("district").agg(F.ceil(F.sum("weight")).alias("blocks"))
+    return stage(homes.join(sizes, "district").select("home", "district", "blocks"))
+
+
+def _visits(placed: DataFrame, stage: _Stage) -> DataFrame:
+    """Send each document to the blocks of every district that shares a table key with its own."""
+    neighbours = _neighbours(placed, stage)
+    districts = _districts(neighbours, stage)
+    adjacent = stage(
+        neighbours.join(districts, "home")
+        .join(districts.toDF("host", "host_district", "host_blocks"), "host")
+        .select("district", "host_district", "host_blocks")
         .distinct()
     )
+    residents = spread_join(placed.select("id", "home"), districts, ["home"], "inner", left_id="id")
+    own_block = F.xxhash64("district", _block_number(F.col("blocks")))
     return (
-        spread_join(placed.drop("halves"), neighbours, ["home"], "inner", left_id="id")
+        spread_join(residents, adjacent, ["district"], "inner", left_id="id")
         .withColumn("host_number", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
-        .select(*_visit(F.xxhash64("host", "host_number"), F.xxhash64("home", "number")))
+        .select(*_visit(F.xxhash64("host_district", "host_number"), own_block))
     )
 
 

@@ -80,15 +80,29 @@ def test_small_blocks_and_shuffled_joins_lose_no_link(spark, as_at_scale, monkey
     assert bag(found) == bag(brute_force(texts))
 
 
-def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
-    chance, meetings, verify = random.Random(2), [], minhash._verify
+@pytest.fixture
+def meetings(monkeypatch):
+    """A list that collects how many documents each verifying task gets."""
+    sizes, verify = [], minhash._verify
 
     def counting(texts, visits, matching):
-        meetings.extend(size for _, size in visits.groupBy("meeting").count().collect())
+        sizes.extend(size for _, size in visits.groupBy("meeting").count().collect())
         return verify(texts, visits, matching)
 
     monkeypatch.setattr(minhash, "_verify", counting)
+    return sizes
+
+
+def test_a_loose_crowd_is_not_sent_to_each_of_its_outliers(spark, meetings):
+    chance = random.Random(3)
     template = prose(chance, 150)
+    variants = [edited(chance, template, chance.randrange(1, 16)) for _ in range(2000)]
+    near_duplicates(documents(spark, variants))
+    assert sum(meetings) < 4 * 2000
+
+
+def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, meetings):
+    template = prose(random.Random(2), 150)
     docs = documents(spark, [f"{template} copy {number}" for number in range(4000)])
     found = near_duplicates(docs, matching=Matching(block_documents=100))
     assert bag(found.select("component_id")) == {(0,): 4000}

@@ -204,8 +204,9 @@ def equal_fees(tmp_path, payers, days):
         [["Kings College"], ["Rowing", "Chess", "Choir", "Rugby"]],
         [["The Old Kings College Graduate"], ["Rowing", "Chess", "Choir", "Rugby"]],
         [["Ash", "Elm"], ["Road", "Lane"], ["Hire", "Print"]],
+        [["Kings College"], ["Rowing Club", "Rowing", ""]],
     ],
-    ids=["last word", "sixth word", "no single word"],
+    ids=["last word", "sixth word", "no single word", "names within names"],
 )
 def test_payers_of_one_fee_are_told_apart_by_their_whole_names(spark, tmp_path, parts):
     payers = [" ".join(name) for name in itertools.product(*parts)]

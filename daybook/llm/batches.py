@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
 
+# Spark's default lets a task hold several copies of 64 MB outside the heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 
 def add_columns(
     df: DataFrame,
@@ -23,8 +26,11 @@ def add_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` yields for each batch of ``source``.
 
-    ``compute`` is called once per task. Only the source column travels to Python.
+    ``compute`` is called once per task. Only the source column travels to Python. Unless the
+    session sets the size of Arrow transfers itself, it is given a small one.
     """
+    if df.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        df.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -32,6 +38,9 @@ def add_columns(
         for columns in compute(by_bytes(batches, batch_bytes)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow_fields)]
             yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        # The Python process outlives the task, and would keep all the memory it has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # The function is deterministic. The flag keeps Spark from copying the call into every use.
     call = F.arrow_udf(run, fields).asNondeterministic()(source)

@@ -96,25 +96,16 @@ def term_bills(entries: DataFrame, pattern: str = TERM_BILL_PATTERN) -> DataFram
 def bill_dates(bills: DataFrame, lines: DataFrame) -> DataFrame:
     """The different days on which there was a term bill: the ``provisional_date`` of any pair.
 
-    Bills and lines are not paired for this. Each side is reduced to its days per bank id, which
-    the calendar bounds, and the bills' own days count where the lines leave a date open.
+    Bills and lines are not paired for this. The bills are reduced to one row per bank id and the
+    lines to one per id and day. The bills' own days count where a line gives no date.
     """
-    days = F.concat("bank_days", F.when(F.col("is_open"), F.col("own_days")).otherwise(F.array()))
-    return _days_per_bank_id(bills, lines).select(F.explode(days).alias("bill_date")).distinct()
+    days = F.when(F.isnull("txn_date"), F.col("own_days")).otherwise(F.array("txn_date"))
+    return _lines_of_bills(bills, lines).select(F.explode(days).alias("bill_date")).distinct()
 
 
-def _days_per_bank_id(bills: DataFrame, lines: DataFrame) -> DataFrame:
-    booked = bills.select("bank_id", "processed").distinct()
-    banked = lines.select("bank_id", "txn_date").distinct().join(booked, "bank_id", "semi")
-    return (
-        stack([booked, banked.withColumn("is_undated", F.isnull("txn_date"))])
-        .groupBy("bank_id")
-        .agg(
-            F.collect_set("processed").alias("own_days"),
-            F.collect_set("txn_date").alias("bank_days"),
-            F.coalesce(F.max("is_undated"), F.lit(True)).alias("is_open"),
-        )
-    )
+def _lines_of_bills(bills: DataFrame, lines: DataFrame) -> DataFrame:
+    per_id = bills.groupBy("bank_id").agg(F.collect_set("processed").alias("own_days"))
+    return spread_join(per_id, lines.select("bank_id", "txn_date").distinct(), ["bank_id"])
 
 
 def assign_next_bill(entries: DataFrame, dates: DataFrame) -> DataFrame:
@@ -145,18 +136,17 @@ def charged_to_bills(entries: DataFrame, dates: DataFrame) -> DataFrame:
 def prepare_transfers(
     entries: DataFrame,
     lines: DataFrame,
+    dates: DataFrame,
     keep_bank_date: bool = False,
-    pattern: str = TERM_BILL_PATTERN,
     counts: DataFrame | None = None,
 ) -> DataFrame:
     """The two-date ledger, one row per entry and statement line, and that line's own figures.
 
-    An entry put on the college account is transferred with the next term bill, and one without
-    a payment method never. Any other is transferred when it was processed, or, with
+    An entry put on the college account is transferred on the next of the bill ``dates``, and one
+    without a payment method never. Any other is transferred when it was processed, or, with
     ``keep_bank_date``, when the bank says so. ``counts`` is as for ``join_bank_lines``.
     """
     # Bills come first, so that a filter on the transfer date can act before the shuffle.
-    dates = bill_dates(term_bills(entries, pattern), lines)
     billed = assign_next_bill(incurred_date(entries), dates)
     counts = key_counts(entries, lines, ["bank_id"]) if counts is None else counts
     joined = transfer_date(join_bank_lines(billed, lines, counts))
@@ -270,8 +260,10 @@ def reconcile_term_bills(
     """
     entries, lines = prepare_entries(cash_book), unsigned_lines(statement)
     bills = term_bills(entries, pattern)
-    per_id = _days_per_bank_id(bills, lines).select(
-        "bank_id", "is_open", F.array_max("bank_days").alias("banked")
+    per_id = (
+        _lines_of_bills(bills, lines)
+        .groupBy("bank_id")
+        .agg(F.max(F.isnull("txn_date")).alias("is_open"), F.max("txn_date").alias("banked"))
     )
     last_day = F.greatest("banked", F.when(F.col("is_open"), F.col("processed")))
     billed = spread_join(bills, per_id, ["bank_id"], left_id="entry_id", nulls_match=True).select(

@@ -1,8 +1,10 @@
 """Closing a fiscal year: the whole run, several years at once, or one report at a time."""
 
 import logging
+import operator
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from daybook.accounts import annual_reports, balances, journal, listings, schedules, trends
 from daybook.accounts.ledger import condensed_ledger, period_ledger, prepare_ledger
 from daybook.accounts.reconciliation import reconcile
+from daybook.concurrency import for_each
 from daybook.operators.calendars import day_calendar, listed_dates, month_calendar
 from daybook.operators.totals import stack
 from daybook.period import Period
@@ -43,8 +46,12 @@ def annual_accounts_run(
     """
     folder = output_folder(spark, output_dir, "annual-accounts")
     with staging(spark) as stage:
-        ledger, bank = _reconciled_books(spark, data_dir, stage, folder)
-        reports = annual_reports.draw_up(ledger, bank, period, cutoff or period.history_cutoff)
+        ledger, bank = _staged_books(spark, data_dir, stage)
+        steps = [
+            partial(annual_reports.draw_up, ledger, bank, period, cutoff or period.history_cutoff),
+            partial(_report_differences, ledger, bank, folder),
+        ]
+        reports, _ = for_each(spark, operator.call, steps)
         return publish_reports(spark, reports, folder)
 
 
@@ -65,7 +72,8 @@ def annual_accounts_backfill(
     years = {year: folders.child(root, str(year)) for year in range(first_year, last_year + 1)}
     if unfinished := [year for year in years if not is_complete(spark, years[year])]:
         with staging(spark) as stage:
-            ledger, bank = _reconciled_books(spark, data_dir, stage, root)
+            ledger, bank = _staged_books(spark, data_dir, stage)
+            _report_differences(ledger, bank, root)
             for year in unfinished:
                 period = Period.fiscal_year(year)
                 reports = annual_reports.draw_up(ledger, bank, period, period.history_cutoff)
@@ -223,19 +231,21 @@ def schedule_omissions(
     return schedules.omissions(ledger, period, cutoff or period.history_cutoff)
 
 
-def _reconciled_books(
-    spark: SparkSession, data_dir: str, stage: Callable[[DataFrame], DataFrame], folder: str
+def _staged_books(
+    spark: SparkSession, data_dir: str, stage: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """Stage the ledger and the typed statement, and report where they disagree."""
+    """The ledger and the typed statement. Each sheet is parsed once."""
     require_columns(spark, data_dir, BOOKS)
     cash_book, bank = cash_book_and_bank(spark, data_dir)
     bank = stage(bank)
-    ledger = stage(prepare_ledger(cash_book, bank))
-    checks = folders.child(folder, "checks")
+    return stage(prepare_ledger(cash_book, bank)), bank
+
+
+def _report_differences(ledger: DataFrame, bank: DataFrame, folder: str) -> None:
+    spark, checks = ledger.sparkSession, folders.child(folder, "checks")
     [check] = write_reports(spark, {"bank_reconciliation": Report(reconcile(ledger, bank))}, checks)
     if check["row_count"]:
         log.warning("%d bank ids do not reconcile; see %s", check["row_count"], checks)
-    return ledger, bank
 
 
 def _positions(spark: SparkSession, data_dir: str, dates: DataFrame) -> DataFrame:

@@ -35,19 +35,17 @@ def full_accounting_run(
     cash_book, statement = read_books(spark, data_dir)
     typed = [
         two_date.unsigned_entries(over_all_cores(cash_book, "entry_id")),
-        two_date.unsigned_statement(over_all_cores(statement, "bank_order")),
+        two_date.unsigned_statement(statement),
     ]
     # The sheets are parsed once, their bank ids counted once, and their rows paired once.
     with staging(spark) as stage:
         entries, lines = for_each(spark, stage, typed)
-        per_id = stage(two_date.per_bank_id(entries, lines))
+        linked = with_key(lines, "bank_id")
+        dates = two_date.bill_dates(two_date.term_bills(entries, patterns.term_bill), linked)
+        per_id, dates = for_each(spark, stage, [two_date.per_bank_id(entries, lines), dates])
         unshared = reconciliation.unshared_bank_ids(per_id, strict)
         repeated = reconciliation.rows_sharing_bank_ids(entries, lines, per_id)
-        transfers = stage(
-            two_date.prepare_transfers(
-                entries, with_key(lines, "bank_id"), pattern=patterns.term_bill, counts=per_id
-            )
-        )
+        transfers = stage(two_date.prepare_transfers(entries, linked, dates, counts=per_id))
         reports = {
             "transfer_ledger": Report(transfers.select(*two_date.TRANSFER_COLUMNS), "amount"),
             "bank_id_set_check": Report(unshared),
@@ -115,7 +113,8 @@ def transfer_ledger(
 ) -> DataFrame:
     """When each entry was incurred and when its money was transferred."""
     entries, lines = _unsigned_books(spark, data_dir)
-    transfers = two_date.prepare_transfers(entries, lines, keep_bank_date, patterns.term_bill)
+    dates = two_date.bill_dates(two_date.term_bills(entries, patterns.term_bill), lines)
+    transfers = two_date.prepare_transfers(entries, lines, dates, keep_bank_date)
     return transfers.select(*two_date.TRANSFER_COLUMNS)
 
 

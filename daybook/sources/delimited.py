@@ -46,18 +46,15 @@ def write_spread_tsv(
     """
     options = {**_LOSSLESS_TEXT, "sep": "\t", "nullValue": ""}
     leading = [name for name in df.columns if name not in (key, value)]
-    listed = F.from_json(F.lit(json.dumps(headings)), "array<string>")
-    positions = df.sparkSession.range(1).select(F.posexplode(listed).alias("_position", key))
-    # The positions take no more room than the header, which every task has to write anyway.
-    placed = df.join(F.broadcast(positions), key, "left")
+    position = F.array_position(F.from_json(F.lit(json.dumps(headings)), "array<string>"), df[key])
     line = F.concat_ws(
         "",
         F.to_csv(F.struct(*leading), options),
-        F.repeat(F.lit("\t"), F.col("_position") + 1),
+        F.repeat(F.lit("\t"), position.cast("int")),
         F.col(value).cast("string"),
-        F.repeat(F.lit("\t"), len(headings) - 1 - F.col("_position")),
+        F.repeat(F.lit("\t"), len(headings) - position.cast("int")),
     )
-    _write_lines(placed, line, [*leading, *headings], str(path), "\t")
+    _write_lines(df, line, [*leading, *headings], str(path), "\t")
 
 
 def _write_delimited(df: DataFrame, path: str, options: dict[str, str]) -> None:

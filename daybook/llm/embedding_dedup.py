@@ -17,7 +17,7 @@ from daybook.operators.skew import shuffle_partitions
 from daybook.sources.workspace import freeze, staging
 
 # A wider beam costs more than comparing with every node of a shard.
-_WIDEST_BEAM = 512
+_WIDEST_BEAM = 128
 
 
 class Search(NamedTuple):

@@ -14,7 +14,7 @@ import numpy as np
 
 from daybook.llm.batches import positions_within
 
-DEGREE = 12
+DEGREE = 16
 
 _BUILD_BEAM = 32
 _BATCH = 512

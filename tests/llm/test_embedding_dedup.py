@@ -77,7 +77,7 @@ def test_the_audit_widens_a_beam_that_is_too_narrow():
 
     beam = audited_beam(points, layers, points, 0.93, Search(first_beam=1))
     assert recall(1) < 0.9 and 1 < beam <= 128 and recall(beam) >= 0.97
-    unreachable = Search(first_beam=512, audit_queries=5, target_recall=1.1)
+    unreachable = Search(first_beam=128, audit_queries=5, target_recall=1.1)
     assert recall(audited_beam(points, layers, points, 0.93, unreachable)) == 1
 
 

@@ -40,7 +40,7 @@ def top_inner_products(
     Components are first quantised to ``floor(scale * x)``, and the search is exact for those.
     Returns ``query_id``, ``rank`` (from 1), the row's id and ``score``. Ties go to the smaller id,
     and a query gets fewer results if there are fewer rows. A task takes one block of rows and one
-    block of queries, and passes on ``k`` rows per query.
+    block of queries, and passes on ``k`` rows per query. A repeated row is indexed once.
 
     Rows and queries take no part if their id is null, if their vector is null or has a null or
     non-finite component, or if its quantised length exceeds 3e9, where scores could overflow. A
@@ -50,13 +50,13 @@ def top_inner_products(
     """
     row_blocks = max(1, math.ceil(rows.count() / block_rows))
     query_blocks = max(1, math.ceil(queries.count() / block_queries))
-    candidates = _quantised(rows, scale, id_column, vector)
+    candidates = _quantised(rows, scale, id_column, vector).groupBy("id", "values").count()
     asked = _quantised(queries, scale, id_column, vector)
     asked = asked.groupBy("id").agg(F.min("values").alias("values"))
 
     blocks = {"row_block": row_blocks, "query_block": query_blocks}
     tiles = _dealt(candidates, blocks, "row_block")
-    tiles = tiles.unionByName(_dealt(asked, blocks, "query_block"))
+    tiles = tiles.unionByName(_dealt(asked, blocks, "query_block"), allowMissingColumns=True)
     id_type = dict(tiles.dtypes)["id"]
 
     def search(tile: pa.Table) -> pa.Table:
@@ -65,11 +65,14 @@ def top_inner_products(
     best_of_tiles = (
         tiles.repartition(shuffle_partitions(rows.sparkSession), *blocks)
         .groupBy(*blocks)
-        .applyInArrow(search, f"query_id {id_type}, id {id_type}, score long")
+        .applyInArrow(search, f"query_id {id_type}, id {id_type}, score long, count long")
     )
+    # No query has room for more than k repeats of a row.
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = best_of_tiles.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    ranked = best_of_tiles.withColumn("repeat", repeats).withColumn("rank", rank)
+    best = ranked.where(F.col("rank") <= k)
+    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
 def _quantised(df: DataFrame, scale: float, id_column: str, vector: str) -> DataFrame:
@@ -111,8 +114,8 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
             query, row = batch[query], rows[row]
             found.append([query, row, np.einsum("ij,ij->i", values[query], values[row])])
     query, row, score = np.hstack(found)
-    ids = tile["id"]
-    return pa.table({"query_id": ids.take(query), "id": ids.take(row), "score": score})
+    columns = [tile["id"].take(query), tile["id"].take(row), score, tile["count"].take(row)]
+    return pa.table(columns, ["query_id", "id", "score", "count"])
 
 
 def _to_bitmaps(bits: np.ndarray) -> np.ndarray:

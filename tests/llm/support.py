@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -66,6 +66,17 @@ def assert_keeps_clashing_columns(result: DataFrame, *replaced: str) -> None:
     assert {name for name in CLASHING if row[name] != "mine"} == set(replaced)
 
 
+def refusing_large_groups(task: Callable, most_rows: int) -> Callable:
+    """The function that handles one group, made to fail if it gets more than so many rows."""
+
+    def guarded(group: pa.Table, *arguments):
+        if len(group) > most_rows:
+            raise AssertionError(f"One group holds {len(group)} rows")
+        return task(group, *arguments)
+
+    return guarded
+
+
 def in_order(result: DataFrame, name: str) -> list:
     """A column's values in the order of ``doc_id``."""
     return [row[1] for row in sorted(result.select("doc_id", name).collect(), key=lambda r: r[0])]

@@ -5,9 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from daybook.llm import queries, sql
+from daybook.llm import queries, sql, top_k
 from daybook.llm.top_k import top_inner_products
-from tests.llm.support import assert_matches_brute_force, vectors, with_clashing_columns
+from tests.llm.support import (
+    assert_matches_brute_force,
+    refusing_large_groups,
+    vectors,
+    with_clashing_columns,
+)
 from tests.support import bag, sample_data
 
 
@@ -40,6 +45,15 @@ def test_odd_vectors_and_repeated_rows(spark):
     assert bag(top_inner_products(table, table, 20)) == bag(brute_force(usable, range(1, 6), 20))
 
 
+def test_a_row_repeated_many_times_does_not_swell_its_block(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_search_tile", refusing_large_groups(top_k._search_tile, 200))
+    points = np.random.default_rng(1).standard_normal((600, 4))
+    rows = [(number, point, 0) for number, point in enumerate(points)] + [(7, points[7], 0)] * 900
+    table = vectors(spark, rows)
+    found = top_inner_products(table, table.where("vec_id < 40"), 60, block_rows=100)
+    assert bag(found) == bag(brute_force(rows, range(40), 60))
+
+
 def test_nothing_is_found_without_other_rows(spark):
     one, none = vectors(spark, [(1, [1.0], 0)]), vectors(spark, [])
     for rows, asked in [(one, one), (none, one), (one, none)]:

@@ -72,23 +72,28 @@ def near_duplicates(
     empty, and other columns are ignored.
     """
     texts = docs.select(column(id_column).alias("id"), column(text).alias("text"))
+    # Ids may repeat, so work is dealt out by a tag of id and text.
+    texts = texts.withColumn("tag", F.xxhash64("id", "text"))
     with staging(docs.sparkSession) as stage:
         sketches = stage(_sketched(texts, matching, with_sets=False))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         # Documents with equal sets are linked to the first of them, which alone goes further.
+        first = F.min(F.struct("id", "tag", "n_shingles", "halves"))
         originals = stage(
             linkable.groupBy("digest")
-            .agg(F.min("id"), F.count("*"), F.first("n_shingles"), F.first("halves"))
-            .toDF("digest", "id", "copies", "n_shingles", "halves")
+            .agg(first.alias("first"), F.count("*").alias("copies"))
+            .select("digest", "copies", "first.*")
         )
         copied = stage(originals.where("copies > 1").select("digest", F.col("id").alias("target")))
-        copies = linkable.select(F.col("id").alias("node"), "digest")
+        rows = stage(linkable.groupBy("id", "tag", "digest").count())
+        copies = rows.select(F.col("id").alias("node"), "digest")
         links = spread_join(copies, copied, ["digest"], "inner", left_id="node").drop("digest")
+        texts = _without_repeats(texts, rows.where("count > 1").select("tag"))
         links = links.union(_near_links(texts, originals, matching, stage))
 
-        sizes = sketches.select("id", "n_shingles")
+        sizes = sketches.select("id", "tag", "n_shingles")
         return freeze(
-            with_group(sizes, "id", links, "component_id", "n_shingles").select(
+            with_group(sizes, "id", links, "component_id", "tag").select(
                 F.col("id").alias(id_column),
                 "n_shingles",
                 "component_id",
@@ -137,6 +142,14 @@ def _sketched(texts: DataFrame, matching: Matching, with_sets: bool) -> DataFram
     return add_columns(texts, text_of("text"), schema, sketch).drop("text")
 
 
+def _without_repeats(texts: DataFrame, repeated_tags: DataFrame) -> DataFrame:
+    """Every text once per id. Only rows that are known to repeat are grouped for that."""
+    if repeated_tags.isEmpty():
+        return texts
+    repeated = look_up(texts, repeated_tags, ["tag"], "semi", None)
+    return look_up(texts, repeated_tags, ["tag"], "anti", None).unionByName(repeated.distinct())
+
+
 def _near_links(
     texts: DataFrame, originals: DataFrame, matching: Matching, stage: _Stage
 ) -> DataFrame:
@@ -161,18 +174,19 @@ def _suspects(originals: DataFrame, matching: Matching, stage: _Stage) -> DataFr
     document's home is its second-smallest anchor: one half key may be shared by chance or through
     a common passage. Homes only steer the packing, so that near copies tend to share a block.
     """
-    halves = originals.select("id", "n_shingles", F.explode("halves").alias("half"))
+    halves = originals.select("id", "tag", "n_shingles", F.explode("halves").alias("half"))
     holders = halves.groupBy("half").agg(F.min("id").alias("anchor"), F.count("*").alias("size"))
     shared = stage(holders.where("size > 1").drop("size"))
     share_of_block = F.col("n_shingles") / matching.block_shingles
     load = F.least(F.greatest(share_of_block, F.lit(1 / matching.block_documents)), F.lit(1.0))
     return (
-        spread_join(halves, shared, ["half"], "inner", left_id="id")
-        .groupBy("id", "n_shingles")
+        spread_join(halves, shared, ["half"], "inner", left_id="tag")
+        .groupBy("id", "tag", "n_shingles")
         .agg(F.sort_array(F.collect_set(F.struct("anchor", "half"))).alias("shared"))
         .where(F.size("shared") > 1)
         .select(
             "id",
+            "tag",
             F.sort_array("shared.half").alias("halves"),
             F.xxhash64(F.col("shared.anchor")[1]).alias("home"),
             load.alias("load"),
@@ -185,23 +199,23 @@ def _weighed(homes: DataFrame, stage: _Stage) -> DataFrame:
     """Add the ``weight`` of each document's home: how many blocks its documents fill."""
     homes = stage(homes)
     weights = stage(homes.groupBy("home").agg(F.sum("load").alias("weight")))
-    return stage(spread_join(homes, weights, ["home"], "inner", left_id="id"))
+    return stage(spread_join(homes, weights, ["home"], "inner", left_id="tag"))
 
 
 def _block_number(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("id"), blocks)
+    return F.pmod("tag", blocks)
 
 
 def _visit(host: Column, guest: Column) -> list[Column]:
-    """A document's id, the ``meeting`` of two blocks that it attends, and its ``side`` there."""
+    """A document's tag, the ``meeting`` of two blocks that it attends, and its ``side`` there."""
     meeting = F.xxhash64(F.least(host, guest), F.greatest(host, guest))
-    return [F.col("id"), meeting.alias("meeting"), guest.alias("side")]
+    return [F.col("tag"), meeting.alias("meeting"), guest.alias("side")]
 
 
 def _scouting(crowds: DataFrame) -> DataFrame:
     """Every block of a crowd meets alone, with a few scouts that connect it to the others."""
     crowds = crowds.withColumn("number", _block_number(F.ceil("weight")))
-    turn = F.row_number().over(Window.partitionBy("home", "number").orderBy(F.hash("id"), "id"))
+    turn = F.row_number().over(Window.partitionBy("home", "number").orderBy("tag"))
     crowds = crowds.withColumn("is_scout", turn <= _SCOUTS)
     parent = F.when(F.col("is_scout"), F.floor(F.col("number") / _SCOUT_TREE_WIDTH))
     numbers = F.array_distinct(F.array_compact(F.array("number", parent)))
@@ -211,11 +225,11 @@ def _scouting(crowds: DataFrame) -> DataFrame:
 
 def _rehomed(placed: DataFrame, links: DataFrame, stage: _Stage) -> DataFrame:
     """Give each linked group that fills a block a home of its own."""
-    grouped = with_group(placed.select("id", "halves", "home", "load"), "id", links, "root", "load")
+    grouped = with_group(placed.drop("is_united", "weight"), "id", links, "root", "tag")
     large = grouped.groupBy("root").agg((F.sum("load") >= 1).alias("is_united")).where("is_united")
     is_united = F.col("is_united").isNotNull()
     home = F.when(is_united, F.xxhash64("root", "is_united")).otherwise(F.col("home"))
-    joined = spread_join(grouped, stage(large), ["root"], left_id="id")
+    joined = spread_join(grouped, stage(large), ["root"], left_id="tag")
     return joined.withColumns({"home": home, "is_united": is_united}).drop("root")
 
 
@@ -259,10 +273,11 @@ def _visits(placed: DataFrame, stage: _Stage) -> DataFrame:
         .select("district", "host_district", "host_blocks")
         .distinct()
     )
-    residents = spread_join(placed.select("id", "home"), districts, ["home"], "inner", left_id="id")
+    homes = placed.select("tag", "home")
+    residents = spread_join(homes, districts, ["home"], "inner", left_id="tag")
     own_block = F.xxhash64("district", _block_number(F.col("blocks")))
     return (
-        spread_join(residents, adjacent, ["district"], "inner", left_id="id")
+        spread_join(residents, adjacent, ["district"], "inner", left_id="tag")
         .withColumn("host_number", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
         .select(*_visit(F.xxhash64("host_district", "host_number"), own_block))
     )
@@ -270,7 +285,7 @@ def _visits(placed: DataFrame, stage: _Stage) -> DataFrame:
 
 def _verify(texts: DataFrame, visits: DataFrame, matching: Matching) -> DataFrame:
     """Shingle the visiting documents again, bring them to their meetings, and link them there."""
-    visitors = look_up(texts, visits.select("id"), ["id"], "semi", "text")
+    visitors = look_up(texts.dropna(subset="id"), visits.select("tag"), ["tag"], "semi", None)
     sets = _sketched(visitors, matching, with_sets=True)
     id_type = dict(texts.dtypes)["id"]
 
@@ -278,7 +293,7 @@ def _verify(texts: DataFrame, visits: DataFrame, matching: Matching) -> DataFram
         return _link_meeting(meeting, matching.percent)
 
     return (
-        look_up(sets, visits, ["id"], "inner", None)
+        look_up(sets, visits, ["tag"], "inner", None)
         .groupBy("meeting")
         .applyInArrow(hold, f"node {id_type}, target {id_type}")
     )

@@ -18,6 +18,7 @@ from tests.llm.support import (
     assert_matches_brute_force,
     documents,
     prose,
+    refusing_large_groups,
     smallest_reachable,
     with_clashing_columns,
     words_of,
@@ -109,6 +110,17 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, meetings):
     assert sum(meetings) < 2 * 4000 and max(meetings) < 300
 
 
+def test_rows_that_share_one_id_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_link_meeting", refusing_large_groups(minhash._link_meeting, 200))
+    repeated, varied = (prose(random.Random(seed), 150) for seed in (4, 5))
+    rows = [(1, f"{repeated} end"), *[(5, repeated)] * 400, (9, varied)]
+    rows += [(7, f"{varied} copy {number}") for number in range(300)]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    found = near_duplicates(docs, matching=Matching(block_documents=50))
+    expected = {(1, 1): 1, (5, 1): 400, (7, 7): 300, (9, 7): 1}
+    assert bag(found.select("doc_id", "component_id")) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "a b"), (3, "A B"), (3, "A B"), (None, "a b"), (7, None), (8, None), (9, "c")]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))

@@ -20,7 +20,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from daybook.llm.batches import add_columns, as_binary, flat_bytes, offsets_of
 from daybook.llm.frames import column, text_of
-from daybook.llm.pieces import TOKENIZER_BATCH_BYTES, PieceMemo, cut_texts, safe_marks
+from daybook.llm.pieces import PieceMemo, cut_texts, safe_marks
+
+# A task's working memory is about ten times these two together. Results depend on neither.
+_BATCH_BYTES = 2 << 20
+_MEMO_BYTES = 8 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -49,7 +53,7 @@ def encode(
                 yield [pa.LargeListArray.from_arrays(offsets, ids), np.diff(offsets)]
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return add_columns(docs, text_of(text), schema, encode_batches, TOKENIZER_BATCH_BYTES)
+    return add_columns(docs, text_of(text), schema, encode_batches, _BATCH_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -84,7 +88,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
             yield [as_binary(ids, offsets), np.diff(offsets), decoded]
 
     schema = "token_ids binary, n_tokens long, decoded binary"
-    coded = add_columns(docs, text_of(text), schema, there_and_back, TOKENIZER_BATCH_BYTES)
+    coded = add_columns(docs, text_of(text), schema, there_and_back, _BATCH_BYTES)
     return coded.withColumn("decoded", text_of("decoded"))
 
 
@@ -134,10 +138,10 @@ class _PieceEncoder:
 
 def _encoded(batches: Iterator[pa.Array], model: _Model) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each batch of texts, their ids end to end and each text's offset."""
-    ids_of = PieceMemo(_PieceEncoder(model))
+    ids_of = PieceMemo(_PieceEncoder(model), _MEMO_BYTES)
     for texts in batches:
         parts, id_offsets = [np.zeros(0, np.int32)], np.zeros(len(texts) + 1, np.int64)
-        for pieces, offsets in cut_texts(texts, model.marks, TOKENIZER_BATCH_BYTES):
+        for pieces, offsets in cut_texts(texts, model.marks, _BATCH_BYTES):
             encoded = ids_of(pieces)
             parts.append(encoded.values.to_numpy())
             id_offsets += encoded.offsets.to_numpy()[offsets]

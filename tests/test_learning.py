@@ -187,13 +187,13 @@ def test_the_payee_decides_between_unpaid_entries_of_equal_amount(spark, tmp_pat
     assert {row.bank_order: row.predicted_entry_id for row in rows} == {-60: 60, -61: 61}
 
 
-def equal_fees(tmp_path, payers, days):
+def equal_fees(tmp_path, payers, days, printed=str.upper):
     """Books in which every payer pays £15 on every day. The payers are made up for the tests."""
     cash_book, statement = [], []
     for number, (day, name) in enumerate(itertools.product(days, payers)):
         cells = {"entry_type": "income", "amount": "15", "processed": day, "counterparty": name}
         cash_book.append({"entry_id": number, "bank_id": number, **cells})
-        cells = {"credit": "15", "txn_date": day, "txn_description": f"TFR {name.upper()} REF"}
+        cells = {"credit": "15", "txn_date": day, "txn_description": f"TFR {printed(name)} REF"}
         statement.append({"bank_order": number, "bank_id": number, **cells})
     return write_tables(tmp_path, {"cash_book": cash_book, "bank_statement": statement})
 
@@ -215,6 +215,19 @@ def test_payers_of_one_fee_are_told_apart_by_their_whole_names(spark, tmp_path,
     assert sum(row.predicted_entry_id == row.true_entry_id for row in rows) == 20 * len(payers)
 
 
+def test_payers_are_told_apart_when_the_bank_prints_the_surname_first(spark, tmp_path):
+    def surname_first(name):
+        *given, surname = name.upper().split()
+        return " ".join([surname, *given])
+
+    parts = [["Ann", "Bo"], ["Jo", "Lee"], ["Ash", "Elm"]]
+    payers = [" ".join(name) for name in itertools.product(*parts)]
+    days = [f"{day}/{month}/2016" for month in (3, 9) for day in range(1, 21)]
+    data_dir = equal_fees(tmp_path, payers, days, surname_first)
+    rows = predictions.learned_bank_matching(spark, data_dir).collect()
+    assert sum(row.predicted_entry_id == row.true_entry_id for row in rows) == 20 * len(payers)
+
+
 def test_a_crowd_of_equal_fees_gets_a_few_offers_each(spark, tmp_path):
     payers = ["Club " + "".join(name) for name in itertools.product("abcdefghij", repeat=3)]
     data_dir = equal_fees(tmp_path, payers, ["1/3/2016"])

@@ -16,15 +16,8 @@ from daybook.policy import Patterns
 from daybook.session import build_session
 from daybook.sources.database import Database
 from daybook.sources.sheets import MissingColumnError
-from daybook.sources.workspace import NoSharedFolderError
-
-_USER_ERRORS = (
-    BankIdMismatchError,
-    FileExistsError,
-    FileNotFoundError,
-    MissingColumnError,
-    NoSharedFolderError,
-)
+
+_USER_ERRORS = (BankIdMismatchError, FileExistsError, FileNotFoundError, MissingColumnError)
 
 
 def period(text: str) -> Period:

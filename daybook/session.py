@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     # A run writes dozens of similar reports. These two let them share their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # By default a task may hold several copies of a 64 MB Arrow batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(7 << 20),
 }
 
 

@@ -4,7 +4,6 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 """
 
 import logging
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,22 +14,18 @@ from daybook.sources import folders
 
 log = logging.getLogger(__name__)
 
-_SETTING = "spark.checkpoint.dir"
-_LOCAL_VARIABLE = "DAYBOOK_LOCAL_DIR"
-
-
-class NoSharedFolderError(RuntimeError):
-    """The session names no folder for intermediate results."""
+# A function that computes a table once and returns the stored rows.
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. On one machine, ``DAYBOOK_LOCAL_DIR`` may name it instead."""
+    """The session's ``spark.checkpoint.dir``, or where that is unset, a folder in its warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not folder and context.master.partition("[")[0] == "local":
-        folder = os.environ.get(_LOCAL_VARIABLE)
-    if not folder:
-        raise NoSharedFolderError(f"Set {_SETTING} to a folder that every executor can reach")
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or folders.child(spark.conf.get("spark.sql.warehouse.dir"), "_daybook")
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -54,22 +49,34 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that stores a DataFrame as Parquet until the ``with`` block ends.
+def store(df: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them as Parquet in the shared folder.
 
-    Unlike a checkpoint, a staged table can be read a few columns at a time, and Spark knows
+    Unlike a checkpoint, a stored table can be read a few columns at a time, and Spark knows
     its true size when it plans a join.
     """
-    folder = new_folder(spark, "staging")
+    return _written(df, new_folder(df.sparkSession, "table"))
 
-    def stage(df: DataFrame) -> DataFrame:
-        path = folders.child(folder, uuid.uuid4().hex)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like ``store`` whose tables last only until the ``with`` block ends."""
+    with scratch_folder(spark, shared_folder(spark), "staging") as folder:
+        yield lambda df: _written(df, folders.child(folder, uuid.uuid4().hex))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove it when the block ends."""
+    folder = folders.child(parent, f"{purpose}-{uuid.uuid4().hex}")
+    system, own_folder = folders.locate(spark, folder)
+    system.mkdirs(own_folder)
     try:
-        yield stage
+        yield folder
     finally:
-        system, own_folder = folders.locate(spark, folder)
         system.delete(own_folder, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

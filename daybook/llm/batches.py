@@ -6,15 +6,25 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from daybook.session import RECOMMENDED_SETTINGS
+
 BATCH_BYTES = 1 << 20
 
-# Spark's default lets a task hold several copies of 64 MB outside the heap.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """Give a session that sets no size for Arrow transfers the one of ``build_session``.
+
+    Spark reads the setting when a result is computed, so it stays set.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, RECOMMENDED_SETTINGS[_TRANSFER_SETTING])
 
 
 def add_columns(
@@ -26,11 +36,9 @@ def add_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` yields for each batch of ``source``.
 
-    ``compute`` is called once per task. Only the source column travels to Python. Unless the
-    session sets the size of Arrow transfers itself, it is given a small one.
+    ``compute`` is called once per task. Only the source column travels to Python.
     """
-    if df.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
-        df.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    use_small_transfers(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
@@ -49,7 +57,7 @@ def add_columns(
     return df.withColumn(result, call).withColumns(added).drop(result)
 
 
-def by_bytes(batches: Iterable[pa.Array], batch_bytes: int) -> Iterator[pa.Array]:
+def by_bytes(batches: Iterable[pa.Array], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Cut batches of texts or lists into parts of equal bytes, about ``batch_bytes`` at most."""
     for batch in batches:
         if pa.types.is_list(batch.type):

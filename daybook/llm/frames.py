@@ -1,5 +1,6 @@
 """Working on a caller's table without relying on what its other columns are called."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,13 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case."""
+    only_a_to_z = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On plain ASCII, lower does the same and is far quicker.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(only_a_to_z)
+
+
 def fingerprint(*values: ColumnOrName) -> Column:
     """A 128-bit stand-in for long values in joins and groupings."""
     return F.concat_ws(":", F.hex(F.xxhash64(*values)), F.hex(F.xxhash64(F.lit(1), *values)))

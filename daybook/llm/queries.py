@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.bpe import round_trip
+from daybook.llm.collocations import collocations, strongest
 from daybook.llm.embedding_dedup import near_duplicate_vectors
+from daybook.llm.exact_dedup import exact_duplicates
+from daybook.llm.frames import ascii_lower, text_of
+from daybook.llm.merkle import build_manifest, verify_rows
 from daybook.llm.minhash import near_duplicates
 from daybook.llm.mixing import Recipe, allot
 from daybook.llm.pieces import tokenizer_file
@@ -28,6 +32,9 @@ TOKEN_LIMIT = 512
 
 SOURCE_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+COLLOCATIONS_PER_LANGUAGE = 2000
+
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -137,6 +144,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_toxicity(docs, lexicon), 0.5)
 
 
+def audit_documents(original: DataFrame, received: DataFrame) -> DataFrame:
+    """Check received documents against a manifest of the originals, with a digest of each proof."""
+    checked = verify_rows(received, build_manifest(original, MANIFEST_FIELDS), MANIFEST_FIELDS)
+    proof = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256)
+    return checked.withColumn("proof", proof).withColumnRenamed("proof", "proof_sha256")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that differ at most in the case of A-Z, with a digest of each text."""
+    digest = F.sha2(ascii_lower(text_of("text")), 256).alias("text_sha256")
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", digest)
+    groups = exact_duplicates(docs, normalise=ascii_lower)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's ``COLLOCATIONS_PER_LANGUAGE`` strongest phrases of two or three words."""
+    found = collocations(read_corpus(spark, data_dir, "documents"))
+    return strongest(found, COLLOCATIONS_PER_LANGUAGE)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

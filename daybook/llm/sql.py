@@ -63,3 +63,49 @@ SELECT query_id,
     vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+EXACT_DUPLICATE_GROUPS = """
+WITH normalised AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS text FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept, sha256(text) AS text_sha256
+FROM normalised WINDOW copies AS (PARTITION BY text)
+"""
+
+STRONGEST_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f FROM (
+        SELECT lang,
+            unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+        FROM pieces, range(1, 4) sizes(size)
+    ) GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10
+), cuts AS (
+    SELECT c.lang, c.words, a, head.f AS l, rest.f AS r,
+        (1000000::HUGEINT * a * a // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:cut]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+), inside AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, a FROM candidates WHERE len(words) = 3
+), found AS (
+    SELECT lang, array_to_string(words, ' ') AS phrase, a, l, r,
+        (SELECT sum(f) FROM counts WHERE lang = cuts.lang AND len(words) = 1)::BIGINT AS n, score
+    FROM cuts WHERE NOT EXISTS (
+        FROM inside WHERE lang = cuts.lang AND words = cuts.words AND 100 * a >= 50 * cuts.a
+    )
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM found QUALIFY rank <= 2000
+"""

@@ -15,9 +15,15 @@ from daybook.period import Period
 from daybook.policy import Patterns
 from daybook.session import build_session
 from daybook.sources.database import Database
-from daybook.sources.sheets import MissingColumnError
+from daybook.sources.sheets import BrokenExportError, MissingColumnError
 
-_USER_ERRORS = (BankIdMismatchError, FileExistsError, FileNotFoundError, MissingColumnError)
+_USER_ERRORS = (
+    BankIdMismatchError,
+    BrokenExportError,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnError,
+)
 
 
 def period(text: str) -> Period:
@@ -51,6 +57,7 @@ _OPTION_KINDS = {
     Database: {"type": database, "metavar": "SETTINGS.json"},
     Patterns: {"type": patterns, "metavar": "PATTERNS.json"},
     Mapping[str, str] | None: {"type": json.loads, "metavar": "JSON"},
+    Mapping[str, Mapping[str, str]] | None: {"type": json.loads, "metavar": "JSON"},
     Sequence[int]: {"type": int, "nargs": "*"},
     Iterable[str]: {"nargs": "+"},
 }

@@ -1,5 +1,6 @@
 """Putting values together into rows, and collected values back into expressions."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
 
 
+def as_texts(columns: Iterable[str]) -> Column:
+    """An array of the named columns' values as text, with nulls for missing ones."""
+    return F.array(*[F.col(name).cast("string") for name in columns])
+
+
 def literal(value: object) -> Column:
     """A value taken from the data as a constant. Unlike ``lit``, it accepts years before 1000."""
     return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)

@@ -18,6 +18,9 @@ from daybook.operators.joins import spread_join
 from daybook.operators.skew import task_count
 from daybook.sources.workspace import freeze
 
+# monotonically_increasing_id counts in its low 33 bits, and has the partition in the others.
+ROWS_PER_PARTITION = 1 << 33
+
 
 def sort_report(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows ascending, text by code point, missing values last."""
@@ -109,6 +112,17 @@ def previous_values(
     return joined.withColumns(whole).select(*df.columns, *values)
 
 
+def earlier_in_partition(flag: Column, serial: str) -> Column:
+    """How many earlier rows of a row's partition have the flag. Unlike a window, no shuffle.
+
+    ``serial`` is a column of ``monotonically_increasing_id``. Such an id advances only where it is
+    evaluated, so one in each branch counts the rows that take that branch. Store the result before
+    relying on it, as another run may partition the rows differently.
+    """
+    flagged = F.monotonically_increasing_id() % ROWS_PER_PARTITION
+    return F.when(flag, flagged).otherwise(F.col(serial) - F.monotonically_increasing_id())
+
+
 def _within_slices(
     df: DataFrame,
     by: Sequence[str],

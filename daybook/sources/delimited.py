@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.ordering import ROWS_PER_PARTITION
 from daybook.sources.folders import replacing
 
 _LOSSLESS_TEXT = {
@@ -22,9 +23,6 @@ _LOSSLESS_TEXT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# monotonically_increasing_id counts a partition's rows in its low 33 bits.
-_ROWS_PER_PARTITION = 1 << 33
-
 
 def write_tsv(df: DataFrame, path: str, null_text: str = "") -> None:
     """Write or replace a tab-separated report, with ``null_text`` for missing values."""
@@ -73,7 +71,7 @@ def _write_lines(
     text = io.StringIO()
     csv.writer(text, delimiter=separator).writerow(headings)
     header = F.lit(text.getvalue().removesuffix("\r\n"))
-    opens_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    opens_partition = F.monotonically_increasing_id() % ROWS_PER_PARTITION == 0
     lines = df.select(F.explode(F.array(F.when(opens_partition, header), line))).dropna()
     # A part with only the header keeps a report without rows headed.
     only_header = df.sparkSession.range(1, numPartitions=1).select(header)

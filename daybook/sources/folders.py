@@ -44,13 +44,27 @@ def size_of(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The start of a file, unpacked if its name says that it is compressed."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, such as one of settings."""
     system, location = locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    stream, codec = system.open(location), codecs.getCodec(location)
-    with closing(codec.createInputStream(stream) if codec else stream) as content:
-        return bytes(content.readNBytes(count))
+    with closing(system.open(location)) as content:
+        return bytes(content.readAllBytes()).decode("utf-8-sig")
+
+
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name the same place."""
+    located = [locate(spark, path) for path in (one, other)]
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the part files that a job wrote into another folder, under the same names."""
+    system, folder = locate(spark, target)
+    system.mkdirs(folder)
+    for status in system.listStatus(locate(spark, source)[1]):
+        file, name = status.getPath(), status.getPath().getName()
+        if name.startswith("part-") and not system.rename(file, folder.suffix(f"/{name}")):
+            raise OSError(f"{name} could not be moved from {source} to {target}")
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

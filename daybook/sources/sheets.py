@@ -1,47 +1,30 @@
 """Reading headed CSV exports of the spreadsheets, with every cell's text unchanged."""
 
-import csv
+import operator
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.concurrency import for_each
 from daybook.operators.ordering import running_totals
-from daybook.sources import folders
-from daybook.sources.schemas import SCHEMAS, SHEET_HEADERS, ddl
-from daybook.sources.workspace import freeze
+from daybook.sources.exports import Exports, cell, scan_exports
+from daybook.sources.schemas import SCHEMAS, SHEET_HEADERS
 
 # The column that holds a row's place in its sheet, where the table has one.
 ROW_IDS = {"cash_book": "entry_id", "bank_statement": "bank_order"}
 
-# Spreadsheets double a quote to escape it, and let quoted cells run over several lines.
-# Without enforceSchema=false, Spark would skip each file's header instead of checking it.
-_EXPORT_FORMAT = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-}
-
-_FIRST_LINE = re.compile(r'((?:[^"\r\n]++|"[^"]*+")*+)(\r\n|\r|\n)?')
-_GLOB_SIGN = re.compile(r"[][{}*?\\]")
-_HEADER_BYTES = 1 << 16
+# What may join the words of a header.
+_JOINERS = "[ ._]+"
 
 
 class MissingColumnError(ValueError):
     """An input table lacks a column that is needed."""
 
 
-class _Export(NamedTuple):
-    path: str
-    header: list[str]
-    line_end: str
+class BrokenExportError(ValueError):
+    """An export is not CSV as spreadsheets write it."""
 
 
 def read_sheet(
@@ -51,11 +34,29 @@ def read_sheet(
 
     A column is found under its sheet header or its own name, whatever the case and whether
     words are joined by spaces, dots or underscores. ``headers`` gives other headers by column
-    name. Further columns of the sheet are kept as text. Empty cells are null. Each file may end
-    its lines in LF or CRLF. A missing header, files with different layouts and broken rows are
-    errors.
+    name. Each file may have its own order of columns and its own line endings. The further columns
+    of the first file are kept as text. Empty cells are null.
+
+    A missing header or a quote that is never closed is an error at once. A row with the wrong
+    number of cells or an unreadable id is one when it is read.
     """
-    return _read_exports(spark, path, name, headers, SCHEMAS[name]).drop("_file")
+    return sheet_of(scan_exports(spark, [path]), name, headers)
+
+
+def sheet_of(exports: Exports, name: str, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """What ``read_sheet`` gives, from exports that have been scanned already."""
+    wanted = _headers_of(name, SCHEMAS[name], headers)
+    first_header, places = _checked_layout(exports, wanted)
+    named = dict(zip(places, wanted))
+    taken = {_loosely(text) for pair in wanted.items() for text in pair} | {""}
+    for place, header in enumerate(first_header, 1):
+        if _loosely(header) not in taken:
+            taken.add(_loosely(header))
+            named[place], wanted[header] = header, header
+    types = {column: SCHEMAS[name].get(column, "string") for _, column in sorted(named.items())}
+    wanted = {column: wanted[column] for column in types}
+    rows = exports.rows(exports.files.select("file", "header", _places(wanted)))
+    return _refusing_flaws(rows, types).select(*typed_cells(types))
 
 
 def read_numbered_sheet(
@@ -66,89 +67,84 @@ def read_numbered_sheet(
     Returns ``row_no``, ``file_name``, the ``position`` in that file, and the table's columns. Rows
     are numbered from 1 by file name and position, and that number is also the table's row id.
     """
-    cells = [column for column in SCHEMAS[name] if column != ROW_IDS.get(name)]
-    rows = _read_exports(spark, path, name, headers, cells).select("_file", *cells)
-    # A file is read by one task from start to end, so its rows get consecutive serials.
-    rows = freeze(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    files = rows.groupBy("_file").agg(F.min("_serial").alias("_first"), F.count("*").alias("_rows"))
-    one_row_per_file = F.broadcast(running_totals(files, {"_through": "_rows"}, ["_file"]))
-    position = F.col("_serial") - F.col("_first") + 1
-    row_no = F.col("_through") - F.col("_rows") + position
-    return rows.join(one_row_per_file, "_file").select(
-        row_no.alias("row_no"),
-        "_file.file_name",
-        position.alias("position"),
-        *[column if column in cells else row_no.alias(column) for column in SCHEMAS[name]],
-    )
-
-
-def stream_sheet(
-    spark: SparkSession, path: str, name: str, headers: Mapping[str, str], files_per_batch: int
+    types = {column: SCHEMAS[name][column] for column in exported_cells(name)}
+    sheet = numbered_rows(scan_exports(spark, [path]), name, types, headers)
+    columns = [F.col(c if c in types else "row_no").alias(c) for c in SCHEMAS[name]]
+    return sheet.select("row_no", "file_name", "position", *columns)
+
+
+def numbered_rows(
+    exports: Exports, name: str, types: Mapping[str, str], headers: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read exports as they are added to a folder.
+    """Each row's ``row_no``, ``file_name`` and ``position``, and some columns in given types."""
+    wanted = _headers_of(name, types, headers)
+    _checked_layout(exports, wanted)
+    files = running_totals(exports.files, {"through": "n_rows"}, ["file_name", "file"])
+    earlier = (F.col("through") - F.col("n_rows")).alias("earlier")
+    rows = exports.rows(files.select("file", "file_name", "header", earlier, _places(wanted)))
+    row_no = (F.col("earlier") + F.col("position")).alias("row_no")
+    return _refusing_flaws(rows, types).select(row_no, "file_name", "position", *typed_cells(types))
 
-    Future files cannot be inspected, so Spark detects their line endings. In a file that ends its
-    lines in CRLF, it turns a CRLF inside a cell into LF.
-    """
-    schema, columns = _layout(_inspect(spark, path), name, headers, SCHEMAS[name])
-    reader = spark.readStream.options(**_EXPORT_FORMAT, maxFilesPerTrigger=files_per_batch)
-    return reader.schema(schema).csv(str(path)).toDF(*columns)
 
+def exported_cells(name: str) -> list[str]:
+    """The columns of a table that an export without row ids has."""
+    return [column for column in SCHEMAS[name] if column != ROW_IDS.get(name)]
 
-def _read_exports(
-    spark: SparkSession,
-    path: str,
-    name: str,
-    headers: Mapping[str, str] | None,
-    needed: Iterable[str],
-) -> DataFrame:
-    """The rows of all exports, each with the name and path of its ``_file``."""
-    exports = _inspect(spark, path)
-    schema, columns = _layout(exports, name, headers, needed)
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    file = F.struct(file_name.alias("file_name"), "_metadata.file_path")
-
-    def read(line_end: str) -> DataFrame:
-        paths = [_GLOB_SIGN.sub(r"\\\g<0>", e.path) for e in exports if e.line_end == line_end]
-        rows = spark.read.options(**_EXPORT_FORMAT, lineSep=line_end).schema(schema).csv(paths)
-        return rows.select("*", file).toDF(*columns, "_file")
-
-    # Spark keeps the line breaks inside cells only if it is told how the lines end.
-    return reduce(DataFrame.union, map(read, sorted({export.line_end for export in exports})))
-
-
-def _inspect(spark: SparkSession, path: str) -> list[_Export]:
-    """Read the first line of every file that is not empty."""
-
-    def inspect(file: str) -> _Export:
-        start = folders.first_bytes(spark, file, _HEADER_BYTES).decode("utf-8-sig", "replace")
-        line, line_end = _FIRST_LINE.match(start).groups()
-        return _Export(file, next(csv.reader([line])), line_end or "\n")
-
-    files = sorted(map(unquote, spark.read.text(str(path)).inputFiles()))
-    if exports := [export for export in for_each(spark, inspect, files) if export.header]:
-        return exports
-    raise FileNotFoundError(f"{path} holds no headed export")
-
-
-def _layout(
-    exports: list[_Export], name: str, headers: Mapping[str, str] | None, needed: Iterable[str]
-) -> tuple[str, list[str]]:
-    """The schema of the exports under their own headers, and the names to give those columns."""
-    wanted = {**SHEET_HEADERS.get(name, {}), **(headers or {})}
-    wanted = {column: wanted.get(column, column) for column in needed}
-    known = {_loosely(text): column for column in wanted for text in (column, wanted[column])}
-
-    path, found, _ = exports[0]
-    columns = [known.get(_loosely(header), header) for header in found]
-    if missing := [header for column, header in wanted.items() if column not in columns]:
-        raise MissingColumnError(f"{path} lacks the headers {missing}; it has {found}")
-    for export in exports:
-        if list(map(str.lower, export.header)) != list(map(str.lower, found)):
-            raise MissingColumnError(f"{export.path} does not have the headers of {path}")
-    types = [SCHEMAS[name][column] if column in wanted else "string" for column in columns]
-    return ddl(dict(zip(found, types))), columns
+
+def typed_cells(types: Mapping[str, str]) -> list[Column]:
+    """Columns of these names and types, from rows whose file lists their ``places`` in turn."""
+    columns = zip(_cells(types), types.items())
+    return [text.try_cast(kind).alias(name) for text, (name, kind) in columns]
+
+
+def is_readable(types: Mapping[str, str]) -> Column:
+    """Whether a row is sound, and all its ``typed_cells`` hold what their types ask for."""
+    typed = [(text, kind) for text, kind in zip(_cells(types), types.values()) if kind != "string"]
+    fits = [text.isNull() | text.try_cast(kind).isNotNull() for text, kind in typed]
+    return reduce(operator.and_, fits, F.col("is_sound"))
+
+
+def _cells(types: Mapping[str, str]) -> list[Column]:
+    return [cell(F.get("places", number)) for number in range(len(types))]
+
+
+def _refusing_flaws(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    flaw = "Row %d of %s is malformed, has the wrong number of cells, or has an unreadable number"
+    message = F.format_string(flaw, "position", "file")
+    return rows.where(F.assert_true(is_readable(types), message).isNull())
+
+
+def _headers_of(
+    name: str, columns: Iterable[str], own_headers: Mapping[str, str] | None
+) -> dict[str, str]:
+    headers = {**SHEET_HEADERS.get(name, {}), **(own_headers or {})}
+    return {column: headers.get(column, column) for column in columns}
+
+
+def _places(wanted: Mapping[str, str]) -> Column:
+    """Where a file has each column, from 1, under its header or else its name; 0 if nowhere."""
+    found = F.transform("header", lambda h: F.regexp_replace(F.lower(F.trim(h)), _JOINERS, "_"))
+
+    def place(names: Column) -> Column:
+        under_header, under_name = (F.array_position(found, names[n]) for n in (0, 1))
+        return F.when(under_header > 0, under_header).otherwise(under_name)
+
+    names = [[_loosely(header), _loosely(column)] for column, header in wanted.items()]
+    return F.transform(F.lit(names), place).alias("places")
+
+
+def _checked_layout(exports: Exports, wanted: Mapping[str, str]) -> tuple[list[str], Sequence[int]]:
+    """The first file's header and places, unless a file is unfit. Only one file is reported."""
+    placed = exports.files.select("file", "quotes_close", "header", _places(wanted))
+    worst = placed.orderBy("quotes_close", ~F.array_contains("places", 0), "file").first()
+    if worst is None:
+        raise FileNotFoundError(f"There is no export with the headers {list(wanted.values())}")
+    if not worst.quotes_close:
+        raise BrokenExportError(f"{worst.file} has a quote that is not closed")
+    if missing := [header for header, place in zip(wanted.values(), worst.places) if not place]:
+        raise MissingColumnError(f"{worst.file} lacks the headers {missing}; it has {worst.header}")
+    return worst.header, worst.places
 
 
 def _loosely(header: str) -> str:
-    return re.sub("[ ._]+", "_", header.strip().lower())
+    return re.sub(_JOINERS, "_", header.strip(" ").lower())

@@ -7,15 +7,17 @@ names them by table and column, as in ``{"members": {"affiliated": "In college"}
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.concurrency import for_each
-from daybook.operators.skew import over_all_cores
 from daybook.sources import folders
+from daybook.sources.arrivals import FILES_PER_DELIVERY, append_once, start_table, watch_exports
+from daybook.sources.exports import Exports
 from daybook.sources.schemas import SCHEMAS, ddl
-from daybook.sources.sheets import MissingColumnError, read_sheet, stream_sheet
+from daybook.sources.sheets import MissingColumnError, read_sheet, sheet_of
+from daybook.sources.workspace import Stage, output_folder
 
 _HEADERS_FILE = "headers.json"
 _EDITION = re.compile(r"edition-(\d{6})")
@@ -26,19 +28,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = folders.child(data_dir, _file_name(spark, data_dir, name))
     if path.endswith(".csv"):
         sheet = read_sheet(spark, path, name, _own_headers(spark, data_dir, name))
-        return over_all_cores(sheet.select(*SCHEMAS[name]), *SCHEMAS[name])
+        return sheet.select(*SCHEMAS[name])
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
 
 
 def require_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Fail unless the tables have all their columns. Parquet would read a missing one as nulls."""
+    """Fail unless the Parquet tables have all their columns, which they would read as nulls.
+
+    Exports are checked whenever they are read.
+    """
     for name in names:
         path = folders.child(data_dir, _file_name(spark, data_dir, name))
-        is_export = path.endswith(".csv")
-        table = read_table(spark, data_dir, name) if is_export else spark.read.parquet(path)
-        present = {column.lower() for column in table.columns}
-        if missing := [column for column in SCHEMAS[name] if column not in present]:
-            raise MissingColumnError(f"{path} lacks the columns {missing}")
+        if path.endswith(".parquet"):
+            present = {column.lower() for column in spark.read.parquet(path).columns}
+            if missing := [column for column in SCHEMAS[name] if column not in present]:
+                raise MissingColumnError(f"{path} lacks the columns {missing}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[DataFrame]:
@@ -47,17 +51,37 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> lis
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int = FILES_PER_DELIVERY,
+    job_folder: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Read one input table as a stream that picks up files as they are added to it."""
-    file_name = _file_name(spark, data_dir, name)
+    """Read one input table as a stream that picks up files as they are added to it.
+
+    CSV exports are first loaded into a table under ``job_folder``, by a stream of their own, so a
+    job that is to carry on after a stop must name its folder. That stream catches up before this
+    returns, or with an interval ``every``, keeps running among ``spark.streams``.
+    """
+    file_name, schema = _file_name(spark, data_dir, name), ddl(SCHEMAS[name])
     # A stream cannot start from the path of a single file, but can from a glob matching one.
-    path = folders.child(data_dir, "{" + file_name + "}")
+    path = source = folders.child(data_dir, "{" + file_name + "}")
     if file_name.endswith(".csv"):
+        loaded = folders.child(output_folder(spark, job_folder, "exports"), "loaded", name)
+        path, checkpoint = (folders.child(loaded, part) for part in ("rows", "checkpoint"))
         headers = _own_headers(spark, data_dir, name)
-        return stream_sheet(spark, path, name, headers, files_per_batch).select(*SCHEMAS[name])
+
+        def take_in(exports: Exports, delivery: int, _: Stage) -> None:
+            if not exports.files.isEmpty():
+                append_once(sheet_of(exports, name, headers).select(*SCHEMAS[name]), path, delivery)
+
+        start_table(spark, path, schema)
+        loader = watch_exports(spark, source, take_in, checkpoint, every, files_per_batch)
+        if not every:
+            loader.awaitTermination()
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(ddl(SCHEMAS[name])).parquet(path)
+    return reader.schema(schema).parquet(path)
 
 
 def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -68,12 +92,16 @@ def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
 
 
 def write_together(
-    spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    data_dir: str,
+    check: Callable[[Mapping[str, DataFrame]], None] | None = None,
 ) -> list[DataFrame]:
     """Write tables that must agree with each other, so that readers get all of them or none.
 
     They go into a new edition of the data folder, which counts once it is marked as committed.
-    Earlier editions stay, for a retention job to clear away. Returns the stored rows.
+    Before that, ``check`` is given the stored tables and may raise. Earlier editions stay, for a
+    retention job to clear away. Returns the stored rows.
     """
     names = folders.names_in(spark, data_dir)
     if in_the_way := [name for name in names if name.rpartition(".")[0] in tables]:
@@ -81,6 +109,8 @@ def write_together(
     numbers = [int(edition[1]) for edition in map(_EDITION.fullmatch, names) if edition]
     edition = folders.child(data_dir, f"edition-{max(numbers, default=0) + 1:06}")
     stored = for_each(spark, lambda name: write_table(tables[name], edition, name), tables)
+    if check:
+        check(dict(zip(tables, stored)))
     folders.mark_committed(spark, edition)
     return stored
 
@@ -101,4 +131,4 @@ def _own_headers(spark: SparkSession, data_dir: str, name: str) -> dict[str, str
     path = folders.child(data_dir, _HEADERS_FILE)
     if not folders.exists(spark, path):
         return {}
-    return json.loads(folders.first_bytes(spark, path, folders.size_of(spark, path))).get(name, {})
+    return json.loads(folders.read_text(spark, path)).get(name, {})

@@ -1,10 +1,11 @@
 """Building small tables, comparing results, and reading reports back."""
 
 import csv
+import io
 import os
 import threading
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -60,6 +61,15 @@ def write_tables(data_dir: Path, tables: Mapping[str, list[dict]], files: int =
     return str(data_dir)
 
 
+def as_csv(rows: Iterable[Sequence[str]], line_ends: Sequence[str] = ("\n",)) -> bytes:
+    """The content of a CSV file whose records take the line ends in turn."""
+    records = []
+    for number, row in enumerate(rows):
+        csv.writer(text := io.StringIO()).writerow(row)
+        records.append(text.getvalue().removesuffix("\r\n") + line_ends[number % len(line_ends)])
+    return "".join(records).encode()
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floating point values rounded."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -4,25 +4,43 @@ Run again with the same ``output_dir``, a job reads only the files that have bee
 To keep one running, start it from ``daybook.streaming`` with an interval.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.concurrency import for_each
 from daybook.period import Period
 from daybook.policy import BILLING_PERIOD, EXCLUDED_EVENTS
+from daybook.sources.arrivals import FILES_PER_DELIVERY
 from daybook.sources.tables import read_table, read_tables, stream_table
 from daybook.sources.workspace import output_folder
 from daybook.streaming.bank import follow_clearing, follow_daily_totals, follow_reconciliation
 from daybook.streaming.billing import follow_debts, follow_deductions
 from daybook.streaming.edits import follow_category_totals
+from daybook.streaming.inbox import follow_inbox
+
+
+def load_inbox(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    headers: Mapping[str, Mapping[str, str]] | None = None,
+    files_per_delivery: int = FILES_PER_DELIVERY,
+) -> DataFrame:
+    """Load each new CSV export of a folder into the sheet whose headers it has.
+
+    The output folder becomes a data folder with the four sheets. Its table ``quarantine`` lists the
+    files that were not loaded. Returns every loaded row's sheet and cells.
+    """
+    return follow_inbox(spark, inbox, output_dir, headers, None, files_per_delivery).when_finished()
 
 
 def stream_bank_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring daily money in, money out and the closing balance up to date."""
-    statement = stream_table(spark, data_dir, "bank_statement")
     folder = output_folder(spark, output_dir, "daily-totals")
+    [statement] = _streams(spark, data_dir, folder, "bank_statement")
     return follow_daily_totals(statement, folder).when_finished()
 
 
@@ -30,8 +48,8 @@ def stream_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the list of reconciliation differences up to date."""
-    books = _streams(spark, data_dir, "cash_book", "bank_statement")
     folder = output_folder(spark, output_dir, "reconciliation")
+    books = _streams(spark, data_dir, folder, "cash_book", "bank_statement")
     return follow_reconciliation(*books, folder).when_finished()
 
 
@@ -39,8 +57,9 @@ def stream_cleared_entries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add a clearing notice for every entry whose statement line has now arrived too."""
-    books = _streams(spark, data_dir, "cash_book", "bank_statement")
-    return follow_clearing(*books, output_folder(spark, output_dir, "clearing")).when_finished()
+    folder = output_folder(spark, output_dir, "clearing")
+    books = _streams(spark, data_dir, folder, "cash_book", "bank_statement")
+    return follow_clearing(*books, folder).when_finished()
 
 
 def stream_ticket_deductions(
@@ -51,9 +70,9 @@ def stream_ticket_deductions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Bring each user's barcode deduction up to date with the tickets sold."""
-    purchases = stream_table(spark, data_dir, "purchases")
-    fixed = read_tables(spark, data_dir, ["event_options", "ticket_events"])
     folder = output_folder(spark, output_dir, "deductions")
+    [purchases] = _streams(spark, data_dir, folder, "purchases")
+    fixed = read_tables(spark, data_dir, ["event_options", "ticket_events"])
     return follow_deductions(purchases, *fixed, period, excluded_events, folder).when_finished()
 
 
@@ -61,8 +80,9 @@ def stream_member_debts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the debt list up to date with charges, payments and membership snapshots."""
-    sheets = _streams(spark, data_dir, "previous_bills", "members")
-    return follow_debts(*sheets, output_folder(spark, output_dir, "debts")).when_finished()
+    folder = output_folder(spark, output_dir, "debts")
+    sheets = _streams(spark, data_dir, folder, "previous_bills", "members")
+    return follow_debts(*sheets, folder).when_finished()
 
 
 def stream_edited_category_totals(
@@ -70,10 +90,10 @@ def stream_edited_category_totals(
 ) -> DataFrame:
     """Bring the monthly category totals up to date with the edits to the cash book."""
     cash_book = read_table(spark, data_dir, "cash_book")
-    edits = stream_table(spark, data_dir, "cash_book_edits")
     folder = output_folder(spark, output_dir, "category-totals")
+    [edits] = _streams(spark, data_dir, folder, "cash_book_edits")
     return follow_category_totals(cash_book, edits, folder).when_finished()
 
 
-def _streams(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, name) for name in names]
+def _streams(spark: SparkSession, data_dir: str, folder: str, *names: str) -> list[DataFrame]:
+    return for_each(spark, lambda n: stream_table(spark, data_dir, n, job_folder=folder), names)

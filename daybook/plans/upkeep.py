@@ -1,17 +1,25 @@
 """Bringing the books up to date: all at once, or one batch at a time into a stored table."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.accounts import carry_forward
 from daybook.accounts.ledger import LEDGER_DATES, prepare_bank, prepare_entries, prepare_ledger
 from daybook.accounts.matching import link_open_items
 from daybook.concurrency import for_each
 from daybook.incremental.deliveries import StoredLedger
 from daybook.incremental.downloads import StoredStatement, without_copies
 from daybook.incremental.edits import StoredCashBook, edited_cash_book
+from daybook.operators.skew import over_all_cores
 from daybook.operators.totals import stack
 from daybook.plans.books import BOOKS, typed_bank_statement
+from daybook.policy import ANNUAL_YEAR
+from daybook.sources import folders
 from daybook.sources.reports import Report, write_reports
+from daybook.sources.sheets import ROW_IDS
 from daybook.sources.tables import read_table, read_tables, require_columns, write_together
 from daybook.sources.workspace import output_folder, staging
 
@@ -46,6 +54,46 @@ def books_update_run(
     return ledger.select(*origins, "category", "delta", "paid", *LEDGER_DATES)
 
 
+def year_end_carry_forward_run(
+    spark: SparkSession,
+    data_dir: str,
+    closing_date: date = ANNUAL_YEAR.end,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Archive the settled business of closed years, and carry the rest into next year's sheets.
+
+    The output folder becomes a data folder with the two carried sheets, ``archived_cash_book``,
+    ``archived_bank_statement``, ``opening_balances`` and ``row_statuses``, which is also returned.
+    They appear together, and only once every row has been found stored exactly once and unchanged.
+    """
+    require_columns(spark, data_dir, BOOKS)
+    folder = output_folder(spark, output_dir, "carried-forward")
+    if folders.is_same(spark, folder, data_dir):
+        raise FileExistsError(f"{folder} holds the books to be closed, which must stay as they are")
+    sheets = dict(zip(BOOKS, read_tables(spark, data_dir, BOOKS)))
+
+    def check(stored: Mapping[str, DataFrame]) -> None:
+        for name, sheet in sheets.items():
+            both = stored[name].union(stored[f"archived_{name}"])
+            carry_forward.require_each_row_once(sheet, both, ROW_IDS[name])
+
+    with staging(spark) as stage:
+        bank = stage(prepare_bank(sheets["bank_statement"]).drop("txn_description"))
+        ledger = prepare_ledger(over_all_cores(sheets["cash_book"], "entry_id"), bank)
+        ledger = stage(ledger.drop("description", "counterparty"))
+        statuses = stage(carry_forward.row_statuses(ledger, bank, closing_date))
+
+        def judge(name: str) -> DataFrame:
+            return stage(carry_forward.with_fate(sheets[name], statuses, name, ROW_IDS[name]))
+
+        opening = carry_forward.opening_balances(ledger, bank, statuses, closing_date)
+        tables = {"row_statuses": statuses, "opening_balances": opening}
+        for name, rows in zip(BOOKS, for_each(spark, judge, BOOKS)):
+            tables[name] = rows.where("NOT is_archived").drop("is_archived")
+            tables[f"archived_{name}"] = rows.where("is_archived").drop("is_archived")
+        return write_together(spark, tables, folder, check)[0]
+
+
 def apply_edits(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """Merge the folder's edits into the stored cash book, which its cash book starts if need be."""
     book = StoredCashBook(spark, store)

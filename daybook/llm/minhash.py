@@ -4,13 +4,17 @@ Each of a few small collections of minhashes gives a document one half key, and
 keys is the key of a hash table (Andoni and Indyk, "E2LSH", 2005). So 24 collections of 3
 minhashes stand in for 276 bands of 6.
 
+A passage that many documents quote gives them common half keys, though they are no near copies. So
+the holders of a crowded half key first go through an exact filter on their rarest shingles, which
+leaves the key to those that could be linked at all.
+
 Candidate pairs are never listed. Documents that resemble each other are given a common home,
 neighbouring homes form a district, and districts are cut into blocks of bounded size. Blocks meet
 if their districts share a table key. The task that gets two blocks verifies their candidates on
 the full sets and reports one link per document.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +27,12 @@ from pyspark.sql import functions as F
 from daybook.functions.rows import record
 from daybook.llm.batches import add_columns, as_binary, flat_bytes, offsets_of
 from daybook.llm.frames import column, look_up, pack, text_of, unpack
+from daybook.llm.prefix_filter import prefix_cells
 from daybook.llm.shingles import half_keys, shingle_sets
 from daybook.llm.unions import unite
 from daybook.operators.joins import spread_join
 from daybook.operators.linking import with_group
-from daybook.sources.workspace import freeze, staging
-
-_Stage = Callable[[DataFrame], DataFrame]
+from daybook.sources.workspace import Stage, freeze, staging
 
 # A home of more blocks is a crowd. Below that, letting all its blocks meet costs less than the
 # extra pass that would spare them. The result is the same either way.
@@ -47,7 +50,8 @@ class Matching(NamedTuple):
     at least ``percent``. With these defaults, a pair at exactly 75% fails to become a candidate
     once in 28,000 times, and a pair at 80% once in a million. A block holds about
     ``block_documents`` documents or ``block_shingles`` shingles, whichever is reached first; that
-    bounds a task's memory and does not change the result.
+    bounds a task's memory. A half key is crowded if more than ``crowded_above`` documents have it.
+    These three do not change the result.
     """
 
     percent: int = 75
@@ -56,6 +60,7 @@ class Matching(NamedTuple):
     hashes_each: int = 3
     block_documents: int = 1024
     block_shingles: int = 1_000_000
+    crowded_above: int = 64
 
 
 def near_duplicates(
@@ -68,8 +73,8 @@ def near_duplicates(
 
     A text with too few words is one shingle. A null or empty text, or one without words, has none
     and links with nothing. Neither does a row with a null id, whose component is null and which is
-    kept. Rows that share an id, repeated rows among them, share a component. An empty table stays
-    empty, and other columns are ignored.
+    kept. Rows that share an id, repeated rows among them, share a component. A very long text takes
+    its task about twenty times its size. An empty table stays empty, and other columns are ignored.
     """
     texts = docs.select(column(id_column).alias("id"), column(text).alias("text"))
     # Ids may repeat, so work is dealt out by a tag of id and text.
@@ -151,10 +156,16 @@ def _without_repeats(texts: DataFrame, repeated_tags: DataFrame) -> DataFrame:
 
 
 def _near_links(
-    texts: DataFrame, originals: DataFrame, matching: Matching, stage: _Stage
+    texts: DataFrame, originals: DataFrame, matching: Matching, stage: Stage
 ) -> DataFrame:
     """Links that connect every verified pair of different sets."""
-    placed = _weighed(_suspects(originals, matching, stage), stage)
+    suspects = _suspects(originals, matching, stage)
+    crowded = suspects.where(F.size("crowded") > 0).select("tag")
+    if not crowded.isEmpty():
+        cells = prefix_cells(stage(_sets_of(texts, crowded, matching)), matching.percent, stage)
+        suspects = _suspects(stage(_kept_to_cells(suspects, cells)), matching, stage)
+
+    placed = _weighed(suspects.drop("n_shingles", "crowded"), stage)
     crowds = placed.where(F.col("weight") > _CROWD_BLOCKS)
     if crowds.isEmpty():
         return _verify(texts, stage(_visits(placed, stage)), matching)
@@ -162,32 +173,36 @@ def _near_links(
     # Verifying a crowd block by block unites most of it in linear time. Its united part then
     # moves to a home of its own, whose blocks need not meet each other.
     crowd_links = stage(_verify(texts, stage(_scouting(crowds)), matching))
-    placed = _weighed(_rehomed(placed, crowd_links, stage), stage)
+    placed = _weighed(stage(_rehomed(placed, crowd_links, stage)), stage)
     return crowd_links.union(_verify(texts, stage(_visits(placed, stage)), matching))
 
 
-def _suspects(originals: DataFrame, matching: Matching, stage: _Stage) -> DataFrame:
+def _suspects(originals: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
     """The documents with two or more shared ``halves``, each with its ``home`` and its ``load``.
 
     A half key that no other document has cannot be part of a shared table key, so those go first,
     and most documents with them. Each shared one is anchored at the smallest id that has it, and a
     document's home is its second-smallest anchor: one half key may be shared by chance or through
     a common passage. Homes only steer the packing, so that near copies tend to share a block.
+    ``crowded`` lists those of a document's half keys that many have.
     """
     halves = originals.select("id", "tag", "n_shingles", F.explode("halves").alias("half"))
     holders = halves.groupBy("half").agg(F.min("id").alias("anchor"), F.count("*").alias("size"))
-    shared = stage(holders.where("size > 1").drop("size"))
+    shared = stage(holders.where("size > 1"))
     share_of_block = F.col("n_shingles") / matching.block_shingles
     load = F.least(F.greatest(share_of_block, F.lit(1 / matching.block_documents)), F.lit(1.0))
-    return (
+    crowded = F.filter("shared", lambda half: half["size"] > matching.crowded_above)["half"]
+    return stage(
         spread_join(halves, shared, ["half"], "inner", left_id="tag")
         .groupBy("id", "tag", "n_shingles")
-        .agg(F.sort_array(F.collect_set(F.struct("anchor", "half"))).alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("anchor", "half", "size"))).alias("shared"))
         .where(F.size("shared") > 1)
         .select(
             "id",
             "tag",
+            "n_shingles",
             F.sort_array("shared.half").alias("halves"),
+            crowded.alias("crowded"),
             F.xxhash64(F.col("shared.anchor")[1]).alias("home"),
             load.alias("load"),
             F.lit(False).alias("is_united"),
@@ -195,9 +210,28 @@ def _suspects(originals: DataFrame, matching: Matching, stage: _Stage) -> DataFr
     )
 
 
-def _weighed(homes: DataFrame, stage: _Stage) -> DataFrame:
+def _sets_of(texts: DataFrame, tags: DataFrame, matching: Matching) -> DataFrame:
+    """The shingles of the documents with these tags, as ``members``."""
+
+    def shingle(batches: Iterator[pa.Array]) -> Iterator[list]:
+        for batch in batches:
+            shingles, offsets = shingle_sets(batch, matching.shingle_words)
+            yield [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
+
+    chosen = look_up(texts.dropna(subset="id"), tags, ["tag"], "semi", None)
+    return add_columns(chosen, text_of("text"), "members array<long>", shingle).drop("id", "text")
+
+
+def _kept_to_cells(suspects: DataFrame, cells: DataFrame) -> DataFrame:
+    """Make each crowded half key a different one in every cell. No link leaves a cell."""
+    cell = F.coalesce("cell", "tag")
+    local = F.transform("crowded", lambda half: F.xxhash64(half, cell))
+    halves = F.concat(F.array_except("halves", "crowded"), local).alias("halves")
+    return suspects.join(cells, "tag", "left").select("id", "tag", "n_shingles", halves)
+
+
+def _weighed(homes: DataFrame, stage: Stage) -> DataFrame:
     """Add the ``weight`` of each document's home: how many blocks its documents fill."""
-    homes = stage(homes)
     weights = stage(homes.groupBy("home").agg(F.sum("load").alias("weight")))
     return stage(spread_join(homes, weights, ["home"], "inner", left_id="tag"))
 
@@ -223,7 +257,7 @@ def _scouting(crowds: DataFrame) -> DataFrame:
     return crowds.withColumn("number", F.explode(numbers)).select(*_visit(block, block))
 
 
-def _rehomed(placed: DataFrame, links: DataFrame, stage: _Stage) -> DataFrame:
+def _rehomed(placed: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
     """Give each linked group that fills a block a home of its own."""
     grouped = with_group(placed.drop("is_united", "weight"), "id", links, "root", "tag")
     large = grouped.groupBy("root").agg((F.sum("load") >= 1).alias("is_united")).where("is_united")
@@ -233,8 +267,8 @@ def _rehomed(placed: DataFrame, links: DataFrame, stage: _Stage) -> DataFrame:
     return joined.withColumns({"home": home, "is_united": is_united}).drop("root")
 
 
-def _neighbours(placed: DataFrame, stage: _Stage) -> DataFrame:
-    """Each home beside every ``host``, itself included, with which it has a pair to verify.
+def _buckets(placed: DataFrame, stage: Stage) -> DataFrame:
+    """Each home under the table keys that have a pair to verify, with a key's ``heaviest`` home.
 
     The hash tables are counted per home before they are shuffled, so a bucket takes a row for each
     of its homes, however many documents it holds.
@@ -243,33 +277,45 @@ def _neighbours(placed: DataFrame, stage: _Stage) -> DataFrame:
         placed.select("*", F.posexplode("halves").alias("position", "second"))
         .withColumn("first", F.explode(F.slice("halves", 1, F.col("position"))))
         .groupBy(F.xxhash64("first", "second").alias("key"), "home", "weight", "is_united")
-        .agg((~F.col("is_united") & (F.count("*") > 1)).alias("meets_itself"))
+        .agg((~F.col("is_united") & (F.count("*") > 1)).alias("has_pair"))
     )
-    hosts = buckets.select("key", F.col("home").alias("host"), F.col("weight").alias("host_weight"))
-    pairs = buckets.join(hosts, "key").where("meets_itself or host != home")
-    return stage(pairs.drop("key", "meets_itself").distinct())
+    heaviest = F.max(record(weight="weight", home="home")).alias("heaviest")
+    keys = stage(buckets.groupBy("key").agg(heaviest, _has_pair()).where("has_pair"))
+    return stage(spread_join(buckets, keys.drop("has_pair"), ["key"], "inner", left_id="home"))
 
 
-def _districts(neighbours: DataFrame, stage: _Stage) -> DataFrame:
+def _has_pair() -> Column:
+    """Aggregate: whether some homes of one bucket hold a pair, between them or within one."""
+    return ((F.count("*") > 1) | F.max("has_pair")).alias("has_pair")
+
+
+def _districts(buckets: DataFrame, stage: Stage) -> DataFrame:
     """Gather homes around their heaviest neighbour, and say how many ``blocks`` that makes.
 
     A large home has many small neighbours, and would otherwise be sent to each of them.
     """
-    own, other = record(weight="weight", home="home"), record(weight="host_weight", home="host")
-    heaviest = F.max(F.greatest(own, other))["home"]
+    heaviest = F.max("heaviest")["home"]
     district = F.when(F.col("is_united"), F.col("home")).otherwise(F.xxhash64(heaviest))
-    homes = neighbours.groupBy("home", "weight", "is_united").agg(district.alias("district"))
+    homes = stage(buckets.groupBy("home", "weight", "is_united").agg(district.alias("district")))
     sizes = homes.groupBy("district").agg(F.ceil(F.sum("weight")).alias("blocks"))
-    return stage(homes.join(sizes, "district").select("home", "district", "blocks"))
+    sized = spread_join(homes, sizes, ["district"], "inner", left_id="home")
+    return stage(sized.select("home", "district", "blocks"))
 
 
-def _visits(placed: DataFrame, stage: _Stage) -> DataFrame:
+def _visits(placed: DataFrame, stage: Stage) -> DataFrame:
     """Send each document to the blocks of every district that shares a table key with its own."""
-    neighbours = _neighbours(placed, stage)
-    districts = _districts(neighbours, stage)
+    buckets = _buckets(placed, stage)
+    districts = _districts(buckets, stage)
+    # The homes of a bucket gather in few districts, and only those are paired.
+    present = stage(
+        spread_join(buckets, districts, ["home"], "inner", left_id="key")
+        .groupBy("key", "district", "blocks")
+        .agg(_has_pair())
+    )
+    hosts = present.drop("has_pair").toDF("key", "host_district", "host_blocks")
     adjacent = stage(
-        neighbours.join(districts, "home")
-        .join(districts.toDF("host", "host_district", "host_blocks"), "host")
+        spread_join(present, hosts, ["key"], "inner", left_id="district", right_id="host_district")
+        .where("has_pair or host_district != district")
         .select("district", "host_district", "host_blocks")
         .distinct()
     )

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 
 from daybook.llm import frames, minhash, queries, sql
 from daybook.llm.minhash import Matching, drop_near_duplicates, near_duplicates
+from daybook.llm.prefix_filter import prefix_cells
 from daybook.llm.shingles import half_keys, shingle_sets
+from daybook.sources.workspace import freeze
 from tests.llm.support import (
     ODD_TEXTS,
     assert_keeps_clashing_columns,
@@ -77,6 +79,7 @@ def test_groups_equal_brute_force(spark):
 def test_small_blocks_and_shuffled_joins_lose_no_link(spark, as_at_scale, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
     texts, matching = tangled_texts(), Matching(block_documents=16, block_shingles=30_000)
+    matching = matching._replace(crowded_above=1)
     found = near_duplicates(documents(spark, texts), matching=matching)
     assert bag(found) == bag(brute_force(texts))
 
@@ -110,6 +113,33 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, meetings):
     assert sum(meetings) < 2 * 4000 and max(meetings) < 300
 
 
+def test_a_shared_passage_sends_only_the_real_near_copies_to_meetings(spark, meetings):
+    chance = random.Random(6)
+    passage = prose(chance, 60)
+    pages = [f"{passage} page{number} {prose(chance, 59)}" for number in range(8000)]
+    copies = [f"{page} again" for page in pages[:1500]]
+    docs = documents(spark, pages + copies)
+    found = near_duplicates(docs, matching=Matching(block_documents=100))
+    assert bag(found.select("doc_id", "component_id")) == bag((n, n % 8000) for n in range(9500))
+    assert sum(meetings) <= 1.05 * 2 * len(copies)
+
+
+def test_no_similar_sets_are_put_in_different_cells(spark):
+    chance, sets = random.Random(7), {}
+    for tag in range(1500):
+        family = tag // 3
+        pool = [*range(6), *range(100 * family + 10, 100 * family + 10 + family % 12)]
+        sets[tag] = {member for member in pool if chance.random() < 0.85} or {0}
+    table = spark.createDataFrame(pa.table({"tag": list(sets), "members": list(sets.values())}))
+    cells = dict(prefix_cells(table, 75, freeze).collect())
+    similar = [
+        (cells.get(i, i), cells.get(j, j))
+        for (i, a), (j, b) in itertools.combinations(sets.items(), 2)
+        if 4 * len(a & b) >= 3 * len(a | b)
+    ]
+    assert all(one == other for one, other in similar) and len(set(similar)) > 150
+
+
 def test_rows_that_share_one_id_do_not_meet_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(minhash, "_link_meeting", refusing_large_groups(minhash._link_meeting, 200))
     repeated, varied = (prose(random.Random(seed), 150) for seed in (4, 5))

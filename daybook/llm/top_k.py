@@ -2,10 +2,13 @@
 
 After Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic" (2001). A slice is a bitmap that
 holds one binary digit of one attribute for all rows of a block. Scores are added up as slices too,
-64 rows to a machine word, and the best rows are read off from the highest digit down.
+64 rows to a machine word, and the best rows are read off from the highest digit down. A sum simply
+grows more slices, so the ranking cannot overflow.
 """
 
 import math
+from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from daybook.llm.frames import column, is_finite
 from daybook.operators.skew import shuffle_partitions
 
-# Two vectors shorter than this have an inner product that fits 64 bits.
-_LONGEST_VECTOR = 3e9
+# Vectors with a larger quantised component are kept in blocks of their own, so that a few outliers
+# do not add digits to all the others.
+_USUAL_MAGNITUDE = 1 << 16
 
 # Queries are scored together until a slice of their scores has this many words, which keeps the
 # bitmaps being added in the processor's cache.
@@ -37,85 +41,162 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query the ``k`` rows, other than those with its own id, of highest inner product.
 
-    Components are first quantised to ``floor(scale * x)``, and the search is exact for those.
-    Returns ``query_id``, ``rank`` (from 1), the row's id and ``score``. Ties go to the smaller id,
-    and a query gets fewer results if there are fewer rows. A task takes one block of rows and one
-    block of queries, and passes on ``k`` rows per query. A repeated row is indexed once.
+    Components are first quantised to ``floor(scale * x)``, and the search is exact for those,
+    however large. Returns ``query_id``, ``rank`` (from 1), the row's id and ``score``. It fails
+    only if a score to be returned does not fit a long. Ties go to the smaller id, and a query gets
+    fewer results if there are fewer rows. Each block of rows is indexed once, and only its slices
+    travel to the blocks of queries. A repeated row is indexed once.
 
-    Rows and queries take no part if their id is null, if their vector is null or has a null or
-    non-finite component, or if its quantised length exceeds 3e9, where scores could overflow. A
-    shorter vector counts as padded with zeros. Repeated rows are each ranked; of queries that share
-    an id, the one with the smallest vector is answered. An empty table gives an empty result, and
-    other columns are ignored.
+    Rows and queries take no part if their id is null, or if their vector is null or has a null or
+    non-finite component. A shorter vector counts as padded with zeros. Repeated rows are each
+    ranked; of queries that share an id, the one with the smallest vector is answered. An empty
+    table gives an empty result, and other columns are ignored.
     """
-    row_blocks = max(1, math.ceil(rows.count() / block_rows))
-    query_blocks = max(1, math.ceil(queries.count() / block_queries))
-    candidates = _quantised(rows, scale, id_column, vector).groupBy("id", "values").count()
-    asked = _quantised(queries, scale, id_column, vector)
-    asked = asked.groupBy("id").agg(F.min("values").alias("values"))
-
-    blocks = {"row_block": row_blocks, "query_block": query_blocks}
-    tiles = _dealt(candidates, blocks, "row_block")
-    tiles = tiles.unionByName(_dealt(asked, blocks, "query_block"), allowMissingColumns=True)
-    id_type = dict(tiles.dtypes)["id"]
+    if scale <= 0:
+        raise ValueError("The scale must be positive")
+    blocks = {
+        "row_block": max(1, math.ceil(rows.count() / block_rows)),
+        "query_block": max(1, math.ceil(queries.count() / block_queries)),
+    }
+    candidates = _usable(rows, id_column, vector).groupBy("id", "values").count()
+    asked = _usable(queries, id_column, vector).groupBy("id").agg(F.min("values").alias("values"))
+    id_type, partitions = dict(candidates.dtypes)["id"], shuffle_partitions(rows.sparkSession)
+
+    def in_blocks(df: DataFrame, own: str) -> DataFrame:
+        is_outlier = F.exists("values", lambda x: F.abs(x) * scale > _USUAL_MAGNITUDE)
+        number = F.pmod(F.hash("id", "values"), F.lit(blocks[own]))
+        return df.withColumns({own: number, "is_outlier": is_outlier})
+
+    def to_each(df: DataFrame, other: str) -> DataFrame:
+        return df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+
+    def index(block: pa.Table) -> pa.Table:
+        return _index_block(block, scale)
 
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k)
+        return _search_tile(tile, scale, k)
 
+    members = f"ids array<{id_type}>, counts array<long>"
+    indexes = (
+        in_blocks(candidates, "row_block")
+        .groupBy("row_block", "is_outlier")
+        .applyInArrow(index, f"row_block int, {members}, lowest array<double>, slices binary")
+    )
+    questions = (
+        in_blocks(asked.withColumn("id", F.col("id").cast(id_type)), "query_block")
+        .groupBy("query_block", "is_outlier")
+        .agg(F.collect_list(F.struct("id", "values")).alias("queries"))
+    )
     best_of_tiles = (
-        tiles.repartition(shuffle_partitions(rows.sparkSession), *blocks)
+        to_each(indexes, "query_block")
+        .unionByName(to_each(questions, "row_block"), allowMissingColumns=True)
+        .repartition(partitions, *blocks)
         .groupBy(*blocks)
-        .applyInArrow(search, f"query_id {id_type}, id {id_type}, score long, count long")
+        .applyInArrow(search, f"query_id {id_type}, id {id_type}, count long, score long, over int")
     )
+    return _ranked(best_of_tiles, k).withColumnRenamed("id", id_column)
+
+
+def _usable(df: DataFrame, id_column: str, vector: str) -> DataFrame:
+    named = df.select(column(id_column), column(vector).cast("array<double>")).toDF("id", "values")
+    return named.where(F.col("id").isNotNull() & is_finite(F.col("values")))
+
+
+def _ranked(best_of_tiles: DataFrame, k: int) -> DataFrame:
+    """The best rows of each query. ``over`` is 1 or -1 for a score above or below all longs."""
     # No query has room for more than k repeats of a row.
     repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = best_of_tiles.withColumn("repeat", repeats).withColumn("rank", rank)
-    best = ranked.where(F.col("rank") <= k)
-    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    order = Window.partitionBy("query_id").orderBy(F.desc("over"), F.desc("score"), "id")
+    ranked = best_of_tiles.select("*", repeats).withColumn("rank", F.row_number().over(order))
+    error = F.format_string("The score of row %s for query %s exceeds 64 bits", "id", "query_id")
+    score = F.when(F.col("over") == 0, F.col("score")).otherwise(F.raise_error(error))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", score.alias("score"))
 
 
-def _quantised(df: DataFrame, scale: float, id_column: str, vector: str) -> DataFrame:
-    named = df.select(column(id_column), column(vector).cast("array<double>")).toDF("id", "values")
-    squares = F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x)
-    fits = is_finite(F.col("values")) & (F.sqrt(squares) * abs(scale) <= _LONGEST_VECTOR)
-    usable = named.where(F.col("id").isNotNull() & fits)
-    return usable.withColumn("values", F.transform("values", lambda x: F.floor(x * scale)))
-
-
-def _dealt(df: DataFrame, blocks: dict[str, int], own: str) -> DataFrame:
-    """Deal rows out over their own blocks, and copy them to each block of the other side."""
-    [other] = set(blocks) - {own}
-    return (
-        df.withColumn("is_query", F.lit(own == "query_block"))
-        .withColumn(own, F.pmod(F.hash("id", "values"), F.lit(blocks[own])))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+def _index_block(block: pa.Table, scale: float) -> pa.Table:
+    """One row with a block's ids in order, and by digit and attribute its packed ``slices``.
+
+    Attributes are counted from their ``lowest`` value, so they need no sign.
+    """
+    block = block.sort_by("id").combine_chunks()
+    values = _as_matrix(block["values"])
+    whole = _quantised(values, scale)
+    lifted = (whole - whole.min(axis=0)).T
+    digits = range(max(1, int(lifted.max()).bit_length()))
+    slices = np.stack([_to_bitmaps(lifted >> digit & 1 == 1) for digit in digits])
+    return pa.table(
+        {
+            "row_block": block["row_block"][:1],
+            "ids": pa.ListArray.from_arrays([0, len(block)], block["id"].chunk(0)),
+            "counts": [block["count"].to_numpy()],
+            "lowest": [values.min(axis=0)],
+            "slices": [slices.tobytes()],
+        }
     )
 
 
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    """The best rows of one block for each query of another."""
-    tile = tile.sort_by("id")
-    lengths = pc.list_value_length(tile["values"]).to_numpy()
-    values = np.zeros((len(tile), max(lengths.max(), 1)), np.int64)
-    values[np.arange(values.shape[1]) < lengths[:, None]] = pc.list_flatten(tile["values"])
-    identity = pc.rank(tile["id"], tiebreaker="dense").to_numpy()
-    is_query = tile["is_query"].to_numpy()
-    queries, rows = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-
-    found = [np.zeros((3, 0), np.int64)]
-    if len(rows):
-        index = _slice_attributes(values[rows])
-        step = max(1, _WORDS_AT_ONCE // index.shape[2])
-        for start in range(0, len(queries), step):
-            batch = queries[start : start + step]
-            eligible = _to_bitmaps(identity[batch, None] != identity[rows])
-            query, row = _top_rows(_weighted_sums(index, values[batch]), eligible, k)
-            query, row = batch[query], rows[row]
-            found.append([query, row, np.einsum("ij,ij->i", values[query], values[row])])
-    query, row, score = np.hstack(found)
-    columns = [tile["id"].take(query), tile["id"].take(row), score, tile["count"].take(row)]
-    return pa.table(columns, ["query_id", "id", "score", "count"])
+def _search_tile(tile: pa.Table, scale: float, k: int) -> pa.Table:
+    """The best rows of each of the tile's indexes for each of its queries."""
+    ids = tile["ids"].type.value_type
+    schema = pa.schema({"query_id": ids, "id": ids, "count": "i8", "score": "i8", "over": "i4"})
+    found = [
+        pa.record_batch(columns, schema=schema)
+        for index in tile.filter(tile["ids"].is_valid()).to_struct_array()
+        for queries in tile["queries"].drop_null()
+        for columns in _search_index(index, queries.values, scale, k)
+    ]
+    return pa.Table.from_batches(found, schema) if found else schema.empty_table()
+
+
+def _search_index(
+    index: pa.StructScalar, queries: pa.StructArray, scale: float, k: int
+) -> Iterator[list]:
+    """Yield columns of query id, row id, the row's count, and its score with any overflow."""
+    ids, lowest = index["ids"].values, _quantised(index["lowest"].values.to_numpy(), scale)
+    n_words = math.ceil(len(ids) / 64)
+    slices = np.frombuffer(index["slices"].as_py(), np.uint64).reshape(-1, len(lowest), n_words)
+    highest = lowest.astype(object) + 2 ** len(slices) - 1
+    # A negative weight takes the complement of a slice, which counts down from the highest value.
+    bitmaps = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
+
+    weights = _quantised(_as_matrix(queries.field("values"), len(lowest))[:, : len(lowest)], scale)
+    largest = max(abs(highest).max(), abs(lowest.astype(object)).max(), 1)
+    is_small = 4 * len(lowest) * largest * max(int(abs(weights).max()), 1) < 2**63
+    kind = np.int64 if is_small else object
+    bases = (weights.astype(kind) * np.where(weights < 0, highest, lowest).astype(kind)).sum(axis=1)
+
+    identity = pc.rank(pa.concat_arrays([queries.field("id"), ids]), tiebreaker="dense").to_numpy()
+    step = max(1, _WORDS_AT_ONCE // n_words)
+    for batch in np.split(np.arange(len(queries)), range(step, len(queries), step)):
+        sums = _weighted_sums(bitmaps, weights[batch])
+        eligible = _to_bitmaps(identity[batch, None] != identity[len(queries) :])
+        query, row = _top_rows(sums, eligible, k)
+        scores = bases[batch[query]]
+        for place, digit in enumerate(sums):
+            scores += (digit.view(np.uint8)[query, row // 8] >> row % 8 & 1).astype(kind) << place
+        over = (scores >= 2**63).astype(np.int32) - (scores < -(2**63))
+        scores = np.where(over == 0, scores, 0).astype(np.int64)
+        found = [queries.field("id").take(batch[query]), ids.take(row)]
+        yield [*found, index["counts"].values.take(row), scores, over]
+
+
+def _as_matrix(vectors: pa.Array, least_width: int = 1) -> np.ndarray:
+    """One vector to a row, padded with zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    values = np.zeros((len(vectors), max(lengths.max(), least_width)))
+    values[np.arange(values.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors)
+    return values
+
+
+def _quantised(values: np.ndarray, scale: float) -> np.ndarray:
+    """``floor(scale * x)``, as longs if their differences fit one, else as Python integers."""
+    if np.abs(values).max() < 2**61 / scale:
+        return np.floor(values * scale).astype(np.int64)
+
+    def whole(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
+
+    return np.frompyfunc(whole, 1, 1)(values)
 
 
 def _to_bitmaps(bits: np.ndarray) -> np.ndarray:
@@ -129,18 +210,6 @@ def _to_flags(bitmaps: np.ndarray) -> np.ndarray:
     return np.unpackbits(bitmaps.view(np.uint8), axis=1, bitorder="little").view(bool)
 
 
-def _slice_attributes(values: np.ndarray) -> np.ndarray:
-    """The index: by digit, the slices of all attributes, then their complements, then zeros.
-
-    Attributes are counted from their minimum, and a negative weight takes the complement. Both
-    move all scores of a query by the same amount, so the sums need no sign.
-    """
-    lifted = (values - values.min(axis=0)).T
-    digits = range(max(1, int(lifted.max()).bit_length()))
-    slices = np.stack([_to_bitmaps(lifted >> digit & 1 == 1) for digit in digits])
-    return np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
-
-
 def _weighted_sums(index: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     """The slices of each query's scores, lowest digit first, by shifting and adding."""
     n_queries, n_attributes = weights.shape

@@ -1,6 +1,7 @@
 """The bit-sliced search equals sorting all inner products."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from tests.support import bag, sample_data
 
 
 def brute_force(rows, query_ids, k):
-    whole = [(number, [math.floor(64 * x) for x in vector]) for number, vector, _ in rows]
+    whole = [(number, [math.floor(64 * Fraction(x)) for x in vector]) for number, vector, _ in rows]
     for query_id in query_ids:
         query = dict(whole)[query_id]
         scored = [(-sum(map(int.__mul__, query, v)), i) for i, v in whole if i != query_id]
@@ -39,14 +40,25 @@ def test_results_equal_brute_force_across_blocks(spark, spread):
 def test_odd_vectors_and_repeated_rows(spark):
     usable = [(1, [1.0, -0.001], 0), (2, [0.0, 0.0], None), (3, [0.5], 0), (4, [], 0)]
     usable += [(5, [-1.0, 2.0, 3.0], 0)] * 2
-    unusable = [None, [1.0, None], [np.nan, 1.0], [1.0, -np.inf], [1e300, 1.0], [5e7, 0.0]]
+    unusable = [None, [1.0, None], [np.nan, 1.0], [1.0, -np.inf]]
     rows = [*usable, (None, [1.0, 1.0], 0), *[(9, vector, 0) for vector in unusable]]
     table = with_clashing_columns(vectors(spark, rows))
     assert bag(top_inner_products(table, table, 20)) == bag(brute_force(usable, range(1, 6), 20))
 
 
+def test_large_finite_vectors_rank_exactly_and_only_a_true_overflow_fails(spark):
+    points = [[1.0, 0.0], [5e7, 0.0], [0.0, 1.0], [1.0, 1.0], [-1.7e308, 2.0], [-1e30, 1e30]]
+    points += [[0.5, 0.0, 1e300], [0.25, 0.5], [2.0**51 - 1, -(2.0**51)]]
+    rows = [(number, point, 0) for number, point in enumerate(points)]
+    table = vectors(spark, rows)
+    found = top_inner_products(table, table.where("vec_id IN (0, 3, 6)"), 6, block_rows=4)
+    assert bag(found) == bag(brute_force(rows, [0, 3, 6], 6))
+    with pytest.raises(Exception, match="score of row 5 for query 2 exceeds 64 bits"):
+        top_inner_products(table, table.where("vec_id = 2"), 1).collect()
+
+
 def test_a_row_repeated_many_times_does_not_swell_its_block(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "_search_tile", refusing_large_groups(top_k._search_tile, 200))
+    monkeypatch.setattr(top_k, "_index_block", refusing_large_groups(top_k._index_block, 200))
     points = np.random.default_rng(1).standard_normal((600, 4))
     rows = [(number, point, 0) for number, point in enumerate(points)] + [(7, points[7], 0)] * 900
     table = vectors(spark, rows)

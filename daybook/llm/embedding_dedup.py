@@ -1,5 +1,7 @@
 """Near-duplicate embeddings, found through a small-world graph on each shard."""
 
+import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,23 +18,36 @@ from daybook.operators.linking import with_group
 from daybook.operators.skew import shuffle_partitions
 from daybook.sources.workspace import freeze, staging
 
-# A wider beam costs more than comparing with every node of a shard.
-_WIDEST_BEAM = 128
+log = logging.getLogger(__name__)
 
 
 class Search(NamedTuple):
     """How the graphs are built and searched.
 
-    A shard holds about ``shard_rows`` distinct vectors, and a task two shards. Every search of a
-    shard is first audited against brute force, on ``audit_queries`` of its queries and as many
-    probes placed just inside the threshold. The beam starts at ``first_beam`` and doubles until
-    the audit reaches ``target_recall``.
+    A shard holds about ``shard_rows`` distinct vectors or ``shard_bytes`` of them, whichever is
+    less, and a task two shards. Every search of a shard is first audited against brute force, on
+    ``audit_queries`` of its queries and as many probes placed just inside the threshold. The beam
+    starts at ``first_beam`` and doubles until the audit reaches ``target_recall``, as it must once
+    the beam is as wide as the shard.
     """
 
     shard_rows: int = 20_000
     first_beam: int = 32
     audit_queries: int = 200
     target_recall: float = 0.999
+    shard_bytes: int = 16 << 20
+
+
+class Audits(NamedTuple):
+    """How many ``searches`` of a shard were audited, and how they came out.
+
+    An ``exhaustive`` one had a beam as wide as its shard, which is usual for very small shards.
+    """
+
+    searches: int
+    exhaustive: int
+    widest_beam: int | None
+    lowest_recall: float | None
 
 
 def near_duplicate_vectors(
@@ -42,13 +57,14 @@ def near_duplicate_vectors(
     vector: str = "embedding",
     label: str | None = None,
     search: Search = Search(),
+    report: Callable[[Audits], None] = log.info,
 ) -> DataFrame:
     """Group vectors that are linked, directly or not, by a cosine of at least ``threshold``.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id of its group) and ``kept`` (whether that is its own id).
     Every link is verified in double precision. Links are counted where they are found, and never
-    listed. Exact copies are searched once.
+    listed. Exact copies are searched once. ``report`` is told the beams and recall of the searches.
 
     Only vectors of equal length are compared, and if ``label`` is named, only those with equal
     labels. A row links with nothing if its id or label is null, or its vector is null, empty, zero
@@ -76,6 +92,11 @@ def near_duplicate_vectors(
             .toDF("block", "key", "id", "copies", "vector")
         )
         found = stage(_search_shards(_build_shards(distinct, search), threshold, search))
+        audits = found.dropna(subset="beam").agg(
+            F.count("*"), F.count_if("is_exhaustive"), F.max("beam"), F.min("recall")
+        )
+        report(Audits(*audits.first()))
+        found = found.where("n_links > 0").select("key", "id", "n_links", "root")
         copies = distinct.select("key", "id", (F.col("copies") - 1).alias("n_links"))
         totals = stage(
             copies.union(found.drop("root"))
@@ -97,7 +118,9 @@ def near_duplicate_vectors(
 
 def _build_shards(distinct: DataFrame, search: Search) -> DataFrame:
     """One row per shard, with its members, their unit vectors and the layers of their graph."""
-    sizes = distinct.groupBy("block").agg(F.ceil(F.count("*") / search.shard_rows).alias("shards"))
+    by_bytes = 8 * F.sum(F.size("vector")) / search.shard_bytes
+    shards = F.ceil(F.greatest(F.count("*") / search.shard_rows, by_bytes))
+    sizes = distinct.groupBy("block").agg(shards.alias("shards"))
     member = F.struct("key", "id", "copies")
     dealt = look_up(distinct, freeze(sizes), ["block"], "inner", "key").withColumns(
         {"shard": F.pmod(F.xxhash64("key"), F.col("shards")), "member": member}
@@ -128,26 +151,35 @@ def _build_shard(table: pa.Table) -> pa.Table:
 def _search_shards(shards: DataFrame, threshold: float, search: Search) -> DataFrame:
     """Bring every shard together with itself and with each other shard of its block.
 
-    Links go both ways, so of two shards only the later one queries the graph of the earlier.
+    Links go both ways, so of two shards only the later one queries the graph of the earlier. It
+    leaves its own graph behind.
     """
     meetings = shards.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     meetings = meetings.withColumns(
-        {"host": F.least("shard", "other"), "guest": F.greatest("shard", "other")}
+        {
+            "host": F.least("shard", "other"),
+            "guest": F.greatest("shard", "other"),
+            "layers": F.when(F.col("shard") <= F.col("other"), F.col("layers")),
+        }
     )
     id_type = shards.schema["members"].dataType.elementType["id"].dataType.simpleString()
 
     def hold(meeting: pa.Table) -> pa.Table:
         return _search_shard(meeting, threshold, search)
 
+    audit = "beam long, recall double, is_exhaustive boolean"
     return (
         meetings.repartition(shuffle_partitions(shards.sparkSession), "block", "host", "guest")
         .groupBy("block", "host", "guest")
-        .applyInArrow(hold, f"key string, id {id_type}, n_links long, root {id_type}")
+        .applyInArrow(hold, f"key string, id {id_type}, n_links long, root {id_type}, {audit}")
     )
 
 
 def _search_shard(meeting: pa.Table, threshold: float, search: Search) -> pa.Table:
-    """For each member with links in this meeting: how many, and one member it is connected to."""
+    """For each member with links in this meeting: how many, and one member it is connected to.
+
+    One more row holds the outcome of the audit.
+    """
     meeting = meeting.sort_by("shard")
     members = pa.Table.from_struct_array(pc.list_flatten(meeting["members"]))
     vectors = [
@@ -159,7 +191,7 @@ def _search_shard(meeting: pa.Table, threshold: float, search: Search) -> pa.Tab
         np.frombuffer(layer, np.int32).reshape(-1, 2 * DEGREE)
         for layer in meeting["layers"][0].as_py()
     ]
-    beam = audited_beam(hosts, layers, guests, threshold, search)
+    beam, recall = audited_beam(hosts, layers, guests, threshold, search)
 
     own_nodes = np.arange(len(hosts), dtype=np.int32) if hosts is guests else None
     copies, first_guest = members["copies"].to_numpy(), len(members) - len(guests)
@@ -171,7 +203,9 @@ def _search_shard(meeting: pa.Table, threshold: float, search: Search) -> pa.Tab
         np.add.at(n_links, host, copies[guest])
         unite(roots, guest, host)
     found = [members["key"], members["id"], n_links, members["id"].take(roots)]
-    return pa.table(found, ["key", "id", "n_links", "root"]).filter(n_links > 0)
+    linked = pa.table(found, ["key", "id", "n_links", "root"]).filter(n_links > 0)
+    audit = pa.table({"beam": [beam], "recall": [recall], "is_exhaustive": [beam >= len(hosts)]})
+    return pa.concat_tables([linked, audit], promote_options="default")
 
 
 def audited_beam(
@@ -180,8 +214,8 @@ def audited_beam(
     guests: np.ndarray,
     threshold: float,
     search: Search,
-) -> int:
-    """The first beam width at which the graph finds enough of what brute force finds.
+) -> tuple[int, float]:
+    """The first beam at which the graph finds enough of what brute force finds, and its recall.
 
     Recall is averaged over queries, so a crowd of easy links cannot hide lone ones that are
     missed. The probes keep the audit meaningful where the sampled queries have no links.
@@ -199,14 +233,14 @@ def audited_beam(
     queries, expected = queries[expected > 0], expected[expected > 0]
 
     beam = search.first_beam
-    while beam <= _WIDEST_BEAM:
+    while True:
         found = np.zeros(len(queries))
         for rows, _ in find_close(hosts, layers, queries, threshold, beam):
             np.add.at(found, rows, 1)
-        if np.sum(found / expected) >= search.target_recall * len(queries):
-            return beam
+        recall = float(np.mean(found / expected)) if len(queries) else 1.0
+        if recall >= search.target_recall or beam >= len(hosts):
+            return beam, recall
         beam *= 2
-    return len(hosts)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -75,10 +75,21 @@ def test_the_audit_widens_a_beam_that_is_too_narrow():
     def recall(beam):
         return sum(len(rows) for rows, _ in find_close(points, layers, fresh, 0.93, beam)) / 1000
 
-    beam = audited_beam(points, layers, points, 0.93, Search(first_beam=1))
-    assert recall(1) < 0.9 and 1 < beam <= 128 and recall(beam) >= 0.97
+    beam, audited = audited_beam(points, layers, points, 0.93, Search(first_beam=1))
+    assert recall(1) < 0.9 and 1 < beam <= 128 and recall(beam) >= 0.97 and audited >= 0.999
     unreachable = Search(first_beam=128, audit_queries=5, target_recall=1.1)
-    assert recall(audited_beam(points, layers, points, 0.93, unreachable)) == 1
+    assert recall(audited_beam(points, layers, points, 0.93, unreachable)[0]) == 1
+
+
+def test_long_vectors_go_through_the_graphs_in_shards_of_bounded_bytes(spark):
+    random, audits = np.random.default_rng(2), []
+    points = unit(random.standard_normal((6000, 384)))
+    points = np.vstack([points, turned(random, points[:1000], 0.94)])
+    rows = vectors(spark, [(number, point, 0) for number, point in enumerate(points)])
+    found = near_duplicate_vectors(rows, 0.93, report=audits.append)
+    assert found.where("component_id = vec_id - 6000").count() >= 998
+    [(searches, exhaustive, widest_beam, lowest_recall)] = audits
+    assert (searches, exhaustive) == (3, 0) and widest_beam <= 512 and lowest_recall >= 0.999
 
 
 def test_the_sample_embeddings_match_their_sql(spark):

@@ -1,28 +1,27 @@
 """Finding and redacting personal data: certain formats, and candidates judged by boosted trees."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import add_columns, offsets_of
+from daybook.llm.batches import add_columns
 from daybook.llm.boosting import Forest, fit_forest
 from daybook.llm.frames import pack, text_of, unpack
+from daybook.llm.pii_examples import planted_examples
 from daybook.llm.pii_spans import (
     CANDIDATE_KINDS,
     CERTAIN_KINDS,
-    LINE_CLUE,
     Span,
-    candidate_spans,
-    certain_spans,
+    is_plain,
     span_features,
+    spans_in,
 )
-from daybook.llm.training import Calibration, fit_calibration, lowest_draws
+from daybook.llm.training import Calibration, fit_calibration, lowest_draws, text_sample
 from daybook.sources.workspace import freeze
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -41,61 +40,52 @@ class SpanModel(NamedTuple):
     thresholds: Mapping[str, float] = {}
 
 
+def learn_span_model(docs: DataFrame, text: str = "text", examples: int = 4000) -> SpanModel:
+    """Train where nobody has marked any spans, on at most ``examples`` whole texts of the corpus.
+
+    They lend their words to as many ``planted_examples``, and their own candidates as negatives.
+    """
+    sample = text_sample(docs, text, examples)
+    return fit_span_model(planted_examples(sample, examples), unmarked=sample)
+
+
 def fit_span_model(
-    marked: DataFrame, precision: float = 0.97, max_candidates: int = 20_000
+    marked: DataFrame,
+    unmarked: DataFrame | None = None,
+    precision: float = 0.97,
+    max_candidates: int = 20_000,
 ) -> SpanModel:
     """Train on rows of ``text`` and ``spans``, which mark all personal data in the text.
 
-    At most ``max_candidates`` candidates are drawn, by a hash of their text. One is right if a
-    marked span has its kind and place. Three in four texts grow the trees. The others calibrate
+    At most ``max_candidates`` candidates are drawn, by a hash of their text. One is right if it
+    lies in a marked span of its kind. Three in four texts grow the trees. The others calibrate
     them and set each kind's threshold: the lowest, from 0.5 up, that reaches ``precision``.
-    """
-
-    def propose(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for batch in batches:
-            texts = batch.to_pylist()
-            found = [candidate_spans(text, 0, len(text)) for text in texts]
-            yield [found, [[span_features(t, s) for s in spans] for t, spans in zip(texts, found)]]
-
-    schema = f"candidates {_SPANS}, features array<array<double>>"
-    proposed = freeze(
-        add_columns(marked.select("text", "spans"), text_of("text"), schema, propose)
-        .select("text", "spans", F.inline(F.arrays_zip("candidates", "features")))
-        .select(
-            F.xxhash64("text").alias("draw"),
-            "features",
-            "candidates.kind",
-            F.array_contains("spans", F.col("candidates")).eqNullSafe(True).alias("label"),
-        )
-    )
-    candidates = lowest_draws(proposed, max_candidates, proposed.count()).collect()
-    if not candidates:
-        return SpanModel()
-    draws, features, kinds, labels = map(np.array, zip(*candidates))
-    is_spare = draws % _CALIBRATION_FOLDS == 0
-    forest = fit_forest(features[~is_spare], labels[~is_spare])
 
-    log_odds, kinds, labels = forest.log_odds(features[is_spare]), kinds[is_spare], labels[is_spare]
-    calibration = fit_calibration([(raw, label, 1) for raw, label in zip(log_odds, labels)])
-    probabilities = calibration.of_array(log_odds)
-    thresholds = {
-        kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], precision)
-        for kind in CANDIDATE_KINDS
-        if labels[kinds == kind].any()
-    }
-    return SpanModel(forest, calibration, thresholds)
+    As many candidates are then mined from the ``unmarked`` texts, and the model is trained again.
+    Some of those are real personal data, so only two sorts count as harmless: plain words, whatever
+    announces them, and what the first model rejects.
+    """
+    known = _candidates(marked, max_candidates)
+    model = _fitted(known, precision)
+    if unmarked is None or not known:
+        return model
+    mined = _candidates(unmarked.withColumn("spans", F.lit(None).cast(_SPANS)), max_candidates)
+    chances = _probabilities(model, [candidate.features for candidate in mined])
+    harmless = [one for one, chance in zip(mined, chances) if one.is_plain or chance < 0.5]
+    return _fitted(known + harmless, precision) if harmless else model
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of the personal data in each whole text.
 
     E-mail addresses, IPv4 addresses, card numbers and international phone numbers are always
-    reported, and may overlap each other. The model adds spans of the other kinds; where candidates
-    overlap the likelier wins, and none is added inside a certain span. Places are in code points,
-    the end excluded, ordered by start and then kind. Nothing is shuffled.
+    reported, and may overlap each other. The model adds spans of the other kinds. Accepted
+    candidates that overlap become one span of the likeliest kind, and none is added inside a
+    certain span. Places are in code points, the end excluded, ordered by start and then kind.
+    Nothing is shuffled.
 
-    A null or empty text has no spans. Repeated rows are each searched, and an empty table stays
-    empty.
+    A null or empty text has no spans, and a very long one is searched to its end in linear time.
+    Repeated rows are each searched, and an empty table stays empty.
     """
 
     def find(batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -124,6 +114,55 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     return unpack(rows, **{text: F.coalesce("changed", F.col("row")[text])})
 
 
+def _candidates(marked: DataFrame, limit: int) -> list[Row]:
+    """Up to ``limit`` candidates, each with its features and whether it is marked."""
+
+    def described(text: str, spans: list[Span]) -> list[tuple]:
+        spans = _undecided(text, spans)
+        return [(*s, span_features(text, s), is_plain(text[s.start : s.end])) for s in spans]
+
+    def propose(batches: Iterator[pa.Array]) -> Iterator[list]:
+        for texts in batches:
+            found = {row: described(text, spans) for row, text, spans in spans_in(texts)}
+            yield [[found.get(row, []) for row in range(len(texts))]]
+
+    def holds_it(span: Column) -> Column:
+        is_around = (span["start"] <= F.col("start")) & (F.col("end") <= span["end"])
+        return is_around & (span["kind"] == F.col("kind"))
+
+    fields = "kind: string, start: int, end: int, features: array<double>, is_plain: boolean"
+    rows = marked.select("text", "spans")
+    proposed = freeze(
+        add_columns(rows, text_of("text"), f"candidates array<struct<{fields}>>", propose)
+        .select(F.xxhash64("text").alias("draw"), "spans", F.inline("candidates"))
+        .withColumn("label", F.exists("spans", holds_it).eqNullSafe(True))
+        .select("draw", "features", "kind", "label", "is_plain")
+    )
+    return lowest_draws(proposed, limit, proposed.count()).collect()
+
+
+def _fitted(candidates: Sequence[Row], precision: float) -> SpanModel:
+    if not candidates:
+        return SpanModel()
+    draws, features, kinds, labels, _ = map(np.array, zip(*candidates))
+    is_spare = draws % _CALIBRATION_FOLDS == 0
+    forest = fit_forest(features[~is_spare], labels[~is_spare])
+
+    log_odds, kinds, labels = forest.log_odds(features[is_spare]), kinds[is_spare], labels[is_spare]
+    calibration = fit_calibration([(raw, label, 1) for raw, label in zip(log_odds, labels)])
+    probabilities = calibration.of_array(log_odds)
+    thresholds = {
+        kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], precision)
+        for kind in CANDIDATE_KINDS
+        if labels[kinds == kind].any()
+    }
+    return SpanModel(forest, calibration, thresholds)
+
+
+def _probabilities(model: SpanModel, features: Sequence[Sequence[float]]) -> Sequence[float]:
+    return model.calibration.of_array(model.forest.log_odds(np.array(features))) if features else []
+
+
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
     for threshold in [0.5, *np.sort(probabilities[probabilities > 0.5])]:
         accepted = labels[probabilities >= threshold]
@@ -132,42 +171,30 @@ def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float)
     return np.inf
 
 
-def _lines_with_clues(texts: pa.Array) -> dict[int, list[tuple[int, int]]]:
-    """By row, the start and end of the lines worth searching. No span crosses a line break."""
-    split = pc.split_pattern(texts, "\n")
-    lines, first_lines = split.flatten(), split.offsets.to_numpy()
-    starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
-    found = np.flatnonzero(pc.match_substring_regex(lines, LINE_CLUE))
-    stretches = defaultdict(list)
-    for line, row in zip(found, np.searchsorted(first_lines, found, "right") - 1):
-        start, next_start = (starts[line : line + 2] - starts[first_lines[row]]).tolist()
-        stretches[int(row)].append((start, next_start - 1))
-    return stretches
+def _undecided(text: str, spans: list[Span]) -> list[Span]:
+    """The candidates that reach outside the certain spans."""
+    is_certain = np.zeros(len(text), bool)
+    for span in spans:
+        is_certain[span.start : span.end] |= span.kind in CERTAIN_KINDS
+    return [span for span in spans if not is_certain[span.start : span.end].all()]
 
 
 def _find_spans(texts: pa.Array, model: SpanModel) -> dict[int, list[Span]]:
     """The ordered spans of those rows of a batch that have any."""
-    found, is_certain, is_added = {}, {}, {}
-    candidates, features = [], []
-    for row, lines in _lines_with_clues(texts).items():
-        text = texts[row].as_py()
-        found[row] = [span for line in lines for span in certain_spans(text, *line)]
-        is_certain[row], is_added[row] = np.zeros((2, len(text)), bool)
-        for span in found[row]:
-            is_certain[row][span.start : span.end] = True
-        for span in (span for line in lines for span in candidate_spans(text, *line)):
-            if span.kind in model.thresholds and not is_certain[row][span.start : span.end].all():
+    found, candidates, features = {}, [], []
+    for row, text, spans in spans_in(texts):
+        found[row] = [span for span in spans if span.kind in CERTAIN_KINDS]
+        for span in _undecided(text, spans):
+            if span.kind in model.thresholds:
                 candidates.append((row, span))
                 features.append(np.array(span_features(text, span)))
 
-    if candidates:
-        probabilities = model.calibration.of_array(model.forest.log_odds(np.array(features)))
-        for position in np.argsort(-probabilities, kind="stable"):
-            row, span = candidates[position]
-            place = is_added[row][span.start : span.end]
-            if probabilities[position] >= model.thresholds[span.kind] and not place.any():
-                place[:] = True
-                found[row].append(span)
+    accepted = defaultdict(dict)
+    for (row, span), chance in zip(candidates, _probabilities(model, features)):
+        if chance >= model.thresholds[span.kind]:
+            accepted[row][span] = chance
+    for row, chances in accepted.items():
+        found[row] += _merged(chances)
     return {
         row: sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind)))
         for row, spans in found.items()
@@ -175,6 +202,20 @@ def _find_spans(texts: pa.Array, model: SpanModel) -> dict[int, list[Span]]:
     }
 
 
+def _merged(chances: Mapping[Span, float]) -> list[Span]:
+    """Join the spans that overlap, under the kind of the likeliest."""
+    merged, best = [], 0.0
+    for span in sorted(chances, key=lambda span: span.start):
+        if merged and span.start < (last := merged[-1]).end:
+            kind = span.kind if chances[span] > best else last.kind
+            merged[-1] = Span(kind, last.start, max(last.end, span.end))
+            best = max(best, chances[span])
+        else:
+            merged.append(span)
+            best = chances[span]
+    return merged
+
+
 def _without(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for span in spans:

@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import add_columns
-from daybook.llm.frames import column, text_of
+from daybook.llm.frames import text_of
 from daybook.llm.pii_spans import (
     CUES,
     HARMLESS_CUES,
     KEY_PREFIXES,
+    NOT_MAILBOXES,
     STREET_WORDS,
     Span,
     iban_remainder,
 )
-from daybook.llm.training import lowest_draws
-from daybook.sources.workspace import freeze
 
 # In a format, these signs stand for a random character, and "*" and "^" for a random word in lower
 # case or capitalised.
@@ -31,11 +30,15 @@ _ALPHABETS = {
     "%": string.digits + "abcdef",
     "&": string.ascii_uppercase + "234567",
     "~": string.ascii_letters + string.digits,
+    "?": string.ascii_letters + string.digits + "+/",
 }
 
 # Formats that are personal data even without a word that announces them.
 _TELLING = {
-    "mailbox": ["* [at] * [dot] com", "*.*(at)*.org", "*## at * dot net", "*{at}*{dot}*{dot}uk"],
+    "mailbox": [
+        *["* [at] * [dot] com", "*.*(at)*.org", "*## at * dot net", "*{at}*{dot}*{dot}uk"],
+        *["*.* at *.com", "* at * dot com", "* @ *.org"],
+    ],
     "telephone": ["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"],
     "ssn": ["###-##-####"],
     "iban": ["DE00" + "#" * 18, "GB00 &&&& #### #### #### ##", "ES00" + " ####" * 5],
@@ -46,11 +49,15 @@ _TELLING = {
 
 # Formats that are personal data after such a word, and harmless otherwise.
 _AMBIGUOUS = {
+    "mailbox": ["* at *.com", "^ at *.*.org"],
     "telephone": ["#" * 10, "0#### ######", "### ####", "0# ## ## ## ##", "### ### ###"],
     "ssn": ["#" * 9, "### ## ####"],
     "account": ["#" * 8, "#" * 12, "#" * 13, "#" * 16, "#### #### #### ####", "####-####-####"],
     "birthdate": ["1#/0#/19##", "19##-0#-2#", "2#.0#.200#", "#/1#/19##"],
-    "secret": ["%" * 18, "%" * 32, "%" * 40, "%" * 64, "&" * 40, "~" * 10, "~" * 24, "^##!*"],
+    "secret": [
+        *["%" * 18, "%" * 32, "%" * 40, "%" * 64, "&" * 40, "~" * 10, "~" * 24, "^##!*", "*##"],
+        *["?" * 43 + "=", "?" * 400, ".".join(["~" * 36] * 3)],
+    ],
 }
 
 # Formats that only look like personal data.
@@ -60,29 +67,21 @@ _HARMLESS = [
     *["1#:3#:0#", "%%:%%:%%:%%", "&&##" + "#" * 12, "## * at *.*"],
 ]
 
-_JOINERS = ["{} {}", "{}: {}", "{} is {}", "{} number {}", "{} on {}", "{}={}", '{} = "{}"']
-_EXCERPT_CHARACTERS = 400
+_JOINERS = ["{} {}", "{}: {}", "{} is {}", "{} number is {}", "{} on {}", "{}={}", '{} = "{}"']
 
+# The share of examples in which a word that announces personal data is followed by none.
+_FALSE_ALARMS = 0.15
 
-def planted_examples(docs: DataFrame, text: str = "text", examples: int = 4000) -> DataFrame:
+
+def planted_examples(sample: DataFrame, examples: int = 4000) -> DataFrame:
     """About ``examples`` short texts, each with one made-up value, and their true ``spans``.
 
-    The surrounding words come from the middle of at most that many documents, drawn by a hash of
-    their text. Only plain words are used, so no real personal data goes unmarked. Without
-    documents there are no examples.
+    The surrounding words come from the ``text`` of the sample's rows, each of which is used equally
+    often and at least once. Only plain words are used, so no real personal data goes unmarked.
     """
-    middle = F.greatest(F.lit(1), (F.length("text") - _EXCERPT_CHARACTERS) / 2).cast("int")
-    excerpts = (
-        docs.select(column(text).cast("string").alias("text"))
-        .select(F.xxhash64("text"), F.substring("text", middle, _EXCERPT_CHARACTERS))
-        .toDF("draw", "text")
-    )
-    excerpts = freeze(lowest_draws(excerpts, examples, docs.count()))
-    uses = examples // max(1, excerpts.count())
-    seeded = excerpts.select(
-        "draw",
-        F.explode(F.sequence(F.lit(1), F.lit(uses))).alias("use"),
-        text_of("text").alias("text"),
+    uses = max(1, examples // max(1, sample.count()))
+    seeded = sample.select(
+        F.explode(F.sequence(F.lit(1), F.lit(uses))).alias("use"), text_of("text").alias("text")
     )
 
     def plant(batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -90,15 +89,17 @@ def planted_examples(docs: DataFrame, text: str = "text", examples: int = 4000)
             yield list(zip(*map(_example, batch.to_pylist())))
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    planted = add_columns(seeded, F.concat_ws(" ", "use", "draw", "text"), schema, plant)
+    planted = add_columns(seeded, F.concat_ws(" ", "use", "text"), schema, plant)
     return planted.select("text", "spans")
 
 
-def _example(excerpt: str) -> tuple[str, list[Span]]:
-    """Set one value among the words of an excerpt, which also seeds every choice."""
-    random = Random(excerpt)
-    words = [word for word in excerpt.split() if word.isalpha()]
+def _example(source: str) -> tuple[str, list[Span]]:
+    """Set one value among words from anywhere in a text, which also seeds every choice."""
+    random = Random(source)
+    words = [word for word in source.split() if word.isalpha()] or ["word"]
     left, right = (" ".join(random.sample(words, min(len(words), 6))) for _ in range(2))
+    if random.random() < _FALSE_ALARMS:
+        return f"{left} {_false_alarm(words, random)} {right}", []
 
     formats = random.choice([_TELLING, _AMBIGUOUS, _AMBIGUOUS, {None: _HARMLESS}])
     kind = random.choice(list(formats))
@@ -119,6 +120,16 @@ def _example(excerpt: str) -> tuple[str, list[Span]]:
     return text, [Span(kind, start, start + len(value))] if is_personal else []
 
 
+def _false_alarm(words: list[str], random: Random) -> str:
+    """Ordinary words after a cue, as in ``token: string`` or ``contact us at example.com``."""
+    if random.random() < 0.3:
+        cue = random.choice(CUES["mailbox"])
+        return f"{cue} {random.choice(NOT_MAILBOXES)} at {_fill('*.com', random)}"
+    value = random.choice("._-/").join(random.choices(words, k=random.choice([1, 1, 2, 3])))
+    joiner = random.choice([joiner for joiner in _JOINERS if ":" in joiner or "=" in joiner])
+    return joiner.format(random.choice(CUES["secret"]), value)
+
+
 def _fill(pattern: str, random: Random) -> str:
     def filled(sign: str) -> str:
         if sign in "*^":

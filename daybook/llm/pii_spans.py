@@ -1,12 +1,17 @@
-"""Spans of personal data in one text: those that are certain, candidates, and their features."""
+"""Spans of personal data: those that are certain, candidates, and the features of those."""
 
 import math
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from daybook.llm.batches import offsets_of
+
 
 class Span(NamedTuple):
     """A kind of data and its place in a text, in code points, the end excluded."""
@@ -62,11 +67,14 @@ _AT = r"(?: ?[\[({](?i:at)[\])}] ?| (?i:at) | @ )"
 _DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| (?i:dot) )"
 STREET_WORDS = ("Street", "St", "Road", "Rd", "Avenue", "Ave", "Lane", "Drive", "Boulevard")
 
+# How the access keys of well-known services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
+
 # Generous patterns. Most of what they find in ordinary text is harmless, and they overlap.
 _GENERATORS = [
     (kind, regex.compile(pattern, regex.ASCII))
     for kind, pattern in [
-        ("mailbox", rf"(?<![\w.+-])[\w.+-]{{1,40}}+{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++){{1,4}}"),
+        ("mailbox", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++"),
         ("telephone", r"(?<![\w+])(?:\(\d{2,5}\) ?|\d{2,5}[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,3}\b"),
         ("ssn", r"\b\d{3}[ -]?\d{2}[ -]?\d{4}\b"),
         ("account", r"\b\d(?:[ -]?\d){7,18}\b"),
@@ -74,16 +82,27 @@ _GENERATORS = [
         ("ipv6", r"(?<![\w:])[\da-fA-F]{1,4}(?:::?[\da-fA-F]{1,4}){2,7}(?![\w:])"),
         ("birthdate", r"\b(?:\d{1,2}[./-]\d{1,2}[./-]\d{4}|\d{4}-\d\d-\d\d)\b"),
         ("address", rf"\b\d{{1,5}}(?: [A-Z][a-z]++){{1,3}} (?:{'|'.join(STREET_WORDS)})\b"),
-        ("secret", r"""(?<=[=:] ?["']?)\w[\w+/@#$%&*!-]{4,200}\w"""),
-        ("secret", r"(?<![\w-])(?=[a-z_-]*+[A-Z\d])[\w-]{16,}+"),
+        ("secret", r"""(?<=[=:] ?["'])[^\x00-\x20"']{6,}+(?=["'])"""),
+        ("secret", r"""(?<=[=:] ?["']?)(?!//)[\w+/][\w+/.@#$%&*!-]{4,}[\w+/]=*+"""),
+        ("secret", rf"\b(?:{'|'.join(KEY_PREFIXES)})[\w-]{{12,}}+"),
+        ("secret", r"(?<![\w+/-])(?=[a-z_+/-]*+[A-Z\d])[\w+/-]{16,}+(?:\.[\w-]{16,}+)*+"),
     ]
 ]
 
 CERTAIN_KINDS = tuple(_CERTAIN)
 CANDIDATE_KINDS = tuple(dict.fromkeys(kind for kind, _ in _GENERATORS))
 
-# A line without any of this holds no span of either sort worth looking for.
-LINE_CLUE = r"[0-9@=:_]|[A-Z]{12}|(?i:[\[({]at[\])}]| dot )"
+_SEARCHES = [
+    *[(kind, pattern, is_valid) for kind, (pattern, is_valid) in _CERTAIN.items()],
+    *[(kind, pattern, bool) for kind, pattern in _GENERATORS],
+]
+
+# The parts of these patterns that Arrow's regular expressions lack: look-arounds, the anchor at the
+# previous match, and possessive marks. Escapes and classes are matched only to step over them.
+_STRICT_SYNTAX = regex.compile(
+    r"\(\?(?:[=!]|<!)[^()]*\)|\\G|\(\?<=(?P<kept>[^()]*)\)|(?P<kept>[*+?}])\+"
+    r"|(?P<kept>\\.|\[(?:\\.|[^]\\])*\])"
+)
 
 # Words that announce each kind of candidate, and words that announce harmless look-alikes.
 CUES = {
@@ -102,8 +121,11 @@ HARMLESS_CUES = (
     *("commit", "checksum", "sha", "id", "published", "updated", "time", "name", "type", "note"),
 )
 
-# How the access keys of well-known services begin.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
+# Words that often stand before "at" and a site's name without being anybody's mailbox.
+NOT_MAILBOXES = (
+    *("available", "found", "her", "here", "him", "it", "look", "looked", "looking", "me"),
+    *("more", "online", "them", "us", "work", "works"),
+)
 
 _CONTEXT = 32
 
@@ -115,26 +137,42 @@ def _last_of(words: Iterable[str]) -> regex.Pattern:
 _LAST_CUE = {kind: _last_of(words) for kind, words in CUES.items()}
 _LAST_HARMLESS_CUE = _last_of(HARMLESS_CUES)
 _GROUP = regex.compile(r"[^\W_]+")
-
-
-def certain_spans(text: str, start: int, end: int) -> list[Span]:
-    """For each certain format, the leftmost matches in a stretch of text that pass its test."""
-    return [
-        Span(kind, *match.span())
-        for kind, (pattern, is_valid) in _CERTAIN.items()
-        for match in pattern.finditer(text, start, end)
-        if is_valid(match[0])
-    ]
-
-
-def candidate_spans(text: str, start: int, end: int) -> list[Span]:
-    """Everything that the generators propose in a stretch of text."""
-    found = (
-        Span(kind, *match.span())
-        for kind, pattern in _GENERATORS
-        for match in pattern.finditer(text, start, end)
-    )
-    return list(dict.fromkeys(found))
+_PLAIN_WORDS = regex.compile(r"(?:[./_-]*+[A-Za-z][a-z]{0,30}+(?![A-Za-z]))++[./]?")
+
+
+def spans_in(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+    """The row, text, and all certain spans and candidates of each text that has any.
+
+    No pattern crosses a line break. Arrow first runs a looser form of each over all lines, which
+    is far quicker, and the pattern itself then searches the lines where that one matched.
+    """
+    split = pc.split_pattern(texts, "\n")
+    lines, first_lines = split.flatten(), split.offsets.to_numpy()
+    starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    loose = [_STRICT_SYNTAX.sub(r"\g<kept>", pattern.pattern) for _, pattern, _ in _SEARCHES]
+    hopeful = np.flatnonzero(pc.match_substring_regex(lines, "|".join(loose)))
+    lines, stretches = lines.take(hopeful), defaultdict(list)
+    for search, pattern in zip(_SEARCHES, loose):
+        found = hopeful[np.flatnonzero(pc.match_substring_regex(lines, pattern))]
+        for line, row in zip(found, np.searchsorted(first_lines, found, "right") - 1):
+            start, next_start = (starts[line : line + 2] - starts[first_lines[row]]).tolist()
+            stretches[int(row)].append((*search, start, next_start - 1))
+
+    for row, searches in stretches.items():
+        text = texts[row].as_py()
+        spans = [
+            Span(kind, *match.span())
+            for kind, pattern, is_valid, start, end in searches
+            for match in pattern.finditer(text, start, end)
+            if is_valid(match[0])
+        ]
+        if spans:
+            yield row, text, list(dict.fromkeys(spans))
+
+
+def is_plain(value: str) -> bool:
+    """Whether a candidate is nothing but ordinary words, such as ``string`` or ``docs/a.html``."""
+    return bool(_PLAIN_WORDS.fullmatch(value)) and not value.startswith(KEY_PREFIXES)
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -160,6 +198,10 @@ def span_features(text: str, span: Span) -> list[float]:
         len(groups[0]),
         len(groups[len(groups) // 2]),
         len(groups[-1]),
+        is_plain(value),
+        value.split(" ")[0].isalpha(),
+        value.split(" ")[0].lower() in NOT_MAILBOXES,
+        "dot" in map(str.lower, groups),
         value.startswith("0"),
         value.startswith(KEY_PREFIXES),
         not value.lower().strip("0123456789abcdef"),

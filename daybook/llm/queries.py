@@ -16,8 +16,7 @@ from daybook.llm.merkle import build_manifest, verify_rows
 from daybook.llm.minhash import near_duplicates
 from daybook.llm.mixing import Recipe, allot
 from daybook.llm.pieces import tokenizer_file
-from daybook.llm.pii import find_personal_data, fit_span_model
-from daybook.llm.pii_examples import planted_examples
+from daybook.llm.pii import find_personal_data, learn_span_model
 from daybook.llm.pii_spans import CERTAIN_KINDS
 from daybook.llm.quality import fit_quality, score_quality
 from daybook.llm.token_counts import count_tokens
@@ -90,7 +89,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data of every document, with counts and a digest of the certain kinds."""
     docs = read_corpus(spark, data_dir, "documents")
-    found = find_personal_data(docs, fit_span_model(planted_examples(docs)))
+    found = find_personal_data(docs, learn_span_model(docs))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -12,6 +12,7 @@ from daybook.sources.workspace import freeze
 
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
+_LOGISTIC_SHARE = 0.02
 
 
 def lowest_draws(df: DataFrame, limit: int, n_rows: int) -> DataFrame:
@@ -20,11 +21,22 @@ def lowest_draws(df: DataFrame, limit: int, n_rows: int) -> DataFrame:
     Draws that are too high to matter are filtered out first. Otherwise every partition would send
     its own lowest rows to the one task that merges them.
     """
-    highest = min(2**63 - 1, -(2**63) + 2**64 * (2 * limit + 100) // max(n_rows, 1))
-    likely = df.where(F.col("draw") <= highest).distinct()
+    likely = df.where(_may_be_drawn(limit, n_rows)).distinct()
     return likely.orderBy("draw", *df.drop("draw").columns).limit(limit)
 
 
+def text_sample(docs: DataFrame, text: str, limit: int) -> DataFrame:
+    """At most ``limit`` distinct whole texts, as ``text``, drawn by their hash."""
+    texts = docs.select(column(text).alias("text")).withColumn("draw", F.xxhash64("text"))
+    likely = freeze(texts.where(_may_be_drawn(limit, docs.count())).distinct())
+    drawn = likely.select("draw").orderBy("draw").limit(limit)
+    return freeze(likely.join(F.broadcast(drawn), "draw", "semi").drop("draw"))
+
+
+def _may_be_drawn(limit: int, n_rows: int) -> Column:
+    return F.col("draw") <= min(2**63 - 1, -(2**63) + 2**64 * (2 * limit + 100) // max(n_rows, 1))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int, id_column: str, text: str
 ) -> DataFrame:
@@ -100,3 +112,35 @@ def fit_calibration(scored: Sequence[Sequence[float]]) -> Calibration:
         curve = min((curve - step * length for length in (1, 0.5, 0.1, 0.01, 0)), key=loss)
     slope = curve[0] / spread
     return Calibration(float(slope), float(curve[1] - slope * centre))
+
+
+class IsotonicCurve(NamedTuple):
+    """A rising curve of any shape from a raw score to the probability of label 1.
+
+    It joins the observed ``rates`` at the ``knots``. Only the order of the scores decides those, so
+    extreme scores cannot flatten it. A small share of a logistic curve keeps scores apart where
+    the rates are level.
+    """
+
+    knots: Sequence[float] = (0.0,)
+    rates: Sequence[float] = (0.5,)
+    logistic: Calibration = Calibration()
+
+    def of_array(self, raw: np.ndarray) -> np.ndarray:
+        """The probability, inside a task."""
+        observed = np.interp(raw, self.knots, self.rates)
+        return observed + _LOGISTIC_SHARE * (self.logistic.of_array(raw) - observed)
+
+
+def fit_isotonic(scored: Sequence[Sequence[float]]) -> IsotonicCurve:
+    """Pool adjacent rows of raw score, label and weight until the pools' rates rise."""
+    if not len(scored):
+        return IsotonicCurve()
+    pools = []
+    for raw, label, weight in sorted(map(tuple, scored), key=lambda row: (row[0], -row[1], row[2])):
+        pool = weight * np.array([raw, label, 1.0])
+        while pools and pools[-1][1] / pools[-1][2] >= pool[1] / pool[2]:
+            pool += pools.pop()
+        pools.append(pool)
+    knots, rates = zip(*[(pool[:2] / pool[2]).tolist() for pool in pools])
+    return IsotonicCurve(knots, rates, fit_calibration(scored))

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -10,19 +11,15 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import add_columns
 from daybook.llm.frames import text_of
-from daybook.llm.training import Calibration, fit_calibration, labelled_sample
+from daybook.llm.training import IsotonicCurve, fit_isotonic, labelled_sample
 
 # Texts are compressed in short windows. In a long one, the text's own past would take over from
 # the dictionary, and the score would depend on length.
 WINDOW_BYTES = 256
 
-# A window's difference counts between nothing and this share of its length. Unbounded, the most
-# blatant junk would flatten the calibration curve and let milder junk pass.
-_GREATEST_SAVING = 0.1
-
 _LEVEL = 3
 _DICTIONARY_SHARE = 0.7
-_LEAST_WINDOWS_TO_TRAIN = 64
+_SMALLEST_DICTIONARY = 32 * WINDOW_BYTES
 
 
 class QualityModel(NamedTuple):
@@ -30,7 +27,7 @@ class QualityModel(NamedTuple):
 
     bad_dictionary: bytes
     good_dictionary: bytes
-    calibration: Calibration = Calibration()
+    calibration: IsotonicCurve = IsotonicCurve()
 
 
 def fit_quality(
@@ -41,37 +38,34 @@ def fit_quality(
     id_column: str = "doc_id",
     text: str = "text",
     per_class: int = 2500,
-    windows_per_document: int = 32,
+    bytes_per_class: int = 16_000_000,
     dictionary_bytes: int = 250_000,
 ) -> QualityModel:
     """Build the dictionaries from documents labelled 1 (good) and 0 (bad), and calibrate them.
 
-    Training sees at most ``per_class`` documents of each label. Seven in ten lend up to
-    ``windows_per_document`` evenly spaced windows to their dictionary; the others are scored
-    whole to fit the curve. With only one label every text scores close to it, and with none 0.5.
+    Training sees at most ``per_class`` whole documents of each label. Seven in ten go into their
+    dictionary, as far as they fit into ``bytes_per_class``, which is all that the driver holds.
+    The others are scored to fit an isotonic curve. With only one label every text scores close to
+    it, and with none 0.5.
     """
     sample = labelled_sample(docs, labels, label, per_class, id_column, text)
-
-    def spaced_windows(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for texts in batches:
-            cut = map(_windows, texts.cast(pa.binary()).to_pylist())
-            yield [[windows[:: len(windows) // windows_per_document + 1] for windows in cut]]
-
-    excerpts = add_columns(sample, F.col("text"), "windows array<binary>", spaced_windows)
-    excerpts = sorted(excerpts.select("draw", "label", "windows").collect())
-    material, is_spare = [], F.lit(False)
+    sizes, lent = sorted(sample.select("draw", "label", F.octet_length("text")).collect()), []
     for value in (0, 1):
-        own = [row for row in excerpts if row.label == value]
-        lent = int(len(own) * _DICTIONARY_SHARE)
-        material.append(list(dict.fromkeys(bytes(w) for row in own[:lent] for w in row.windows)))
-        if own:
-            is_spare |= (F.col("label") == value) & (F.col("draw") >= own[lent].draw)
-
+        own, room = [row for row in sizes if row.label == value], bytes_per_class
+        for draw, _, size in own[: int(len(own) * _DICTIONARY_SHARE)]:
+            if size <= room:
+                lent.append(draw)
+                room -= size
+    is_lent = F.array_contains(F.from_json(F.lit(str(lent)), "array<long>"), F.col("draw"))
+
+    material = [{}, {}]
+    for row in sorted(sample.where(is_lent).select("draw", "label", "text").collect()):
+        material[row.label].update(dict.fromkeys(_windows(row.text.encode())))
     # Equal sizes keep the larger class from winning on every text.
     size = min(dictionary_bytes, *[sum(map(len, windows)) // 2 for windows in material])
-    model = QualityModel(*[_dictionary(windows, size) for windows in material])
-    spare = score_quality(sample.where(is_spare), model).select("saving", "label", "weight")
-    return model._replace(calibration=fit_calibration(spare.collect()))
+    model = QualityModel(*[_dictionary(list(w), max(size, _SMALLEST_DICTIONARY)) for w in material])
+    spare = score_quality(sample.where(~is_lent), model).select("saving", "label", "weight")
+    return model._replace(calibration=fit_isotonic(spare.collect()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -79,26 +73,24 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
     ``saving`` is the compressed size under the bad dictionary less that under the good one, added
     up over all windows, per byte of text. ``score`` is the calibrated probability that the text is
-    good. A null or empty text saves nothing and is scored accordingly. Repeated rows are each
-    scored, and an empty table stays empty.
+    good. A null or empty text saves nothing and is scored accordingly, and a very long one takes
+    time in proportion. Repeated rows are each scored, and an empty table stays empty.
     """
     dictionaries = docs.sparkSession.sparkContext.broadcast(model[:2])
+    calibration = model.calibration
 
     def savings(batches: Iterator[pa.Array]) -> Iterator[list]:
         as_bad, as_good = (_compressor(dictionary).compress for dictionary in dictionaries.value)
 
-        def saved(window: bytes) -> float:
-            difference = len(as_bad(window)) - len(as_good(window))
-            return min(max(difference, 0), _GREATEST_SAVING * len(window))
-
         def saving(data: bytes) -> float:
-            return sum(map(saved, _windows(data))) / max(len(data), 1)
+            saved = sum(len(as_bad(window)) - len(as_good(window)) for window in _windows(data))
+            return saved / max(len(data), 1)
 
         for texts in batches:
-            yield [[saving(data) for data in texts.cast(pa.binary()).to_pylist()]]
+            found = np.array([saving(data) for data in texts.cast(pa.binary()).to_pylist()])
+            yield [found, calibration.of_array(found)]
 
-    measured = add_columns(docs, text_of(text), "saving double", savings)
-    return measured.withColumn("score", model.calibration.of_column(F.col("saving")))
+    return add_columns(docs, text_of(text), "saving double, score double", savings)
 
 
 def _windows(data: bytes) -> list[bytes]:
@@ -106,9 +98,9 @@ def _windows(data: bytes) -> list[bytes]:
 
 
 def _dictionary(windows: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or the plain text where there is too little to train on."""
-    if len(windows) < _LEAST_WINDOWS_TO_TRAIN or size < 4 * WINDOW_BYTES:
-        return b"".join(windows)[:size]
+    """A dictionary of at most this size. Text that fits into it whole needs no training."""
+    if sum(map(len, windows)) <= size:
+        return b"".join(windows)
     return zstandard.train_dictionary(size, windows, k=200, d=6, level=_LEVEL).as_bytes()
 
 

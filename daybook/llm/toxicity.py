@@ -18,26 +18,32 @@ from daybook.llm.frames import pack, text_of, unpack
 from daybook.llm.training import Calibration, labelled_sample
 from daybook.sources.workspace import freeze
 
-# The log-odds of a text without any match. A weight of 60 lifts it to even odds with one match
-# in about a hundred words, or two in five hundred.
-_BASE_LOG_ODDS = -5.0
 _EXTRA_WORDS = 50
 
-_WEIGHT_CHOICES = (0.0, 10.0, 20.0, 30.0, 45.0, 60.0, 90.0)
+_WEIGHT_CHOICES = (0.0, 10.0, 20.0, 30.0, 45.0, 60.0, 90.0, 135.0, 200.0)
+_INTERCEPT_CHOICES = np.arange(-10, -0.9, 0.25)
 _STEM_LENGTHS = (3, 10)
 _LEAST_TOXIC_DOCUMENTS = 2
 _LEAST_RATE_RATIO = 4.0
 _ENTRY_COST = 6.0
 
+# A phrase is an exception if it is in so many documents, none of them toxic, and that would be no
+# likelier than this if it were as toxic as the entry is in other phrases.
+_LEAST_CLEAN_DOCUMENTS = 3
+_EXCEPTION_BY_CHANCE = 0.001
+
 
 class Lexicon(NamedTuple):
     """Weighted words and phrases, and the harmless phrases inside which they do not count.
 
-    An entry matches whole words. One that ends in ``*`` also matches longer words.
+    An entry matches whole words. One that ends in ``*`` also matches longer words. ``intercept`` is
+    the log-odds of a text without any match. From -5, a weight of 60 gives even odds with one match
+    in about a hundred words, or two in five hundred.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
+    intercept: float = -5.0
 
 
 # Common English insults, from which training starts. Words with a harmless sense weigh less.
@@ -87,18 +93,21 @@ def score_toxicity(
     in place of letters hide nothing. The weights of all matches outside exception phrases are
     summed and divided by the square root of the length in words. Nothing is shuffled.
 
-    A null or empty text has no matches and the lowest score. Repeated rows are each scored, and an
-    empty table stays empty.
+    A null or empty text has no matches and the lowest score. A very long one takes its task about
+    twenty times its size. Repeated rows are each scored, and an empty table stays empty.
     """
     matched = _with_matches(pack(docs, text=text_of(text)), lexicon)
-    score = Calibration(1.0, _BASE_LOG_ODDS).of_column(F.col("total") * F.col("scale"))
+    score = Calibration(1.0, lexicon.intercept).of_column(F.col("total") * F.col("scale"))
     return unpack(matched, score=score, n_matches=F.col("n_matches"))
 
 
 def drop_toxic(
     docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, text: str = "text", threshold: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose texts score below the threshold."""
+    """The rows, unchanged, whose texts score below the threshold.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     scored = score_toxicity(pack(docs, text=text_of(text)), lexicon)
     return unpack(scored.where(F.col("score") < threshold))
 
@@ -112,23 +121,27 @@ def fit_lexicon(
     id_column: str = "doc_id",
     text: str = "text",
     per_class: int = 5000,
-    vocabulary: int = 2000,
 ) -> Lexicon:
-    """Reweigh a lexicon, and add the words and stems that documents labelled 1 give away.
+    """Learn a lexicon's entries, weights, exception phrases and intercept from labelled documents.
 
-    Training sees at most ``per_class`` whole documents of each label. The ``vocabulary`` words
-    and stems that lean most towards the toxic ones are tried, and kept if they explain labels that
-    the others leave unexplained. Without labels the lexicon comes back as it was.
+    Training sees at most ``per_class`` whole documents of each label. Every word and stem that
+    leans towards those labelled 1 is tried, and kept if it explains labels that the others leave
+    unexplained. An entry and a neighbouring word become an exception if only clean documents have
+    them together, and then the weights are fitted again. Unless both labels occur, the lexicon
+    comes back as it was.
     """
     sample = labelled_sample(docs, labels, label, per_class, id_column, text)
+    if (leaning := _leaning_terms(sample)) is None:
+        return start
     known = set(_patterns(list(start.weights)))
-    leaning = _leaning_terms(sample, vocabulary)
     new = [term for term, pattern in zip(leaning, _patterns(leaning)) if pattern not in known]
     trial = start._replace(weights={**start.weights, **dict.fromkeys(new, 0.0)})
 
-    matches = _with_matches(sample, trial).drop("text").toArrow().sort_by("draw")
-    weights = _fit_weights(matches, np.array(list(trial.weights.values()), float))
-    return start._replace(weights={t: float(w) for t, w in zip(trial.weights, weights) if w})
+    fitted = _fitted(sample, trial)
+    in_use = fitted._replace(weights={**start.weights, **fitted.weights})
+    if harmless := _harmless_phrases(sample, in_use):
+        fitted = _fitted(sample, trial._replace(exceptions=(*start.exceptions, *harmless)))
+    return fitted
 
 
 def _patterns(entries: Sequence[str]) -> list[str]:
@@ -137,8 +150,8 @@ def _patterns(entries: Sequence[str]) -> list[str]:
     return [f.rstrip() if entry.endswith("*") else f for entry, f in zip(entries, folded)]
 
 
-def _with_matches(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the ``entries`` that match each ``text``, their ``counts`` and their ``total`` weight."""
+def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
+    """Finds each pattern's length and the number of its entry, which is None for an exception."""
     patterns = [(p, entry) for entry, p in enumerate(_patterns(list(lexicon.weights)))]
     patterns += [(p, None) for p in _patterns(lexicon.exceptions)]
     automaton = ahocorasick.Automaton()
@@ -148,14 +161,19 @@ def _with_matches(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         if pattern.strip():
             automaton.add_word(pattern, (len(pattern), entry))
     automaton.make_automaton()
-    model = (automaton, folding_table(), list(lexicon.weights.values()))
+    return automaton
+
+
+def _with_matches(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the ``entries`` that match each ``text``, their ``counts`` and their ``total`` weight."""
+    model = (_automaton(lexicon), folding_table(), list(lexicon.weights.values()))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def match(batches: Iterator[pa.Array]) -> Iterator[list]:
         automaton, table, weights = shared.value
         for batch in batches:
             folded = fold(batch.to_pylist(), table)
-            found = [_count_entries(automaton, words) for words in folded]
+            found = [Counter(entry for entry, *_ in _matches(automaton, f)) for f in folded]
             yield [
                 [list(counts) for counts in found],
                 [list(counts.values()) for counts in found],
@@ -168,20 +186,58 @@ def _with_matches(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return add_columns(texts, F.col("text"), schema, match)
 
 
-def _count_entries(automaton: ahocorasick.Automaton, folded: str) -> Counter:
-    """How often each entry matches, not counting matches inside an exception phrase."""
-    found = [(end - length, end, entry) for end, (length, entry) in automaton.iter(folded)]
-    counts, excused_until = Counter(), -1
-    for _, end, entry in sorted(found, key=lambda match: (match[0], -match[1])):
+def _matches(automaton: ahocorasick.Automaton, folded: str) -> Iterator[tuple[int, int, int]]:
+    """Every match outside the exceptions: its entry, and the spaces before and after its words."""
+    found = [
+        (last + 1 - length, folded.index(" ", last), entry)
+        for last, (length, entry) in automaton.iter(folded)
+    ]
+    excused_until = -1
+    for first, last, entry in sorted(found, key=lambda match: (match[0], -match[1])):
         if entry is None:
-            excused_until = max(excused_until, end)
-        elif end > excused_until:
-            counts[entry] += 1
-    return counts
+            excused_until = max(excused_until, last)
+        elif last > excused_until:
+            yield entry, first, last
+
+
+def _harmless_phrases(sample: DataFrame, lexicon: Lexicon) -> list[str]:
+    """The phrases of a match and the word before or after it that mark a harmless sense."""
+    shared = sample.sparkSession.sparkContext.broadcast((_automaton(lexicon), folding_table()))
 
+    def surroundings(automaton: ahocorasick.Automaton, folded: str) -> Iterator[tuple]:
+        for entry, first, last in _matches(automaton, folded):
+            before, after = folded.rfind(" ", 0, first), folded.find(" ", last + 1)
+            yield entry, None
+            for start, stop in ((before, last), (first, after)):
+                if min(start, stop) >= 0:
+                    yield entry, folded[start + 1 : stop]
 
-def _leaning_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The words and stems whose rate in toxic documents most clearly exceeds that in clean ones."""
+    def find(batches: Iterator[pa.Array]) -> Iterator[list]:
+        automaton, table = shared.value
+        for batch in batches:
+            yield [[list(set(surroundings(automaton, f))) for f in fold(batch.to_pylist(), table)]]
+
+    uses = freeze(
+        add_columns(sample, F.col("text"), "uses array<struct<entry: int, phrase: string>>", find)
+        .select(F.inline("uses"), "label")
+        .groupBy("entry", "phrase")
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    )
+    overall = uses.where(F.isnull("phrase")).drop("phrase").toDF("entry", "all_toxic", "all")
+    clean_elsewhere = 1 - F.col("all_toxic") / (F.col("all") - F.col("n") + 1)
+    harmless = (
+        uses.where((F.col("toxic") == 0) & (F.col("n") >= _LEAST_CLEAN_DOCUMENTS))
+        .join(overall, "entry")
+        .where(clean_elsewhere ** F.col("n") <= _EXCEPTION_BY_CHANCE)
+    )
+    return sorted({row.phrase for row in harmless.collect()})
+
+
+def _leaning_terms(sample: DataFrame) -> list[str] | None:
+    """All words and stems that are much more frequent in toxic documents, the clearest first.
+
+    None if either label has no words to compare.
+    """
     table = sample.sparkSession.sparkContext.broadcast(folding_table())
 
     def distinct_words(batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -198,7 +254,7 @@ def _leaning_terms(sample: DataFrame, limit: int) -> list[str]:
     )
     all_toxic, all_clean = words.agg(*totals).first()
     if not all_toxic or not all_clean:
-        return []
+        return None
 
     word = F.col("word")
     stems = [
@@ -213,38 +269,54 @@ def _leaning_terms(sample: DataFrame, limit: int) -> list[str]:
         .agg(*totals)
         .where((F.col("toxic") >= _LEAST_TOXIC_DOCUMENTS) & (ratio >= _LEAST_RATE_RATIO))
         .orderBy(-F.col("toxic") * F.log(ratio), F.col("term").endswith("*"), F.desc("term"))
-        .limit(limit)
     )
     return [row.term for row in best.collect()]
 
 
-def _fit_weights(matches: pa.Table, weights: np.ndarray) -> np.ndarray:
+def _fitted(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
+    """The lexicon with the weights and intercept that suit the sample, less entries of weight 0."""
+    matches = _with_matches(sample, lexicon).drop("text").toArrow().sort_by("draw")
+    weights, intercept = _fit_weights(matches, lexicon)
+    kept = {term: float(weight) for term, weight in zip(lexicon.weights, weights) if weight}
+    return lexicon._replace(weights=kept, intercept=intercept)
+
+
+def _fit_weights(matches: pa.Table, lexicon: Lexicon) -> tuple[np.ndarray, float]:
     """Change one weight at a time, always the one that lowers the logistic loss most.
 
-    A new entry has to earn ``_ENTRY_COST``. That keeps out words that merely occur in the same
-    documents as the real ones, such as those of a toxic text with many copies.
+    When none does, the intercept is moved, and the search goes on until that stays too. A new entry
+    has to earn ``_ENTRY_COST``. That keeps out words that merely occur in the same documents as the
+    real ones, such as those of a toxic text with many copies.
     """
+    given, intercept = np.array(list(lexicon.weights.values()), float), lexicon.intercept
     document = pc.list_parent_indices(matches["entries"]).to_numpy()
     entry = pc.list_flatten(matches["entries"]).to_numpy()
     value = pc.list_flatten(matches["counts"]).to_numpy() * matches["scale"].to_numpy()[document]
     if not len(entry):
-        return weights
-    label, importance = (matches[name].to_numpy()[document] for name in ("label", "weight"))
-    importance = importance / importance.min()
-    is_open = (weights > 0) | (np.bincount(entry, label, len(weights)) >= _LEAST_TOXIC_DOCUMENTS)
-    given, weights = weights, weights.copy()
+        return given, intercept
+    label, importance = (matches[name].to_numpy() for name in ("label", "weight"))
+    importance, weights = importance / importance.min(), given.copy()
+    n_toxic = np.bincount(entry, label[document], len(given))
+    is_open = (given > 0) | (n_toxic >= _LEAST_TOXIC_DOCUMENTS)
+
+    def loss(log_odds: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return importance[rows] * (np.logaddexp(0, log_odds) - label[rows] * log_odds)
 
     def losses(log_odds: np.ndarray, trial: np.ndarray) -> np.ndarray:
         """For each entry, the loss over its documents if it alone took its trial weight."""
-        moved = log_odds + value * (trial - weights)[entry]
-        loss = importance * (np.logaddexp(0, moved) - label * moved)
-        return np.bincount(entry, loss, len(weights)) + _ENTRY_COST * (trial != given)
+        moved = loss(log_odds[document] + value * (trial - weights)[entry], document)
+        return np.bincount(entry, moved, len(weights)) + _ENTRY_COST * (trial != given)
 
     trials = np.array([given, *[np.full(len(given), choice) for choice in _WEIGHT_CHOICES]])
     while True:
-        log_odds = _BASE_LOG_ODDS + np.bincount(document, value * weights[entry])[document]
+        raw = np.bincount(document, value * weights[entry], len(label))
+        log_odds = raw + intercept
         gains = (losses(log_odds, weights) - [losses(log_odds, t) for t in trials]) * is_open
         choice, best = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[choice, best] < 1e-3:
-            return weights
-        weights[best] = trials[choice, best]
+        if gains[choice, best] >= 1e-3:
+            weights[best] = trials[choice, best]
+            continue
+        totals = loss(raw + _INTERCEPT_CHOICES[:, None]).sum(axis=1)
+        if totals.min() > loss(log_odds).sum() - 1:
+            return weights, intercept
+        intercept = float(_INTERCEPT_CHOICES[totals.argmin()])

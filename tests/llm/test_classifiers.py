@@ -1,16 +1,19 @@
 """Quality and toxicity scores. The insults and disguised spellings here are made up."""
 
+import math
 import random
 import zlib
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from daybook.llm import queries
 from daybook.llm.folding import fold, folding_table
 from daybook.llm.quality import fit_quality, score_quality
 from daybook.llm.toxicity import STARTER_LEXICON, Lexicon, drop_toxic, fit_lexicon, score_toxicity
-from daybook.llm.training import fit_calibration, labelled_sample
+from daybook.llm.training import fit_calibration, fit_isotonic, labelled_sample
 from tests.llm.support import (
     ODD_TEXTS,
     assert_keeps_clashing_columns,
@@ -150,3 +153,69 @@ def test_the_training_sample_is_bounded_and_weighted(spark):
 def test_calibration_reproduces_observed_rates():
     curve = fit_calibration([(1, 0, 900), (1, 1, 100), (3, 0, 200), (3, 1, 800), (2, 1, 1)])
     assert [curve.of_array(1), curve.of_array(3)] == pytest.approx([0.1, 0.8], abs=0.01)
+
+
+def test_the_isotonic_curve_is_not_flattened_by_extreme_scores():
+    rows = [(-1000, 0, 50), (-1, 0, 50), (0, 0, 3), (0, 1, 1), (1, 1, 50), (2, 1, 4), (900, 0, 1)]
+    chances = fit_isotonic(rows).of_array(np.array([-1000, 0, 20]))
+    assert chances == pytest.approx([0, 0.25, 54 / 55], abs=0.02)
+
+
+def test_quality_equals_a_plain_loop_and_junk_scores_below_an_empty_text(spark):
+    chance = random.Random(1)
+
+    def junk():
+        return " | ".join(chance.choices(["CLICK HERE", "Buy now!!!", "$$$", "404"], k=60))
+
+    texts = [prose(chance, 90) if number % 2 else junk() for number in range(200)]
+    model = fit_quality(documents(spark, texts), labels_of(spark, [0, 1] * 100), "mark")
+    probes = [junk(), "", prose(chance, 2000), *ODD_TEXTS]
+    scored = score_quality(documents(spark, probes), model)
+    assert in_order(scored, "score")[:3] == sorted(set(in_order(scored, "score")[:3]))
+
+    def size(data, dictionary):
+        loaded = zstandard.ZstdCompressionDict(dictionary)
+        compress = zstandard.ZstdCompressor(3, dict_data=loaded, write_dict_id=False).compress
+        return sum(len(compress(data[start : start + 256])) for start in range(0, len(data), 256))
+
+    assert in_order(scored, "saving") == [
+        (size(data, model.bad_dictionary) - size(data, model.good_dictionary)) / max(len(data), 1)
+        for data in [(text or "").encode() for text in probes]
+    ]
+
+
+def test_toxicity_equals_a_plain_scan(spark):
+    weights = {"ab": 10, "ab cd": 20, "cd*": 5, "ef ef": 7}
+    lexicon, chance = Lexicon(weights, ["ef ab", "cdx ab*", "ab cd gh"], -3.0), random.Random(2)
+    vocabulary = ["ab", "abx", "cd", "cdx", "ef", "gh", "xab"]
+    texts = [chance.choices(vocabulary, k=chance.randrange(30)) for _ in range(500)]
+
+    def places(phrase, words):
+        size = len(phrase.split())
+        runs = [(i, i + size, " ".join(words[i : i + size])) for i in range(len(words) - size + 1)]
+        fits = str.startswith if phrase.endswith("*") else str.__eq__
+        return [(start, end) for start, end, run in runs if fits(run, phrase.rstrip("*"))]
+
+    def score(words):
+        excused = [place for phrase in lexicon.exceptions for place in places(phrase, words)]
+        total = sum(
+            weight
+            for entry, weight in weights.items()
+            for start, end in places(entry, words)
+            if not any(first <= start and end <= last for first, last in excused)
+        )
+        return 1 / (1 + math.exp(3 - total / math.sqrt(len(words) + 50)))
+
+    disguised = [", ".join(words).replace("a", "4").upper() for words in texts]
+    found = in_order(score_toxicity(documents(spark, disguised), lexicon), "score")
+    assert found == pytest.approx(list(map(score, texts)))
+
+
+def test_exception_phrases_and_the_intercept_are_learned(spark):
+    chance = random.Random(4)
+    endings = [("blorp", 1)] * 60 + [("blorp fish", 0)] * 30 + [("", 1)] * 40 + [("", 0)] * 470
+    docs = documents(spark, [f"{prose(chance, 20)} {ending} the end" for ending, _ in endings])
+    lexicon = fit_lexicon(docs, labels_of(spark, [label for _, label in endings]), "mark")
+    assert lexicon.exceptions[len(STARTER_LEXICON.exceptions) :] == ("biorp fish",)
+    scored = score_toxicity(documents(spark, ["you blorp", "a blorp fish", "nothing"]), lexicon)
+    assert in_order(scored, "score") == pytest.approx([1, 40 / 540, 40 / 540], abs=0.04)

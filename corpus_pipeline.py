@@ -3,48 +3,84 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage's result is written as Parquet and read back as the next stage's documents. Run again
-with the same output folder, the pipeline carries on after the last stage that was finished.
+with the same input, settings and output folder, the pipeline carries on after the last stage that
+was finished.
+
+Documents need ``doc_id``, ``text`` and ``source``. Every stage reads whole texts, however long,
+leaves an empty table empty, and passes other columns on unchanged whatever they are called.
 """
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import build_session
-from daybook.llm.minhash import drop_near_duplicates
+from daybook.llm.frames import column, unpack
+from daybook.llm.minhash import Matching, drop_near_duplicates
 from daybook.llm.mixing import mix
-from daybook.llm.pii import fit_span_model, redact
-from daybook.llm.pii_examples import planted_examples
-from daybook.llm.queries import SOURCE_MIX, encoded_and_decoded, read_corpus, training_labels
-from daybook.llm.toxicity import drop_toxic, fit_lexicon
+from daybook.llm.pieces import tokenizer_file
+from daybook.llm.pii import learn_span_model, redact
+from daybook.llm.queries import (
+    ENCODING_TOKENIZER,
+    SOURCE_MIX,
+    encoded_and_decoded,
+    read_corpus,
+    training_labels,
+)
+from daybook.llm.toxicity import STARTER_LEXICON, drop_toxic, fit_lexicon
 from daybook.sources import folders
 from daybook.sources.workspace import output_folder
 
+TOKEN_COLUMNS = ("token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon, fitted to the folder's labels, finds toxic."""
+    """Drop the documents that a lexicon, fitted to the folder's labels, scores at 0.5 or more.
+
+    Null and empty texts stay. A row with a null id is scored but not learned from. Repeated rows
+    stay or go together.
+    """
     return drop_toxic(docs, fit_lexicon(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies. Texts without words all stay."""
+    """Keep one row of each group of exact and near copies, the one with the smallest id.
+
+    Of repeated rows and others tied on that id, one stays. Rows with a null id and texts without
+    words, null ones too, are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
-    return _recounted(redact(docs, fit_span_model(planted_examples(docs))))
+    """Replace personal data by placeholders, and correct ``n_chars`` if there is such a column.
+
+    Every row stays, repeated or not. A null text stays null, and an empty one empty.
+    """
+    return _recounted(redact(docs, learn_span_model(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Texts without words go."""
+    """Repeat, cut short or leave out documents until each source has its share.
+
+    The null source is a source too, and null ids are allowed. Texts without words go. Repeated rows
+    tie in the random order and are taken alike. ``n_chars`` is corrected if it is there.
+    """
     return _recounted(mix(docs, SOURCE_MIX))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed token ids, with digests of them and of their decoding."""
-    return encoded_and_decoded(docs).drop("text", "decoded")
+    """Replace each text by its packed token ids, with digests of them and of their decoding.
+
+    Only columns named as ``TOKEN_COLUMNS`` are replaced. Every row stays, repeated or not, and a
+    null or empty text has no tokens.
+    """
+    others = F.struct(*[column(name) for name in docs.columns if name != "text"])
+    coded = encoded_and_decoded(docs.select(others.alias("row"), "text"))
+    return unpack(coded, **{name: F.col(name) for name in TOKEN_COLUMNS})
 
 
 STAGES = [
@@ -59,9 +95,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result.
 
-    The stages are written under ``output_dir``, by default a new folder in the shared one.
+    The stages are written under ``output_dir``, by default a new folder in the shared one. They go
+    into a subfolder named for the input and the settings, so a change of either starts afresh.
     """
-    folder = output_folder(spark, output_dir, "corpus")
+    folder = folders.child(output_folder(spark, output_dir, "corpus"), _fingerprint(spark, sf_dir))
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = _stage_path(spark, folder, name)
@@ -71,6 +108,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the settings, the tokenizer, and the input files' names, sizes and dates."""
+    tables = [folders.child(sf_dir, f"{name}.parquet") for name in ("documents", "labels")]
+    files = spark.read.format("binaryFile").load(tables, recursiveFileLookup=True)
+    [listing] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    settings = repr([listing, *dict(STAGES), STARTER_LEXICON, Matching(), SOURCE_MIX])
+    tokenizer = Path(tokenizer_file(ENCODING_TOKENIZER)).read_bytes()
+    return hashlib.sha256(settings.encode() + tokenizer).hexdigest()[:16]
+
+
 def _stage_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a stage was finished, or else a free place for it. Unfinished attempts are skipped."""
     path, attempt = folders.child(folder, f"{name}.parquet"), 1
@@ -81,6 +128,8 @@ def _stage_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 

@@ -77,7 +77,11 @@ def decode(rows: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """``encode`` to packed ids and ``decode`` those, in one Python process per task and not two."""
+    """``encode`` to packed ids and ``decode`` those, in one Python process per task and not two.
+
+    Adds ``token_ids``, ``n_tokens`` and ``decoded``. A null text counts as empty, and a very long
+    one is encoded whole. Repeated rows are each encoded, and an empty table stays empty.
+    """
     definition = Path(tokenizer_path).read_text("utf-8")
     model = docs.sparkSession.sparkContext.broadcast(tuple(_read_model(definition)))
     spellings = docs.sparkSession.sparkContext.broadcast(_read_spellings(definition))

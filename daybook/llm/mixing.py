@@ -70,7 +70,8 @@ def mix(
     """The mixed corpus: each row as often as ``allot`` takes it, with all its columns.
 
     In the last, partial copy of the document on which a source's cut falls, the text ends after
-    the last word taken. Documents without words add nothing to a mix and are left out.
+    the last word taken. Documents without words add nothing to a mix and are left out. Null sources
+    and ids, ties and repeated rows are treated as by ``allot``, and an empty table stays empty.
     """
     plan = _plan(_sized(docs, recipe, id_column, source, text), recipe)
     rows = pack(

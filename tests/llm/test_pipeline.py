@@ -3,12 +3,22 @@
 import random
 import struct
 
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from daybook.llm.pieces import tokenizer_file
 from daybook.llm.queries import ENCODING_TOKENIZER, read_corpus
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, words_of, write_corpus
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+    words_of,
+    write_corpus,
+)
 from tests.support import bag
 
 
@@ -26,7 +36,8 @@ def test_the_stages_in_turn_and_a_second_run(spark, tmp_path, monkeypatch):
     data_dir, folder = write_corpus(tmp_path, docs + docs[2:4]), str(tmp_path / "out")
     tokens = corpus_pipeline.run(spark, data_dir, folder).collect()
 
-    stages = [read_corpus(spark, folder, name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    [written] = (tmp_path / "out").iterdir()
+    stages = [read_corpus(spark, written, name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.toArrow().schema == DOCUMENTS for stage in stages)
     harmless, distinct, redacted, mixed = (stage.collect() for stage in stages)
     assert sorted(row.doc_id for row in harmless) == sorted([*clean, 2, 3, 101, 102, 103])
@@ -45,5 +56,41 @@ def test_the_stages_in_turn_and_a_second_run(spark, tmp_path, monkeypatch):
     assert bag(corpus_pipeline.run(spark, data_dir, folder)) == bag(tokens)
 
 
+def test_other_input_or_settings_are_not_resumed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mix", corpus_pipeline.mix_sources)])
+
+    def texts_from(data_dir):
+        mixed = corpus_pipeline.run(spark, data_dir, tmp_path / "out")
+        return sorted(row.text for row in mixed.collect())
+
+    assert texts_from(write_corpus(tmp_path, [(1, "a b", "s")])) == ["a", "a b"]
+    assert texts_from(write_corpus(tmp_path, [(1, "cc dd", "s")])) == ["cc", "cc dd"]
+    once = corpus_pipeline.SOURCE_MIX._replace(volume=1)
+    monkeypatch.setattr(corpus_pipeline, "SOURCE_MIX", once)
+    assert texts_from(tmp_path) == ["cc dd"]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_other_columns(spark, tmp_path, name, stage):
+    chance = random.Random(1)
+    texts = [f"{prose(chance, 30)}{' zork zork' * (number < 20)}" for number in range(60)]
+    texts += [*ODD_TEXTS, prose(chance, 150_000)]
+    rows = [(number, text, [None, "a"][number % 2]) for number, text in enumerate(texts)]
+    rows += [rows[30], (31, "tied on its id", "a"), (None, "without an id", "a")]
+    data_dir = write_corpus(tmp_path, rows, [(number, 1, int(number < 20)) for number in range(60)])
+    docs = with_clashing_columns(read_corpus(spark, data_dir, "documents").drop("n_chars"))
+    docs = docs.withColumns({"decoded": F.lit("mine"), "lang": F.lit(None).cast("string")})
+
+    result = stage(spark, docs, data_dir).checkpoint()
+    assert_keeps_clashing_columns(result)
+    assert result.first().decoded == "mine" and (name == "bpe" or result.columns == docs.columns)
+    if name == "source_mix":
+        taken = sum(len(words_of(row.text)) for row in result.collect())
+        assert abs(taken - 1.5 * sum(len(words_of(row[1])) for row in rows)) <= 2
+    else:
+        gone = {"toxicity": range(20), "near_duplicates": [30, 31]}.get(name, [])
+        assert bag(result.select("doc_id")) + bag(zip(gone)) == bag(row[:1] for row in rows)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []

@@ -22,7 +22,7 @@ from daybook.sources import folders
 from daybook.sources.reports import (
     Report,
     is_complete,
-    publish_reports,
+    publish_parts,
     read_manifest,
     write_reports,
 )
@@ -47,12 +47,13 @@ def annual_accounts_run(
     folder = output_folder(spark, output_dir, "annual-accounts")
     with staging(spark) as stage:
         ledger, bank = _staged_books(spark, data_dir, stage)
+        parts = annual_reports.parts(ledger, bank, period, cutoff or period.history_cutoff)
         steps = [
-            partial(annual_reports.draw_up, ledger, bank, period, cutoff or period.history_cutoff),
+            partial(publish_parts, spark, parts, folder),
             partial(_report_differences, ledger, bank, folder),
         ]
-        reports, _ = for_each(spark, operator.call, steps)
-        return publish_reports(spark, reports, folder)
+        manifest, _ = for_each(spark, operator.call, steps)
+        return manifest
 
 
 def annual_accounts_backfill(
@@ -76,8 +77,8 @@ def annual_accounts_backfill(
             _report_differences(ledger, bank, root)
             for year in unfinished:
                 period = Period.fiscal_year(year)
-                reports = annual_reports.draw_up(ledger, bank, period, period.history_cutoff)
-                publish_reports(spark, reports, years[year])
+                parts = annual_reports.parts(ledger, bank, period, period.history_cutoff)
+                publish_parts(spark, parts, years[year])
     return stack(
         read_manifest(spark, folder).select(F.lit(year).alias("fiscal_year"), "*")
         for year, folder in years.items()

@@ -13,8 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.concurrency import for_each
 from daybook.operators.ordering import ROWS_PER_PARTITION
+from daybook.sources import folders
 from daybook.sources.folders import replacing
+from daybook.sources.workspace import scratch_folder
 
 _LOSSLESS_TEXT = {
     "escape": '"',
@@ -34,6 +37,38 @@ def write_csv(df: DataFrame, path: str, null_text: str = "") -> None:
     _write_delimited(df, str(path), {**_LOSSLESS_TEXT, "sep": ",", "nullValue": null_text})
 
 
+def write_split_tsv(
+    df: DataFrame, directory: str, key: str, names: Sequence[str], null_text: str = ""
+) -> None:
+    """Write or replace a report under each name, of the rows whose ``key`` is that name.
+
+    The rows are read once, by one partitioned write whose files are then moved into the reports.
+    Each report keeps the order of its rows, and one without rows still has its header.
+    """
+    spark, options = df.sparkSession, {**_LOSSLESS_TEXT, "sep": "\t", "nullValue": null_text}
+    numbered = df.where(F.col(key).isin(*names)).withColumns(
+        {key: F.array_position(F.lit(names), df[key]), "_serial": F.monotonically_increasing_id()}
+    )
+    # The writer would sort by the key alone, and that sort is not stable.
+    in_order = numbered.sortWithinPartitions(key, "_serial").drop("_serial")
+    no_rows = spark.read.schema(df.drop(key).schema).parquet()
+    unmarked = dict.fromkeys(folders.MARK_WHEN_COMMITTED, "false")
+
+    with scratch_folder(spark, directory, "_writing") as draft:
+        in_order.write.mode("append").partitionBy(key).options(header="true", **options).csv(draft)
+
+        def put_in_place(name: str) -> None:
+            parts = folders.child(draft, f"{key}={names.index(name) + 1}")
+            report, has_rows = folders.child(directory, name), folders.exists(spark, parts)
+            if folders.exists(spark, report) or not has_rows:
+                _write_delimited(no_rows, report, options | unmarked)
+            if has_rows:
+                folders.move_parts(spark, parts, report)
+            folders.mark_committed(spark, report)
+
+        for_each(spark, put_in_place, names)
+
+
 def write_spread_tsv(
     df: DataFrame, path: str, key: str, value: str, headings: Sequence[str]
 ) -> None:

@@ -1,69 +1,78 @@
 """Writing a set of named reports into a folder, with a manifest that vouches for them."""
 
 import json
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.concurrency import for_each
-from daybook.functions.money import TOTAL, total
+from daybook.functions.money import TOTAL, total, total_where
 from daybook.operators.totals import headings_in
 from daybook.sources import folders
-from daybook.sources.delimited import write_spread_tsv, write_tsv
+from daybook.sources.delimited import write_split_tsv, write_spread_tsv, write_tsv
 
 _MANIFEST = "manifest.parquet"
 _MANIFEST_SCHEMA = f"report string, row_count bigint, control_total {TOTAL}"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Report:
     """Rows to write, in the order to write them.
 
     ``control`` names the money column whose total vouches for the report. With ``spread_by``,
-    that money is shown in a column of its own for each value of the named column.
+    that money is shown in a column of its own for each value of the named column. A report with
+    ``split_by`` may be listed under several names, each of which gets the rows that hold it in
+    that column. They are all written in one pass.
     """
 
     rows: DataFrame
     control: str | None = None
     null_text: str = ""
     spread_by: str | None = None
+    split_by: str | None = None
 
 
-def write_reports(spark: SparkSession, reports: Mapping[str, Report], directory: str) -> list[dict]:
+Reports = Mapping[str, Report]
+
+
+def write_reports(spark: SparkSession, reports: Reports, directory: str) -> list[dict]:
     """Write or replace each report under its name, tab-separated.
 
     Returns each ``report`` with its ``row_count`` and ``control_total``, which are measured while
     the rows are written.
     """
+    names = defaultdict(list)
+    for name, report in reports.items():
+        names[report].append(name)
 
-    def write(name: str) -> dict:
-        report, measures = reports[name], Observation()
-        control = total(report.control or F.lit(0)).alias("control_total")
-        rows = report.rows.observe(measures, F.count("*").alias("row_count"), control)
-        path = folders.child(directory, name)
-        if report.spread_by:
-            headings = headings_in(report.rows, report.spread_by)
-            write_spread_tsv(rows, path, report.spread_by, report.control, headings)
-        else:
-            write_tsv(rows, path, report.null_text)
-        return {"report": name, **measures.get}
+    def write(report: Report) -> list[dict]:
+        if report.split_by:
+            return _write_split(report, names[report], directory)
+        return [_write_whole(report, name, directory) for name in names[report]]
 
-    return for_each(spark, write, reports)
+    return [line for lines in for_each(spark, write, names) for line in lines]
 
 
-def publish_reports(
-    spark: SparkSession, reports: Mapping[str, Report], directory: str
-) -> DataFrame:
+def publish_reports(spark: SparkSession, reports: Reports, directory: str) -> DataFrame:
     """Write all the reports of a run and then their manifest, which is also returned.
 
     An earlier manifest is emptied before the first report is touched, so a folder left by an
     interrupted run never passes for complete.
     """
+    return publish_parts(spark, [lambda: reports], directory)
+
+
+def publish_parts(
+    spark: SparkSession, parts: Iterable[Callable[[], Reports]], directory: str
+) -> DataFrame:
+    """As ``publish_reports``, for functions that draw reports up. No part waits for another."""
     if folders.exists(spark, folders.child(directory, _MANIFEST)):
         _write_manifest(spark, [], directory)
-    _write_manifest(spark, write_reports(spark, reports, directory), directory)
+    written = for_each(spark, lambda part: write_reports(spark, part(), directory), parts)
+    _write_manifest(spark, [line for lines in written for line in lines], directory)
     return read_manifest(spark, directory)
 
 
@@ -78,6 +87,33 @@ def is_complete(spark: SparkSession, directory: str) -> bool:
     return committed and not read_manifest(spark, directory).isEmpty()
 
 
+def _write_whole(report: Report, name: str, directory: str) -> dict:
+    measures, path = Observation(), folders.child(directory, name)
+    control = total(report.control or F.lit(0)).alias("control_total")
+    rows = report.rows.observe(measures, F.count("*").alias("row_count"), control)
+    if report.spread_by:
+        headings = headings_in(report.rows, report.spread_by)
+        write_spread_tsv(rows, path, report.spread_by, report.control, headings)
+    else:
+        write_tsv(rows, path, report.null_text)
+    return {"report": name, **measures.get}
+
+
+def _write_split(report: Report, names: list[str], directory: str) -> list[dict]:
+    figures, measures = [], Observation()
+    for number, name in enumerate(names):
+        is_own = F.col(report.split_by) == name
+        figures.append(F.count_if(is_own).alias(f"rows_{number}"))
+        figures.append(total_where(is_own, report.control or F.lit(0)).alias(f"total_{number}"))
+    rows = report.rows.observe(measures, *figures)
+    write_split_tsv(rows, directory, report.split_by, names, report.null_text)
+    found = measures.get
+    return [
+        {"report": name, "row_count": found[f"rows_{n}"], "control_total": found[f"total_{n}"]}
+        for n, name in enumerate(names)
+    ]
+
+
 def _write_manifest(spark: SparkSession, lines: list[dict], directory: str) -> None:
     text = F.lit(json.dumps(lines, default=str))
     rows = F.inline(F.from_json(text, f"array<struct<{_MANIFEST_SCHEMA}>>"))

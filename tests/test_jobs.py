@@ -8,9 +8,9 @@ import pytest
 from daybook.accounts.reconciliation import BankIdMismatchError
 from daybook.accounts.schedules import ALL_SCHEDULES
 from daybook.plans import annual, billing, sql, two_date
-from daybook.sources import reports
+from daybook.sources import folders, reports
 from daybook.sources.sheets import MissingColumnError
-from tests.support import bag, read_report, run_sql, write_tables
+from tests.support import bag, frame, plans_run, read_report, run_sql, write_tables
 
 
 def expected_report(data_dir, statement, null_text=""):
@@ -100,9 +100,31 @@ def test_a_stopped_rerun_does_not_pass_for_complete(spark, tmp_path, monkeypatch
     assert not reports.is_complete(spark, tmp_path)
 
 
+def test_split_reports_cost_one_scan_and_equal_those_written_singly(spark, tmp_path, monkeypatch):
+    names = ["b", "a=1 %", "empty"]
+    rows = [(["b", "a=1 %", "other"][n % 3], -n, [None, 'a\t"\n'][n % 2]) for n in range(3000)]
+    frame(spark, "part string, n int, note string", rows).write.parquet(f"{tmp_path}/source")
+    lines = spark.read.parquet(f"{tmp_path}/source")
+    singly = {n: reports.Report(lines[lines.part == n].drop("part"), "n", "NA") for n in names}
+    expected = bag(reports.publish_reports(spark, singly, tmp_path / "singly"))
+
+    out, split = tmp_path / "split", reports.Report(lines, "n", "NA", split_by="part")
+    reports.publish_reports(spark, {"empty": reports.Report(lines), "b": singly["b"]}, out)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(folders, "move_parts", None)
+        reports.publish_reports(spark, dict.fromkeys(names, split), out)
+    assert not reports.is_complete(spark, out) and not folders.is_committed(spark, out / "b")
+
+    with plans_run(spark) as steps:
+        assert bag(reports.publish_reports(spark, dict.fromkeys(names, split), out)) == expected
+    assert sum("/source" in step for step in steps) == 1
+    assert all(read_report(out / name) == read_report(tmp_path / "singly" / name) for name in names)
+    assert sorted(path.name for path in out.iterdir()) == sorted([*names, "manifest.parquet"])
+
+
 def test_a_backfill_resumes_after_the_last_finished_year(spark, tmp_path, awkward_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        stop_at(patch, "2015/prepaid_end")
+        stop_at(patch, "2015/bank_records")
         annual.annual_accounts_backfill(spark, awkward_dir, 2014, 2015, tmp_path)
     assert not reports.is_complete(spark, tmp_path / "2015")
     finished_files = set((tmp_path / "2014").rglob("*"))

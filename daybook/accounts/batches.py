@@ -5,7 +5,7 @@ must have a ``basis``, a reason to think that its entries were paid together, an
 unbroken run of the open entries that share that basis, in the order in which they were processed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.accounts.matching import match_one_to_one, open_entries, open_lines
@@ -93,33 +93,21 @@ def _whole_days(members: DataFrame, lines: DataFrame, within_days: int) -> DataF
 
 
 def _best_runs(members: DataFrame, lines: DataFrame, within_days: int) -> DataFrame:
-    """For each line, the entries of the best run that adds up to it.
-
-    A run that starts at a given entry has to end where the running total has grown by the line's
-    amount, so its end is found by an equi-join. The work is the lines times the open entries of
-    their clearing windows.
-    """
+    """For each line, the entries of the best run that adds up to it."""
     sums = {"total": "delta", "place": F.lit(1)}
     placed = freeze(running_totals(members, sums, ["processed", "entry_id"], by=_SEQUENCE))
     window = F.sequence(F.date_sub("txn_date", within_days), "txn_date")
-    waiting = lines.select("*", (F.col("account_gain") > 0).alias("inward"))
-    starts = spread_join(
-        placed,
-        waiting.withColumn("processed", F.explode(window)),
-        ["processed", "inward"],
-        "inner",
-        left_id="entry_id",
-        right_id="bank_order",
-    ).select(
-        *lines.columns,
-        *_SEQUENCE,
-        F.col("place").alias("first_place"),
-        F.col("processed").alias("first_day"),
-        (F.col("total") - F.col("delta") + F.col("account_gain")).alias("total"),
-    )
-    runs = starts.join(placed, [*_SEQUENCE, "total"]).where(
-        "place > first_place AND processed <= txn_date"
-    )
+    waiting = lines.withColumn("first_day", F.explode(window))
+    wanted = freeze(waiting.select("first_day", "account_gain").distinct())
+
+    by_end, by_amount = _attempts(placed, wanted, within_days)
+    ended = by_end.join(placed, [*_SEQUENCE, "place"])
+    ended = ended.withColumn("account_gain", (F.col("total") - F.col("before")).try_cast(MONEY))
+    reached = by_amount.join(placed, [*_SEQUENCE, "total"]).where("place > first_place")
+    fitting = freeze(ended.join(wanted, wanted.columns, "semi").unionByName(reached))
+    runs = spread_join(
+        fitting, waiting, wanted.columns, "inner", left_id="entry_id", right_id="bank_order"
+    ).where("processed <= txn_date")
     # The hash sends equal lines after different runs, so a crowd of them is served in few rounds.
     preference = record(
         strength="strength",
@@ -139,6 +127,41 @@ def _best_runs(members: DataFrame, lines: DataFrame, within_days: int) -> DataFr
     return claimed.join(placed, [*_SEQUENCE, "place"])
 
 
+def _attempts(placed: DataFrame, wanted: DataFrame, within_days: int) -> list[DataFrame]:
+    """The runs to try: those that end at a given ``place``, and those that end at a ``total``.
+
+    From each entry either every end within the clearing window is tried, or every distinct amount
+    that a line of those days wants, whichever are fewer. Most sequences are short, so most entries
+    cost the same however many lines there are.
+    """
+    ahead = Window.partitionBy(*_SEQUENCE).orderBy(F.unix_date("first_day"))
+    starts = placed.select(
+        *_SEQUENCE,
+        F.col("place").alias("first_place"),
+        F.col("processed").alias("first_day"),
+        (F.col("total") - F.col("delta")).alias("before"),
+    )
+    wanted = wanted.withColumn("inward", F.col("account_gain") > 0)
+    day, sequence_day = ["first_day", "inward"], [*_SEQUENCE, "first_day"]
+    prospects = freeze(
+        starts.groupBy(*sequence_day)
+        .agg(F.max("first_place").alias("last"))
+        .withColumn("last", F.max("last").over(ahead.rangeBetween(0, within_days)))
+        .join(wanted.groupBy(*day).agg(F.count("*").alias("amounts")), day)
+    )
+    starts = spread_join(starts, prospects, sequence_day, "inner", left_id="first_place")
+    n_ends = F.col("last") - F.col("first_place")
+    few_ends = starts.where(n_ends.between(1, F.col("amounts")))
+    many_ends = starts.where(n_ends > F.col("amounts"))
+    aimed = spread_join(
+        many_ends, wanted, day, "inner", left_id="first_place", right_id="account_gain"
+    )
+    return [
+        few_ends.withColumn("place", F.explode(F.sequence(F.col("first_place") + 1, "last"))),
+        aimed.withColumn("total", F.col("before") + F.col("account_gain")),
+    ]
+
+
 def _memberships(unpaid: DataFrame) -> DataFrame:
     """Each entry once per basis, with the ``label`` of its set among those of its day and sign."""
     unpaid = unpaid.select(

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.accounts import batches as batch_search
 from daybook.accounts.batches import explain_batches
 from daybook.accounts.ledger import prepare_bank, prepare_entries
 from daybook.plans import audit, sql
@@ -110,6 +111,27 @@ def test_an_outbid_line_gets_its_next_set(spark, tmp_path):
     assert len({row.bank_order for row in rows}) == 4
 
 
+def test_runs_are_not_tried_once_for_every_line(spark, tmp_path, monkeypatch):
+    few_entries = [entry(2**power, 2**power, day=2) for power in range(4)]
+    many_entries = [entry(amount, amount, day=20) for amount in range(1000, 1200)]
+    many_lines = [line(amount, amount, 3) for amount in (6, *range(100, 400))]
+    equal_lines = [line(number, 2001, 21) for number in range(1000, 1300)]
+    books = {"cash_book": few_entries + many_entries, "bank_statement": many_lines + equal_lines}
+    sizes, attempts = [], batch_search._attempts
+
+    def counted(*arguments):
+        tried = attempts(*arguments)
+        sizes.append(sum(table.count() for table in tried))
+        return tried
+
+    monkeypatch.setattr(batch_search, "_attempts", counted)
+    found = audit.batch_payment_breakdown(spark, write_tables(tmp_path, books))
+    expected = [(6, 2), (6, 4), (2001, 1000), (2001, 1001)]
+    assert bag(found.select("account_gain", "entry_id")) == bag(expected)
+    # An entry is in four sequences at most. Trying each line from each would make 244,800.
+    assert 0 < max(sizes) <= 4 * (6 + 199)
+
+
 @pytest.mark.parametrize("among_other_open_items", [False, True])
 def test_batches_whose_links_are_hidden_are_found_again(spark, among_other_open_items):
     data_dir = sample_data("sf0.01")

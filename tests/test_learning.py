@@ -2,6 +2,8 @@
 
 import itertools
 import math
+import operator
+import time
 from datetime import date
 
 import pytest
@@ -265,3 +267,15 @@ def test_every_entry_gets_a_finite_score(spark, awkward_dir, empty_dir, as_at_sc
     rows = predictions.learned_entry_anomalies(spark, awkward_dir).collect()
     assert len({row.entry_id for row in rows}) == len(rows) == 600
     assert all(math.isfinite(row.score) and row.score >= 0 for row in rows)
+
+
+def test_the_clues_of_a_very_long_name_take_seconds(spark):
+    lists = spark.range(10).selectExpr("slice(array(3L, 5, 9, 17, 33, 65, 7, 11, 13), 1, int(id))")
+    for own, running in lists.toDF("own").select("own", links._running_xor(F.col("own"))).collect():
+        assert running == list(itertools.accumulate(own, operator.xor))
+
+    name = "transform(sequence(1, 50000), n -> concat('word', n + id)) AS name"
+    row = spark.range(1).selectExpr(name, "id AS amount", "array('7') AS numbers")
+    started = time.monotonic()
+    clues = row.select(F.size(links._clues("amount", F.lit("card"), [F.col("name")], "numbers")))
+    assert clues.first()[0] > 4 * 50_000 and time.monotonic() - started < 30

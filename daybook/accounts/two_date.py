@@ -284,7 +284,9 @@ def reconcile_term_bills(
     )
 
 
-def rule_differences(cash_book: DataFrame, statement: DataFrame) -> DataFrame:
+def rule_differences(
+    cash_book: DataFrame, statement: DataFrame, pattern: str = TERM_BILL_PATTERN
+) -> DataFrame:
     """The entries that the annual and the two-date ledger value or date differently.
 
     Both sets of rules are applied side by side in one pass; the ledgers are never joined.
@@ -294,7 +296,7 @@ def rule_differences(cash_book: DataFrame, statement: DataFrame) -> DataFrame:
     per_id = lines.groupBy("bank_id").agg(
         F.count("*").alias("lines"), strict_max("txn_date").alias("bank_date")
     )
-    billed = assign_next_bill(entries, bill_dates(term_bills(entries), lines))
+    billed = assign_next_bill(entries, bill_dates(term_bills(entries, pattern), lines))
     joined = spread_join(billed, per_id, ["bank_id"], left_id="entry_id", left_keys_like=cash_book)
     repeated = binary_delta("unsigned", "entry_type") * F.coalesce("lines", F.lit(1))
     both = _with_transferred(resolve_dates(joined), "processed").withColumn(

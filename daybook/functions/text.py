@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybook.functions.missing import ColumnOrName, as_column
-from daybook.policy import BARCODE_PATTERN, NOT_A_BARCODE_PATTERN, Patterns
+from daybook.policy import WORD_BREAK, Patterns
 
 _DIGEST_LENGTH = 64
 
@@ -14,10 +14,14 @@ def barcode_flag(message: ColumnOrName, patterns: Patterns = Patterns()) -> Colu
     return F.regexp_replace(message, patterns.not_a_barcode, "").rlike(patterns.barcode)
 
 
-def first_barcode(message: ColumnOrName) -> Column:
-    """The first barcode of the usual form in the message, in lower case; null if there is none."""
-    cleaned = F.regexp_replace(message, NOT_A_BARCODE_PATTERN, "")
-    return F.lower(_first_capture(cleaned, BARCODE_PATTERN))
+def first_barcode(message: ColumnOrName, patterns: Patterns = Patterns()) -> Column:
+    """The first barcode in the message, in lower case; null if there is none.
+
+    The barcode is what the pattern matches, without the word breaks at either end.
+    """
+    cleaned = F.regexp_replace(message, patterns.not_a_barcode, "")
+    match = F.regexp_substr(cleaned, F.lit(patterns.barcode))
+    return F.lower(F.regexp_replace(match, rf"^{WORD_BREAK}+|{WORD_BREAK}+\z", ""))
 
 
 def ticket_type_field(description: ColumnOrName, patterns: Patterns = Patterns()) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.concurrency import for_each
 from daybook.period import Period
-from daybook.policy import BILLING_PERIOD, EXCLUDED_EVENTS
+from daybook.policy import BILLING_PERIOD, EXCLUDED_EVENTS, Patterns
 from daybook.sources.arrivals import FILES_PER_DELIVERY
 from daybook.sources.tables import read_table, read_tables, stream_table
 from daybook.sources.workspace import output_folder
@@ -68,12 +68,14 @@ def stream_ticket_deductions(
     period: Period = BILLING_PERIOD,
     excluded_events: Sequence[int] = EXCLUDED_EVENTS,
     output_dir: str | None = None,
+    patterns: Patterns = Patterns(),
 ) -> DataFrame:
     """Bring each user's barcode deduction up to date with the tickets sold."""
     folder = output_folder(spark, output_dir, "deductions")
     [purchases] = _streams(spark, data_dir, folder, "purchases")
     fixed = read_tables(spark, data_dir, ["event_options", "ticket_events"])
-    return follow_deductions(purchases, *fixed, period, excluded_events, folder).when_finished()
+    live = follow_deductions(purchases, *fixed, period, excluded_events, folder, patterns=patterns)
+    return live.when_finished()
 
 
 def stream_member_debts(

@@ -11,7 +11,7 @@ from daybook.operators.skew import over_all_cores
 from daybook.period import Period
 from daybook.plans.books import BOOKS, read_books
 from daybook.policy import TWO_DATE_YEAR, Patterns
-from daybook.sources.reports import Report, publish_reports
+from daybook.sources.reports import Report, Reports, publish_parts
 from daybook.sources.tables import require_columns
 from daybook.sources.workspace import output_folder, staging
 
@@ -44,20 +44,27 @@ def full_accounting_run(
         dates = two_date.bill_dates(two_date.term_bills(entries, patterns.term_bill), linked)
         per_id, dates = for_each(spark, stage, [two_date.per_bank_id(entries, lines), dates])
         unshared = reconciliation.unshared_bank_ids(per_id, strict)
-        repeated = reconciliation.rows_sharing_bank_ids(entries, lines, per_id)
-        transfers = stage(two_date.prepare_transfers(entries, linked, dates, counts=per_id))
-        reports = {
-            "transfer_ledger": Report(transfers.select(*two_date.TRANSFER_COLUMNS), "amount"),
-            "bank_id_set_check": Report(unshared),
-            "repeated_bank_ids": Report(repeated),
-            "ledger_excess_check": Report(two_date.reconcile_excess(per_id), "error"),
-            "category_net": Report(two_date.net_by_category(transfers, period), "net"),
-            "matched_bank_balance": Report(two_date.last_balance(transfers, as_of), "balance"),
-            "receivables": Report(two_date.receivables(transfers, as_of), "amount"),
-            "liabilities": Report(two_date.liabilities(transfers, as_of), "amount"),
-        }
+
+        def checks() -> Reports:
+            repeated = reconciliation.rows_sharing_bank_ids(entries, lines, per_id)
+            return {
+                "bank_id_set_check": Report(unshared),
+                "repeated_bank_ids": Report(repeated),
+                "ledger_excess_check": Report(two_date.reconcile_excess(per_id), "error"),
+            }
+
+        def accounts() -> Reports:
+            transfers = stage(two_date.prepare_transfers(entries, linked, dates, counts=per_id))
+            return {
+                "transfer_ledger": Report(transfers.select(*two_date.TRANSFER_COLUMNS), "amount"),
+                "category_net": Report(two_date.net_by_category(transfers, period), "net"),
+                "matched_bank_balance": Report(two_date.last_balance(transfers, as_of), "balance"),
+                "receivables": Report(two_date.receivables(transfers, as_of), "amount"),
+                "liabilities": Report(two_date.liabilities(transfers, as_of), "amount"),
+            }
+
         folder = output_folder(spark, output_dir, "two-date-accounts")
-        return publish_reports(spark, reports, folder)
+        return publish_parts(spark, [accounts, checks], folder)
 
 
 def lenient_accounting_run(
@@ -144,10 +151,13 @@ def term_bill_reconciliation(
     return two_date.reconcile_term_bills(*read_books(spark, data_dir), patterns.term_bill)
 
 
-def ledger_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_rule_differences(
+    spark: SparkSession, data_dir: str, patterns: Patterns = Patterns()
+) -> DataFrame:
     """The entries that explain why the annual and the two-date accounts disagree."""
     cash_book, statement = read_books(spark, data_dir)
-    return two_date.rule_differences(over_all_cores(cash_book, "entry_id"), statement)
+    cash_book = over_all_cores(cash_book, "entry_id")
+    return two_date.rule_differences(cash_book, statement, patterns.term_bill)
 
 
 def _unsigned_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -23,10 +23,10 @@ DINNER_PATTERN = "[Ff]ormal Hall|Society (Annual )?[dD]inner|^(Society )?Annual
 NOT_A_BARCODE_PATTERN = "[Vv]egan|VEGAN"
 
 # Anything but a letter, digit, combining mark or underscore, in any script.
-_WORD_BREAK = r"[^\p{L}\p{Nd}\p{M}_]"
+WORD_BREAK = r"[^\p{L}\p{Nd}\p{M}_]"
 
 # A card barcode: a whole word of v or V and four letters or digits.
-BARCODE_PATTERN = rf"(?:^|{_WORD_BREAK})([vV][\p{{L}}\p{{Nd}}]{{4}})(?:{_WORD_BREAK}|\z)"
+BARCODE_PATTERN = rf"(?:^|{WORD_BREAK})([vV][\p{{L}}\p{{Nd}}]{{4}})(?:{WORD_BREAK}|\z)"
 
 # The ticket type field of a deposit. Fields end in <br> and hold no control characters.
 TICKET_TYPE_PATTERN = r"ticket type: (\P{Cc}+?)<br>"

@@ -15,6 +15,7 @@ from daybook.operators.joins import spread_join
 from daybook.operators.keys import repeat_rows
 from daybook.operators.totals import stack
 from daybook.period import Period
+from daybook.policy import Patterns
 from daybook.sources import folders
 from daybook.sources.stored import StoredTable
 from daybook.sources.workspace import freeze
@@ -33,6 +34,7 @@ def follow_deductions(
     excluded_events: Iterable[int],
     folder: str,
     every: str | None = None,
+    patterns: Patterns = Patterns(),
 ) -> LiveResult:
     """Keep each user's count and total of deductible tickets. Only ``purchases`` is a stream.
 
@@ -50,7 +52,7 @@ def follow_deductions(
         )
 
     def apply(batch: DataFrame, version: int) -> None:
-        tickets = price_tickets(batch, options, ticket_events)
+        tickets = price_tickets(batch, options, ticket_events, patterns)
         counted = deducted_tickets(tickets, period, excluded_events).select(
             "user_id", F.lit(1).alias("tickets"), F.col("price_paid").alias("total")
         )

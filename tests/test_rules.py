@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from daybook.catalogue import entry_points
-from daybook.plans import audit, billing, books, two_date, upkeep
+from daybook.plans import audit, billing, books, streams, two_date, upkeep
 from daybook.policy import PROPOSED_PATTERNS, Patterns
 from daybook.sources import tables
 from daybook.sources.schemas import SCHEMAS
@@ -59,6 +59,22 @@ def test_patterns_reach_the_runs(spark, tmp_path):
     assert audit.pattern_change_impact(spark, data_dir, new=Patterns()).isEmpty()
 
 
+def test_patterns_reach_the_streams_and_checks_too(spark, tmp_path):
+    data_dir, new = data_folder(tmp_path / "texts", FREE_TEXT), PROPOSED_PATTERNS
+    deductions = streams.stream_ticket_deductions(spark, data_dir, patterns=new)
+    assert deductions.collect() == [("aa", 2, 30)]
+    takings = billing.event_takings(spark, data_dir, new).select("event_id", "deductible_takings")
+    assert bag(takings) == bag([(1, 10), (2, 20)])
+    differences = two_date.ledger_rule_differences(spark, data_dir, new)
+    assert differences.where("entry_id = 3").first().transferred == date(2015, 7, 1)
+
+    notes = [("aa", "VAB12"), ("bb", "(VAB12)"), ("cc", "vab12"), ("aa", "no. #7"), ("bb", "#7 ")]
+    purchases = [{"purchase_id": n, "user_id": u, "message": m} for n, (u, m) in enumerate(notes)]
+    data_dir = write_tables(tmp_path / "codes", {"purchases": purchases})
+    for patterns, code in [(new, "vab12"), (Patterns(barcode="#[0-9]+"), "7")]:
+        assert billing.shared_barcodes(spark, data_dir, patterns).collect() == [(code, 2, 2, "aa")]
+
+
 def test_updated_sheets_change_together_or_not_at_all(spark, tmp_path, awkward_dir, monkeypatch):
     data_dir, updated = data_folder(tmp_path / "in", OPEN_BOOKS), tmp_path / "out"
     upkeep.books_update_run(spark, data_dir, updated)

@@ -126,8 +126,12 @@ def bit_sliced_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by ``URL_RULES`` or else by its likeness to ruled ones."""
-    judged = judge_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    """Allow or block every page's URL, by ``URL_RULES`` or else by its likeness to ruled ones.
+
+    A URL that no rule fits is blocked only if the odds are nine to one.
+    """
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, URL_RULES, block_above=0.9, hide_rules=True)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -4,7 +4,7 @@ Rules decide the URLs they fit. Those URLs also train two variable-order Markov
 allowed and one of blocked addresses, whose difference in log-likelihood decides the rest.
 """
 
-import string
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.rows import record
-from daybook.llm.frames import fingerprint, look_up, pack, text_of, unpack
+from daybook.llm.frames import ascii_lower, fingerprint, look_up, pack, text_of, unpack
 from daybook.llm.training import Calibration, fit_calibration
 from daybook.sources.workspace import freeze
 
@@ -40,6 +40,7 @@ def judge_urls(
     max_order: int = 4,
     min_context_count: int = 3,
     block_above: float = 0.5,
+    hide_rules: bool = False,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``log_ratio``, ``block_probability`` and ``verdict``.
 
@@ -50,6 +51,11 @@ def judge_urls(
     distinct ruled URLs are counted into them, and the fifth calibrates the ratio. A URL that no
     rule fits is blocked if its probability exceeds ``block_above``.
 
+    Rules on whole top-level domains or languages would teach the models little but their own text.
+    With ``hide_rules``, the models see neither top-level domains, nor any part of a host that a
+    rule names, nor paths as far down as the rules go. The fifth is then one of the hosts, so that
+    probabilities hold for hosts that the models have never seen.
+
     A URL that is null or lacks ``://`` has an empty host and path. A URL without a host has no
     probability and is allowed, and so is every unruled one unless both verdicts have examples to
     calibrate on. Repeated rows are each judged but learned from once. An empty table stays empty.
@@ -59,13 +65,13 @@ def judge_urls(
     address = F.col("url")
     parsed = (
         pack(pages, url=text_of(url))
-        .withColumn("host", _lower_ascii(F.regexp_extract(address, _HOST_AND_PATH, 1)))
+        .withColumn("host", ascii_lower(F.regexp_extract(address, _HOST_AND_PATH, 1)))
         .withColumn("path", F.regexp_extract(address, _HOST_AND_PATH, 2))
         .withColumn("ruling", _ruling(rules))
-        .withColumn("shape", _shape(address))
+        .withColumn("shape", _shape(_without_rules(address, rules) if hide_rules else address))
         .withColumn("key", fingerprint("shape"))
     )
-    shapes = freeze(_count_shapes(parsed))
+    shapes = freeze(_count_shapes(parsed, "host" if hide_rules else "url"))
     ratios = freeze(_log_ratios(shapes, max_order, min_context_count))
     calibration = _calibrate(ratios)
 
@@ -90,15 +96,11 @@ def _row_salt(pages: DataFrame) -> Column:
     return F.xxhash64("url", *[F.col("row")[name] for name in numbers])
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _ruling(rules: Sequence[Rule]) -> Column:
     """The winning ``rule`` and its ``verdict``, or null."""
 
     def if_it_fits(rule: Rule) -> Column:
-        host, domain = F.col("host"), _lower_ascii(F.lit(rule.host))
+        host, domain = F.col("host"), ascii_lower(F.lit(rule.host))
         on_host = (host == domain) | host.endswith(F.concat(F.lit("."), domain))
         ruling = record(rule=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict))
         return F.when(on_host & F.col("path").startswith(rule.path), ruling)
@@ -108,15 +110,26 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_it_fits, ranked), no_ruling)
 
 
+def _without_rules(url: Column, rules: Sequence[Rule]) -> Column:
+    """The URL less what rules look at. Unruled ones lose the same parts, so as not to stand out."""
+    named = [label for rule in rules for label in rule.host.lower().split(".")]
+    labels = F.split(F.regexp_replace("host", r"\.[^.]*\z", ""), r"\.")
+    host = F.array_join(F.filter(labels, lambda label: ~label.isin(named)), ".")
+    depth = max((len(re.findall("[^/]+", rule.path)) for rule in rules), default=0)
+    rest = F.regexp_extract(url, f"(?s)://[^/?#]*(?:/[^/?#]*){{0,{depth}}}(.*)", 1)
+    return F.concat(host, rest)
+
+
 def _shape(url: Column) -> Column:
     """What the models read: the URL in lower case, without its scheme, every digit a zero."""
-    bare = F.regexp_replace(_lower_ascii(url), "^[a-z]+://", "")
+    bare = F.regexp_replace(ascii_lower(url), "^[a-z]+://", "")
     return F.translate(bare, "123456789" + _START + _END, "000000000  ")
 
 
-def _count_shapes(parsed: DataFrame) -> DataFrame:
+def _count_shapes(parsed: DataFrame, spared_by: str) -> DataFrame:
     """Per shape, its distinct URLs of each verdict: those to learn from, and the ``spare`` ones."""
-    urls = parsed.select("key", "shape", "ruling.verdict", F.xxhash64("url").alias("draw"))
+    hashes = [F.xxhash64("url").alias("url"), F.xxhash64(spared_by).alias("draw")]
+    urls = parsed.select("key", "shape", "ruling.verdict", *hashes)
     is_spare = F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0
     counts = [
         F.count_if((F.col("verdict") == verdict) & (is_spare == spare)).alias(prefix + verdict)

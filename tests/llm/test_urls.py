@@ -96,6 +96,15 @@ def test_unruled_urls_follow_the_ruled_ones_they_resemble(spark, as_at_scale, mo
     assert [row.log_ratio for row in rows] == pytest.approx(expected, abs=1e-4)
 
 
+def test_hidden_rule_text_is_not_learned_again(spark):
+    rules = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "net", "/es/")]
+    sites = ["org/es/"] + ["net/es/"] * 50 + ["COM/de/"] * 150
+    urls = [f"http://a.{site}x?{number}" for number, site in enumerate(sites)]
+    for hide_rules, verdict in [(False, BLOCK), (True, ALLOW)]:
+        judged = judge_urls(pages(spark, urls), rules, hide_rules=hide_rules)
+        assert judged.where(F.isnull("rule")).first().verdict == verdict
+
+
 def test_without_examples_of_both_verdicts_only_rules_block(spark):
     urls = two_kinds(random.Random(1), "other.test", "bad.example", 20)
     judged = judge_urls(pages(spark, urls), [*RULES, Rule(ALLOW, "bad.example")])

@@ -115,8 +115,8 @@ def task_count(df: DataFrame) -> int:
 def over_all_cores(table: DataFrame, *row_id: str) -> DataFrame:
     """Deal a freshly read table out by id if its files would leave most cores idle.
 
-    A CSV export with multi-line cells, like a Parquet row group, is read by a single task, and
-    parsing its cells costs far more than moving them. Well split tables are left as they are.
+    A Parquet row group is read by a single task, and parsing its cells costs far more than moving
+    them. Well split tables are left as they are.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     plan = table._jdf.queryExecution().analyzed()

@@ -23,10 +23,9 @@ from daybook.sources.workspace import Stage, store
 # A quote that is not closed within so many bytes is taken for a stray one.
 LONGEST_RECORD = 1 << 30
 
-# A cell and the comma after it. Spreadsheets double a quote to escape it.
-_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,\r\n]*+),'
+# Spreadsheets double a quote to escape it.
+_CELL = r'(?:"[^"]*+")++|(?!")[^,\r\n]*+'
 _LINE = r"[^\r]*\r\n?|[^\r]+"
-_SPLIT = ["file", "split"]
 
 
 @dataclass(frozen=True)
@@ -46,21 +45,19 @@ class Exports:
     def rows(self, files: DataFrame) -> DataFrame:
         """The data rows of some of ``files``, each with the columns that its file is given there.
 
-        A row has its ``position`` in its file, from 1, and its ``raw`` cells, which ``cell`` reads.
-        It ``is_sound`` if it is well-formed and has a cell per header. Blank lines are no rows.
+        A row has its ``position`` in its file, from 1, and its ``cells``. It ``is_sound`` if it is
+        well-formed and has a cell per header. Blank lines are no rows.
         """
         files = files.withColumn("width", F.size("header")).drop("header")
         # Records meet their file's columns split by split, so a large file is no hot key.
         splits = self._stage(self._splits.drop("quotes_close").join(files, "file"))
         single = _placed(self._lines, splits).where("is_record")
-        several = self._assembled.join(splits, _SPLIT)
+        several = self._assembled.drop("file").join(splits, "split")
         columns = [*files.columns, "position", "text"]
         records = single.select(*columns).union(several.select(*columns)).where("position > 0")
-
-        text = _without_ending(F.col("text"))
-        is_sound = (F.size("raw") == F.col("width")) & (F.array_join("raw", ",") == text)
-        cut = evaluate_once(records.withColumn("raw", _raw_cells(text)), "raw")
-        return cut.withColumn("is_sound", is_sound).drop("text", "width")
+        rows = evaluate_once(_cut(records), "cells")
+        is_sound = F.array_size("cells").eqNullSafe(F.col("width"))
+        return rows.withColumn("is_sound", is_sound).drop("width")
 
 
 def scan_exports(spark: SparkSession, paths: Sequence[str], stage: Stage = store) -> Exports:
@@ -70,26 +67,26 @@ def scan_exports(spark: SparkSession, paths: Sequence[str], stage: Stage = store
     pieces = _placed(lines, splits).where(
         F.when(F.col("is_record"), F.col("position") == 0).otherwise(F.col("quotes_close"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "text")))["text"]
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "serial", "text")))["text"]
     assembled = stage(
         pieces.groupBy("file", "position").agg(
             F.min("split").alias("split"), F.array_join(in_order, "").alias("text")
         )
     )
-    header = F.transform(_raw_cells(_without_ending(F.col("text"))), _unquoted).alias("header")
+    headers = _cut(assembled.where("position = 0")).select("file", F.col("cells").alias("header"))
     file_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
     files = (
         splits.groupBy("file", F.url_decode(file_name).alias("file_name"), "quotes_close")
         .agg((F.sum("records") - 1).alias("n_rows"))
         .where("n_rows >= 0")
-        .join(assembled.where("position = 0").select("file", header), "file", "left")
+        .join(headers, "file", "left")
     )
     return Exports(files, lines, splits, assembled, stage)
 
 
 def cell(place: Column) -> Column:
-    """The text of a row's cell at a place from 1; null if it is empty or there is no such place."""
-    return F.nullif(_unquoted(F.get("raw", (place - 1).cast("int"))), F.lit(""))
+    """The text of a row's cell at a place from 0; null if it is empty or there is no such place."""
+    return F.nullif(F.get("cells", place), F.lit(""))
 
 
 def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -108,7 +105,8 @@ def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         spark.read.text([str(path) for path in paths], lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.explode(pieces.otherwise(F.array(ended))).alias("text"),
         )
         .withColumns({"toggles": n_quotes % 2 == 1, "is_blank": text.isin("\n", "\r\n", "\r")})
@@ -133,19 +131,19 @@ def _carried_across_splits(lines: DataFrame) -> DataFrame:
 
     ``shift`` turns a count of earlier records in the task into a position in the file.
     """
-    counts = lines.groupBy(*_SPLIT).agg(
+    counts = lines.groupBy("split", "file", "offset").agg(
         F.count_if("toggles").alias("toggles"),
-        F.sum(F.octet_length("text")).alias("size"),
         *[F.count_if(_starts(parity)).alias(f"records_{parity}") for parity in (0, 1)],
         *[F.min(name).alias(name) for name in ("toggles_before", "before_0", "before_1")],
     )
     in_file = Window.partitionBy("file")
+    so_far = in_file.orderBy("offset")
 
     def in_earlier_splits(count: str) -> Column:
-        return F.sum(count).over(in_file.orderBy("split")) - F.col(count)
+        return F.sum(count).over(so_far) - F.col(count)
 
-    within_one_record = F.when(F.col("records") == 0, F.col("size")).otherwise(0)
-    stretch = F.sum(within_one_record).over(in_file.orderBy("earlier").rangeBetween(0, 0))
+    last_start = F.max(F.when(F.col("records") > 0, F.col("offset"))).over(so_far)
+    stretch = F.col("offset") - F.coalesce(last_start, "offset")
     all_close = F.sum("toggles").over(in_file) % 2 == 0
     return (
         counts.withColumn("outside", (F.col("toggles_before") + in_earlier_splits("toggles")) % 2)
@@ -153,7 +151,7 @@ def _carried_across_splits(lines: DataFrame) -> DataFrame:
         .withColumn("earlier", in_earlier_splits("records"))
         .withColumns({"shift": F.col("earlier") - _for_outside("before"), "stretch": stretch})
         .withColumn("quotes_close", all_close & (F.max("stretch").over(in_file) <= LONGEST_RECORD))
-        .select(*_SPLIT, "outside", "records", "shift", "quotes_close")
+        .select("split", "file", "offset", "outside", "records", "shift", "quotes_close")
     )
 
 
@@ -162,22 +160,25 @@ def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
     continues = F.col("parity") != F.col("outside")
     position = _for_outside("before") + F.col("shift") - continues.cast("int")
     return (
-        lines.join(splits, _SPLIT)
+        lines.drop("file", "offset")
+        .join(splits, "split")
         .where(continues | ~F.col("is_blank"))
         .withColumns({"position": position, "is_record": ~continues & ~F.col("toggles")})
     )
 
 
-def _without_ending(record: Column) -> Column:
-    return F.rtrim(record, F.lit("\r\n"))
-
-
-def _raw_cells(record: Column) -> Column:
-    """A record's cells with their quotes, as far as they are well-formed."""
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+def _cut(records: DataFrame) -> DataFrame:
+    """Replace each record's ``text`` by its ``cells``, which are null if it is malformed."""
+    text = F.col("text")
+    size = F.octet_length(text) - 1 - text.endswith("\r\n").cast("int")
+    without_ending = text.cast("binary").substr(F.lit(1), size).cast("string")
 
+    def unquoted(raw: Column) -> Column:
+        inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"'), inner).otherwise(raw)
 
-def _unquoted(raw: Column) -> Column:
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.startswith('"'), inner).otherwise(raw)
+    ended = F.concat(text, F.lit(","))
+    matched = F.transform(F.regexp_extract_all(ended, F.lit(f"({_CELL}),"), 1), unquoted)
+    is_well_formed = ended.rlike(rf"\A(?:(?:{_CELL}),)++\z")
+    cells = F.when(~text.contains('"'), F.split(text, ",")).when(is_well_formed, matched)
+    return records.withColumn("text", without_ending).withColumn("cells", cells).drop("text")

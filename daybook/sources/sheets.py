@@ -49,7 +49,7 @@ def sheet_of(exports: Exports, name: str, headers: Mapping[str, str] | None = No
     first_header, places = _checked_layout(exports, wanted)
     named = dict(zip(places, wanted))
     taken = {_loosely(text) for pair in wanted.items() for text in pair} | {""}
-    for place, header in enumerate(first_header, 1):
+    for place, header in enumerate(first_header):
         if _loosely(header) not in taken:
             taken.add(_loosely(header))
             named[place], wanted[header] = header, header
@@ -122,12 +122,12 @@ def _headers_of(
 
 
 def _places(wanted: Mapping[str, str]) -> Column:
-    """Where a file has each column, from 1, under its header or else its name; 0 if nowhere."""
+    """Where a file has each column, from 0, under its header or else its name; -1 if nowhere."""
     found = F.transform("header", lambda h: F.regexp_replace(F.lower(F.trim(h)), _JOINERS, "_"))
 
     def place(names: Column) -> Column:
         under_header, under_name = (F.array_position(found, names[n]) for n in (0, 1))
-        return F.when(under_header > 0, under_header).otherwise(under_name)
+        return F.when(under_header > 0, under_header).otherwise(under_name).cast("int") - 1
 
     names = [[_loosely(header), _loosely(column)] for column, header in wanted.items()]
     return F.transform(F.lit(names), place).alias("places")
@@ -136,12 +136,12 @@ def _places(wanted: Mapping[str, str]) -> Column:
 def _checked_layout(exports: Exports, wanted: Mapping[str, str]) -> tuple[list[str], Sequence[int]]:
     """The first file's header and places, unless a file is unfit. Only one file is reported."""
     placed = exports.files.select("file", "quotes_close", "header", _places(wanted))
-    worst = placed.orderBy("quotes_close", ~F.array_contains("places", 0), "file").first()
+    worst = placed.orderBy("quotes_close", ~F.array_contains("places", -1), "file").first()
     if worst is None:
         raise FileNotFoundError(f"There is no export with the headers {list(wanted.values())}")
-    if not worst.quotes_close:
-        raise BrokenExportError(f"{worst.file} has a quote that is not closed")
-    if missing := [header for header, place in zip(wanted.values(), worst.places) if not place]:
+    if not worst.quotes_close or worst.header is None:
+        raise BrokenExportError(f"{worst.file} has a stray quote")
+    if missing := [header for header, place in zip(wanted.values(), worst.places) if place < 0]:
         raise MissingColumnError(f"{worst.file} lacks the headers {missing}; it has {worst.header}")
     return worst.header, worst.places
 

@@ -46,8 +46,8 @@ def require_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[DataFrame]:
-    """Read several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several input tables, in the order named. Exports are scanned side by side."""
+    return for_each(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
 def stream_table(

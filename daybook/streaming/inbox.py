@@ -93,7 +93,7 @@ def _sorted_out(exports: Exports, expected: Mapping[str, list[str]]) -> DataFram
 
     sheet = F.coalesce(*[F.when(has_exactly(headers), name) for name, headers in expected.items()])
     wanted = by_sheet({name: F.lit(headers) for name, headers in expected.items()})
-    places = F.transform(wanted, lambda header: F.array_position("header", header))
+    places = F.transform(wanted, lambda header: F.array_position("header", header).cast("int") - 1)
     files = exports.files.withColumn("sheet", sheet).withColumn("places", places)
 
     rows = exports.rows(files.dropna(subset="sheet").select("file", "header", "sheet", "places"))

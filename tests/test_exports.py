@@ -69,7 +69,7 @@ def test_any_split_gives_the_same_cells_and_positions(spark, tmp_path, split_byt
         exports = scan_exports(spark, [tmp_path])
     listed = exports.files.select("file_name", "header", "n_rows", "quotes_close")
     assert bag(listed) == bag((name, header, 60, True) for name, header in headers.items())
-    cells = [cell(F.lit(place)) for place in (1, 2, 3)]
+    cells = [cell(F.lit(place)) for place in range(3)]
     rows = exports.rows(exports.files).select("file_name", "position", "is_sound", *cells)
     assert bag(rows) == bag(expected)
 
@@ -106,7 +106,7 @@ def test_malformed_rows_are_never_read_as_something_else(spark, tmp_path):
     lines = ["a,b", "too few", "1,2,3", '"x"y,z', 'p,q,"x"y', '5" nail,x\n6" nail,y', 'say "hi",ok']
     (tmp_path / "a.csv").write_text("\n".join(["member_id,payment", *lines]))
     exports = scan_exports(spark, [tmp_path])
-    sound = exports.rows(exports.files).where("is_sound").select(cell(F.lit(1)), cell(F.lit(2)))
+    sound = exports.rows(exports.files).where("is_sound").select(cell(F.lit(0)), cell(F.lit(1)))
     assert bag(sound) == bag([("a", "b"), ('say "hi"', "ok")])
 
     (tmp_path / "a.csv").write_text("deposit_id,description\n1,a\nx,b\n")

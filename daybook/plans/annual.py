@@ -2,7 +2,7 @@
 
 import logging
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.accounts import annual_reports, balances, journal, listings, schedules, trends
-from daybook.accounts.ledger import condensed_ledger, period_ledger, prepare_ledger
+from daybook.accounts.ledger import condensed_ledger, period_ledger, prepare_bank, prepare_ledger
 from daybook.accounts.reconciliation import reconcile
 from daybook.concurrency import for_each
 from daybook.operators.calendars import day_calendar, listed_dates, month_calendar
+from daybook.operators.skew import over_all_cores
 from daybook.operators.totals import stack
 from daybook.period import Period
-from daybook.plans.books import BOOKS, annual_ledger, cash_book_and_bank, typed_bank_statement
+from daybook.plans.books import (
+    BOOKS,
+    annual_ledger,
+    cash_book_and_bank,
+    read_books,
+    typed_bank_statement,
+)
 from daybook.policy import ANNUAL_YEAR, FIRST_YEAR_ON_RECORD, LAST_YEAR_ON_RECORD, YEARS_ON_RECORD
 from daybook.sources import folders
 from daybook.sources.reports import (
@@ -27,7 +34,7 @@ from daybook.sources.reports import (
     write_reports,
 )
 from daybook.sources.tables import require_columns, write_table
-from daybook.sources.workspace import freeze, output_folder, staging
+from daybook.sources.workspace import Stage, freeze, output_folder, staging
 
 log = logging.getLogger(__name__)
 
@@ -232,14 +239,12 @@ def schedule_omissions(
     return schedules.omissions(ledger, period, cutoff or period.history_cutoff)
 
 
-def _staged_books(
-    spark: SparkSession, data_dir: str, stage: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+def _staged_books(spark: SparkSession, data_dir: str, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The ledger and the typed statement. Each sheet is parsed once."""
     require_columns(spark, data_dir, BOOKS)
-    cash_book, bank = cash_book_and_bank(spark, data_dir)
-    bank = stage(bank)
-    return stage(prepare_ledger(cash_book, bank)), bank
+    cash_book, statement = read_books(spark, data_dir)
+    bank = stage(prepare_bank(over_all_cores(statement, "bank_order")))
+    return stage(prepare_ledger(over_all_cores(cash_book, "entry_id"), bank)), bank
 
 
 def _report_differences(ledger: DataFrame, bank: DataFrame, folder: str) -> None:

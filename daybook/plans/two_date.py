@@ -138,10 +138,13 @@ def matched_bank_balance(
 
 
 def receivables_and_liabilities(
-    spark: SparkSession, data_dir: str, as_of: date = TWO_DATE_YEAR.end
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = TWO_DATE_YEAR.end,
+    patterns: Patterns = Patterns(),
 ) -> DataFrame:
     """The income and expenditure that was incurred but not yet transferred at a date."""
-    return two_date.outstanding(transfer_ledger(spark, data_dir), as_of)
+    return two_date.outstanding(transfer_ledger(spark, data_dir, patterns=patterns), as_of)
 
 
 def term_bill_reconciliation(

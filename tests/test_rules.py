@@ -67,6 +67,7 @@ def test_patterns_reach_the_streams_and_checks_too(spark, tmp_path):
     assert bag(takings) == bag([(1, 10), (2, 20)])
     differences = two_date.ledger_rule_differences(spark, data_dir, new)
     assert differences.where("entry_id = 3").first().transferred == date(2015, 7, 1)
+    assert two_date.receivables_and_liabilities(spark, data_dir, patterns=new).count() == 2
 
     notes = [("aa", "VAB12"), ("bb", "(VAB12)"), ("cc", "vab12"), ("aa", "no. #7"), ("bb", "#7 ")]
     purchases = [{"purchase_id": n, "user_id": u, "message": m} for n, (u, m) in enumerate(notes)]

@@ -46,9 +46,7 @@ def add_columns(
         for columns in compute(by_bytes(batches, batch_bytes)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow_fields)]
             yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
-        # The Python process outlives the task, and would keep all the memory it has freed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     # The function is deterministic. The flag keeps Spark from copying the call into every use.
     call = F.arrow_udf(run, fields).asNondeterministic()(source)
@@ -57,6 +55,12 @@ def add_columns(
     return df.withColumn(result, call).withColumns(added).drop(result)
 
 
+def release_memory() -> None:
+    """Give freed memory back. A Python process outlives its task, and would keep all of it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def by_bytes(batches: Iterable[pa.Array], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Cut batches of texts or lists into parts of equal bytes, about ``batch_bytes`` at most."""
     for batch in batches:

@@ -64,9 +64,18 @@ def collocations(
 def strongest(found: DataFrame, per_language: int) -> DataFrame:
     """The first of each language's ``collocations`` with their ``rank``, from 1.
 
-    They go by falling score, then falling count, then phrase in the order of its bytes. Many
-    collocations are ranked in heats first, so that no task sorts a whole language.
+    They go by falling score, then falling count, then phrase in the order of its bytes. A histogram
+    of the scores rules most of them out unsorted. If very many tie, they are ranked in heats first,
+    so that no task sorts a whole language.
     """
+    # Scores lie between 0 and a million, which bounds the histogram's window.
+    from_the_top = Window.partitionBy("lang").orderBy(F.desc("score"))
+    better = F.sum("count").over(from_the_top) - F.col("count")
+    histogram = found.groupBy("lang", "score").count().withColumn("better", better)
+    in_reach = histogram.where(F.col("better") < per_language)
+    lowest = freeze(in_reach.groupBy("lang").agg(F.min("score").alias("lowest"), F.sum("count")))
+    [most] = lowest.agg(F.max("sum(count)")).first()
+    rows = look_up(found, lowest, ["lang"], "inner", "phrase").where("score >= lowest")
 
     def first_of(rows: DataFrame, heats: int) -> DataFrame:
         heat = F.pmod(F.xxhash64("phrase"), F.lit(heats))
@@ -74,7 +83,7 @@ def strongest(found: DataFrame, per_language: int) -> DataFrame:
         ranked = rows.withColumn("rank", F.row_number().over(order))
         return ranked.where(F.col("rank") <= per_language)
 
-    rows, heats = found, found.count() // (_RANKED_AT_ONCE * per_language)
+    heats = (most or 0) // (_RANKED_AT_ONCE * per_language)
     while heats > 1:
         rows, heats = first_of(rows, heats), heats // _RANKED_AT_ONCE
     rank = F.col("rank").cast("long")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daybook.llm.batches import as_binary, by_bytes, flat_bytes, use_small_transfers
+from daybook.llm.batches import as_binary, by_bytes, flat_bytes, release_memory, use_small_transfers
 from daybook.llm.quotient_filter import (
     FILTER_SCHEMA,
     KeyFormat,
@@ -41,6 +41,8 @@ from daybook.sources.workspace import Stage
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _WORD_ENDS = b" \t"
 
+_KEYS_AT_ONCE = 1 << 15
+
 _SHARDS = (
     "words array<struct<lang: string, word: string, count: long>>, n_words long, n_tokens long, "
     "tokens binary, opens_piece binary"
@@ -115,6 +117,8 @@ def _cut_into_shards(texts: DataFrame, shard_tokens: int) -> DataFrame:
                     held = []
         if any(map(len, held)):
             yield _shard(held)
+        held.clear()
+        release_memory()
 
     use_small_transfers(texts.sparkSession)
     return texts.mapInArrow(cut, _SHARDS).withColumn("origin", F.monotonically_increasing_id())
@@ -133,20 +137,17 @@ def _split_words(texts: pa.Array, langs: pa.Array) -> pa.Table:
     opens_piece = np.zeros(len(starts) + 1, bool)
     opens_piece[np.searchsorted(starts, np.append(offsets, np.flatnonzero(ends_piece)))] = True
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return pa.table(
-        {
-            "word": as_binary(letters, np.append(np.flatnonzero(is_start[in_word]), len(letters))),
-            "lang": langs.dictionary_encode().take(row),
-            "opens_piece": opens_piece[:-1],
-        }
-    )
+    words = as_binary(letters, np.append(np.flatnonzero(is_start[in_word]), len(letters)))
+    columns = [words.dictionary_encode(), langs.dictionary_encode().take(row), opens_piece[:-1]]
+    return pa.table(columns, ["word", "lang", "opens_piece"])
 
 
 def _shard(split: Sequence[pa.Table]) -> pa.RecordBatch:
-    tokens = pa.concat_tables(split).unify_dictionaries().combine_chunks()
-    words, langs = tokens["word"].chunk(0).dictionary_encode(), tokens["lang"].chunk(0)
-    n_langs = len(langs.dictionary)
-    both = words.indices.to_numpy().astype(np.int64) * n_langs + langs.indices.to_numpy()
+    tokens = pa.concat_tables(split).combine_chunks()
+    words, langs = tokens["word"].chunk(0), tokens["lang"].chunk(0)
+    n_langs = np.int64(len(langs.dictionary))
+    both = words.indices.to_numpy() * n_langs
+    both += langs.indices.to_numpy()
     coded = pa.array(both).dictionary_encode()
     places, (word, lang) = coded.indices.to_numpy(), divmod(coded.dictionary.to_numpy(), n_langs)
 
@@ -181,14 +182,20 @@ def _shard_filters(
         starts, rows = np.flatnonzero(ids), []
         for form in formats:
             starts = starts[carries_on[starts + form.n_ids - 1]]
-            tally = count_keys(form.to_keys([ids[starts + step] for step in range(form.n_ids)]))
-            rows += _filter_rows(tally, form, shard["origin"], part_bits)
+            rows += _filter_rows(_tally(ids, starts, form), form, shard["origin"], part_bits)
         return pa.Table.from_pylist(rows, schema)
 
     known = common_ids.select(F.col("origin").alias("shard"), "pos", "word_id").groupBy("shard")
     return shards.groupBy("origin").cogroup(known).applyInArrow(count, _FILTERS)
 
 
+def _tally(ids: np.ndarray, starts: np.ndarray, form: KeyFormat) -> Tally:
+    """Count the phrases at these places. Their keys are made in pieces that fit the cache."""
+    pieces = np.array_split(starts, len(starts) // _KEYS_AT_ONCE + 1)
+    steps = np.arange(form.n_ids)[:, None]
+    return count_keys(np.hstack([form.to_keys(ids[piece + steps]) for piece in pieces]))
+
+
 def _merge_and_split(filters: DataFrame, id_bits: int, tasks: int, part_bits: int) -> DataFrame:
     """Share each part's filters among so many tasks, which merge them into finer parts."""
     schema = to_arrow_schema(StructType.fromDDL(_FILTERS))

@@ -116,17 +116,21 @@ FILTER_SCHEMA = (
 
 
 def count_keys(keys: np.ndarray) -> Tally:
-    """Count keys that come in any order."""
+    """Count keys that come in any order. They are sorted in place."""
     if len(keys) == 1:
-        distinct, counts = np.unique(keys[0], return_counts=True)
-        return Tally(distinct[None], counts)
-    return _added_up(keys, np.ones(keys.shape[1], np.int64))
+        keys.sort()
+    else:
+        keys[:] = keys[:, np.lexsort(keys[::-1])]
+    firsts = _firsts(keys)
+    return Tally(keys[:, firsts], np.diff(firsts, append=keys.shape[1]))
 
 
 def merge(filters: Sequence[QuotientFilter], widths: Sequence[int]) -> Tally:
     """Add filters up. Each lists its keys in order, so the stable sort only has to merge runs."""
-    keys, counts = zip(*[one.tally(widths) for one in filters])
-    return _added_up(np.hstack(keys), np.concatenate(counts))
+    keys, counts = map(np.hstack, zip(*[one.tally(widths) for one in filters]))
+    order = np.lexsort(keys[::-1])
+    firsts = _firsts(keys := keys[:, order])
+    return Tally(keys[:, firsts], np.add.reduceat(counts[order], firsts))
 
 
 def to_filters(tally: Tally, widths: Sequence[int], part_bits: int) -> Iterator[QuotientFilter]:
@@ -190,11 +194,11 @@ def _remainder_widths(widths: Sequence[int], known_bits: int) -> list[int]:
     return [max(0, widths[0] - known_bits), *widths[1:]]
 
 
-def _added_up(keys: np.ndarray, counts: np.ndarray) -> Tally:
-    order = np.lexsort(keys[::-1])
-    keys, is_new = keys[:, order], np.ones(len(order), bool)
-    is_new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-    return Tally(keys[:, is_new], np.add.reduceat(counts[order], np.flatnonzero(is_new)))
+def _firsts(sorted_keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    is_new = np.ones(sorted_keys.shape[1], bool)
+    is_new[1:] = (sorted_keys[:, 1:] != sorted_keys[:, :-1]).any(axis=0)
+    return np.flatnonzero(is_new)
 
 
 def _pack_counters(counts: np.ndarray) -> list[bytes]:

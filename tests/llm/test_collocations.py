@@ -93,7 +93,6 @@ def tangled_rows():
 )
 def test_collocations_match_plain_counting(spark, as_at_scale, monkeypatch, mining, counting):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(mining_module, "_RANKED_AT_ONCE", 3)
     rows = tangled_rows()
     docs = with_clashing_columns(frame(spark, "lang string, text string", rows)).repartition(5)
     found = collocations(docs, mining=mining, counting=counting)
@@ -107,6 +106,14 @@ def test_collocations_match_plain_counting(spark, as_at_scale, monkeypatch, mini
     assert bag(strongest(found, 20)) == bag(ranked)
 
 
+def test_a_crowd_of_ties_is_ranked_in_heats(spark, monkeypatch):
+    monkeypatch.setattr(mining_module, "_RANKED_AT_ONCE", 4)
+    rows = [("en", f"w {number:03}", 10, 5) for number in reversed(range(500))]
+    found = frame(spark, "lang string, phrase string, a bigint, score bigint", rows)
+    ranked = strongest(found, 3).select("rank", "phrase")
+    assert bag(ranked) == bag([(1, "w 000"), (2, "w 001"), (3, "w 002")])
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, head, rest = 10**15 - 1, 10**15, 10**15
     counts = frame(spark, "a bigint, l bigint, r bigint", [(a, head, rest), (a, a, a)])

@@ -160,9 +160,9 @@ def _near_links(
 ) -> DataFrame:
     """Links that connect every verified pair of different sets."""
     suspects = _suspects(originals, matching, stage)
-    crowded = suspects.where(F.size("crowded") > 0).select("tag")
+    crowded = suspects.where(F.size("crowded") > 0)
     if not crowded.isEmpty():
-        cells = prefix_cells(stage(_sets_of(texts, crowded, matching)), matching.percent, stage)
+        cells = prefix_cells(_in_blocks(texts, crowded, matching, stage), matching.percent, stage)
         suspects = _suspects(stage(_kept_to_cells(suspects, cells)), matching, stage)
 
     placed = _weighed(suspects.drop("n_shingles", "crowded"), stage)
@@ -210,16 +210,12 @@ def _suspects(originals: DataFrame, matching: Matching, stage: Stage) -> DataFra
     )
 
 
-def _sets_of(texts: DataFrame, tags: DataFrame, matching: Matching) -> DataFrame:
-    """The shingles of the documents with these tags, as ``members``."""
-
-    def shingle(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for batch in batches:
-            shingles, offsets = shingle_sets(batch, matching.shingle_words)
-            yield [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
-
-    chosen = look_up(texts.dropna(subset="id"), tags, ["tag"], "semi", None)
-    return add_columns(chosen, text_of("text"), "members array<long>", shingle).drop("id", "text")
+def _in_blocks(texts: DataFrame, crowded: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
+    """The sets of the documents with crowded keys, in blocks of those that share the first."""
+    by_key = _weighed(crowded.select("tag", "load", F.col("crowded")[0].alias("home")), stage)
+    block = F.xxhash64("home", _block_number(F.ceil("weight"))).alias("block")
+    chosen = look_up(texts.dropna(subset="id"), by_key.select("tag", block), ["tag"], "inner", None)
+    return stage(_sketched(chosen, matching, with_sets=True).select("block", "tag", "shingles"))
 
 
 def _kept_to_cells(suspects: DataFrame, cells: DataFrame) -> DataFrame:

@@ -1,48 +1,85 @@
-"""An exact filter that tells which sets cannot be similar, from their rarest members.
+"""An exact filter that tells which shingle sets cannot be similar, from their rarest shingles.
 
 After Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008). With
-all members in one order, two sets that overlap enough must share one of the first few of each.
-Putting rare members first keeps a passage that many documents quote out of those prefixes.
+all shingles in one order, two sets that overlap enough must share one of the first few of each.
+Putting rare shingles first keeps a passage that many documents quote out of those prefixes.
+
+Sets are handled in blocks. However many of a block's sets have a shingle, it is counted once for
+the block, and those sets are united before anything is said about them to other blocks.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.batches import flat_bytes, positions_within
+from daybook.llm.unions import unite
 from daybook.operators.joins import spread_join
 from daybook.operators.linking import connected_groups
 from daybook.sources.workspace import Stage
 
 
 def prefix_cells(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """Divide stored rows of ``tag`` and distinct ``members`` into cells, in linear work.
+    """Divide stored rows of ``block``, ``tag`` and packed ``shingles`` into cells, in linear work.
 
-    Two sets with a Jaccard similarity of at least ``percent`` are always in the same ``cell``. A
-    tag that is not returned names its own.
+    Two sets with a Jaccard similarity of at least ``percent`` are always in the same ``cell``,
+    whichever blocks they are in. A tag that is not returned names its own cell.
     """
-    held = sets.select("tag", F.size("members").alias("size"), F.explode("members").alias("member"))
-    counts = stage(held.groupBy("member").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
-    shared = (
-        spread_join(held, counts, ["member"], "inner", left_id="tag")
-        .groupBy("tag", "size")
-        .agg(rarest_first.alias("shared"))
-    )
-    # A set has this share of its members in common with any partner, and more with a larger one.
-    with_any, with_larger = _room(percent, 100), _room(2 * percent, 100 + percent)
-    prefixes = stage(
-        shared.where(with_any > 0).select(
-            "tag", with_larger.alias("early"), F.posexplode(F.slice("shared", 1, with_any))
-        )
+    local = stage(sets.groupBy("block").applyInArrow(_count, "owner long, shingle long, n long"))
+    totals = local.groupBy("shingle").agg(F.sum("n").alias("total"), F.count("*").alias("blocks"))
+    widespread = stage(totals.where("blocks > 1"))
+    told = spread_join(local, widespread, ["shingle"], "inner", left_id="owner")
+
+    def link(block: pa.Table, known: pa.Table) -> pa.Table:
+        return _link_prefixes(block, known, percent)
+
+    found = stage(
+        sets.groupBy("block")
+        .cogroup(told.select("owner", "shingle", "total").groupBy("owner"))
+        .applyInArrow(link, "node long, target long, shingle long, is_early boolean")
     )
-    hubs = stage(prefixes.where("pos < early").groupBy("col").agg(F.min("tag").alias("target")))
-    links = spread_join(prefixes, hubs, ["col"], "inner", left_id="tag").select("tag", "target")
-    return connected_groups(links.toDF("node", "target")).toDF("tag", "cell")
+    hubs = found.where("is_early").groupBy("shingle").agg(F.min("node").alias("target"))
+    prefixes = found.dropna(subset="shingle").select("node", "shingle")
+    between = spread_join(prefixes, hubs, ["shingle"], "inner", left_id="node").drop("shingle")
+    within = found.dropna(subset="target").select("node", "target")
+    return connected_groups(within.union(between)).toDF("tag", "cell")
+
 
+def _count(block: pa.Table) -> pa.Table:
+    data, _ = flat_bytes(block["shingles"].combine_chunks())
+    shingles, counts = np.unique(data.view("i8"), return_counts=True)
+    owner = np.full(len(shingles), block["block"][0].as_py())
+    return pa.table({"owner": owner, "shingle": shingles, "n": counts})
 
-def _room(numerator: int, denominator: int) -> Column:
-    """How many ``shared`` members are in the prefix for an overlap of this share of a set.
 
-    Members that no other set has are the rarest, and fill the prefix first.
+def _link_prefixes(block: pa.Table, known: pa.Table, percent: int) -> pa.Table:
+    """The links within a block, and each linked group under the prefix shingles that others have.
+
+    ``known`` has the ``total`` count of those of the block's shingles that other blocks have too.
     """
-    overlap = F.expr(f"({numerator}L * size + {denominator - 1}) div {denominator}")
-    return (F.size("shared") - overlap + 1).cast("int")
+    data, byte_offsets = flat_bytes(block["shingles"].combine_chunks())
+    shingles, codes, totals = np.unique(data.view("i8"), return_inverse=True, return_counts=True)
+    elsewhere = np.searchsorted(shingles, known["shingle"].to_numpy())
+    totals[elsewhere] = known["total"].to_numpy()
+
+    sizes = np.diff(byte_offsets) // 8
+    row = np.repeat(np.arange(len(block)), sizes)
+    codes = codes[np.lexsort([codes, totals[codes], row])]
+    # The first common shingle of a pair is followed by all the others. So it lies where enough of
+    # either set is left, and more has to be left of the smaller one.
+    left, size = sizes[row] - positions_within(sizes), sizes[row]
+    in_prefix = (100 * left >= percent * size) & (totals[codes] > 1)
+    is_early = ((100 + percent) * left >= 2 * percent * size)[in_prefix]
+    row, codes = row[in_prefix], codes[in_prefix]
+
+    hubs, roots = np.full(len(shingles), -1), np.arange(len(block))
+    hubs[codes[is_early]] = row[is_early]
+    has_hub, tags = hubs[codes] >= 0, block["tag"].to_numpy()
+    unite(roots, row[has_hub], hubs[codes[has_hub]])
+    within = pa.table({"node": tags, "target": tags[roots]}).filter(tags != tags[roots])
+
+    pairs = (codes * len(block) + roots[row])[np.isin(codes, elsewhere)]
+    code, root = np.divmod(np.unique(pairs), len(block))
+    offered = pa.table({"node": tags[root], "shingle": shingles[code], "is_early": hubs[code] >= 0})
+    return pa.concat_tables([within, offered], promote_options="default")

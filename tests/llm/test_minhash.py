@@ -130,8 +130,10 @@ def test_no_similar_sets_are_put_in_different_cells(spark):
         family = tag // 3
         pool = [*range(6), *range(100 * family + 10, 100 * family + 10 + family % 12)]
         sets[tag] = {member for member in pool if chance.random() < 0.85} or {0}
-    table = spark.createDataFrame(pa.table({"tag": list(sets), "members": list(sets.values())}))
-    cells = dict(prefix_cells(table, 75, freeze).collect())
+    packed = [np.array(list(own), np.int64).tobytes() for own in sets.values()]
+    blocks = [chance.randrange(4) for _ in sets]
+    table = pa.table({"block": blocks, "tag": list(sets), "shingles": packed})
+    cells = dict(prefix_cells(spark.createDataFrame(table), 75, freeze).collect())
     similar = [
         (cells.get(i, i), cells.get(j, j))
         for (i, a), (j, b) in itertools.combinations(sets.items(), 2)

@@ -116,7 +116,8 @@ def verify_rows(
 
     Where leaves share an id, a row takes the first that has its digest, or else the first of all.
     Null ids match each other. A row without a leaf is not verified, and has only the root. Repeated
-    rows are each checked. An empty table stays empty, and other columns are ignored.
+    rows are each checked, and leaves without a row are not reported. An empty table stays empty,
+    and other columns are ignored.
     """
     spark = rows.sparkSession
     root = manifest.where(F.isnull("parent")).first() or Row(node=0, level=0, digest=None)

@@ -72,7 +72,9 @@ def test_other_columns_stay_and_an_empty_table_is_empty(spark):
     path = tokenizer_file(WORD_ENDS)
     docs = with_clashing_columns(documents(spark, ["some text"]))
     assert_keeps_clashing_columns(decode(encode(encode(docs, path), path), path))
+    assert_keeps_clashing_columns(round_trip(docs, path))
     assert decode(encode(documents(spark, []), path), path).collect() == []
+    assert round_trip(documents(spark, []), path).collect() == []
 
 
 def test_a_tokenizer_of_another_kind_is_refused(spark, tmp_path):

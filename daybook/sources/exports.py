@@ -4,7 +4,8 @@ A quoted cell may hold line breaks, so Spark's CSV reader gives each such file t
 Here files are read as plain lines, which Spark does split. A line begins inside a cell if an odd
 number of quotes comes before it in its file. Every split counts its quotes, and its records both
 for a start inside a cell and for one outside. Prefix sums over those counts, one row per split,
-then tell each line which record it belongs to. Only records of several lines are shuffled.
+then tell each line which record it belongs to. As long as Spark can broadcast those rows, only
+records of several lines are shuffled.
 
 Any record may end in LF, CRLF or CR, and line breaks inside cells stay as they are. A file is read
 by one task only if it is compressed by a codec that cannot be split, or has no LF at all.

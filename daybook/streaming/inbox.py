@@ -42,7 +42,7 @@ def follow_inbox(
     A file belongs to the sheet whose columns are exactly its headers, in any order. ``headers``
     gives other headers by sheet and column. A file is loaded wholly or not at all: one of no sheet,
     or with a row that cannot be read, is listed in the table ``quarantine`` with its header and the
-    reason, and the stream carries on. The inbox itself is never changed.
+    reason, and the stream carries on. Blank files are ignored, and the inbox is never changed.
 
     The result has a row for each loaded row: its ``sheet``, and its ``cells`` as text.
     """

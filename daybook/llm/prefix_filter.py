@@ -5,11 +5,13 @@ all shingles in one order, two sets that overlap enough must share one of the fi
 Putting rare shingles first keeps a passage that many documents quote out of those prefixes.
 
 Sets are handled in blocks. However many of a block's sets have a shingle, it is counted once for
-the block, and those sets are united before anything is said about them to other blocks.
+the block, and those sets are united before anything is said about them to other blocks. Counts
+travel as lists, one for each block and part of the hash space, and not as a row per shingle.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from daybook.operators.joins import spread_join
 from daybook.operators.linking import connected_groups
 from daybook.sources.workspace import Stage
 
+# One task adds up the counts of about so many shingles.
+PART_SHINGLES = 1_000_000
+
+_COUNTS = "owner long, shingles array<long>, counts array<long>"
+
 
 def prefix_cells(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """Divide stored rows of ``block``, ``tag`` and packed ``shingles`` into cells, in linear work.
@@ -26,17 +33,20 @@ def prefix_cells(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     Two sets with a Jaccard similarity of at least ``percent`` are always in the same ``cell``,
     whichever blocks they are in. A tag that is not returned names its own cell.
     """
-    local = stage(sets.groupBy("block").applyInArrow(_count, "owner long, shingle long, n long"))
-    totals = local.groupBy("shingle").agg(F.sum("n").alias("total"), F.count("*").alias("blocks"))
-    widespread = stage(totals.where("blocks > 1"))
-    told = spread_join(local, widespread, ["shingle"], "inner", left_id="owner")
+    [n_bytes] = sets.agg(F.sum(F.octet_length("shingles"))).first()
+    n_parts = (n_bytes or 0) // (8 * PART_SHINGLES) + 1
+
+    def count(block: pa.Table) -> pa.Table:
+        return _count(block, n_parts)
 
     def link(block: pa.Table, known: pa.Table) -> pa.Table:
         return _link_prefixes(block, known, percent)
 
+    local = sets.groupBy("block").applyInArrow(count, f"part long, {_COUNTS}")
+    widespread = local.groupBy("part").applyInArrow(_add_up, _COUNTS)
     found = stage(
         sets.groupBy("block")
-        .cogroup(told.select("owner", "shingle", "total").groupBy("owner"))
+        .cogroup(widespread.groupBy("owner"))
         .applyInArrow(link, "node long, target long, shingle long, is_early boolean")
     )
     hubs = found.where("is_early").groupBy("shingle").agg(F.min("node").alias("target"))
@@ -46,22 +56,44 @@ def prefix_cells(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     return connected_groups(within.union(between)).toDF("tag", "cell")
 
 
-def _count(block: pa.Table) -> pa.Table:
+def _count(block: pa.Table, n_parts: int) -> pa.Table:
+    """A block's distinct shingles and their counts, by part."""
     data, _ = flat_bytes(block["shingles"].combine_chunks())
     shingles, counts = np.unique(data.view("i8"), return_counts=True)
-    owner = np.full(len(shingles), block["block"][0].as_py())
-    return pa.table({"owner": owner, "shingle": shingles, "n": counts})
+    keys = {"part": shingles % n_parts, "owner": np.full(len(shingles), block["block"][0].as_py())}
+    return _as_lists(keys, shingles, counts)
+
+
+def _add_up(part: pa.Table) -> pa.Table:
+    """For each block, the total counts of those of its shingles that other blocks have too."""
+    shingles, counts = _from_lists(part)
+    owners = part["owner"].to_numpy()[pc.list_parent_indices(part["shingles"])]
+    _, codes, n_blocks = np.unique(shingles, return_inverse=True, return_counts=True)
+    totals, shared = np.bincount(codes, counts).astype(np.int64)[codes], n_blocks[codes] > 1
+    return _as_lists({"owner": owners[shared]}, shingles[shared], totals[shared])
+
+
+def _as_lists(keys: dict[str, np.ndarray], shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
+    flat = pa.table({**keys, "shingles": shingles, "counts": counts})
+    groups = flat.group_by(list(keys), use_threads=False)
+    lists = groups.aggregate([("shingles", "list"), ("counts", "list")])
+    return lists.rename_columns(flat.column_names)
+
+
+def _from_lists(table: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(table[name]).to_numpy() for name in ("shingles", "counts")]
 
 
 def _link_prefixes(block: pa.Table, known: pa.Table, percent: int) -> pa.Table:
     """The links within a block, and each linked group under the prefix shingles that others have.
 
-    ``known`` has the ``total`` count of those of the block's shingles that other blocks have too.
+    ``known`` has the total counts of those of the block's shingles that other blocks have too.
     """
     data, byte_offsets = flat_bytes(block["shingles"].combine_chunks())
     shingles, codes, totals = np.unique(data.view("i8"), return_inverse=True, return_counts=True)
-    elsewhere = np.searchsorted(shingles, known["shingle"].to_numpy())
-    totals[elsewhere] = known["total"].to_numpy()
+    widespread, counts = _from_lists(known)
+    elsewhere = np.searchsorted(shingles, widespread)
+    totals[elsewhere] = counts
 
     sizes = np.diff(byte_offsets) // 8
     row = np.repeat(np.arange(len(block)), sizes)

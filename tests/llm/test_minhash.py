@@ -9,9 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from daybook.llm import frames, minhash, queries, sql
+from daybook.llm import frames, minhash, prefix_filter, queries, sql
 from daybook.llm.minhash import Matching, drop_near_duplicates, near_duplicates
-from daybook.llm.prefix_filter import prefix_cells
 from daybook.llm.shingles import half_keys, shingle_sets
 from daybook.sources.workspace import freeze
 from tests.llm.support import (
@@ -124,7 +123,8 @@ def test_a_shared_passage_sends_only_the_real_near_copies_to_meetings(spark, mee
     assert sum(meetings) <= 1.05 * 2 * len(copies)
 
 
-def test_no_similar_sets_are_put_in_different_cells(spark):
+def test_no_similar_sets_are_put_in_different_cells(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "PART_SHINGLES", 3000)
     chance, sets = random.Random(7), {}
     for tag in range(1500):
         family = tag // 3
@@ -133,7 +133,7 @@ def test_no_similar_sets_are_put_in_different_cells(spark):
     packed = [np.array(list(own), np.int64).tobytes() for own in sets.values()]
     blocks = [chance.randrange(4) for _ in sets]
     table = pa.table({"block": blocks, "tag": list(sets), "shingles": packed})
-    cells = dict(prefix_cells(spark.createDataFrame(table), 75, freeze).collect())
+    cells = dict(prefix_filter.prefix_cells(spark.createDataFrame(table), 75, freeze).collect())
     similar = [
         (cells.get(i, i), cells.get(j, j))
         for (i, a), (j, b) in itertools.combinations(sets.items(), 2)

@@ -113,6 +113,22 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def rows_shuffled(df: DataFrame, column: str) -> int:
+    """How many rows with this column pass through shuffles when the query is run."""
+
+    def within(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return within(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return within(plan.plan())
+        counts = plan.nodeName() == "Exchange" and column in list(plan.schema().fieldNames())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(within(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    df.collect()
+    return within(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def plans_run(spark: SparkSession):
     """Give a list that, after the ``with`` block, holds the plan of every query run inside it."""

@@ -239,6 +239,30 @@ def test_a_crowd_of_equal_fees_gets_a_few_offers_each(spark, tmp_path):
     assert right == 1000 and offers <= 2000
 
 
+def test_the_bank_s_opening_word_makes_clues_only_if_a_name_has_it(
+    spark, tmp_path, as_at_scale, monkeypatch
+):
+    clues_per_line, nearest_offers = [], links.nearest_offers
+
+    def counted(lines, entries):
+        clues_per_line.append(lines.agg(F.avg(F.size("line_clues"))).first()[0])
+        return nearest_offers(lines, entries)
+
+    def patterns(payers):
+        data_dir = equal_fees(tmp_path / str(len(clues_per_line)), payers, ["1/3/2016", "4/3/2016"])
+        sheets = books.typed_cash_book(spark, data_dir), books.typed_bank_statement(spark, data_dir)
+        return bag(links.learn(links.known_pairs(*sheets)).patterns)
+
+    monkeypatch.setattr(links, "nearest_offers", counted)
+    payers = ["Ash Hire", "Elm Hire", "Elm Print"]
+    with_fewer_clues = patterns(payers)
+    patterns([*payers, "Oak Tfr Hire"])
+    monkeypatch.setattr(links, "_mere_channels", lambda entries: [])
+    assert with_fewer_clues == patterns(payers)
+    fewer, in_a_name, every_clue = clues_per_line
+    assert fewer < 0.6 * every_clue and in_a_name == every_clue
+
+
 def test_suggestions_are_calibrated_where_lines_have_no_partner(spark, data_dir):
     sheets = books.typed_cash_book(spark, data_dir), books.typed_bank_statement(spark, data_dir)
     pairs = links.known_pairs(*sheets)

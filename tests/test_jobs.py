@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from daybook.accounts import listings
 from daybook.accounts.reconciliation import BankIdMismatchError
 from daybook.accounts.schedules import ALL_SCHEDULES
 from daybook.plans import annual, billing, sql, two_date
@@ -138,6 +139,23 @@ def test_a_backfill_resumes_after_the_last_finished_year(spark, tmp_path, awkwar
         assert bag(rows) == bag(run_sql(awkward_dir, statement).fetchall())
 
 
+def test_a_backfill_sorts_the_entries_once(spark, tmp_path, awkward_dir, monkeypatch):
+    annual.all_transactions_report(spark, awkward_dir, output_dir=tmp_path / "alone")
+    sorted_tables, number_rows = [], listings.number_rows
+
+    def noted(rows, order):
+        sorted_tables.append(rows.columns)
+        return number_rows(rows, order)
+
+    monkeypatch.setattr(listings, "number_rows", noted)
+    annual.annual_accounts_backfill(spark, awkward_dir, 2014, 2015, tmp_path)
+    assert sum("status_at_end" in columns for columns in sorted_tables) == 1
+    earlier, later, alone = (
+        read_report(tmp_path / name / "all_transactions") for name in ("2014", "2015", "alone")
+    )
+    assert later == alone and len(later[1]) < len(earlier[1])
+
+
 def test_the_two_date_run_is_strict_by_default(spark, tmp_path, example_dir, empty_dir):
     with pytest.raises(BankIdMismatchError, match="12 only in cash_book"):
         two_date.full_accounting_run(spark, example_dir, output_dir=tmp_path)

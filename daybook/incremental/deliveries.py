@@ -7,6 +7,9 @@ from daybook.accounts.ledger import LEDGER_COLUMNS, ledger_dates, prepare_entrie
 from daybook.functions.missing import null_count
 from daybook.operators.joins import spread_join
 from daybook.operators.selection import in_range_of, with_key
+from daybook.operators.sieve import sift
+from daybook.operators.skew import will_be_broadcast
+from daybook.operators.totals import stack
 from daybook.sources.stored import StoredTable
 
 # Kept with each entry, so that its dates can be worked out anew without the earlier lines.
@@ -23,14 +26,18 @@ class StoredLedger:
     def create(self, cash_book: DataFrame, bank: DataFrame) -> None:
         """Store the ledger of all entries and the lines known so far, unless that has been done."""
         lines = _per_bank_id(bank, "last_line_date", "has_undated_line")
-        entries = spread_join(prepare_entries(cash_book), lines, ["bank_id"], left_id="entry_id")
-        ledger = entries.withColumns({**_dates(), "changed": F.lit(False)})
+        entries = prepare_entries(cash_book)
+        linked = spread_join(with_key(entries, "bank_id"), lines, ["bank_id"], left_id="entry_id")
+        unlinked = entries.where(F.isnull("bank_id"))
+        ledger = stack([linked, unlinked]).withColumns({**_dates(), "changed": F.lit(False)})
         self.table.create(ledger.select(*_STORED))
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in typed statement lines, and date their entries from old and new lines together."""
         lines = _per_bank_id(delivery, "new_date", "new_undated")
         nearby = in_range_of(self.table.read(), delivery, "bank_id")
+        if not will_be_broadcast(lines):
+            nearby, _ = sift(nearby, with_key(delivery, "bank_id"), ["bank_id"])
         touched = spread_join(nearby, lines, ["bank_id"], "inner", left_id="entry_id")
         combined = {
             "last_line_date": F.greatest("last_line_date", "new_date"),

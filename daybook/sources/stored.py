@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.operators.sieve import sift
+from daybook.operators.skew import will_be_broadcast
 from daybook.sources import folders
 
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+(?:-in-(\d+))?")
@@ -167,7 +169,15 @@ class StoredTable:
         newest = later.groupBy(*self._keys).agg(F.max("_version").alias("_last"))
         same_key = [F.equal_null(f"old.{key}", f"new.{key}") for key in self._keys]
         replaced = [*same_key, F.col("_version") < F.col("_last")]
-        return rows.alias("old").join(newest.alias("new"), replaced, "anti")
+
+        def current(among: DataFrame) -> DataFrame:
+            return among.alias("old").join(newest.alias("new"), replaced, "anti")
+
+        if will_be_broadcast(newest):
+            return current(rows)
+        # Only rows that a later folder may have replaced are shuffled.
+        suspects, others = sift(self._scan(parts[:-1], touched), later, self._keys)
+        return current(suspects).union(others).union(self._scan(parts[-1:], touched))
 
     def _scan(self, parts: Sequence[_Part], touched: list[int] | None = None) -> DataFrame:
         reader = self._spark.read.option("recursiveFileLookup", "true")

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.accounts.ledger import LEDGER_DATES
+from daybook.incremental.deliveries import StoredLedger
 from daybook.plans import books, upkeep
 from daybook.sources import stored
 from daybook.sources.schemas import ENTRY_CELLS
 from daybook.sources.stored import StoredTable
-from tests.support import bag, frame, write_tables
+from tests.support import bag, frame, rows_shuffled, write_tables
 
 SCHEMA = "key string, value int"
 
@@ -120,6 +121,21 @@ def test_deliveries_lead_to_the_ledger_of_the_whole_statement(
     assert all(row.changed == (len(seen[row.entry_id]) > 1) for row in stages[-1])
 
 
+def test_a_delivery_shuffles_only_the_entries_it_affects(spark, tmp_path, as_at_scale, monkeypatch):
+    cash_book = [{"entry_id": number, "bank_id": number} for number in range(2000)]
+    lines = [{"bank_order": n, "bank_id": n, "txn_date": "1/8/2016"} for n in (0, 1999)]
+    data_dir = write_tables(tmp_path, {"cash_book": cash_book, "bank_statement": lines})
+    entries, bank = books.cash_book_and_bank(spark, data_dir)
+    ledger = StoredLedger(spark, tmp_path / "store")
+    ledger.create(entries, bank.limit(0))
+    batches, upsert = [], ledger.table.upsert
+    monkeypatch.setattr(ledger.table, "upsert", lambda rows: batches.append(rows) or upsert(rows))
+    ledger.merge(bank)
+    assert bag(ledger.read().select("changed")) == {(True,): 2, (False,): 1998}
+    for rows in (*batches, ledger.read()):
+        assert 2 <= rows_shuffled(rows, "description") < 20
+
+
 def test_overlapping_downloads_hold_each_line_once(
     spark, tmp_path, awkward_tables, awkward_dir, as_at_scale
 ):

@@ -15,6 +15,7 @@ from daybook.functions.text import plain_name, words
 from daybook.learning.features import magnitude
 from daybook.operators.joins import spread_join
 from daybook.operators.ordering import number_rows
+from daybook.operators.skew import task_count
 from daybook.sources.workspace import freeze
 
 # A clue starts out as if it had been seen this often, spread over the categories by their size.
@@ -68,8 +69,11 @@ def classify(entries: DataFrame, model: CategoryModel) -> DataFrame:
     clues = freeze(entries.select(*entry, _clues().alias("clues")))
     exploded = clues.select(*entry, F.explode("clues").alias("clue"))
     sums = F.array(*[F.sum(F.col("weights")[slot]) for slot in range(_BLOCK_SIZE)])
+    # The join scatters an entry's clues. Summed before they are brought together again, they would
+    # make every task hold a row of totals for most of the clues it sees.
     scored = (
         spread_join(exploded, model.weights, ["clue"], left_id="entry_id")
+        .repartition(task_count(entries), *entry)
         .groupBy(*entry, "block")
         .agg(F.array_compact(sums).alias("scores"))
         .withColumn("top", F.max(F.array_max("scores")).over(Window.partitionBy(*entry)))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from daybook.plans import analysis, annual, audit, billing, books, two_date
+from daybook.plans import analysis, annual, audit, billing, books, predictions, two_date
 from tests.support import final_plan, plans_run, sample_data, settings
 
 
@@ -64,3 +64,11 @@ def test_the_two_date_run_reads_each_sheet_once_and_never_searches_for_hot_keys(
 
 def test_a_filter_on_a_date_does_not_parse_it_again(plan_of):
     assert plan_of(two_date.category_net).count("concat_ws(-, substring_index(incurred") == 1
+
+
+def test_category_scores_are_summed_only_where_all_clues_of_an_entry_meet(spark, plan_of):
+    with plans_run(spark) as steps:
+        plan_of(predictions.predict_entry_category)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[entry_id#.*", "".join(steps))
+    assert any("weights#" in columns for columns in shuffled)
+    assert not any("sum#" in columns for columns in shuffled)

@@ -16,9 +16,13 @@ from daybook.accounts.reconciliation import reconcile
 from daybook.operators.calendars import listed_dates
 from daybook.operators.joins import spread_join
 from daybook.operators.selection import with_key
+from daybook.operators.sieve import sift
+from daybook.sources.workspace import Stage, store
 
 ARCHIVED = "archived"
 
+_CHECKSUMS = 1024
+
 
 class LostRowsError(RuntimeError):
     """The carried and the archived rows together are not the rows of the sheet."""
@@ -55,11 +59,17 @@ def row_statuses(ledger: DataFrame, bank: DataFrame, closing_date: date) -> Data
     return judged.withColumn("status", status).drop("disagrees")
 
 
-def with_fate(rows: DataFrame, statuses: DataFrame, sheet: str, row_id: str) -> DataFrame:
-    """Add to each row of one sheet whether it ``is_archived``."""
-    is_archived = (F.col("status") == ARCHIVED).alias("is_archived")
-    own = statuses.where(F.col("sheet") == sheet).select(F.col("row_id").alias(row_id), is_archived)
-    return rows.join(own, row_id)
+def with_fate(
+    rows: DataFrame, statuses: DataFrame, sheet: str, row_id: str, stage: Stage = store
+) -> DataFrame:
+    """Add to each row of one sheet whether it ``is_archived``.
+
+    Only the rows that may be carried are joined to their statuses, and kept by ``stage``.
+    """
+    fates = _fates(statuses, sheet, row_id)
+    suspects, archived = sift(rows, fates.where("NOT is_archived"), [row_id])
+    judged = stage(suspects.join(fates, row_id))
+    return judged.unionByName(archived.withColumn("is_archived", F.lit(True)))
 
 
 def opening_balances(
@@ -67,15 +77,29 @@ def opening_balances(
 ) -> DataFrame:
     """One row: the ``bank_balance`` at the closing date, and the archive's ``cash_in_hand``."""
     cash = ledger.where(F.col("pay_method") == "cash")
-    archived = with_fate(cash, statuses, "cash_book", "entry_id").where("is_archived")
+    archived = cash.join(_fates(statuses, "cash_book", "entry_id"), "entry_id").where("is_archived")
     positions = positions_at(archived, bank, listed_dates(ledger.sparkSession, [closing_date]))
     return positions.select("as_of", "bank_balance", "cash_in_hand")
 
 
 def require_each_row_once(sheet: DataFrame, stored: DataFrame, row_id: str) -> None:
-    """Fail unless the stored rows are those of the sheet, cell for cell and equally often."""
+    """Fail unless the stored rows are those of the sheet, cell for cell and equally often.
+
+    The rows' hashes are counted and added up in buckets, so no row is shuffled. Only a bucket
+    whose sums differ is searched for the row to blame.
+    """
     cells = F.xxhash64(F.to_json(F.struct(*sheet.columns))).alias("cells")
     both = sheet.select(row_id, cells, F.lit(-1)).union(stored.select(row_id, cells, F.lit(1)))
-    surplus = both.toDF(row_id, "cells", "copies").groupBy(row_id, "cells").sum("copies")
-    if wrong := surplus.where(F.col("sum(copies)") != 0).first():
+    both, bucket = both.toDF(row_id, "cells", "copies"), F.pmod("cells", F.lit(_CHECKSUMS))
+    terms = [F.lit(1), F.shiftright("cells", 32), F.col("cells").bitwiseAND((1 << 32) - 1)]
+    differs = F.greatest(*[F.sum(term * F.col("copies")) != 0 for term in terms]).alias("differs")
+    if uneven := both.groupBy(bucket).agg(differs).where("differs").first():
+        surplus = both.where(bucket == uneven[0]).groupBy(row_id, "cells").sum("copies")
+        wrong = surplus.where(F.col("sum(copies)") != 0).first()
         raise LostRowsError(f"The row with {row_id} {wrong[row_id]} is not stored exactly once")
+
+
+def _fates(statuses: DataFrame, sheet: str, row_id: str) -> DataFrame:
+    is_archived = (F.col("status") == ARCHIVED).alias("is_archived")
+    own = statuses.where(F.col("sheet") == sheet)
+    return own.select(F.col("row_id").alias(row_id), is_archived)

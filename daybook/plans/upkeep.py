@@ -84,7 +84,7 @@ def year_end_carry_forward_run(
         statuses = stage(carry_forward.row_statuses(ledger, bank, closing_date))
 
         def judge(name: str) -> DataFrame:
-            return stage(carry_forward.with_fate(sheets[name], statuses, name, ROW_IDS[name]))
+            return carry_forward.with_fate(sheets[name], statuses, name, ROW_IDS[name], stage)
 
         opening = carry_forward.opening_balances(ledger, bank, statuses, closing_date)
         tables = {"row_statuses": statuses, "opening_balances": opening}

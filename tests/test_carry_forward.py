@@ -10,7 +10,7 @@ from daybook.plans import books
 from daybook.plans.upkeep import year_end_carry_forward_run
 from daybook.sources.sheets import ROW_IDS
 from daybook.sources.tables import read_table
-from tests.support import bag, sample_data
+from tests.support import bag, plans_run, rows_shuffled, sample_data
 
 
 def sheets_at(spark, data_dir):
@@ -55,3 +55,26 @@ def test_outputs_that_lost_a_row_are_never_shown(spark, tmp_path, awkward_dir, m
 def test_the_books_are_not_closed_into_their_own_folder(spark, awkward_dir):
     with pytest.raises(FileExistsError):
         year_end_carry_forward_run(spark, awkward_dir, output_dir=f"file://{awkward_dir}/")
+
+
+def test_archived_rows_are_not_shuffled(spark, as_at_scale):
+    ids = spark.range(2000)
+    rows = ids.selectExpr("id AS entry_id", "string(id) AS description")
+    status = "if(id % 100 = 0, 'open', 'archived') AS status"
+    statuses = ids.selectExpr("'cash_book' AS sheet", "id AS row_id", status)
+    judged = carry_forward.with_fate(rows, statuses, "cash_book", "entry_id", lambda df: df)
+    assert 20 <= rows_shuffled(judged, "description") < 40
+    assert bag(judged) == bag((n, str(n), n % 100 != 0) for n in range(2000))
+
+
+def test_the_check_names_a_lost_doubled_or_altered_row_and_shuffles_no_sound_ones(spark):
+    sheet = spark.range(3000).selectExpr("id AS entry_id", "string(id) AS description")
+    with plans_run(spark) as steps:
+        carry_forward.require_each_row_once(sheet, sheet, "entry_id")
+    assert "hashpartitioning(entry_id" not in "".join(steps)
+
+    lost, doubled = sheet.where("entry_id != 7"), sheet.union(sheet.where("entry_id = 7"))
+    altered = sheet.selectExpr("entry_id", "nullif(description, '7') AS description")
+    for stored in (lost, doubled, altered):
+        with pytest.raises(carry_forward.LostRowsError, match="entry_id 7 "):
+            carry_forward.require_each_row_once(sheet, stored, "entry_id")

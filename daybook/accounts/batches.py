@@ -5,10 +5,11 @@ must have a ``basis``, a reason to think that its entries were paid together, an
 unbroken run of the open entries that share that basis, in the order in which they were processed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.accounts.matching import match_one_to_one, open_entries, open_lines
+from daybook.functions.missing import ColumnOrName
 from daybook.functions.money import MONEY
 from daybook.functions.rows import record
 from daybook.functions.text import plain_name, short_key
@@ -130,9 +131,10 @@ def _best_runs(members: DataFrame, lines: DataFrame, within_days: int) -> DataFr
 def _attempts(placed: DataFrame, wanted: DataFrame, within_days: int) -> list[DataFrame]:
     """The runs to try: those that end at a given ``place``, and those that end at a ``total``.
 
-    From each entry either every end within the clearing window is tried, or every distinct amount
-    that a line of those days wants, whichever are fewer. Most sequences are short, so most entries
-    cost the same however many lines there are.
+    From each entry the nearest ends are tried, about as many as the square root of the number of
+    distinct amounts that the lines of its clearing window want. A run grows with every entry, so
+    that settles all amounts up to the total of the longest. Beyond it, either every further end is
+    tried or every larger amount, whichever are fewer.
     """
     ahead = Window.partitionBy(*_SEQUENCE).orderBy(F.unix_date("first_day"))
     starts = placed.select(
@@ -141,27 +143,51 @@ def _attempts(placed: DataFrame, wanted: DataFrame, within_days: int) -> list[Da
         F.col("processed").alias("first_day"),
         (F.col("total") - F.col("delta")).alias("before"),
     )
-    wanted = wanted.withColumn("inward", F.col("account_gain") > 0)
+    gain = F.col("account_gain")
+    wanted = wanted.withColumns({"inward": gain > 0, "band": _band(gain)})
     day, sequence_day = ["first_day", "inward"], [*_SEQUENCE, "first_day"]
+    per_band = wanted.groupBy(*day, "band").count()
+    demand = per_band.groupBy(*day).agg(
+        F.sum("count").alias("amounts"), F.collect_list(F.struct("band", "count")).alias("bands")
+    )
     prospects = freeze(
         starts.groupBy(*sequence_day)
         .agg(F.max("first_place").alias("last"))
         .withColumn("last", F.max("last").over(ahead.rangeBetween(0, within_days)))
-        .join(wanted.groupBy(*day).agg(F.count("*").alias("amounts")), day)
+        .join(demand, day)
     )
     starts = spread_join(starts, prospects, sequence_day, "inner", left_id="first_place")
-    n_ends = F.col("last") - F.col("first_place")
-    few_ends = starts.where(n_ends.between(1, F.col("amounts")))
-    many_ends = starts.where(n_ends > F.col("amounts"))
-    aimed = spread_join(
-        many_ends, wanted, day, "inner", left_id="first_place", right_id="account_gain"
+    near = F.least(F.col("first_place") + F.floor(F.sqrt("amounts")) - 1, "last")
+    totals = placed.select(*_SEQUENCE, F.col("place").alias("near"), "total")
+    starts = freeze(
+        starts.where("last > first_place")
+        .withColumn("near", near)
+        .join(totals, [*_SEQUENCE, "near"])
+        .withColumn("settled", F.abs(F.col("total") - F.col("before")))
+        .withColumn("bands", F.filter("bands", lambda one: one["band"] >= _band("settled")))
     )
+    n_larger = F.aggregate("bands", F.lit(0).cast("long"), lambda n, one: n + one["count"])
+    has_many_ends = F.col("last") - F.col("near") > n_larger
+    last_end = F.when(has_many_ends, F.col("near")).otherwise(F.col("last"))
+    ends = F.explode(F.sequence(F.col("first_place") + 1, last_end)).alias("place")
+
+    start = [*sequence_day, "first_place", "before"]
+    band = F.explode("bands.band").alias("band")
+    many_ends = starts.where(has_many_ends).select(*start, "settled", band)
+    aimed = spread_join(
+        many_ends, wanted, [*day, "band"], "inner", left_id="first_place", right_id="account_gain"
+    ).where(F.abs(gain) > F.col("settled"))
     return [
-        few_ends.withColumn("place", F.explode(F.sequence(F.col("first_place") + 1, "last"))),
-        aimed.withColumn("total", F.col("before") + F.col("account_gain")),
+        starts.where(last_end > F.col("first_place")).select(*start, ends),
+        aimed.select(*start, gain, (F.col("before") + gain).alias("total")),
     ]
 
 
+def _band(amount: ColumnOrName) -> Column:
+    """A number that rises by one whenever the size of the amount doubles."""
+    return F.floor(F.log2(F.abs(amount)))
+
+
 def _memberships(unpaid: DataFrame) -> DataFrame:
     """Each entry once per basis, with the ``label`` of its set among those of its day and sign."""
     unpaid = unpaid.select(

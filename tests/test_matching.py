@@ -1,7 +1,9 @@
 """Linking open statement lines to unpaid entries, one by one and in batches."""
 
+import itertools
 import random
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from daybook.accounts.batches import explain_batches
 from daybook.accounts.ledger import prepare_bank, prepare_entries
 from daybook.plans import audit, sql
 from daybook.sources.tables import read_table
-from tests.support import bag, run_sql, sample_data, write_tables
+from tests.support import bag, frame, run_sql, sample_data, write_tables
 
 CANDIDATE_PAIRS = sql.self_contained("""
 SELECT bank_order, entry_id, delta, txn_date - processed_date AS gap_days
@@ -132,6 +134,31 @@ def test_runs_are_not_tried_once_for_every_line(spark, tmp_path, monkeypatch):
     assert 0 < max(sizes) <= 4 * (6 + 199)
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_many_entries_and_many_amounts_take_few_attempts_and_lose_no_run(spark, sign):
+    chance, day = random.Random(5), F.lit(date(2016, 1, 4))
+    deltas = [sign * chance.randrange(1, 200) for _ in range(400)]
+    totals = [0, *itertools.accumulate(deltas)]
+    amounts = {*range(sign, sign * 400, sign), *[totals[n] for n in (19, 20, 21, 22, 150, 400)]}
+    rows = zip(itertools.count(1), deltas, totals[1:])
+    placed = frame(spark, "place bigint, delta bigint, total bigint", rows).withColumns(
+        {"inward": F.lit(sign > 0), "strength": F.lit(0), "label": F.lit(""), "processed": day}
+    )
+    wanted = frame(spark, "account_gain bigint", zip(amounts)).withColumn("first_day", day)
+
+    by_end, by_amount = (tried.collect() for tried in batch_search._attempts(placed, wanted, 10))
+    places = {total: place for place, total in enumerate(totals)}
+    tried = [(row.first_place, row.place) for row in by_end]
+    tried += [(row.first_place, places.get(row.total, 0)) for row in by_amount]
+
+    def fitting(runs):
+        return sorted((a, z) for a, z in runs if a < z and totals[z] - totals[a - 1] in amounts)
+
+    assert fitting(tried) == fitting(itertools.combinations(range(1, 401), 2))
+    # Trying every end would make 79,800, and every amount twice as many.
+    assert len(tried) < 12_000
+
+
 @pytest.mark.parametrize("among_other_open_items", [False, True])
 def test_batches_whose_links_are_hidden_are_found_again(spark, among_other_open_items):
     data_dir = sample_data("sf0.01")

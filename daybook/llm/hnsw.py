@@ -6,6 +6,10 @@ step is a few numpy operations.
 
 The vectors must come in random order. A layer then simply holds the first ones, and a graph is the
 list of its layers from the top down, each a matrix of neighbours padded with -1.
+
+A crowd of near copies would fill any beam that passes by, and end the search there. So a node that
+is very close to an earlier one only follows it: it links to that leader first, and nothing links to
+it. Searches walk among the leaders, and spread from those to their followers.
 """
 
 from collections.abc import Iterator
@@ -18,6 +22,7 @@ DEGREE = 16
 
 _BUILD_BEAM = 32
 _BATCH = 512
+_FOLLOWER_COSINE = 0.9
 
 
 def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
@@ -43,11 +48,11 @@ def find_close(
     """Yield batches of queries and nodes whose cosine, in double precision, reaches the threshold.
 
     A beam search finds the first matches of each query. From there the search spreads along the
-    graph for as long as it meets matches, so a query may have far more of them than the beam is
-    wide. A beam as wide as the shard examines every node. Queries that are in the graph themselves
-    also start from their ``own_nodes``.
+    graph for as long as it meets matches or the leaders of possible ones, so a query may have far
+    more of them than the beam is wide. A beam as wide as the shard examines every node. Queries
+    that are in the graph themselves also start from their ``own_nodes``.
     """
-    rough = vectors.astype(np.float32)
+    rough, reach = vectors.astype(np.float32), _reach(vectors, layers[-1], threshold)
     for start in range(0, len(queries), _BATCH):
         batch = queries[start : start + _BATCH]
         if beam >= len(vectors):
@@ -58,24 +63,40 @@ def find_close(
                 own = own_nodes[start : start + _BATCH, None]
                 entries = np.hstack([own, np.where(entries == own, -1, entries)])
             nodes, cosines = _search(rough, layers[-1], batch.astype(np.float32), entries, beam)
-            # The margin covers the rounding of single precision.
-            promising = cosines >= threshold - 1e-4
+            promising = cosines >= reach[nodes]
             asking, seeds = np.flatnonzero(promising.any(axis=1)), np.unique(nodes[promising])
-        for rows, matches in _spread(vectors, layers[-1], batch[asking], seeds, threshold):
+        for rows, matches in _spread(vectors, layers[-1], batch[asking], seeds, threshold, reach):
             yield start + asking[rows], matches
 
 
+def _reach(vectors: np.ndarray, links: np.ndarray, threshold: float) -> np.ndarray:
+    """For each node, its lowest cosine with a query that matches it or one of its followers."""
+    followers = np.setdiff1d(np.arange(1, len(links)), links)
+    leaders = links[followers, 0]
+    cosines = (vectors[followers] * vectors[leaders]).sum(axis=1)
+    radii = np.zeros(len(links))
+    np.maximum.at(radii, leaders, np.arccos(cosines.clip(-1, 1)))
+    # The margin covers the rounding of single precision.
+    return np.cos(np.minimum(np.arccos(threshold) + radii, np.pi)) - 1e-4
+
+
 def _spread(
-    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, seeds: np.ndarray, threshold: float
+    vectors: np.ndarray,
+    links: np.ndarray,
+    queries: np.ndarray,
+    seeds: np.ndarray,
+    threshold: float,
+    reach: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Verify the seeds, then the nodes linked to or from those that match, and so on."""
+    """Verify the seeds, then the nodes linked to or from those within reach, and so on."""
     unseen = np.ones(len(links), bool)
     while len(seeds):
         unseen[seeds] = False
-        rows, columns = np.nonzero(queries @ vectors[seeds].T >= threshold)
+        cosines = queries @ vectors[seeds].T
+        rows, columns = np.nonzero(cosines >= threshold)
         yield rows, seeds[columns]
         matched = np.zeros(len(links) + 1, bool)
-        matched[seeds[columns]] = True
+        matched[seeds] = (cosines >= reach[seeds]).any(axis=0)
         adjacent = np.append(matched[links].any(axis=1), False)
         adjacent[links[matched[:-1]]] = True
         seeds = np.flatnonzero(adjacent[:-1] & unseen)
@@ -139,12 +160,16 @@ def _build_layer(vectors: np.ndarray, upper: list[np.ndarray]) -> np.ndarray:
 
         # The graph does not hold the batch yet, so its earlier members are candidates too.
         among = np.where(new[:, None] > new, batch @ batch.T, -np.inf)
+        leads = cosines[:, 0] < _FOLLOWER_COSINE
+        for row in np.flatnonzero(leads & (among.max(axis=1) >= _FOLLOWER_COSINE)):
+            leads[row] = among[row, leads].max() < _FOLLOWER_COSINE
+        among[:, ~leads] = -np.inf
         nodes = np.hstack([nodes, np.broadcast_to(new, among.shape)])
         cosines = np.hstack([cosines, among])
         best = _best_first(cosines, _BUILD_BEAM)
         chosen, closeness = _choose_diverse(vectors, nodes.take(best), cosines.take(best))
         links[new, :DEGREE] = chosen
-        _link_back(links[:, DEGREE:], back_cosines, new, chosen, closeness)
+        _link_back(links[:, DEGREE:], back_cosines, new[leads], chosen[leads], closeness[leads])
         start += len(new)
     return links
 

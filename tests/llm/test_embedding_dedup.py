@@ -81,6 +81,18 @@ def test_the_audit_widens_a_beam_that_is_too_narrow():
     assert recall(audited_beam(points, layers, points, 0.93, unreachable)[0]) == 1
 
 
+def test_a_crowd_of_near_copies_does_not_widen_the_beam():
+    random = np.random.default_rng(4)
+    loose = unit(random.standard_normal((3000, 64)))
+    crowds = turned(random, np.repeat(loose[:3], 600, axis=0), 0.995)
+    points = random.permutation(np.vstack([loose, crowds]))
+    layers, fresh = build_graph(points), turned(random, points[:1000], 0.931)
+    found = np.concatenate([rows for rows, _ in find_close(points, layers, fresh, 0.93, 64)])
+    expected = (fresh @ points.T >= 0.93).sum(axis=1)
+    assert np.mean(np.bincount(found, minlength=1000) / expected) >= 0.998
+    assert audited_beam(points, layers, points, 0.93, Search())[0] <= 64
+
+
 def test_long_vectors_go_through_the_graphs_in_shards_of_bounded_bytes(spark):
     random, audits = np.random.default_rng(2), []
     points = unit(random.standard_normal((6000, 384)))

@@ -4,8 +4,8 @@ A quoted cell may hold line breaks, so Spark's CSV reader gives each such file t
 Here files are read as plain lines, which Spark does split. A line begins inside a cell if an odd
 number of quotes comes before it in its file. Every split counts its quotes, and its records both
 for a start inside a cell and for one outside. Prefix sums over those counts, one row per split,
-then tell each line which record it belongs to. As long as Spark can broadcast those rows, only
-records of several lines are shuffled.
+then tell each line which record it belongs to. As long as those rows are few enough to broadcast,
+only records of several lines are shuffled.
 
 Any record may end in LF, CRLF or CR, and line breaks inside cells stay as they are. A file is read
 by one task only if it is compressed by a codec that cannot be split, or has no LF at all.
@@ -24,6 +24,9 @@ from daybook.sources.workspace import Stage, store
 # A quote that is not closed within so many bytes is taken for a stray one.
 LONGEST_RECORD = 1 << 30
 
+# The most splits whose rows are broadcast, whatever the session's own limit is.
+BROADCAST_SPLITS = 100_000
+
 # Spreadsheets double a quote to escape it.
 _CELL = r'(?:"[^"]*+")++|(?!")[^,\r\n]*+'
 _LINE = r"[^\r]*\r\n?|[^\r]+"
@@ -42,6 +45,7 @@ class Exports:
     _splits: DataFrame
     _assembled: DataFrame
     _stage: Stage
+    _join_hint: str
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The data rows of some of ``files``, each with the columns that its file is given there.
@@ -52,6 +56,7 @@ class Exports:
         files = files.withColumn("width", F.size("header")).drop("header")
         # Records meet their file's columns split by split, so a large file is no hot key.
         splits = self._stage(self._splits.drop("quotes_close").join(files, "file"))
+        splits = splits.hint(self._join_hint)
         single = _placed(self._lines, splits).where("is_record")
         several = self._assembled.drop("file").join(splits, "split")
         columns = [*files.columns, "position", "text"]
@@ -65,7 +70,9 @@ def scan_exports(spark: SparkSession, paths: Sequence[str], stage: Stage = store
     """Read files, folders or patterns once, on the executors. ``stage`` keeps what was read."""
     lines = stage(_counted_lines(spark, paths))
     splits = stage(_carried_across_splits(lines))
-    pieces = _placed(lines, splits).where(
+    # Either way lines stream past the splits. A sort-merge join would hold all of a task's lines.
+    join_hint = "broadcast" if splits.count() <= BROADCAST_SPLITS else "shuffle_hash"
+    pieces = _placed(lines, splits.hint(join_hint)).where(
         F.when(F.col("is_record"), F.col("position") == 0).otherwise(F.col("quotes_close"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("offset", "serial", "text")))["text"]
@@ -82,7 +89,7 @@ def scan_exports(spark: SparkSession, paths: Sequence[str], stage: Stage = store
         .where("n_rows >= 0")
         .join(headers, "file", "left")
     )
-    return Exports(files, lines, splits, assembled, stage)
+    return Exports(files, lines, splits, assembled, stage, join_hint)
 
 
 def cell(place: Column) -> Column:

@@ -21,7 +21,7 @@ from daybook.sources.sheets import (
     read_numbered_sheet,
     read_sheet,
 )
-from tests.support import as_csv, bag, final_plan, settings
+from tests.support import as_csv, bag, final_plan, plans_run, settings
 
 SIGNS = ["a", "é", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "\t", "#", "\x00", "￿", "🎉"]
 BILLS = ["member_id", "payment"]
@@ -85,6 +85,22 @@ def test_one_large_file_is_parsed_by_many_tasks_without_a_shuffle(spark, tmp_pat
     assert max(Counter(row[3] for row in read.collect()).values()) < len(rows) / 5
 
 
+@pytest.mark.parametrize("too_many_splits", [False, True])
+def test_lines_are_never_sorted_to_meet_their_splits(
+    spark, tmp_path, monkeypatch, as_at_scale, too_many_splits
+):
+    if too_many_splits:
+        monkeypatch.setattr(export_module, "BROADCAST_SPLITS", 3)
+    rows = [[f"m{n % 300}", "two\r\nlines" if n % 50 == 0 else "£1,000"] for n in range(600)]
+    (tmp_path / "bills.csv").write_bytes(as_csv([BILLS, *rows]))
+    with in_splits_of(spark, 1_000), plans_run(spark) as steps:
+        sheet = read_sheet(spark, tmp_path, "previous_bills")
+        assert bag(sheet) == bag(rows)
+    joins_of_lines = [step for step in steps if "parity#" in step and "Join" in step]
+    assert ["SortMergeJoin" in step for step in joins_of_lines] == [False, False]
+    assert ("Exchange hash" in final_plan(sheet)) == too_many_splits
+
+
 def test_headers_of_many_files_are_matched_on_the_executors(spark, tmp_path, monkeypatch):
     for number in range(120):
         header, row = ["CRSID", "Note", "payment"], [f"m{number}", "n", str(number)]
